@@ -113,10 +113,8 @@ def last_segment(c: Column | str, sep: str = ",") -> Column:
 
 
 def char_tokens(text: Column | str) -> Column:
-    """Characters of the text other than white space, followed by their adjacent bigrams."""
-    chars = F.regexp_extract_all(F.coalesce(col_of(text), F.lit("")), F.lit(r"(?U)\S"), 0)
-    n = F.size(chars)
-    bigrams = F.when(n >= 2, F.transform(F.sequence(F.lit(1), n - 1),
-                                         lambda i: F.concat(F.element_at(chars, i), F.element_at(chars, i + 1)))
-                     ).otherwise(F.array().cast("array<string>"))
+    """Characters of the text other than white space, followed by the bigrams of adjacent non-space characters."""
+    t = F.coalesce(col_of(text), F.lit(""))
+    chars = F.regexp_extract_all(t, F.lit(r"(?U)\S"), 0)
+    bigrams = F.regexp_extract_all(t, F.lit(r"(?U)(?=(\S\S))"), 1)
     return F.concat(chars, bigrams)

@@ -64,7 +64,9 @@ def collocations(docs: DataFrame, doc: Sequence[str] | str, tokens: Column, thre
     G² = 2·[Σ k·ln k − Σ row·ln row − Σ col·ln col + N·ln N] over the 2×2 table of (first = a, second = b).
     """
     keys = [doc] if isinstance(doc, str) else list(doc)
-    pairs = docs.select(*keys, F.explode(adjacent_pairs(tokens)).alias("p")) \
+    # Materialise the token array once; pairs index into it repeatedly.
+    toks = docs.select(*keys, tokens.alias("_toks"))
+    pairs = toks.select(*keys, F.explode(adjacent_pairs(F.col("_toks"))).alias("p")) \
         .select(F.col("p.first").alias("a"), F.col("p.second").alias("b"))
     pair_counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("k11"))
     firsts = pair_counts.groupBy("a").agg(F.sum("k11").alias("ra"))
