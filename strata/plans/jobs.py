@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.numeric import round_half_even
 from strata.functions.rules import classify_direction, classify_seniority, map_values
-from strata.functions.text import count_items, join_items, keyword_flags, last_segment, parse_list_literal, split_items
+from strata.functions.text import (LIST_LITERAL, count_items, join_items, keyword_flags, last_segment,
+                                   parse_list_literal, split_items)
 from strata.operators.ml import (FeatureSpec, adjusted_r2, coefficient_table, fit_and_score, holdout_flag,
                                  importance_table, long_matrix, numeric_spec, one_hot_spec, regression_metrics,
                                  rounded_metrics, with_features)
@@ -342,3 +343,56 @@ def insight_tables(spark: SparkSession, source_dir: str) -> DataFrame:
                                                              F.col("importance").alias("value"))
     out = union_all([sample, med, skills, metric_rows, imp])
     return out.select("section", F.col("rank").cast("int"), "key", "value")
+
+
+# Reference SQL (DuckDB) for the normalised postings and the raw-table summaries.
+ITEM_PATTERN_SQL = "''[^'']*''|\"[^\"]*\""
+NORMALIZED_POSTINGS_SQL = """
+WITH u AS (SELECT DISTINCT ON (posting_id) * FROM job_postings ORDER BY posting_id),
+k AS (
+  SELECT * FROM u
+  WHERE job_title_short IN ('Machine Learning Engineer', 'Data Scientist', 'Senior Data Scientist')
+    AND salary_year_avg > 1000 AND salary_year_avg < 1000000
+), n AS (
+  SELECT posting_id, job_title AS title, coalesce(company_name, 'Unknown') AS company,
+         coalesce(job_location, job_country) AS city,
+         CASE WHEN job_no_degree_mention THEN '不限' ELSE '本科' END AS edu,
+         CASE
+           WHEN lower(job_title) SIMILAR TO '.*(principal|staff|distinguished|lead |head ).*' THEN '10年以上'
+           WHEN contains(lower(job_title), 'senior') OR contains(lower(job_title), 'sr.')
+                OR contains(lower(job_title), 'sr ') THEN '5-10年'
+           WHEN contains(lower(job_title), 'junior') OR contains(lower(job_title), 'jr.')
+                OR contains(lower(job_title), 'jr ') OR contains(lower(job_title), 'entry')
+                OR contains(lower(job_title), 'intern') THEN '应届'
+           WHEN contains(lower(job_title), 'ii ') OR contains(lower(job_title), ' iii')
+                OR contains(lower(job_title), ' mid') THEN '3-5年'
+           ELSE '1-3年' END AS exp,
+         round_even(salary_year_avg / 12 / 1000 * 10, 0) / 10 AS salary_lo_k,
+         round_even(salary_year_avg / 12 / 1000 * 10, 0) / 10 AS salary_hi_k,
+         round_even(salary_year_avg * 10, 0) / 10 AS salary_lo_w,
+         round_even(salary_year_avg * 10, 0) / 10 AS salary_hi_w,
+         CASE WHEN regexp_full_match(job_skills, '""" + LIST_LITERAL.replace("'", "''") + """')
+              THEN array_to_string(list_transform(regexp_extract_all(job_skills, '""" + ITEM_PATTERN_SQL + """', 0),
+                                                  lambda x: substr(x, 2, length(x) - 2)), ', ')
+              ELSE '' END AS skills,
+         'real' AS source
+  FROM k
+)
+"""
+
+NORMALIZE_POSTINGS_SQL = NORMALIZED_POSTINGS_SQL + """
+SELECT * FROM n
+"""
+
+TOP_SKILLS_SQL = NORMALIZED_POSTINGS_SQL + """
+, s AS (SELECT trim(unnest(string_split(skills, ','))) AS skill FROM n)
+SELECT row_number() OVER (ORDER BY count(*) DESC, skill) AS rank, skill, count(*) AS mentions
+FROM s WHERE skill <> '' GROUP BY skill ORDER BY mentions DESC, skill LIMIT 20
+"""
+
+COMPANY_POSTINGS_SQL = """
+WITH u AS (SELECT DISTINCT ON (posting_id) * FROM job_postings ORDER BY posting_id)
+SELECT company_name, count(*) AS postings, count(salary_year_avg) AS with_salary,
+       median(salary_year_avg) AS median_salary, count(*) * 1.0 / (SELECT count(*) FROM u) AS share
+FROM u GROUP BY company_name
+"""

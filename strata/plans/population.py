@@ -233,3 +233,76 @@ def growth_factor_model(spark: SparkSession, source_dir: str) -> DataFrame:
     m = rounded_metrics(m)
     return m.select(F.col("model_name").alias("model"), F.lit(n_train).cast("long").alias("n_train"),
                     F.col("n_test").cast("long"), "r2", "rmse", "mae", "adj_r2")
+
+
+# Reference SQL (DuckDB) for the panel and the record-level tables.
+BUILD_POPULATION_PANEL_SQL = """
+WITH r AS (SELECT DISTINCT ON (record_id) * FROM metric_records ORDER BY record_id),
+city AS (
+  SELECT region_name AS city, stat_year AS year, record_id,
+         CASE WHEN isnan(value) THEN NULL ELSE value END AS resident_pop,
+         source_org, source_publish_date, verification_status AS verification
+  FROM r WHERE dataset = 'city' AND metric_code = 'resident_total_population'
+),
+prov AS (
+  SELECT region_name AS province, stat_year AS year,
+         arg_min(value, record_id) FILTER (WHERE metric_code = 'birth_rate') AS birth_rate,
+         arg_min(value, record_id) FILTER (WHERE metric_code = 'death_rate') AS death_rate,
+         arg_min(value, record_id) FILTER (WHERE metric_code = 'natural_growth_rate') AS natural_growth_rate
+  FROM r WHERE dataset = 'provincial' AND value IS NOT NULL AND NOT isnan(value)
+  GROUP BY 1, 2
+)
+SELECT c.city, c.year, c.record_id, c.resident_pop, p.birth_rate, p.death_rate, p.natural_growth_rate,
+       coalesce(u.urban_rate, 67.0) AS urban_rate, a.age_0_14, a.age_15_64, a.age_65_plus,
+       round_even(cp.per_capita_gdp / pow(1.04, c.year - 2023), 0) AS per_capita_gdp,
+       round_even(cp.per_capita_income / pow(1.04, c.year - 2023), 0) AS per_capita_income,
+       cp.province, c.source_org, c.source_publish_date, c.verification
+FROM city c
+LEFT JOIN city_profiles cp ON cp.city = c.city
+LEFT JOIN prov p ON p.province = cp.province AND p.year = c.year
+LEFT JOIN urban_rates u ON u.city = c.city AND u.year = c.year
+LEFT JOIN age_shares a ON a.year = c.year
+"""
+
+CITY_POPULATION_PIVOT_SQL = """
+WITH r AS (SELECT DISTINCT ON (record_id) * FROM metric_records ORDER BY record_id),
+c AS (SELECT region_name AS city, stat_year, value, record_id FROM r
+      WHERE dataset = 'city' AND metric_code = 'resident_total_population' AND value IS NOT NULL
+        AND NOT isnan(value) AND stat_year BETWEEN 2020 AND 2024)
+SELECT city,
+       arg_min(value, record_id) FILTER (WHERE stat_year = 2020) AS pop_2020,
+       arg_min(value, record_id) FILTER (WHERE stat_year = 2021) AS pop_2021,
+       arg_min(value, record_id) FILTER (WHERE stat_year = 2022) AS pop_2022,
+       arg_min(value, record_id) FILTER (WHERE stat_year = 2023) AS pop_2023,
+       arg_min(value, record_id) FILTER (WHERE stat_year = 2024) AS pop_2024
+FROM c GROUP BY city
+"""
+
+NATIONAL_AGE_STRUCTURE_SQL = """
+WITH r AS (SELECT DISTINCT ON (record_id) * FROM metric_records ORDER BY record_id)
+SELECT stat_year, avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value, count(*) AS n
+FROM r WHERE dataset = 'national' AND metric_code = 'age_population' AND value IS NOT NULL AND NOT isnan(value)
+GROUP BY stat_year
+"""
+
+METRIC_NULL_PROFILE_SQL = """
+WITH per AS (
+  UNPIVOT (
+    SELECT count(*) FILTER (WHERE record_id IS NULL) AS record_id,
+           count(*) FILTER (WHERE dataset IS NULL) AS dataset,
+           count(*) FILTER (WHERE region_name IS NULL) AS region_name,
+           count(*) FILTER (WHERE stat_year IS NULL) AS stat_year,
+           count(*) FILTER (WHERE metric_code IS NULL) AS metric_code,
+           count(*) FILTER (WHERE breakdown IS NULL) AS breakdown,
+           count(*) FILTER (WHERE value IS NULL OR isnan(value)) AS value,
+           count(*) FILTER (WHERE unit IS NULL) AS unit,
+           count(*) FILTER (WHERE source_org IS NULL) AS source_org,
+           count(*) FILTER (WHERE source_publish_date IS NULL) AS source_publish_date,
+           count(*) FILTER (WHERE verification_status IS NULL) AS verification_status
+    FROM metric_records
+  ) ON COLUMNS(*) INTO NAME column_name VALUE missing
+)
+SELECT column_name, missing, (SELECT count(*) FROM metric_records) AS rows FROM per
+UNION ALL
+SELECT '__total__', sum(missing), (SELECT count(*) FROM metric_records) FROM per
+"""

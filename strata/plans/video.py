@@ -113,7 +113,8 @@ def category_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     return value_shares(videos(spark, source_dir), "tname", "videos", "pct")
 
 
-CATEGORY_ENGAGEMENT_SQL = """
+# Reference SQL (DuckDB) for the ranked-video table; the queries below build on it.
+VIDEOS_SQL = """
 WITH env AS (
   SELECT snapshot_id, fetched_at, body FROM ranking_payloads
   WHERE json_valid(body) AND json_type(body) = 'OBJECT'
@@ -128,19 +129,31 @@ WITH env AS (
 ), flat AS (
   SELECT snapshot_id, fetched_at, pos,
          json_extract_string(item, '$.bvid') AS bvid,
+         json_extract_string(item, '$.title') AS title,
+         json_extract_string(item, '$.owner.name') AS up,
          json_extract_string(item, '$.tname') AS tname,
          TRY_CAST(json_extract(item, '$.stat.view') AS BIGINT) AS "view",
          TRY_CAST(json_extract(item, '$.stat.like') AS BIGINT) AS "like",
          TRY_CAST(json_extract(item, '$.stat.danmaku') AS BIGINT) AS danmaku,
-         TRY_CAST(json_extract(item, '$.stat.reply') AS BIGINT) AS reply
+         TRY_CAST(json_extract(item, '$.stat.reply') AS BIGINT) AS reply,
+         TRY_CAST(json_extract(item, '$.duration') AS BIGINT) AS duration,
+         TRY_CAST(json_extract(item, '$.pubdate') AS BIGINT) AS pubdate
   FROM items
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY bvid ORDER BY fetched_at DESC, snapshot_id DESC, pos ASC) AS rn
   FROM flat WHERE bvid IS NOT NULL
 ), v AS (
-  SELECT *, CASE WHEN "view" = 0 THEN NULL ELSE ("like" + danmaku + reply) * 1.0 / "view" * 100.0 END AS rate
+  SELECT bvid, title, up, tname, "view", "like", danmaku, reply, duration, pubdate, 'real' AS data_source,
+         CASE WHEN "view" = 0 THEN NULL ELSE ("like" + danmaku + reply) * 1.0 / "view" * 100.0 END AS rate
   FROM ranked WHERE rn = 1
 )
+"""
+
+INGEST_RANKED_VIDEOS_SQL = VIDEOS_SQL + """
+SELECT bvid, title, up, tname, "view", "like", danmaku, reply, duration, pubdate, data_source FROM v
+"""
+
+CATEGORY_ENGAGEMENT_SQL = VIDEOS_SQL + """
 SELECT tname, count(*) AS video_count,
        round_even(count(*) * 1.0 / (SELECT count(*) FROM v) * 100.0 * 10, 0) / 10 AS share_pct,
        round_even(avg("view") * 100, 0) / 100 AS avg_view,
@@ -148,3 +161,27 @@ SELECT tname, count(*) AS video_count,
        round_even(avg(rate) * 100, 0) / 100 AS avg_rate
 FROM v GROUP BY tname
 """
+
+TOP_VIDEOS_SQL = VIDEOS_SQL + """
+SELECT row_number() OVER (ORDER BY "view" DESC NULLS LAST, bvid) AS rank, bvid, title, up, tname, "view"
+FROM v ORDER BY "view" DESC NULLS LAST, bvid LIMIT 10
+"""
+
+UPLOADER_STATS_SQL = VIDEOS_SQL + """
+SELECT up, count(*) AS videos, coalesce(sum("view"), 0) AS total_view, avg(rate) AS avg_rate FROM v GROUP BY up
+"""
+
+VIDEO_LOG_POINTS_SQL = VIDEOS_SQL + """
+SELECT bvid, tname, ln(1 + "view") AS log_view, ln(1 + "like") AS log_like,
+       CASE WHEN "view" > 5000000 THEN substr(title, 1, 14) END AS label
+FROM v WHERE "view" IS NOT NULL AND "like" IS NOT NULL
+"""
+
+PUBLISH_HOUR_BY_CATEGORY_SQL = VIDEOS_SQL + """
+, h AS (SELECT tname, CAST(((pubdate % 86400) + 86400) % 86400 // 3600 AS INTEGER) AS hour FROM v
+        WHERE pubdate IS NOT NULL)
+SELECT t.tname, hs.hour, count(h.hour) AS videos
+FROM (SELECT DISTINCT tname FROM h) t CROSS JOIN (SELECT DISTINCT hour FROM h) hs
+LEFT JOIN h ON h.tname IS NOT DISTINCT FROM t.tname AND h.hour = hs.hour
+GROUP BY t.tname, hs.hour
+"""
