@@ -1,8 +1,7 @@
 """Descriptive statistics as distributed aggregations.
 
-Totals used as denominators are scalar subqueries, evaluated once; order statistics use Spark's
-exact ``percentile``, whose partial aggregation keeps value counts per group, so a hot group costs
-its distinct values rather than its rows.
+Totals used as denominators are scalar subqueries, evaluated once; order statistics come from
+``strata.operators.quantiles``, which never gathers a group's values in one task.
 """
 
 from __future__ import annotations
@@ -107,9 +106,10 @@ def box_stats(df: DataFrame, value: str, group: str, whisker: float = 1.5) -> Da
     """Quartiles by linear interpolation, whiskers at the furthest values within ``whisker`` IQR of the
     quartiles, and the count of values beyond them, per group (non-NULL values only)."""
     vals = df.filter(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("_v"))
-    q = vals.groupBy(group).agg(F.count(F.lit(1)).alias("n"),
-                                F.percentile("_v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    q = q.select(group, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    from strata.operators.quantiles import exact_quantiles
+    q = exact_quantiles(vals, [group], "_v", [0.25, 0.5, 0.75]).groupBy(group).agg(
+        F.first("n").alias("n"), *[F.max(F.when(F.col("p") == F.lit(p), F.col("q"))).alias(name)
+                                   for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))])
     iqr = F.col("q3") - F.col("q1")
     lo_fence, hi_fence = F.col("q1") - F.lit(whisker) * iqr, F.col("q3") + F.lit(whisker) * iqr
     inside = (F.col("_v") >= lo_fence) & (F.col("_v") <= hi_fence)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.numeric import round_half_even
 from strata.operators.clean import collapse_rare
+from strata.operators.quantiles import group_quantile_columns, median_of
 from strata.operators.ml import (FeatureSpec, adjusted_r2, fit_and_score, holdout_flag, importance_table,
                                  long_matrix, numeric_spec, one_hot_spec, regression_metrics, rounded_metrics,
                                  split_counts, with_features)
@@ -73,7 +74,7 @@ def clean_catalog_from(cat: DataFrame) -> DataFrame:
         F.coalesce("licence", F.lit("unknown")).alias("licence"),
         "arxiv", size_label.alias("size_label"), extract_magnitude().alias("_mag"))
     staged = staged.withColumn("param_b", F.coalesce("_mag", F.try_element_at(F.create_map(*pairs), F.col("size_label"))))
-    median = staged.agg(F.median("param_b")).scalar()
+    median = median_of(staged, "param_b")
     filled = staged.withColumn("param_b", F.coalesce("param_b", median))
     return filled.select("model", "task", "downloads", "likes", "library", "licence", "arxiv", "size_label", "param_b",
                          F.log1p(F.col("downloads").cast("double")).alias("log_downloads"),
@@ -143,12 +144,14 @@ def task_year_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def catalog_task_medians(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per task: models, exact median downloads and likes, mean downloads, share with a paper link."""
-    c = clean_catalog_df(spark, source_dir)
-    return c.groupBy("task").agg(F.count(F.lit(1)).alias("models"),
-                                 F.median(F.col("downloads").cast("double")).alias("median_downloads"),
-                                 F.median(F.col("likes").cast("double")).alias("median_likes"),
-                                 F.avg("downloads").alias("mean_downloads"),
-                                 F.avg(F.col("arxiv").cast("double")).alias("arxiv_share"))
+    c = clean_catalog_df(spark, source_dir).withColumn("task_key", F.coalesce("task", F.lit("\u0000null")))
+    plain = c.groupBy("task_key").agg(F.first("task").alias("task"), F.count(F.lit(1)).alias("models"),
+                                      F.avg("downloads").alias("mean_downloads"),
+                                      F.avg(F.col("arxiv").cast("double")).alias("arxiv_share"))
+    med_d = group_quantile_columns(c, ["task_key"], "downloads", {"median_downloads": 0.5})
+    med_l = group_quantile_columns(c, ["task_key"], "likes", {"median_likes": 0.5})
+    return plain.join(med_d, "task_key", "left").join(med_l, "task_key", "left").select(
+        "task", "models", "median_downloads", "median_likes", "mean_downloads", "arxiv_share")
 
 
 def export_catalog_by_task(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from strata.functions.text import (LIST_LITERAL, count_items, join_items, keywor
 from strata.operators.ml import (FeatureSpec, adjusted_r2, coefficient_table, fit_and_score, holdout_flag,
                                  importance_table, long_matrix, numeric_spec, one_hot_spec, regression_metrics,
                                  rounded_metrics, with_features)
+from strata.operators.quantiles import group_quantile_columns, median_of
 from strata.operators.relational import top_per_group, top_rows, union_all
 from strata.operators.stats import box_stats, complete_domain, histogram, kde_curve, null_profile, zero_filled_counts
 from strata.operators.text import collocations
@@ -107,8 +108,9 @@ def posting_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def salary_by_direction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Postings, mean and exact median yearly salary per direction, sorted by mean."""
-    g = features(spark, source_dir).groupBy("direction").agg(
-        F.count(F.lit(1)).alias("postings"), F.avg("salary_mid_w").alias("m"), F.median("salary_mid_w").alias("md"))
+    f = features(spark, source_dir)
+    g = f.groupBy("direction").agg(F.count(F.lit(1)).alias("postings"), F.avg("salary_mid_w").alias("m")) \
+        .join(group_quantile_columns(f, ["direction"], "salary_mid_w", {"md": 0.5}), "direction", "left")
     return g.select("direction", "postings", round_half_even("m", 2).alias("mean_salary_w"),
                     round_half_even("md", 2).alias("median_salary_w")).orderBy(F.col("mean_salary_w").desc(), "direction")
 
@@ -164,12 +166,14 @@ def unique_raw(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def company_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Postings, salary coverage, exact median salary and share of all postings per company."""
-    raw = unique_raw(spark, source_dir).select("company_name", "salary_year_avg")
-    g = raw.groupBy("company_name").agg(F.count(F.lit(1)).alias("postings"),
-                                        F.count("salary_year_avg").alias("with_salary"),
-                                        F.median("salary_year_avg").alias("median_salary"))
+    raw = unique_raw(spark, source_dir).select(F.coalesce("company_name", F.lit("\u0000null")).alias("_company"),
+                                               "company_name", "salary_year_avg")
+    g = raw.groupBy("_company").agg(F.first("company_name").alias("company_name"), F.count(F.lit(1)).alias("postings"),
+                                    F.count("salary_year_avg").alias("with_salary"))
+    med = group_quantile_columns(raw, ["_company"], "salary_year_avg", {"median_salary": 0.5})
     total = g.agg(F.sum("postings")).scalar()
-    return g.withColumn("share", F.col("postings") / total)
+    return g.join(med, "_company", "left").select("company_name", "postings", "with_salary", "median_salary",
+                                                  (F.col("postings") / total).alias("share"))
 
 
 def approx_salary_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:

@@ -10,6 +10,7 @@ from strata.functions.numeric import clip, compound_adjust, nan_to_null, round_h
 from strata.operators.clean import impute_median
 from strata.operators.ml import (adjusted_r2, coefficient_table, fit_and_score, holdout_flag, importance_table,
                                  numeric_spec, regression_metrics, rounded_metrics, with_features)
+from strata.operators.quantiles import median_of
 from strata.operators.relational import latest_per_key, lookup_default, lookup_strict
 from strata.operators.stats import corr_matrix, null_profile, with_total_row
 from strata.session import output_path
@@ -162,8 +163,9 @@ def panel_growth_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Negative-growth rows and mean, exact median and maximum of the growth rate."""
     g = clean_panel(spark, source_dir).filter(F.col("natural_growth_rate").isNotNull())
     v = F.col("natural_growth_rate")
-    return g.agg(F.count_if(v < 0).alias("negative_rows"), F.avg(v).alias("mean_value"), F.median(v).alias("median_value"),
-                 F.max(v).alias("max_value"), F.count(F.lit(1)).alias("n"))
+    return g.agg(F.count_if(v < 0).alias("negative_rows"), F.avg(v).alias("mean_value"),
+                 median_of(g, "natural_growth_rate").alias("median_value"), F.max(v).alias("max_value"),
+                 F.count(F.lit(1)).alias("n"))
 
 
 def city_population_pivot(spark: SparkSession, source_dir: str, years: tuple[int, ...] = (2020, 2021, 2022, 2023, 2024)

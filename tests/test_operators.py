@@ -154,3 +154,23 @@ def test_metrics_and_adjusted_r2(spark):
     assert math.isclose(m.r2, 0.75) and math.isclose(m.mae, 1 / 3) and math.isclose(m.rmse, math.sqrt(0.5 / 3))
     adj = spark.range(1).select(adjusted_r2(F.lit(0.5), F.lit(16), 7)).collect()[0][0]
     assert math.isclose(adj, 0.0625)
+
+
+def test_exact_quantiles_on_a_hot_group(spark):
+    from strata.operators.quantiles import exact_quantiles
+    rng = np.random.default_rng(1)
+    data = []
+    for g, n in (("hot", 3000), ("a", 7), ("b", 1), ("c", 2)):
+        vals = rng.lognormal(10, 1, n)
+        if g == "hot":
+            vals[:50] = 1e12  # far outliers stretch the first bucket range
+            vals[50:400] = 5.0  # a heavy tie
+        data += [(g, float(v)) for v in vals]
+    data.append(("a", None))
+    df = spark.createDataFrame(data, "g string, v double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
+    out = exact_quantiles(df, ["g"], "v", probs).collect()
+    assert len(out) == 4 * len(probs)
+    for r in out:
+        ref = np.quantile([v for g, v in data if g == r.g and v is not None], r.p)
+        assert math.isclose(r.q, ref, rel_tol=1e-12)
