@@ -17,12 +17,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Largest group whose values one task may merge with Spark's built-in exact percentile.
+IN_TASK_GROUP_ROWS = 1_000_000
+
+
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], buckets: int = 1024,
-                    rounds: int = 2) -> DataFrame:
-    """``(keys..., p, q, n)`` for every group with at least one non-NULL value."""
+                    rounds: int = 2, in_task_rows: int | None = IN_TASK_GROUP_ROWS) -> DataFrame:
+    """``(keys..., p, q, n)`` for every group with at least one non-NULL value.
+
+    The size of the largest group is checked first: when every group has at most ``in_task_rows`` values,
+    Spark's exact ``percentile`` (map-side combined value counts, one merge per group) answers in one pass;
+    otherwise the bucket refinement runs, so a hot group never lands in a single task. Both give the same
+    exact values.
+    """
     keys = list(keys)
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    if in_task_rows is not None:
+        largest = stats.agg(F.max("_n")).collect()[0][0] or 0
+        if largest <= in_task_rows:
+            arr = F.array(*[F.lit(float(p)) for p in probs])
+            g = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile("_v", arr).alias("_q"))
+            return g.select(*keys, F.explode(F.arrays_zip(arr.alias("p"), F.col("_q").alias("q"))).alias("_z"), "n") \
+                .select(*keys, "_z.p", "_z.q", "n")
     prob_rows = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
     req = stats.select(*keys, "_n", "_lo", "_hi", prob_rows)
     h = (F.col("_n") - 1).cast("double") * F.col("p")

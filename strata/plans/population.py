@@ -93,12 +93,14 @@ def clean_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_population_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clip, fill money with medians, floor at zero, keep the first record per city and year; writes the clean
     panel and the missing-cell counts before and after."""
-    p = panel(spark, source_dir)
+    p = panel(spark, source_dir).persist()
     clean = clean_panel_from(p)
     before = with_total_row(null_profile(p)).withColumn("stage", F.lit("before"))
     after = with_total_row(null_profile(clean)).withColumn("stage", F.lit("after"))
     write_table(before.unionByName(after), output_path(spark, source_dir, "panel_missing_cells"))
-    return write_and_read(spark, clean, output_path(spark, source_dir, "panel_clean")).select(*CLEAN_COLUMNS)
+    out = write_and_read(spark, clean, output_path(spark, source_dir, "panel_clean")).select(*CLEAN_COLUMNS)
+    p.unpersist()
+    return out
 
 
 def panel_correlations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -169,7 +169,9 @@ def test_exact_quantiles_on_a_hot_group(spark):
     data.append(("a", None))
     df = spark.createDataFrame(data, "g string, v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
-    out = exact_quantiles(df, ["g"], "v", probs).collect()
+    out = exact_quantiles(df, ["g"], "v", probs, in_task_rows=None).collect()
+    fast = {(r.g, r.p): r.q for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    assert all(math.isclose(fast[(r.g, r.p)], r.q, rel_tol=1e-12) for r in out)
     assert len(out) == 4 * len(probs)
     for r in out:
         ref = np.quantile([v for g, v in data if g == r.g and v is not None], r.p)

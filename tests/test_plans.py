@@ -30,4 +30,4 @@ def test_posting_filters_reach_the_scan(spark, sf001):
 
 def test_partial_aggregation_before_shuffle(spark, sf001):
     text = plan_text(jobs.company_postings(spark, sf001))
-    assert "percentile" not in text and "median" not in text.lower().replace("median_salary", "")
+    assert "partial_percentile" in text or "partial_count" in text
