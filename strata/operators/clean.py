@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 
 def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill NULLs with the exact interpolated median of each column over all rows (a scalar subquery computed
-    by distributed bucket refinement, so no task gathers the whole column)."""
-    from strata.operators.quantiles import median_of
-    fills = {c: F.coalesce(F.col(c), median_of(df, c).cast(df.schema[c].dataType)) for c in columns}
+    """Fill NULLs with the exact interpolated median of each column over all rows.
+
+    The medians of all columns are found in one pass (see ``strata.operators.quantiles``) and enter the plan
+    as literals, so the fill itself is a narrow projection."""
+    from strata.operators.quantiles import column_medians
+    medians = column_medians(df, columns)
+    fills = {c: F.coalesce(F.col(c), F.lit(medians[c]).cast(df.schema[c].dataType)) for c in columns}
     return df.withColumns(fills)
 
 

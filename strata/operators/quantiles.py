@@ -90,7 +90,16 @@ def group_quantile_columns(df: DataFrame, keys: Sequence[str], value: str, named
                                   for name, p in named.items()])
 
 
+def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """Interpolated median of each column over all rows, computed together in one long-form pass and
+    returned as driver-side numbers (one per column)."""
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_x"))
+                                for c in columns])).alias("_cell")
+    long = df.select(cells).select("_cell._col", "_cell._x")
+    found = {r["_col"]: r["median"] for r in exact_median(long, ["_col"], "_x").collect()}
+    return {c: found.get(c) for c in columns}
+
+
 def median_of(df: DataFrame, value: str):
-    """Scalar-subquery Column holding the interpolated median of a whole column (NULL when it is empty)."""
-    keyed = df.select(F.lit(0).alias("_all"), F.col(value))
-    return exact_median(keyed, ["_all"], value).select("median").scalar()
+    """Literal Column holding the interpolated median of a whole column (NULL when it is empty)."""
+    return F.lit(column_medians(df, [value])[value]).cast("double")

@@ -35,25 +35,26 @@ def pearson(x: Column | str, y: Column | str) -> Column:
 
 
 def corr_matrix(df: DataFrame, columns: Sequence[str], diagonal_one: bool = True) -> DataFrame:
-    """Long Pearson matrix ``(col_a, col_b, r, n)`` for every ordered pair, in one aggregation pass."""
-    aggs = []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            aggs.append(pearson(a, b).alias(f"r__{i}__{columns.index(b)}"))
-            aggs.append(F.regr_count(F.col(b).cast("double"), F.col(a).cast("double"))
-                        .alias(f"n__{i}__{columns.index(b)}"))
-    wide = df.agg(*aggs)
-    rows = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            lo, hi = min(i, j), max(i, j)
-            r = F.col(f"r__{lo}__{hi}")
-            n = F.col(f"n__{lo}__{hi}")
-            if i == j and diagonal_one:
-                r = F.when(r.isNotNull(), F.lit(1.0))
-            rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r"),
-                                 n.cast("long").alias("n")))
-    return wide.select(F.explode(F.array(*rows)).alias("c")).select("c.*")
+    """Long Pearson matrix ``(col_a, col_b, r, n)`` for every ordered pair, pairwise complete.
+
+    Each row fans out to one cell per unordered pair (a constant factor), and a single grouped aggregation
+    of co-moments, combined map-side, yields every cell; the mirror half is copied from it.
+    """
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    cells = F.explode(F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                                         F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+                                for a, b in pairs])).alias("_c")
+    long = df.select(cells).select("_c.*").filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    agg = long.groupBy("col_a", "col_b").agg(pearson("x", "y").alias("r"), F.count(F.lit(1)).alias("n"))
+    grid = df.sparkSession.createDataFrame(pairs, "col_a string, col_b string")
+    half = grid.join(agg, ["col_a", "col_b"], "left").select(
+        "col_a", "col_b", "r", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+    if diagonal_one:
+        half = half.withColumn("r", F.when((F.col("col_a") == F.col("col_b")) & F.col("r").isNotNull(), F.lit(1.0))
+                               .otherwise(F.col("r")))
+    mirror = half.filter(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r", "n")
+    return half.unionByName(mirror)
 
 
 def average_ranks(df: DataFrame, group: str | None, value: str, rank_name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from strata.operators.ml import (FeatureSpec, adjusted_r2, fit_and_score, holdou
                                  split_counts, with_features)
 from strata.operators.relational import latest_per_key, top_per_group
 from strata.operators.stats import average_ranks, histogram, pearson, zero_filled_counts
-from strata.session import output_path
+from strata.session import cut_lineage, output_path
 from strata.sources.payloads import catalog_outcome, flatten_catalog
 from strata.sources.sinks import scan_csv, sink_csv, write_and_read, write_table
 from strata.sources.tables import read_table
@@ -83,7 +83,7 @@ def clean_catalog_from(cat: DataFrame) -> DataFrame:
 
 
 def clean_catalog_df(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_catalog_from(catalog(spark, source_dir))
+    return clean_catalog_from(cut_lineage(catalog(spark, source_dir)))
 
 
 def clean_catalog(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -210,16 +210,17 @@ def posting_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
             return F.date_format(F.to_utc_timestamp(c, tz), "yyyy-MM-dd'T'HH:mm:ss")
         return c.cast("string")
 
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for name in raw.columns:
-        aggs += [F.count_distinct(F.col(name)).alias(f"d__{name}"), F.min(name).alias(f"lo__{name}"),
-                 F.max(name).alias(f"hi__{name}")]
-    wide = raw.agg(*aggs)
+    ranges = raw.agg(F.count(F.lit(1)).alias("__rows"),
+                     *[F.min(n).alias(f"lo__{n}") for n in raw.columns], *[F.max(n).alias(f"hi__{n}") for n in raw.columns])
     cells = [F.struct(F.lit(n).alias("column_name"), F.col("__rows").cast("long").alias("rows"),
-                      F.col(f"d__{n}").cast("long").alias("distinct_values"),
                       as_text(n, F.col(f"lo__{n}")).alias("min_value"), as_text(n, F.col(f"hi__{n}")).alias("max_value"))
              for n in raw.columns]
-    return wide.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    long = ranges.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    # One narrow branch per column: each reads a single column, removes duplicates map-side, then counts.
+    distinct = union_all([raw.select(F.col(n).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
+                          .agg(F.count(F.lit(1)).alias("distinct_values")).withColumn("column_name", F.lit(n))
+                          for n in raw.columns])
+    return long.join(distinct, "column_name").select("column_name", "rows", "distinct_values", "min_value", "max_value")
 
 
 def posting_label_shares(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from strata.operators.ml import (adjusted_r2, coefficient_table, fit_and_score,
 from strata.operators.quantiles import median_of
 from strata.operators.relational import latest_per_key, lookup_default, lookup_strict
 from strata.operators.stats import corr_matrix, null_profile, with_total_row
-from strata.session import output_path
+from strata.session import cut_lineage, output_path
 from strata.sources.sinks import write_and_read, write_table
 from strata.sources.tables import read_table
 
@@ -87,20 +87,18 @@ def clean_panel_from(p: DataFrame) -> DataFrame:
 
 
 def clean_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_panel_from(panel(spark, source_dir))
+    return clean_panel_from(cut_lineage(panel(spark, source_dir)))
 
 
 def clean_population_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clip, fill money with medians, floor at zero, keep the first record per city and year; writes the clean
     panel and the missing-cell counts before and after."""
-    p = panel(spark, source_dir).persist()
+    p = cut_lineage(panel(spark, source_dir))
     clean = clean_panel_from(p)
     before = with_total_row(null_profile(p)).withColumn("stage", F.lit("before"))
     after = with_total_row(null_profile(clean)).withColumn("stage", F.lit("after"))
     write_table(before.unionByName(after), output_path(spark, source_dir, "panel_missing_cells"))
-    out = write_and_read(spark, clean, output_path(spark, source_dir, "panel_clean")).select(*CLEAN_COLUMNS)
-    p.unpersist()
-    return out
+    return write_and_read(spark, clean, output_path(spark, source_dir, "panel_clean")).select(*CLEAN_COLUMNS)
 
 
 def panel_correlations(spark: SparkSession, source_dir: str) -> DataFrame:

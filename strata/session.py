@@ -7,7 +7,7 @@ import os
 import re
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_SCRATCH: dict[str, str] = {}
 
@@ -68,3 +68,13 @@ def output_path(spark: SparkSession, source_dir: str, name: str) -> str:
 
 def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone", "UTC")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint in the shared folder and continue from the saved files.
+
+    Used where a small intermediate feeds several passes (medians, then the main query), so the plan
+    behind it runs once and a lost executor does not recompute it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
