@@ -227,3 +227,70 @@ def popularity_model_importance(spark: SparkSession, source_dir: str, task: str
     return popularity_importance_table(spark, spec, fit)
 
 
+
+
+# Reference SQL (DuckDB) for the catalog and its cleaning.
+CATALOG_SQL = """
+WITH f AS (
+  SELECT fetch_id, direction, fetched_at, body FROM catalog_payloads
+  WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+), e AS (
+  SELECT fetch_id, direction, fetched_at, u.pos, u.e
+  FROM f, LATERAL (SELECT generate_subscripts(l, 1) AS pos, unnest(l) AS e FROM (SELECT CAST(body AS JSON[]) AS l)) u
+), flat AS (
+  SELECT fetch_id, direction, fetched_at, pos,
+         coalesce(nullif(json_extract_string(e, '$.modelId'), ''), nullif(json_extract_string(e, '$.id'), '')) AS model,
+         json_extract_string(e, '$.pipeline_tag') AS task,
+         coalesce(TRY_CAST(json_extract(e, '$.downloads') AS BIGINT), 0) AS downloads,
+         coalesce(TRY_CAST(json_extract(e, '$.likes') AS BIGINT), 0) AS likes,
+         json_extract_string(e, '$.lastModified') AS last_modified,
+         json_extract_string(e, '$.library_name') AS library_name,
+         CAST(json_extract(e, '$.tags') AS VARCHAR[]) AS tag_list
+  FROM e
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY model ORDER BY fetched_at DESC, fetch_id DESC, pos ASC) AS rn
+  FROM flat WHERE model IS NOT NULL
+), cat AS (
+  SELECT model, direction, task, downloads, likes, last_modified,
+         coalesce(nullif(library_name, ''), tag_list[1]) AS library,
+         list_filter(tag_list, lambda t: starts_with(lower(t), 'license:')
+                     OR lower(t) IN ('apache-2.0', 'mit', 'openrail', 'cc-by-sa-4.0', 'other', 'gpl-3.0', 'llama3',
+                                     'llama2'))[1] AS licence,
+         coalesce(array_to_string(tag_list, '|'), '') AS tags,
+         coalesce(list_bool_or(list_transform(tag_list, lambda t: contains(lower(t), 'arxiv'))), false) AS arxiv
+  FROM ranked WHERE rn = 1
+)
+"""
+
+INGEST_MODEL_CATALOG_SQL = CATALOG_SQL + """
+SELECT * FROM cat
+"""
+
+CLEAN_CATALOG_SQL = CATALOG_SQL + """
+, staged AS (
+  SELECT model, task, greatest(downloads, 0) AS downloads, greatest(likes, 0) AS likes,
+         coalesce(library, 'unknown') AS library, coalesce(licence, 'unknown') AS licence, arxiv,
+         coalesce(nullif(regexp_extract(tags, 'size:([A-Za-z]+)', 1), ''), 'unknown') AS size_label,
+         coalesce(TRY_CAST(nullif(regexp_extract(tags, '([0-9]+(?:\\.[0-9]+)?)B', 1), '') AS DOUBLE) * 10,
+                  TRY_CAST(nullif(regexp_extract(tags, '([0-9]+(?:\\.[0-9]+)?)M', 1), '') AS DOUBLE) * 0.1) AS mag
+  FROM cat
+), mapped AS (
+  SELECT *, coalesce(mag, CASE size_label
+      WHEN 'xxs' THEN 0.03 WHEN 'tiny' THEN 0.05 WHEN 'xs' THEN 0.1 WHEN 'mini' THEN 0.2 WHEN 'small' THEN 0.5
+      WHEN 'sm' THEN 0.5 WHEN 'base' THEN 0.7 WHEN 'medium' THEN 1.5 WHEN 'med' THEN 1.5 WHEN 'large' THEN 7.0
+      WHEN 'lg' THEN 7.0 WHEN 'xl' THEN 13.0 WHEN 'xxl' THEN 30.0 END) AS p0
+  FROM staged
+), filled AS (
+  SELECT *, coalesce(p0, (SELECT median(p0) FROM mapped)) AS param_b FROM mapped
+)
+SELECT model, task, downloads, likes, library, licence, arxiv, size_label, param_b,
+       ln(1 + downloads) AS log_downloads, ln(1 + likes) AS log_likes, ln(1 + param_b) AS log_param
+FROM filled
+"""
+
+CATALOG_TASK_MEDIANS_SQL = CLEAN_CATALOG_SQL.rsplit("SELECT model, task, downloads", 1)[0] + """
+, clean AS (SELECT * FROM filled)
+SELECT task, count(*) AS models, median(downloads) AS median_downloads, median(likes) AS median_likes,
+       avg(downloads) AS mean_downloads, avg(CASE WHEN arxiv THEN 1.0 ELSE 0.0 END) AS arxiv_share
+FROM clean GROUP BY task
+"""

@@ -1,8 +1,10 @@
 """Jobs against their reference SQL, run by DuckDB over the same tables."""
 
+import os
+
 import pytest
 
-from strata.plans import jobs, population, video
+from strata.plans import catalog, jobs, population, video
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -19,9 +21,20 @@ CASES = [
     (jobs.normalize_postings, jobs.NORMALIZE_POSTINGS_SQL),
     (jobs.top_skills, jobs.TOP_SKILLS_SQL),
     (jobs.company_postings, jobs.COMPANY_POSTINGS_SQL),
+    (catalog.ingest_model_catalog, catalog.INGEST_MODEL_CATALOG_SQL),
+    (catalog.clean_catalog, catalog.CLEAN_CATALOG_SQL),
+    (catalog.catalog_task_medians, catalog.CATALOG_TASK_MEDIANS_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql_on_dirty_tables(spark, data_root, job, sql):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no table set with nulls and repeated keys")
+    assert_same_rows(job(spark, odd), odd, sql)
