@@ -238,11 +238,13 @@ def growth_factor_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the panel and the record-level tables.
+# NaN test that also catches NaN payloads DuckDB's isnan misses in Parquet input.
+_NAN = "(isnan(value) OR (NOT isfinite(value) AND NOT isinf(value)))"
 BUILD_POPULATION_PANEL_SQL = """
 WITH r AS (SELECT DISTINCT ON (record_id) * FROM metric_records ORDER BY record_id),
 city AS (
   SELECT region_name AS city, stat_year AS year, record_id,
-         CASE WHEN isnan(value) THEN NULL ELSE value END AS resident_pop,
+         CASE WHEN """ + _NAN + """ THEN NULL ELSE value END AS resident_pop,
          source_org, source_publish_date, verification_status AS verification
   FROM r WHERE dataset = 'city' AND metric_code = 'resident_total_population'
 ),
@@ -251,7 +253,7 @@ prov AS (
          arg_min(value, record_id) FILTER (WHERE metric_code = 'birth_rate') AS birth_rate,
          arg_min(value, record_id) FILTER (WHERE metric_code = 'death_rate') AS death_rate,
          arg_min(value, record_id) FILTER (WHERE metric_code = 'natural_growth_rate') AS natural_growth_rate
-  FROM r WHERE dataset = 'provincial' AND value IS NOT NULL AND NOT isnan(value)
+  FROM r WHERE dataset = 'provincial' AND value IS NOT NULL AND NOT (""" + _NAN + """)
   GROUP BY 1, 2
 )
 SELECT c.city, c.year, c.record_id, c.resident_pop, p.birth_rate, p.death_rate, p.natural_growth_rate,
@@ -270,7 +272,7 @@ CITY_POPULATION_PIVOT_SQL = """
 WITH r AS (SELECT DISTINCT ON (record_id) * FROM metric_records ORDER BY record_id),
 c AS (SELECT region_name AS city, stat_year, value, record_id FROM r
       WHERE dataset = 'city' AND metric_code = 'resident_total_population' AND value IS NOT NULL
-        AND NOT isnan(value) AND stat_year BETWEEN 2020 AND 2024)
+        AND NOT (""" + _NAN + """) AND stat_year BETWEEN 2020 AND 2024)
 SELECT city,
        arg_min(value, record_id) FILTER (WHERE stat_year = 2020) AS pop_2020,
        arg_min(value, record_id) FILTER (WHERE stat_year = 2021) AS pop_2021,
@@ -283,7 +285,7 @@ FROM c GROUP BY city
 NATIONAL_AGE_STRUCTURE_SQL = """
 WITH r AS (SELECT DISTINCT ON (record_id) * FROM metric_records ORDER BY record_id)
 SELECT stat_year, avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value, count(*) AS n
-FROM r WHERE dataset = 'national' AND metric_code = 'age_population' AND value IS NOT NULL AND NOT isnan(value)
+FROM r WHERE dataset = 'national' AND metric_code = 'age_population' AND value IS NOT NULL AND NOT (""" + _NAN + """)
 GROUP BY stat_year
 """
 
@@ -296,7 +298,7 @@ WITH per AS (
            count(*) FILTER (WHERE stat_year IS NULL) AS stat_year,
            count(*) FILTER (WHERE metric_code IS NULL) AS metric_code,
            count(*) FILTER (WHERE breakdown IS NULL) AS breakdown,
-           count(*) FILTER (WHERE value IS NULL OR isnan(value)) AS value,
+           count(*) FILTER (WHERE value IS NULL OR """ + _NAN + """) AS value,
            count(*) FILTER (WHERE unit IS NULL) AS unit,
            count(*) FILTER (WHERE source_org IS NULL) AS source_org,
            count(*) FILTER (WHERE source_publish_date IS NULL) AS source_publish_date,
@@ -308,3 +310,68 @@ SELECT column_name, missing, (SELECT count(*) FROM metric_records) AS rows FROM
 UNION ALL
 SELECT '__total__', sum(missing), (SELECT count(*) FROM metric_records) FROM per
 """
+
+def _clip_sql(col: str, lo, hi) -> str:
+    return f"CASE WHEN {col} < {lo} THEN {lo} WHEN {col} > {hi} THEN {hi} ELSE {col} END AS {col}"
+
+
+CLEAN_PANEL_SQL = "WITH panel AS (" + BUILD_POPULATION_PANEL_SQL.strip().replace("WITH r AS", "WITH r AS", 1) + """
+), clipped AS (
+  SELECT city, year, record_id, resident_pop, """ + ", ".join(_clip_sql(c, lo, hi) for c, (lo, hi) in CLIP_BOUNDS.items()
+                                                  if c not in ("age_0_14", "age_15_64", "age_65_plus", "urban_rate")) + """,
+         """ + ", ".join(_clip_sql(c, lo, hi) for c, (lo, hi) in CLIP_BOUNDS.items()
+                        if c in ("urban_rate", "age_0_14", "age_15_64", "age_65_plus")) + """,
+         per_capita_gdp, per_capita_income, province, source_org, source_publish_date, verification
+  FROM panel
+), filled AS (
+  SELECT * REPLACE (
+           greatest(coalesce(per_capita_gdp, (SELECT median(per_capita_gdp) FROM clipped)), 0) AS per_capita_gdp,
+           greatest(coalesce(per_capita_income, (SELECT median(per_capita_income) FROM clipped)), 0) AS per_capita_income)
+  FROM clipped
+), clean AS (
+  SELECT * EXCLUDE (record_id, rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY city, year ORDER BY record_id) AS rn FROM filled) WHERE rn = 1
+)
+"""
+
+CLEAN_POPULATION_PANEL_SQL = CLEAN_PANEL_SQL + """
+SELECT * FROM clean
+"""
+
+POPULATION_CHANGE_SQL = CLEAN_PANEL_SQL + """
+, bounds AS (SELECT min(year) AS first_year, max(year) AS last_year FROM clean),
+per AS (
+  SELECT city, avg(resident_pop) FILTER (WHERE year = (SELECT last_year FROM bounds))
+             - avg(resident_pop) FILTER (WHERE year = (SELECT first_year FROM bounds)) AS change
+  FROM clean GROUP BY city
+)
+SELECT city, (SELECT first_year FROM bounds) AS first_year, (SELECT last_year FROM bounds) AS last_year, change,
+       change < 0 AS negative
+FROM per
+"""
+
+CITY_SNAPSHOT_2024_SQL = CLEAN_PANEL_SQL + """
+SELECT city, urban_rate, natural_growth_rate, per_capita_gdp, resident_pop,
+       CASE WHEN resident_pop IS NOT NULL THEN greatest(3 * resident_pop, 30) END AS weight
+FROM clean WHERE year = 2024
+"""
+
+PANEL_CITY_MEANS_SQL = CLEAN_PANEL_SQL + """
+SELECT city, count(*) AS years, avg(resident_pop) AS mean_pop, avg(birth_rate) AS mean_birth,
+       avg(death_rate) AS mean_death, avg(natural_growth_rate) AS mean_growth, avg(urban_rate) AS mean_urban,
+       min(natural_growth_rate) AS min_growth, max(natural_growth_rate) AS max_growth
+FROM clean GROUP BY city
+"""
+
+PANEL_GROWTH_SUMMARY_SQL = CLEAN_PANEL_SQL + """
+SELECT count(*) FILTER (WHERE natural_growth_rate < 0) AS negative_rows, avg(natural_growth_rate) AS mean_value,
+       median(natural_growth_rate) AS median_value, max(natural_growth_rate) AS max_value, count(*) AS n
+FROM clean WHERE natural_growth_rate IS NOT NULL
+"""
+
+PANEL_SERIES_SQL = CLEAN_PANEL_SQL + """
+, s AS (SELECT city, year, resident_pop, natural_growth_rate, age_65_plus, urban_rate, birth_rate FROM clean)
+SELECT city, metric, year, value
+FROM s UNPIVOT INCLUDE NULLS (value FOR metric IN (resident_pop, natural_growth_rate, age_65_plus, urban_rate,
+                                                    birth_rate))
+"""

@@ -16,6 +16,12 @@ CASES = [
     (video.publish_hour_by_category, video.PUBLISH_HOUR_BY_CATEGORY_SQL),
     (population.build_population_panel, population.BUILD_POPULATION_PANEL_SQL),
     (population.city_population_pivot, population.CITY_POPULATION_PIVOT_SQL),
+    (population.clean_population_panel, population.CLEAN_POPULATION_PANEL_SQL),
+    (population.population_change, population.POPULATION_CHANGE_SQL),
+    (population.city_snapshot_2024, population.CITY_SNAPSHOT_2024_SQL),
+    (population.panel_city_means, population.PANEL_CITY_MEANS_SQL),
+    (population.panel_growth_summary, population.PANEL_GROWTH_SUMMARY_SQL),
+    (population.panel_series, population.PANEL_SERIES_SQL),
     (population.national_age_structure, population.NATIONAL_AGE_STRUCTURE_SQL),
     (population.metric_null_profile, population.METRIC_NULL_PROFILE_SQL),
     (jobs.normalize_postings, jobs.NORMALIZE_POSTINGS_SQL),
