@@ -185,3 +185,72 @@ def comment_term_counts(spark: SparkSession, source_dir: str, k: int = 20) -> Da
         .select(F.col("rank").cast("int"), "token", "token_count")
 
 
+
+
+def _intent_case_sql(col: str) -> str:
+    from strata.functions.rules import INTENT_DEFAULT, INTENT_RULES
+    arms = []
+    for label, words in INTENT_RULES:
+        cond = " OR ".join(f"contains({col}, '{w}')" for w in words)
+        arms.append(f"WHEN {cond} THEN '{label}'")
+    return "CASE " + " ".join(arms) + f" ELSE '{INTENT_DEFAULT}' END"
+
+
+# Reference SQL (DuckDB) for the hot comments, built on the ranked-video SQL.
+def _comments_sql() -> str:
+    from strata.plans.video import VIDEOS_SQL
+    return VIDEOS_SQL + """
+, ids AS (
+  SELECT bvid, arg_max(TRY_CAST(json_extract(body, '$.data.aid') AS BIGINT), fetched_at) AS aid
+  FROM id_payloads
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND TRY_CAST(json_extract(body, '$.code') AS BIGINT) = 0
+    AND TRY_CAST(json_extract(body, '$.data.aid') AS BIGINT) IS NOT NULL
+  GROUP BY bvid
+), rep AS (
+  SELECT oid, arg_max(body, fetched_at) AS body FROM reply_payloads
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND TRY_CAST(json_extract(body, '$.code') AS BIGINT) = 0
+  GROUP BY oid
+), lists AS (
+  SELECT v.bvid, CAST(json_extract(rep.body, '$.data.replies') AS JSON[]) AS l
+  FROM v JOIN ids ON ids.bvid = v.bvid JOIN rep ON rep.oid = ids.aid
+), c AS (
+  SELECT bvid, u.pos - 1 AS reply_pos, u.r
+  FROM lists, LATERAL (SELECT generate_subscripts(l, 1) AS pos, unnest(l) AS r) u WHERE u.pos <= 10
+), comments AS (
+  SELECT bvid, CAST(reply_pos AS INTEGER) AS reply_pos, TRY_CAST(json_extract(r, '$.ctime') AS BIGINT) AS ctime,
+         TRY_CAST(json_extract(r, '$.like') AS BIGINT) AS "like", json_extract_string(r, '$.member.uname') AS uname,
+         json_extract_string(r, '$.content.message') AS message, TRY_CAST(json_extract(r, '$.rcount') AS BIGINT) AS rcount,
+         'real' AS data_source
+  FROM c
+), tagged AS (
+  SELECT *, """ + _intent_case_sql("coalesce(message, '')") + """ AS intent,
+         round_even((0.5 * least(length(coalesce(message, '')) / 30.0, 1.0)
+                     + 0.5 * least(ln(1 + coalesce("like", 0)) / ln(1001), 1.0)) * 1000, 0) / 1000 AS quality
+  FROM comments
+)
+"""
+
+
+COMMENTS_SQL = _comments_sql()
+
+INGEST_HOT_COMMENTS_SQL = COMMENTS_SQL + """
+SELECT bvid, reply_pos, ctime, "like", uname, message, rcount, data_source FROM comments
+"""
+
+COMMENT_INTENT_SQL = COMMENTS_SQL + """
+SELECT bvid, reply_pos, intent FROM tagged
+"""
+
+COMMENT_QUALITY_SQL = COMMENTS_SQL + """
+SELECT bvid, reply_pos, quality FROM tagged
+"""
+
+INTENT_SHARES_SQL = COMMENTS_SQL + """
+SELECT intent, count(*) AS comments, round_even(count(*) * 1000.0 / (SELECT count(*) FROM tagged), 0) / 10 AS pct
+FROM tagged GROUP BY intent
+"""
+
+COMMENT_HOUR_PROFILE_SQL = COMMENTS_SQL + """
+SELECT CAST(((ctime % 86400) + 86400) % 86400 // 3600 AS INTEGER) AS hour, intent, count(*) AS comments
+FROM tagged WHERE ctime IS NOT NULL GROUP BY 1, 2
+"""

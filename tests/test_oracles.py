@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from strata.plans import catalog, jobs, population, video
+from strata.plans import catalog, comments, jobs, population, video
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -27,6 +27,11 @@ CASES = [
     (jobs.normalize_postings, jobs.NORMALIZE_POSTINGS_SQL),
     (jobs.top_skills, jobs.TOP_SKILLS_SQL),
     (jobs.company_postings, jobs.COMPANY_POSTINGS_SQL),
+    (comments.ingest_hot_comments, comments.INGEST_HOT_COMMENTS_SQL),
+    (comments.comment_intent, comments.COMMENT_INTENT_SQL),
+    (comments.comment_quality, comments.COMMENT_QUALITY_SQL),
+    (comments.intent_shares, comments.INTENT_SHARES_SQL),
+    (comments.comment_hour_profile, comments.COMMENT_HOUR_PROFILE_SQL),
     (catalog.ingest_model_catalog, catalog.INGEST_MODEL_CATALOG_SQL),
     (catalog.clean_catalog, catalog.CLEAN_CATALOG_SQL),
     (catalog.catalog_task_medians, catalog.CATALOG_TASK_MEDIANS_SQL),
