@@ -401,3 +401,62 @@ SELECT company_name, count(*) AS postings, count(salary_year_avg) AS with_salary
        median(salary_year_avg) AS median_salary, count(*) * 1.0 / (SELECT count(*) FROM u) AS share
 FROM u GROUP BY company_name
 """
+
+
+def _direction_case_sql(col: str) -> str:
+    from strata.functions.rules import DIRECTION_DEFAULT, DIRECTION_RULES
+    arms = [f"WHEN {' OR '.join(f'contains({col}, {chr(39)}{w}{chr(39)})' for w in words)} THEN '{label}'"
+            for label, words in DIRECTION_RULES]
+    return "CASE " + " ".join(arms) + f" ELSE '{DIRECTION_DEFAULT}' END"
+
+
+def _map_case_sql(col: str, mapping: dict, default) -> str:
+    arms = " ".join(f"WHEN {col} = '{k}' THEN {v!r}" for k, v in mapping.items())
+    return f"CASE {arms} ELSE {default!r} END"
+
+
+FEATURES_SQL = NORMALIZED_POSTINGS_SQL + """
+, f AS (
+  SELECT n.*, """ + _map_case_sql("edu", EDU_RANK, 0) + """ AS edu_rank,
+         """ + _map_case_sql("exp", EXP_RANK, 0) + """ AS exp_rank,
+         (salary_lo_w + salary_hi_w) / 2 AS salary_mid_w, (salary_lo_k + salary_hi_k) / 2 AS salary_mid_k,
+         """ + _direction_case_sql("title") + """ AS direction,
+         len(list_filter(string_split(coalesce(skills, ''), ','), lambda x: trim(x) <> '')) AS n_skills,
+         """ + _map_case_sql("city", CITY_TIERS, "Other") + """ AS city_tier
+  FROM n
+)
+"""
+
+SALARY_BY_DIRECTION_SQL = FEATURES_SQL + """
+SELECT direction, count(*) AS postings, round_even(avg(salary_mid_w) * 100, 0) / 100 AS mean_salary_w,
+       round_even(median(salary_mid_w) * 100, 0) / 100 AS median_salary_w
+FROM f GROUP BY direction
+"""
+
+POSTING_LABEL_SHARES_SQL = FEATURES_SQL + """
+, l AS (
+  SELECT 'edu' AS attribute, edu AS value FROM f UNION ALL SELECT 'exp', exp FROM f
+  UNION ALL SELECT 'direction', direction FROM f UNION ALL SELECT 'city_tier', city_tier FROM f
+)
+SELECT attribute, value, count(*) AS postings,
+       round_even(count(*) * 1000.0 / (SELECT count(*) FROM f), 0) / 10 AS pct
+FROM l GROUP BY 1, 2
+"""
+
+DIRECTION_TIER_SHARES_SQL = FEATURES_SQL + """
+, d AS (SELECT DISTINCT direction FROM f), t AS (SELECT DISTINCT city_tier FROM f),
+c AS (SELECT direction, city_tier, count(*) AS n FROM f GROUP BY 1, 2)
+SELECT d.direction, t.city_tier,
+       coalesce(c.n, 0) * 1.0 / (SELECT count(*) FROM f WHERE f.direction = d.direction) AS share
+FROM d CROSS JOIN t LEFT JOIN c ON c.direction = d.direction AND c.city_tier = t.city_tier
+"""
+
+TOP_POSTING_CITIES_SQL = NORMALIZED_POSTINGS_SQL + """
+, kv AS (
+  SELECT 'city' AS kind, city AS value FROM n WHERE city IS NOT NULL
+  UNION ALL
+  SELECT 'region', trim(string_split(city, ',')[-1]) FROM n WHERE city IS NOT NULL
+), c AS (SELECT kind, value, count(*) AS postings FROM kv GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY kind ORDER BY postings DESC, value) AS rank FROM c)
+SELECT kind, CAST(rank AS INTEGER) AS rank, value, postings FROM r WHERE rank <= 10
+"""

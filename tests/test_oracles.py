@@ -27,6 +27,10 @@ CASES = [
     (jobs.normalize_postings, jobs.NORMALIZE_POSTINGS_SQL),
     (jobs.top_skills, jobs.TOP_SKILLS_SQL),
     (jobs.company_postings, jobs.COMPANY_POSTINGS_SQL),
+    (jobs.salary_by_direction, jobs.SALARY_BY_DIRECTION_SQL),
+    (jobs.posting_label_shares, jobs.POSTING_LABEL_SHARES_SQL),
+    (jobs.direction_tier_shares, jobs.DIRECTION_TIER_SHARES_SQL),
+    (jobs.top_posting_cities, jobs.TOP_POSTING_CITIES_SQL),
     (comments.ingest_hot_comments, comments.INGEST_HOT_COMMENTS_SQL),
     (comments.comment_intent, comments.COMMENT_INTENT_SQL),
     (comments.comment_quality, comments.COMMENT_QUALITY_SQL),
