@@ -112,3 +112,10 @@ def test_token_rules(spark):
     assert out == [["data"]]
     out = one_col(spark, ["全市人口 AI2024 中"], "t string", clean_tokens("t"))
     assert out == [["全市", "市人", "人口", "ai2024"]]
+
+
+def test_dictionary_segmentation_prefers_longest_word(spark):
+    from strata.plans.bulletins import segment_tokens
+    words = ["常住人口", "常住", "人口", "增加"]
+    out = one_col(spark, ["全市常住人口增加 AI 12"], "t string", segment_tokens(F.col("t"), words))
+    assert out == [["常住人口", "增加", "ai"]]
