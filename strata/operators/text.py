@@ -92,10 +92,11 @@ def train_naive_bayes(docs: DataFrame, tokens: Column, label: str, alpha: float
     """
     toks = docs.select(F.col(label).cast("int").alias("_y"), F.explode(tokens).alias("token"))
     counts = toks.groupBy("token").agg(F.count_if(F.col("_y") == 1).alias("c1"), F.count_if(F.col("_y") == 0).alias("c0"))
-    totals = counts.agg(F.sum("c1").alias("t1"), F.sum("c0").alias("t0"), F.count(F.lit(1)).alias("v"))
-    priors = docs.agg(F.count_if(F.col(label) == 1).alias("d1"), F.count_if(F.col(label) == 0).alias("d0"))
-    t1, t0, v = (totals.select(c).scalar() for c in ("t1", "t0", "v"))
-    d1, d0 = (priors.select(c).scalar() for c in ("d1", "d0"))
+    # Five bounded totals, gathered in one pass each and used as literals in the model table.
+    t = counts.agg(F.sum("c1"), F.sum("c0"), F.count(F.lit(1))).collect()[0]
+    d = docs.agg(F.count_if(F.col(label) == 1), F.count_if(F.col(label) == 0)).collect()[0]
+    t1, t0, v = (F.lit(float(x or 0)) for x in t)
+    d1, d0 = (F.lit(float(x or 0)) for x in d)
     a = F.lit(alpha)
     log_ratio = (F.log((F.col("c1") + a) / (t1 + a * v)) - F.log((F.col("c0") + a) / (t0 + a * v)))
     return counts.select("token", log_ratio.alias("log_ratio"),
@@ -103,13 +104,13 @@ def train_naive_bayes(docs: DataFrame, tokens: Column, label: str, alpha: float
 
 
 def score_naive_bayes(docs: DataFrame, key: Sequence[str] | str, tokens: Column, model: DataFrame,
-                      neutral: float = 0.5, score_name: str = "score") -> DataFrame:
+                      neutral: float = 0.5, score_name: str = "score", carry: Sequence[str] = ()) -> DataFrame:
     """P(label = 1) per document from a model of ``train_naive_bayes``; a document without any known token
-    scores ``neutral``."""
+    scores ``neutral``. One pass: tokens (kept even when a document has none) are joined to the model and
+    summed per document; ``carry`` columns ride along with the key."""
     keys = [key] if isinstance(key, str) else list(key)
-    toks = docs.select(*keys, F.explode(tokens).alias("token"))
-    summed = toks.join(model, on="token", how="inner").groupBy(*keys).agg(
-        F.sum("log_ratio").alias("_s"), F.first("prior_log_ratio").alias("_p"))
-    scored = docs.select(*keys).join(summed, on=keys, how="left")
-    return scored.select(*keys, F.when(F.col("_s").isNull(), F.lit(neutral))
+    toks = docs.select(*keys, *carry, F.explode_outer(tokens).alias("token"))
+    summed = toks.join(model, on="token", how="left").groupBy(*keys, *carry).agg(
+        F.sum("log_ratio").alias("_s"), F.max("prior_log_ratio").alias("_p"))
+    return summed.select(*keys, *carry, F.when(F.col("_s").isNull(), F.lit(neutral))
                          .otherwise(F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("_s") + F.col("_p"))))).alias(score_name))

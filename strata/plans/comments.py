@@ -137,11 +137,13 @@ def train_comment_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def comment_analysis_from(comments: DataFrame, model: DataFrame) -> DataFrame:
-    keyed = comments.select("bvid", "reply_pos", F.coalesce("message", F.lit("")).alias("message"), "like")
-    scores = score_naive_bayes(keyed, ["bvid", "reply_pos"], char_tokens("message"), model, score_name="sent_score")
-    return keyed.join(scores, on=["bvid", "reply_pos"], how="left").select(
-        "bvid", "reply_pos", "sent_score", score_band("sent_score").alias("sentiment"),
-        classify_intent("message").alias("intent"), quality_score("message", "like").alias("quality"))
+    message = F.coalesce("message", F.lit(""))
+    keyed = comments.select("bvid", "reply_pos", message.alias("message"),
+                            classify_intent(message).alias("intent"), quality_score(message, "like").alias("quality"))
+    scored = score_naive_bayes(keyed, ["bvid", "reply_pos"], char_tokens("message"), model, score_name="sent_score",
+                               carry=["intent", "quality"])
+    return scored.select("bvid", "reply_pos", "sent_score", score_band("sent_score").alias("sentiment"), "intent",
+                         "quality")
 
 
 def annotated_comments(spark: SparkSession, source_dir: str) -> DataFrame:
