@@ -57,18 +57,31 @@ def corr_matrix(df: DataFrame, columns: Sequence[str], diagonal_one: bool = True
     return half.unionByName(mirror)
 
 
-def average_ranks(df: DataFrame, group: str | None, value: str, rank_name: str) -> DataFrame:
+def average_ranks(df: DataFrame, group: str | None, value: str, rank_name: str, parts: int | None = None) -> DataFrame:
     """Average rank (ties share the mean rank) of ``value`` within ``group``, joined back to the rows.
 
-    Ranks come from the per-group value counts, so the window runs over distinct values, not rows.
+    Ranks are a distributed prefix sum over the per-group value counts: the counts are range-partitioned on
+    (group, value), so a group holding most rows spans many partitions; each partition slice is ranked
+    locally and shifted by the totals of the earlier slices of its group (a table of groups × partitions).
+    The ranged counts are checkpointed so partition ids stay fixed across the passes that read them.
     """
+    from pyspark.sql.functions import spark_partition_id
+
+    from strata.session import cut_lineage
+
     keys = [group] if group else []
+    parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    w = Window.partitionBy(*keys).orderBy(value) if keys else Window.orderBy(value)
-    ranked = counts.withColumn("_cum", F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    ranked = ranked.select(*keys, value,
-                           (F.col("_cum") - F.col("_cnt") + (F.col("_cnt") + F.lit(1)) / F.lit(2.0)).alias(rank_name))
-    return df.join(ranked, on=[*keys, value], how="left") if keys else df.join(ranked, on=[value], how="left")
+    ranged = cut_lineage(counts.repartitionByRange(parts, *keys, value).withColumn("_pid", spark_partition_id()))
+    local_w = Window.partitionBy(*keys, "_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_local", F.sum("_cnt").over(local_w))
+    totals = ranged.groupBy(*keys, "_pid").agg(F.sum("_cnt").alias("_ptot"))
+    off_w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_ptot").over(off_w), F.lit(0))).drop("_ptot")
+    ranked = local.join(offsets, on=[*keys, "_pid"], how="inner").select(
+        *keys, value, (F.col("_off") + F.col("_local") - F.col("_cnt") + (F.col("_cnt") + F.lit(1)) / F.lit(2.0))
+        .alias(rank_name))
+    return df.join(ranked, on=[*keys, value], how="left")
 
 
 def histogram(df: DataFrame, value: str, bins: int, group: str | None = None, count_name: str = "count") -> DataFrame:

@@ -294,3 +294,16 @@ SELECT task, count(*) AS models, median(downloads) AS median_downloads, median(l
        avg(downloads) AS mean_downloads, avg(CASE WHEN arxiv THEN 1.0 ELSE 0.0 END) AS arxiv_share
 FROM clean GROUP BY task
 """
+
+TASK_POPULARITY_CORRELATION_SQL = CLEAN_CATALOG_SQL.rsplit("SELECT model, task, downloads", 1)[0] + """
+, r AS (
+  SELECT task, ln(1 + downloads) AS ld, ln(1 + greatest(likes, 0)) AS ll,
+         rank() OVER (PARTITION BY task ORDER BY downloads)
+           + (count(*) OVER (PARTITION BY task, downloads) - 1) / 2.0 AS rd,
+         rank() OVER (PARTITION BY task ORDER BY likes) + (count(*) OVER (PARTITION BY task, likes) - 1) / 2.0 AS rl
+  FROM filled
+)
+SELECT task, count(*) AS n, round_even(corr(ld, ll) * 10000, 0) / 10000 AS pearson_log,
+       round_even(corr(rd, rl) * 10000, 0) / 10000 AS spearman
+FROM r GROUP BY task
+"""

@@ -176,3 +176,17 @@ def test_exact_quantiles_on_a_hot_group(spark):
     for r in out:
         ref = np.quantile([v for g, v in data if g == r.g and v is not None], r.p)
         assert math.isclose(r.q, ref, rel_tol=1e-12)
+
+
+def test_average_ranks_match_brute_force_across_partitions(spark):
+    from strata.operators.stats import average_ranks
+    rng = np.random.default_rng(5)
+    data = [("hot", int(v)) for v in rng.integers(0, 50, 800)] + [("small", int(v)) for v in rng.integers(0, 5, 9)]
+    df = spark.createDataFrame(data, "g string, v long")
+    got = {(r.g, r.v): r.rk for r in average_ranks(df, "g", "v", "rk", parts=7).distinct().collect()}
+    for g in ("hot", "small"):
+        vals = sorted(v for gg, v in data if gg == g)
+        for v in set(vals):
+            first = vals.index(v) + 1
+            last = len(vals) - vals[::-1].index(v)
+            assert got[(g, v)] == (first + last) / 2

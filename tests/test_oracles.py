@@ -39,6 +39,7 @@ CASES = [
     (catalog.ingest_model_catalog, catalog.INGEST_MODEL_CATALOG_SQL),
     (catalog.clean_catalog, catalog.CLEAN_CATALOG_SQL),
     (catalog.catalog_task_medians, catalog.CATALOG_TASK_MEDIANS_SQL),
+    (catalog.task_popularity_correlation, catalog.TASK_POPULARITY_CORRELATION_SQL),
 ]
 
 
