@@ -118,8 +118,9 @@ def histogram(df: DataFrame, value: str, bins: int, group: str | None = None, co
 
 def box_stats(df: DataFrame, value: str, group: str, whisker: float = 1.5) -> DataFrame:
     """Quartiles by linear interpolation, whiskers at the furthest values within ``whisker`` IQR of the
-    quartiles, and the count of values beyond them, per group (non-NULL values only)."""
-    vals = df.filter(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("_v"))
+    quartiles, and the count of values beyond them, per group (non-NULL values and non-NULL groups only)."""
+    vals = df.filter(F.col(value).isNotNull() & F.col(group).isNotNull()) \
+        .select(group, F.col(value).cast("double").alias("_v"))
     from strata.operators.quantiles import exact_quantiles
     q = exact_quantiles(vals, [group], "_v", [0.25, 0.5, 0.75]).groupBy(group).agg(
         F.first("n").alias("n"), *[F.max(F.when(F.col("p") == F.lit(p), F.col("q"))).alias(name)
@@ -205,3 +206,69 @@ def kde_curve(df: DataFrame, value: str, points: int = 200, hist_bins: int = 40)
     return summed.select(F.col("point").cast("int").alias("point"), "x", density.alias("density"),
                          (density * F.col("_n") * (F.col("_max") - F.col("_min")) / F.lit(float(hist_bins)))
                          .alias("scaled"))
+
+
+# ---- reference SQL (DuckDB) shapes of the operators above, appended to a query's CTE chain ---------------
+
+def corr_matrix_sql(source: str, columns: Sequence[str]) -> str:
+    """The final SELECT of ``corr_matrix`` over the CTE or table ``source``."""
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    cells = "\n  UNION ALL ".join(
+        f"SELECT '{a}' AS col_a, '{b}' AS col_b, CAST(\"{a}\" AS DOUBLE) AS x, CAST(\"{b}\" AS DOUBLE) AS y "
+        f"FROM {source}"
+        for a, b in pairs)
+    grid = ", ".join(f"('{a}', '{b}')" for a, b in pairs)
+    return f"""
+, cm_cells AS (
+  {cells}
+), cm_agg AS (
+  SELECT col_a, col_b, count(*) AS n, var_pop(x) AS vx, var_pop(y) AS vy, corr(y, x) AS r0
+  FROM cm_cells WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY col_a, col_b
+), cm_half AS (
+  SELECT g.col_a, g.col_b, coalesce(c.n, 0) AS n,
+         CASE WHEN c.n >= 2 AND c.vx > 0 AND c.vy > 0 THEN CASE WHEN g.col_a = g.col_b THEN 1.0 ELSE c.r0 END END AS r
+  FROM (VALUES {grid}) g(col_a, col_b) LEFT JOIN cm_agg c ON c.col_a = g.col_a AND c.col_b = g.col_b
+)
+SELECT col_a, col_b, r, n FROM cm_half
+UNION ALL SELECT col_b, col_a, r, n FROM cm_half WHERE col_a <> col_b
+"""
+
+
+def box_stats_sql(source: str, group: str, value: str, whisker: float = 1.5) -> str:
+    """CTEs ``bx_q`` and ``bx`` holding ``box_stats`` per non-NULL group of ``source``."""
+    inside = f"bx_v.v BETWEEN q.q1 - {whisker} * (q.q3 - q.q1) AND q.q3 + {whisker} * (q.q3 - q.q1)"
+    return f"""
+, bx_v AS (SELECT {group} AS g, CAST({value} AS DOUBLE) AS v FROM {source} WHERE {value} IS NOT NULL AND {group} IS NOT NULL)
+, bx_q AS (
+  SELECT g, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+  FROM bx_v GROUP BY g
+), bx AS (
+  SELECT q.g AS {group}, q.n, q.q1, q.median, q.q3, min(bx_v.v) FILTER (WHERE {inside}) AS low_whisker,
+         max(bx_v.v) FILTER (WHERE {inside}) AS high_whisker, count(*) FILTER (WHERE NOT ({inside})) AS outliers
+  FROM bx_v JOIN bx_q q ON bx_v.g = q.g GROUP BY q.g, q.n, q.q1, q.median, q.q3
+)
+"""
+
+
+def histogram_sql(source: str, value: str, bins: int, count_name: str) -> str:
+    """The final SELECT of an ungrouped ``histogram`` over ``source``."""
+    last = bins - 1
+    return f"""
+, h_rng AS (SELECT min({value}) AS lo, max({value}) AS hi, (max({value}) - min({value})) / {float(bins)} AS step
+            FROM {source} WHERE {value} IS NOT NULL)
+, h_guess AS (
+  SELECT CAST(s.{value} AS DOUBLE) AS x, r.lo, r.hi, r.step,
+         CASE WHEN r.hi = r.lo THEN 0
+              ELSE least(greatest(CAST(floor((s.{value} - r.lo) / r.step) AS INTEGER), 0), {last}) END AS b0
+  FROM {source} s CROSS JOIN h_rng r WHERE s.{value} IS NOT NULL
+), h_counts AS (
+  SELECT CASE WHEN b0 > 0 AND x < lo + b0 * step THEN b0 - 1
+              WHEN b0 < {last} AND hi <> lo AND x >= lo + (b0 + 1) * step THEN b0 + 1
+              ELSE b0 END AS bin, count(*) AS n
+  FROM h_guess GROUP BY 1
+)
+SELECT CAST(g.bin AS INTEGER) AS bin, r.lo + g.bin * r.step AS lo,
+       CASE WHEN g.bin = {last} THEN r.hi ELSE r.lo + (g.bin + 1) * r.step END AS hi, coalesce(c.n, 0) AS {count_name}
+FROM h_rng r CROSS JOIN range(0, {bins}) g(bin) LEFT JOIN h_counts c ON c.bin = g.bin
+WHERE r.lo IS NOT NULL
+"""

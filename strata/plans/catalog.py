@@ -307,3 +307,72 @@ SELECT task, count(*) AS n, round_even(corr(ld, ll) * 10000, 0) / 10000 AS pears
        round_even(corr(rd, rl) * 10000, 0) / 10000 AS spearman
 FROM r GROUP BY task
 """
+
+# The clean catalog as a named CTE, for the per-task summaries below.
+CLEAN_CATALOG_CTE = CLEAN_CATALOG_SQL.rsplit("SELECT model, task, downloads", 1)[0] + """
+, clean AS (
+  SELECT model, task, downloads, likes, library, licence, arxiv, size_label, param_b,
+         ln(1 + downloads) AS log_downloads, ln(1 + likes) AS log_likes, ln(1 + param_b) AS log_param
+  FROM filled
+)
+"""
+
+TOP_LIBRARIES_PER_TASK_SQL = CLEAN_CATALOG_CTE + """
+, counts AS (
+  SELECT task, library, count(*) AS models, sum(count(*)) OVER (PARTITION BY task) AS task_n
+  FROM clean GROUP BY task, library
+), by_rank AS (
+  SELECT *, row_number() OVER (PARTITION BY task ORDER BY models DESC, library ASC) AS rank FROM counts
+)
+SELECT task, CAST(rank AS INTEGER) AS rank, library, models,
+       round_even(models / task_n * 1000, 0) / 10 AS share_pct
+FROM by_rank WHERE rank <= 8
+"""
+
+LICENCE_SHARES_SQL = CLEAN_CATALOG_CTE + """
+SELECT task, licence, count(*) AS models,
+       round_even(count(*) / sum(count(*)) OVER (PARTITION BY task) * 1000, 0) / 10 AS pct
+FROM clean GROUP BY task, licence
+"""
+
+TOP_MODELS_PER_TASK_SQL = CLEAN_CATALOG_CTE + """
+, by_rank AS (
+  SELECT *, row_number() OVER (PARTITION BY task ORDER BY downloads DESC, model ASC) AS rank FROM clean
+)
+SELECT task, CAST(rank AS INTEGER) AS rank, model, downloads, likes, library, param_b FROM by_rank WHERE rank <= 5
+"""
+
+TASK_YEAR_COUNTS_SQL = CATALOG_SQL + """
+, dated AS (
+  SELECT task, CAST(substr(last_modified, 1, 4) AS INTEGER) AS year FROM cat
+  WHERE regexp_matches(last_modified, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+), counts AS (SELECT task, year, count(*) AS models FROM dated GROUP BY task, year)
+SELECT t.task, y.year, coalesce(c.models, 0) AS models
+FROM (SELECT DISTINCT task FROM dated) t CROSS JOIN (SELECT DISTINCT year FROM dated) y
+LEFT JOIN counts c ON c.task IS NOT DISTINCT FROM t.task AND c.year = y.year
+"""
+
+PARAM_SIZE_HISTOGRAM_SQL = CLEAN_CATALOG_CTE + """
+, v AS (SELECT task, log10(param_b) AS x FROM clean WHERE param_b > 0 AND param_b < 100)
+, rng AS (SELECT task, min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 22.0 AS step FROM v GROUP BY task)
+, guess AS (
+  SELECT v.task, v.x, r.lo, r.hi, r.step,
+         CASE WHEN r.hi = r.lo THEN 0 ELSE least(greatest(CAST(floor((v.x - r.lo) / r.step) AS INTEGER), 0), 21) END AS b0
+  FROM v JOIN rng r ON v.task IS NOT DISTINCT FROM r.task
+), binned AS (
+  SELECT task,
+         CASE WHEN b0 > 0 AND x < lo + b0 * step THEN b0 - 1
+              WHEN b0 < 21 AND hi <> lo AND x >= lo + (b0 + 1) * step THEN b0 + 1
+              ELSE b0 END AS bin
+  FROM guess
+), counts AS (SELECT task, bin, count(*) AS models FROM binned GROUP BY task, bin)
+SELECT r.task, CAST(g.bin AS INTEGER) AS bin, r.lo + g.bin * r.step AS lo,
+       CASE WHEN g.bin = 21 THEN r.hi ELSE r.lo + (g.bin + 1) * r.step END AS hi,
+       coalesce(c.models, 0) AS models
+FROM rng r CROSS JOIN range(0, 22) g(bin)
+LEFT JOIN counts c ON c.task IS NOT DISTINCT FROM r.task AND c.bin = g.bin
+"""
+
+EXPORT_CATALOG_BY_TASK_SQL = CLEAN_CATALOG_CTE + """
+SELECT task, count(*) AS rows_written FROM clean GROUP BY task
+"""

@@ -12,7 +12,7 @@ from strata.functions.numeric import epoch_hour_utc, quality_score, round_half_e
 from strata.functions.rules import classify_intent
 from strata.functions.text import char_tokens, clean_tokens
 from strata.operators.relational import latest_per_key
-from strata.operators.stats import histogram, value_shares, zero_filled_counts
+from strata.operators.stats import histogram, histogram_sql, value_shares, zero_filled_counts
 from strata.operators.text import explode_tokens, score_naive_bayes, train_naive_bayes
 from strata.plans.video import videos
 from strata.session import output_path
@@ -256,3 +256,5 @@ COMMENT_HOUR_PROFILE_SQL = COMMENTS_SQL + """
 SELECT CAST(((ctime % 86400) + 86400) % 86400 // 3600 AS INTEGER) AS hour, intent, count(*) AS comments
 FROM tagged WHERE ctime IS NOT NULL GROUP BY 1, 2
 """
+
+QUALITY_HISTOGRAM_SQL = COMMENTS_SQL + histogram_sql("tagged", "quality", 20, "comments")

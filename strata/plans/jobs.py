@@ -20,7 +20,8 @@ from strata.operators.ml import (FeatureSpec, adjusted_r2, coefficient_table, fi
                                  rounded_metrics, with_features)
 from strata.operators.quantiles import group_quantile_columns, median_of
 from strata.operators.relational import top_per_group, top_rows, union_all
-from strata.operators.stats import box_stats, complete_domain, histogram, kde_curve, null_profile, zero_filled_counts
+from strata.operators.stats import (box_stats, complete_domain, histogram, histogram_sql, kde_curve, null_profile,
+                                    zero_filled_counts)
 from strata.operators.text import collocations
 from strata.session import output_path, session_time_zone
 from strata.sources.sinks import write_and_read, write_table
@@ -460,3 +461,50 @@ TOP_POSTING_CITIES_SQL = NORMALIZED_POSTINGS_SQL + """
 r AS (SELECT *, row_number() OVER (PARTITION BY kind ORDER BY postings DESC, value) AS rank FROM c)
 SELECT kind, CAST(rank AS INTEGER) AS rank, value, postings FROM r WHERE rank <= 10
 """
+
+SALARY_HISTOGRAM_SQL = FEATURES_SQL + histogram_sql("f", "salary_mid_w", 40, "postings")
+
+SALARY_BY_SENIORITY_SQL = FEATURES_SQL + """
+, bands AS (SELECT * FROM (VALUES """ + ", ".join(f"('{b}', {i})" for i, b in enumerate(EXP_BANDS)) + """) t(exp, band_order))
+, q AS (
+  SELECT exp, count(*) AS n, quantile_cont(salary_mid_w, 0.25) AS q1, quantile_cont(salary_mid_w, 0.5) AS median,
+         quantile_cont(salary_mid_w, 0.75) AS q3
+  FROM f WHERE salary_mid_w IS NOT NULL GROUP BY exp
+), w AS (
+  SELECT q.exp,
+         min(f.salary_mid_w) FILTER (WHERE f.salary_mid_w BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1)) AS low_whisker,
+         max(f.salary_mid_w) FILTER (WHERE f.salary_mid_w BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1)) AS high_whisker,
+         count(*) FILTER (WHERE NOT (f.salary_mid_w BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1))) AS outliers
+  FROM f JOIN q ON f.exp = q.exp WHERE f.salary_mid_w IS NOT NULL GROUP BY q.exp
+)
+SELECT b.exp, CAST(b.band_order AS INTEGER) AS band_order, coalesce(q.n, 0) AS n, q.q1, q.median, q.q3,
+       w.low_whisker, w.high_whisker, w.outliers
+FROM bands b LEFT JOIN q ON q.exp = b.exp LEFT JOIN w ON w.exp = b.exp
+"""
+
+SKILL_COLLOCATIONS_SQL = NORMALIZED_POSTINGS_SQL + """
+, items AS (
+  SELECT posting_id, list_filter(list_transform(string_split(skills, ','), lambda x: trim(x)), lambda x: x <> '') AS l
+  FROM n
+), pairs AS (
+  SELECT l[i] AS a, l[i + 1] AS b FROM (SELECT l, unnest(range(1, len(l))) AS i FROM items WHERE len(l) >= 2)
+), pc AS (SELECT a, b, count(*) AS k11 FROM pairs GROUP BY a, b)
+, t AS (
+  SELECT pc.a, pc.b, CAST(pc.k11 AS DOUBLE) AS k11,
+         CAST(sum(pc.k11) OVER (PARTITION BY pc.a) AS DOUBLE) AS ra,
+         CAST(sum(pc.k11) OVER (PARTITION BY pc.b) AS DOUBLE) AS cb,
+         CAST(sum(pc.k11) OVER () AS DOUBLE) AS n
+  FROM pc
+), cells AS (
+  SELECT a, b, k11, ra, cb, n, ra - k11 AS k12, cb - k11 AS k21, n - ra - cb + k11 AS k22 FROM t
+), scored AS (
+  SELECT a, b, CAST(k11 AS BIGINT) AS pair_count,
+         2 * ((CASE WHEN k11 > 0 THEN k11 * ln(k11) ELSE 0 END) + (CASE WHEN k12 > 0 THEN k12 * ln(k12) ELSE 0 END)
+              + (CASE WHEN k21 > 0 THEN k21 * ln(k21) ELSE 0 END) + (CASE WHEN k22 > 0 THEN k22 * ln(k22) ELSE 0 END)
+              - (CASE WHEN ra > 0 THEN ra * ln(ra) ELSE 0 END) - (CASE WHEN n - ra > 0 THEN (n - ra) * ln(n - ra) ELSE 0 END)
+              - (CASE WHEN cb > 0 THEN cb * ln(cb) ELSE 0 END) - (CASE WHEN n - cb > 0 THEN (n - cb) * ln(n - cb) ELSE 0 END)
+              + (CASE WHEN n > 0 THEN n * ln(n) ELSE 0 END)) AS g2
+  FROM cells
+)
+SELECT a AS first_skill, b AS second_skill, pair_count, g2 FROM scored WHERE g2 > 30
+"""

@@ -12,7 +12,7 @@ from strata.operators.ml import (adjusted_r2, coefficient_table, fit_and_score,
                                  numeric_spec, regression_metrics, rounded_metrics, with_features)
 from strata.operators.quantiles import median_of
 from strata.operators.relational import latest_per_key, lookup_default, lookup_strict
-from strata.operators.stats import corr_matrix, null_profile, with_total_row
+from strata.operators.stats import corr_matrix, corr_matrix_sql, null_profile, with_total_row
 from strata.session import cut_lineage, output_path
 from strata.sources.sinks import write_and_read, write_table
 from strata.sources.tables import read_table
@@ -101,11 +101,13 @@ def clean_population_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_and_read(spark, clean, output_path(spark, source_dir, "panel_clean")).select(*CLEAN_COLUMNS)
 
 
+PANEL_INDICATORS = ["resident_pop", "birth_rate", "death_rate", "natural_growth_rate", "urban_rate", "age_65_plus",
+                    "per_capita_gdp", "per_capita_income"]
+
+
 def panel_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pearson matrix of eight clean-panel indicators, pairwise complete."""
-    cols = ["resident_pop", "birth_rate", "death_rate", "natural_growth_rate", "urban_rate", "age_65_plus",
-            "per_capita_gdp", "per_capita_income"]
-    return corr_matrix(clean_panel(spark, source_dir), cols)
+    return corr_matrix(clean_panel(spark, source_dir), PANEL_INDICATORS)
 
 
 def population_change(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -375,3 +377,5 @@ SELECT city, metric, year, value
 FROM s UNPIVOT INCLUDE NULLS (value FOR metric IN (resident_pop, natural_growth_rate, age_65_plus, urban_rate,
                                                     birth_rate))
 """
+
+PANEL_CORRELATIONS_SQL = CLEAN_PANEL_SQL + corr_matrix_sql("clean", PANEL_INDICATORS)

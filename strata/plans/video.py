@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.numeric import engagement_rate, epoch_hour_utc, log1p_col, round_half_even
 from strata.operators.relational import latest_per_key, top_rows
-from strata.operators.stats import box_stats, corr_matrix, value_shares, zero_filled_counts
+from strata.operators.stats import (box_stats, box_stats_sql, corr_matrix, corr_matrix_sql, value_shares,
+                                    zero_filled_counts)
 from strata.session import output_path
 from strata.sources.payloads import RANKING_BODY, flatten_ranking, with_envelope
 from strata.sources.sinks import write_and_read, write_table
@@ -185,3 +186,11 @@ FROM (SELECT DISTINCT tname FROM h) t CROSS JOIN (SELECT DISTINCT hour FROM h) h
 LEFT JOIN h ON h.tname IS NOT DISTINCT FROM t.tname AND h.hour = hs.hour
 GROUP BY t.tname, hs.hour
 """
+
+VIDEO_METRIC_CORRELATIONS_SQL = VIDEOS_SQL + corr_matrix_sql("v", ["view", "like", "danmaku", "reply", "duration"])
+
+ENGAGEMENT_BOX_BY_CATEGORY_SQL = VIDEOS_SQL + box_stats_sql("v", "tname", "rate") + """
+SELECT tname, n, q1, median, q3, low_whisker, high_whisker, outliers,
+       CAST(row_number() OVER (ORDER BY median, tname NULLS FIRST) AS INTEGER) AS order_rank
+FROM bx
+"""

@@ -31,6 +31,9 @@ CASES = [
     (jobs.posting_label_shares, jobs.POSTING_LABEL_SHARES_SQL),
     (jobs.direction_tier_shares, jobs.DIRECTION_TIER_SHARES_SQL),
     (jobs.top_posting_cities, jobs.TOP_POSTING_CITIES_SQL),
+    (jobs.salary_histogram, jobs.SALARY_HISTOGRAM_SQL),
+    (jobs.salary_by_seniority, jobs.SALARY_BY_SENIORITY_SQL),
+    (jobs.skill_collocations, jobs.SKILL_COLLOCATIONS_SQL),
     (comments.ingest_hot_comments, comments.INGEST_HOT_COMMENTS_SQL),
     (comments.comment_intent, comments.COMMENT_INTENT_SQL),
     (comments.comment_quality, comments.COMMENT_QUALITY_SQL),
@@ -40,6 +43,16 @@ CASES = [
     (catalog.clean_catalog, catalog.CLEAN_CATALOG_SQL),
     (catalog.catalog_task_medians, catalog.CATALOG_TASK_MEDIANS_SQL),
     (catalog.task_popularity_correlation, catalog.TASK_POPULARITY_CORRELATION_SQL),
+    (catalog.top_libraries_per_task, catalog.TOP_LIBRARIES_PER_TASK_SQL),
+    (catalog.licence_shares, catalog.LICENCE_SHARES_SQL),
+    (catalog.top_models_per_task, catalog.TOP_MODELS_PER_TASK_SQL),
+    (catalog.task_year_counts, catalog.TASK_YEAR_COUNTS_SQL),
+    (catalog.param_size_histogram, catalog.PARAM_SIZE_HISTOGRAM_SQL),
+    (catalog.export_catalog_by_task, catalog.EXPORT_CATALOG_BY_TASK_SQL),
+    (video.video_metric_correlations, video.VIDEO_METRIC_CORRELATIONS_SQL),
+    (video.engagement_box_by_category, video.ENGAGEMENT_BOX_BY_CATEGORY_SQL),
+    (population.panel_correlations, population.PANEL_CORRELATIONS_SQL),
+    (comments.quality_histogram, comments.QUALITY_HISTOGRAM_SQL),
 ]
 
 
