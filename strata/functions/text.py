@@ -118,3 +118,20 @@ def char_tokens(text: Column | str) -> Column:
     chars = F.regexp_extract_all(t, F.lit(r"(?U)\S"), 0)
     bigrams = F.regexp_extract_all(t, F.lit(r"(?U)(?=(\S\S))"), 1)
     return F.concat(chars, bigrams)
+
+
+def clean_tokens_sql(text: str, min_length: int = 2, drop_numbers: bool = True,
+                     stop_words: Sequence[str] | None = STOP_WORDS) -> str:
+    """Reference SQL (DuckDB) list expression with the tokens of ``clean_tokens`` for the SQL text ``text``."""
+    clean = f"regexp_replace({text}, '[^{KEPT_CLASS}]', ' ', 'g')"
+    runs = f"regexp_extract_all({clean}, '[A-Za-z0-9]+|[{HAN_RANGE}]+')"
+    expand = (f"CASE WHEN regexp_matches(r, '^[{HAN_RANGE}]') THEN "
+              f"(CASE WHEN length(r) >= 2 THEN list_transform(range(1, length(r)), lambda i: substr(r, i, 2)) "
+              f"ELSE CAST([] AS VARCHAR[]) END) ELSE [lower(r)] END")
+    raw = f"flatten(list_transform({runs}, lambda r: {expand}))"
+    cond = f"length(t) >= {min_length}"
+    if drop_numbers:
+        cond += f" AND NOT regexp_matches(t, '{NUMBER_PATTERN}')"
+    if stop_words:
+        cond += " AND t NOT IN (" + ", ".join(f"'{w}'" for w in stop_words) + ")"
+    return f"list_filter({raw}, lambda t: {cond})"

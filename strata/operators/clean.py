@@ -28,9 +28,12 @@ def dedupe_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 def collapse_rare(df: DataFrame, column: str, k: int, other: str = "other", within: Sequence[str] = ()) -> DataFrame:
     """Keep the ``k`` most frequent values of ``column`` (ties by value ascending) and relabel the rest."""
     counts = df.groupBy(*within, column).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*within).orderBy(F.desc("_n"), F.asc(column)) if within else \
-        Window.orderBy(F.desc("_n"), F.asc(column))
-    keep = counts.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k) \
-        .select(*within, column, F.lit(True).alias("_keep"))
+    if within:
+        w = Window.partitionBy(*within).orderBy(F.desc("_n"), F.asc(column))
+        top = counts.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
+    else:
+        # A global top-k keeps k rows per partition before its single merge, however many values there are.
+        top = counts.orderBy(F.desc("_n"), F.asc(column)).limit(k)
+    keep = top.select(*within, column, F.lit(True).alias("_keep"))
     joined = df.join(keep, on=[*within, column], how="left")
     return joined.withColumn(column, F.when(F.col("_keep"), F.col(column)).otherwise(F.lit(other))).drop("_keep")

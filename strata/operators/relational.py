@@ -50,7 +50,9 @@ def top_per_group(df: DataFrame, group: Sequence[str] | str, order: Sequence[Col
                   rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group by ``order``; planned as a per-group limit before the shuffle."""
     group = [group] if isinstance(group, str) else list(group)
-    w = Window.partitionBy(*group).orderBy(*order) if group else Window.orderBy(*order)
+    if not group:
+        return top_rows(df, order, k, rank_name)
+    w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_name, F.row_number().over(w)).filter(F.col(rank_name) <= k)
 
 

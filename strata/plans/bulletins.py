@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.text import HAN_RANGE, clean_tokens, keep_token, normalize_text
+from strata.functions.text import HAN_RANGE, KEPT_CLASS, clean_tokens, clean_tokens_sql, keep_token, normalize_text
 from strata.operators.text import collocations, explode_tokens, term_weights, tfidf, top_terms
 from strata.session import output_path
 from strata.sources.sinks import store_texts
@@ -127,3 +127,50 @@ def bulletin_word_keywords(spark: SparkSession, source_dir: str, k: int = 15, di
     toks = explode_tokens(b, "bulletin_id", segment_tokens(F.col("text"), words))
     n_docs = b.agg(F.count(F.lit(1))).scalar()
     return top_terms(tfidf(toks, "bulletin_id", n_docs), "bulletin_id", k)
+
+
+# Reference SQL (DuckDB) for the cleaned text, the tokens and the term statistics built on them.
+NORMALIZE_BULLETIN_TEXT_SQL = f"""
+SELECT bulletin_id, regexp_replace(text, '[^{KEPT_CLASS}]', ' ', 'g') AS clean_text FROM bulletins
+"""
+
+BULLETIN_TOKENS_CTE = f"""
+WITH kept AS (SELECT bulletin_id, city, {clean_tokens_sql("text")} AS toks FROM bulletins),
+tok AS (
+  SELECT bulletin_id, city, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS token FROM kept
+)
+"""
+
+BULLETIN_TOKENS_SQL = BULLETIN_TOKENS_CTE + """
+SELECT bulletin_id, pos, token FROM tok
+"""
+
+
+def _tfidf_sql(doc: str, n_docs: str, k: int = 15) -> str:
+    return f"""
+, tf AS (SELECT {doc} AS doc, token AS term, count(*) AS tf FROM tok WHERE {doc} IS NOT NULL GROUP BY 1, 2)
+, dfs AS (SELECT term, count(*) AS df FROM tf GROUP BY term)
+, nd AS (SELECT CAST(({n_docs}) AS DOUBLE) AS n)
+, w AS (
+  SELECT tf.doc, tf.term, tf.tf * (ln((1 + nd.n) / (1 + dfs.df)) + 1) AS w
+  FROM tf JOIN dfs ON dfs.term = tf.term CROSS JOIN nd WHERE dfs.df <= 0.9 * nd.n
+), normed AS (SELECT doc, term, w / sqrt(sum(w * w) OVER (PARTITION BY doc)) AS weight FROM w)
+, ranked AS (
+  SELECT doc, term, weight, row_number() OVER (PARTITION BY doc ORDER BY weight DESC, term) AS rank
+  FROM normed WHERE weight > 0
+)
+SELECT doc AS {doc}, CAST(rank AS INTEGER) AS rank, term, weight FROM ranked WHERE rank <= {k}
+"""
+
+
+BULLETIN_KEYWORDS_SQL = BULLETIN_TOKENS_CTE + _tfidf_sql("bulletin_id", "SELECT count(*) FROM bulletins")
+
+BULLETIN_KEYWORDS_BY_CITY_SQL = BULLETIN_TOKENS_CTE + _tfidf_sql(
+    "city", "SELECT count(DISTINCT city) FROM bulletins WHERE city IS NOT NULL")
+
+BULLETIN_TERM_WEIGHTS_SQL = BULLETIN_TOKENS_CTE + """
+, c AS (SELECT token AS term, count(*) AS term_count FROM tok GROUP BY token)
+, r AS (SELECT *, row_number() OVER (ORDER BY term_count DESC, term) AS rank FROM c)
+SELECT CAST(rank AS INTEGER) AS rank, term, term_count, term_count / max(term_count) OVER () AS weight
+FROM r WHERE rank <= 200
+"""

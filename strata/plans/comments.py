@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.numeric import epoch_hour_utc, quality_score, round_half_even, score_band
 from strata.functions.rules import classify_intent
-from strata.functions.text import char_tokens, clean_tokens
+from strata.functions.text import char_tokens, clean_tokens, clean_tokens_sql
 from strata.operators.relational import latest_per_key
 from strata.operators.stats import histogram, histogram_sql, value_shares, zero_filled_counts
 from strata.operators.text import explode_tokens, score_naive_bayes, train_naive_bayes
@@ -258,3 +258,14 @@ FROM tagged WHERE ctime IS NOT NULL GROUP BY 1, 2
 """
 
 QUALITY_HISTOGRAM_SQL = COMMENTS_SQL + histogram_sql("tagged", "quality", 20, "comments")
+
+COMMENT_TERM_COUNTS_SQL = COMMENTS_SQL + """
+, tok AS (SELECT unnest(""" + clean_tokens_sql("message", drop_numbers=False, stop_words=None) + """) AS token FROM comments)
+, tc AS (SELECT token, count(*) AS token_count FROM tok GROUP BY token)
+, tr AS (SELECT *, row_number() OVER (ORDER BY token_count DESC, token) AS rank FROM tc)
+SELECT CAST(rank AS INTEGER) AS rank, token, token_count FROM tr WHERE rank <= 20
+"""
+
+RESOLVE_VIDEO_IDS_SQL = COMMENTS_SQL + """
+SELECT bvid, aid FROM ids
+"""

@@ -24,3 +24,27 @@ def outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
 def payload_validation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted and rejected stored responses per source and reason (redeliveries counted each time)."""
     return outcomes(spark, source_dir).groupBy("source", "outcome").agg(F.count(F.lit(1)).alias("payloads"))
+
+
+def _envelope_outcome_sql(body: str = "body") -> str:
+    code = f"TRY_CAST(json_extract({body}, '$.code') AS BIGINT)"
+    return (f"CASE WHEN {body} IS NULL OR NOT json_valid({body}) OR json_type({body}) <> 'OBJECT' THEN 'not_json' "
+            f"WHEN {code} IS NULL THEN 'missing_code' WHEN {code} = 0 THEN 'accepted' "
+            f"ELSE 'code_' || CAST({code} AS VARCHAR) END")
+
+
+# Reference SQL (DuckDB): the outcome of every stored response, counted per source.
+PAYLOAD_VALIDATION_SUMMARY_SQL = f"""
+WITH o AS (
+  SELECT 'ranking_payloads' AS source, {_envelope_outcome_sql()} AS outcome FROM ranking_payloads
+  UNION ALL SELECT 'reply_payloads', {_envelope_outcome_sql()} FROM reply_payloads
+  UNION ALL SELECT 'id_payloads',
+         CASE WHEN {_envelope_outcome_sql()} = 'accepted'
+                   AND TRY_CAST(json_extract(body, '$.data.aid') AS BIGINT) IS NULL THEN 'missing_aid'
+              ELSE {_envelope_outcome_sql()} END FROM id_payloads
+  UNION ALL SELECT 'catalog_payloads',
+         CASE WHEN body IS NULL OR NOT json_valid(body) THEN 'not_json'
+              WHEN json_type(body) = 'ARRAY' THEN 'accepted' ELSE 'not_array' END FROM catalog_payloads
+)
+SELECT source, outcome, count(*) AS payloads FROM o GROUP BY source, outcome
+"""

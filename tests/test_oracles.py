@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from strata.plans import catalog, comments, jobs, population, video
+from strata.plans import bulletins, catalog, comments, intake, jobs, population, video
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -53,6 +53,14 @@ CASES = [
     (video.engagement_box_by_category, video.ENGAGEMENT_BOX_BY_CATEGORY_SQL),
     (population.panel_correlations, population.PANEL_CORRELATIONS_SQL),
     (comments.quality_histogram, comments.QUALITY_HISTOGRAM_SQL),
+    (bulletins.normalize_bulletin_text, bulletins.NORMALIZE_BULLETIN_TEXT_SQL),
+    (bulletins.bulletin_tokens, bulletins.BULLETIN_TOKENS_SQL),
+    (bulletins.bulletin_keywords, bulletins.BULLETIN_KEYWORDS_SQL),
+    (bulletins.bulletin_keywords_by_city, bulletins.BULLETIN_KEYWORDS_BY_CITY_SQL),
+    (bulletins.bulletin_term_weights, bulletins.BULLETIN_TERM_WEIGHTS_SQL),
+    (comments.comment_term_counts, comments.COMMENT_TERM_COUNTS_SQL),
+    (comments.resolve_video_ids, comments.RESOLVE_VIDEO_IDS_SQL),
+    (intake.payload_validation_summary, intake.PAYLOAD_VALIDATION_SUMMARY_SQL),
 ]
 
 
