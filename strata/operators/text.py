@@ -114,3 +114,24 @@ def score_naive_bayes(docs: DataFrame, key: Sequence[str] | str, tokens: Column,
         F.sum("log_ratio").alias("_s"), F.max("prior_log_ratio").alias("_p"))
     return summed.select(*keys, *carry, F.when(F.col("_s").isNull(), F.lit(neutral))
                          .otherwise(F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("_s") + F.col("_p"))))).alias(score_name))
+
+
+def collocations_sql(pairs: str, threshold: float = 30.0) -> str:
+    """Reference SQL (DuckDB) of ``collocations``: CTEs scoring the pairs ``(a, b)`` of CTE ``pairs``, ending in
+    ``cl_scored (a, b, pair_count, g2)`` limited to G² above ``threshold``."""
+    def xlogx(e: str) -> str:
+        return f"(CASE WHEN {e} > 0 THEN ({e}) * ln({e}) ELSE 0 END)"
+    g2 = " + ".join([xlogx("k11"), xlogx("k12"), xlogx("k21"), xlogx("k22"), f"- {xlogx('ra')}", f"- {xlogx('n - ra')}",
+                     f"- {xlogx('cb')}", f"- {xlogx('n - cb')}", xlogx("n")]).replace("+ -", "-")
+    return f"""
+, cl_pc AS (SELECT a, b, count(*) AS k11 FROM {pairs} GROUP BY a, b)
+, cl_t AS (
+  SELECT a, b, CAST(k11 AS DOUBLE) AS k11, CAST(sum(k11) OVER (PARTITION BY a) AS DOUBLE) AS ra,
+         CAST(sum(k11) OVER (PARTITION BY b) AS DOUBLE) AS cb, CAST(sum(k11) OVER () AS DOUBLE) AS n
+  FROM cl_pc
+), cl_cells AS (SELECT *, ra - k11 AS k12, cb - k11 AS k21, n - ra - cb + k11 AS k22 FROM cl_t)
+, cl_scored AS (
+  SELECT a, b, CAST(k11 AS BIGINT) AS pair_count, 2 * ({g2}) AS g2 FROM cl_cells
+)
+, cl_kept AS (SELECT * FROM cl_scored WHERE g2 > {threshold})
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import HAN_RANGE, KEPT_CLASS, clean_tokens, clean_tokens_sql, keep_token, normalize_text
-from strata.operators.text import collocations, explode_tokens, term_weights, tfidf, top_terms
+from strata.operators.text import collocations, collocations_sql, explode_tokens, term_weights, tfidf, top_terms
 from strata.session import output_path
 from strata.sources.sinks import store_texts
 from strata.sources.tables import read_table
@@ -174,3 +174,14 @@ BULLETIN_TERM_WEIGHTS_SQL = BULLETIN_TOKENS_CTE + """
 SELECT CAST(rank AS INTEGER) AS rank, term, term_count, term_count / max(term_count) OVER () AS weight
 FROM r WHERE rank <= 200
 """
+
+BULLETIN_COLLOCATIONS_SQL = BULLETIN_TOKENS_CTE + """
+, pairs AS (
+  SELECT toks[i] AS a, toks[i + 1] AS b FROM (SELECT toks, unnest(range(1, len(toks))) AS i FROM kept WHERE len(toks) >= 2)
+)""" + collocations_sql("pairs") + """
+SELECT a AS first_token, b AS second_token, pair_count, g2 FROM cl_kept
+"""
+
+STORE_BULLETIN_TEXTS_SQL = """
+SELECT bulletin_id, city, year, CAST(length(coalesce(text, '')) AS BIGINT) AS n_chars FROM bulletins
+"""

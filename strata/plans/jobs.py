@@ -22,10 +22,10 @@ from strata.operators.quantiles import group_quantile_columns, median_of
 from strata.operators.relational import top_per_group, top_rows, union_all
 from strata.operators.stats import (box_stats, complete_domain, histogram, histogram_sql, kde_curve, null_profile,
                                     zero_filled_counts)
-from strata.operators.text import collocations
+from strata.operators.text import collocations, collocations_sql
 from strata.session import output_path, session_time_zone
 from strata.sources.sinks import write_and_read, write_table
-from strata.sources.tables import read_table
+from strata.sources.tables import TABLE_SCHEMAS, read_table
 
 AI_TITLES = ["Machine Learning Engineer", "Data Scientist", "Senior Data Scientist"]
 SALARY_BOUNDS = (1000.0, 1000000.0)
@@ -488,23 +488,38 @@ SKILL_COLLOCATIONS_SQL = NORMALIZED_POSTINGS_SQL + """
   FROM n
 ), pairs AS (
   SELECT l[i] AS a, l[i + 1] AS b FROM (SELECT l, unnest(range(1, len(l))) AS i FROM items WHERE len(l) >= 2)
-), pc AS (SELECT a, b, count(*) AS k11 FROM pairs GROUP BY a, b)
-, t AS (
-  SELECT pc.a, pc.b, CAST(pc.k11 AS DOUBLE) AS k11,
-         CAST(sum(pc.k11) OVER (PARTITION BY pc.a) AS DOUBLE) AS ra,
-         CAST(sum(pc.k11) OVER (PARTITION BY pc.b) AS DOUBLE) AS cb,
-         CAST(sum(pc.k11) OVER () AS DOUBLE) AS n
-  FROM pc
-), cells AS (
-  SELECT a, b, k11, ra, cb, n, ra - k11 AS k12, cb - k11 AS k21, n - ra - cb + k11 AS k22 FROM t
-), scored AS (
-  SELECT a, b, CAST(k11 AS BIGINT) AS pair_count,
-         2 * ((CASE WHEN k11 > 0 THEN k11 * ln(k11) ELSE 0 END) + (CASE WHEN k12 > 0 THEN k12 * ln(k12) ELSE 0 END)
-              + (CASE WHEN k21 > 0 THEN k21 * ln(k21) ELSE 0 END) + (CASE WHEN k22 > 0 THEN k22 * ln(k22) ELSE 0 END)
-              - (CASE WHEN ra > 0 THEN ra * ln(ra) ELSE 0 END) - (CASE WHEN n - ra > 0 THEN (n - ra) * ln(n - ra) ELSE 0 END)
-              - (CASE WHEN cb > 0 THEN cb * ln(cb) ELSE 0 END) - (CASE WHEN n - cb > 0 THEN (n - cb) * ln(n - cb) ELSE 0 END)
-              + (CASE WHEN n > 0 THEN n * ln(n) ELSE 0 END)) AS g2
-  FROM cells
+)""" + collocations_sql("pairs") + """
+SELECT a AS first_skill, b AS second_skill, pair_count, g2 FROM cl_kept
+"""
+
+SALARY_DENSITY_SQL = FEATURES_SQL + """
+, kv AS (SELECT CAST(salary_mid_w AS DOUBLE) AS v FROM f WHERE salary_mid_w IS NOT NULL)
+, ks AS (SELECT count(*) AS n, stddev_samp(v) AS sd, min(v) AS lo, max(v) AS hi FROM kv)
+, kp AS (
+  SELECT p.point, ks.n, ks.lo, ks.hi, ks.sd * pow(ks.n, -0.2) AS h,
+         CASE WHEN p.point = 199 THEN ks.hi ELSE ks.lo + p.point * (ks.hi - ks.lo) / 199.0 END AS x
+  FROM ks CROSS JOIN range(0, 200) p(point) WHERE ks.n >= 2 AND ks.hi > ks.lo AND ks.sd > 0
+), kd AS (
+  SELECT kp.point, kp.x, kp.n, kp.lo, kp.hi,
+         sum(exp(-0.5 * ((kp.x - kv.v) / kp.h) ^ 2) / sqrt(2 * pi())) / (kp.n * kp.h) AS density
+  FROM kp CROSS JOIN kv GROUP BY kp.point, kp.x, kp.n, kp.lo, kp.hi, kp.h
 )
-SELECT a AS first_skill, b AS second_skill, pair_count, g2 FROM scored WHERE g2 > 30
+SELECT CAST(point AS INTEGER) AS point, x, density, density * n * (hi - lo) / 40.0 AS scaled FROM kd
+"""
+
+
+POSTING_NULL_PROFILE_SQL = NORMALIZED_POSTINGS_SQL + """
+, raw_cells AS (
+  SELECT 'raw' AS stage, c.name AS column_name, c.missing FROM (
+    SELECT unnest([""" + ", ".join(f"{{'name': '{c}', 'missing': count(*) - count(\"{c}\")}}"
+                                   for c in [f.split()[0] for f in TABLE_SCHEMAS["job_postings"].split(", ")]) + """]) AS c
+    FROM job_postings)
+), clean_cells AS (
+  SELECT 'clean' AS stage, c.name AS column_name, c.missing FROM (
+    SELECT unnest([""" + ", ".join(f"{{'name': '{c}', 'missing': count(*) - count(\"{c}\")}}"
+                                   for c in NORMALIZED_COLUMNS) + """]) AS c
+    FROM n)
+), cells AS (SELECT * FROM raw_cells UNION ALL SELECT * FROM clean_cells)
+SELECT stage, column_name, CAST(missing AS BIGINT) AS missing FROM cells WHERE missing > 0
+UNION ALL SELECT stage, '__total__', CAST(sum(missing) AS BIGINT) FROM cells GROUP BY stage
 """

@@ -61,6 +61,10 @@ CASES = [
     (comments.comment_term_counts, comments.COMMENT_TERM_COUNTS_SQL),
     (comments.resolve_video_ids, comments.RESOLVE_VIDEO_IDS_SQL),
     (intake.payload_validation_summary, intake.PAYLOAD_VALIDATION_SUMMARY_SQL),
+    (bulletins.bulletin_collocations, bulletins.BULLETIN_COLLOCATIONS_SQL),
+    (bulletins.store_bulletin_texts, bulletins.STORE_BULLETIN_TEXTS_SQL),
+    (jobs.salary_density, jobs.SALARY_DENSITY_SQL),
+    (jobs.posting_null_profile, jobs.POSTING_NULL_PROFILE_SQL),
 ]
 
 
