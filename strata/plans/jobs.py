@@ -523,3 +523,26 @@ POSTING_NULL_PROFILE_SQL = NORMALIZED_POSTINGS_SQL + """
 SELECT stage, column_name, CAST(missing AS BIGINT) AS missing FROM cells WHERE missing > 0
 UNION ALL SELECT stage, '__total__', CAST(sum(missing) AS BIGINT) FROM cells GROUP BY stage
 """
+
+
+def _salary_numeric_features_sql() -> list[tuple[str, str]]:
+    plain = [(c, c) for c in ("edu_rank", "exp_rank", "n_skills")]
+    flags = [(f"has_{kw}", f"CASE WHEN contains(coalesce(skills, ''), '{kw}') THEN 1 ELSE 0 END") for kw in SKILL_KEYWORDS]
+    return plain + flags
+
+
+SALARY_FEATURE_MATRIX_SQL = FEATURES_SQL + """
+, lv AS (
+  SELECT 0 AS grp, lvl, 'city_tier_' || lvl AS feature FROM (SELECT DISTINCT city_tier AS lvl FROM f WHERE city_tier IS NOT NULL)
+  UNION ALL
+  SELECT 1, lvl, 'direction_' || lvl FROM (SELECT DISTINCT direction AS lvl FROM f WHERE direction IS NOT NULL)
+), lvp AS (SELECT *, row_number() OVER (ORDER BY grp, lvl) - 1 AS feature_pos FROM lv)
+, nlev AS (SELECT count(*) AS k FROM lv)
+SELECT f.posting_id, CAST(lvp.feature_pos AS INTEGER) AS feature_pos, lvp.feature,
+       CASE WHEN (lvp.grp = 0 AND f.city_tier = lvp.lvl) OR (lvp.grp = 1 AND f.direction = lvp.lvl) THEN 1.0 ELSE 0.0 END
+         AS value, CAST(f.salary_mid_w AS DOUBLE) AS target
+FROM f CROSS JOIN lvp
+""" + "".join(f"""UNION ALL
+SELECT f.posting_id, CAST(nlev.k + {j} AS INTEGER), '{name}', CAST({expr} AS DOUBLE), CAST(f.salary_mid_w AS DOUBLE)
+FROM f CROSS JOIN nlev
+""" for j, (name, expr) in enumerate(_salary_numeric_features_sql()))

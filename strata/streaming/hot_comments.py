@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.plans.comments import COMMENT_COLUMNS, resolved_ids
+from strata.plans.comments import COMMENT_COLUMNS, INGEST_HOT_COMMENTS_SQL, resolved_ids
 from strata.plans.video import videos
 from strata.session import output_path
 from strata.sources.payloads import explode_replies, flatten_replies
@@ -82,3 +82,7 @@ def stream_hot_comments(spark: SparkSession, source_dir: str) -> DataFrame:
     # A glob lets the file source watch a single-file table as well as a folder of arriving files.
     src = f"{source_dir.rstrip('/')}/reply_payloads.parquet*"
     return run_hot_comment_stream(spark, source_dir, src, state)
+
+
+# Reference SQL (DuckDB): once every response has arrived, the streamed table equals the batch ingestion.
+STREAM_HOT_COMMENTS_SQL = INGEST_HOT_COMMENTS_SQL

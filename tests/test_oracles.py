@@ -5,6 +5,7 @@ import os
 import pytest
 
 from strata.plans import bulletins, catalog, comments, intake, jobs, population, video
+from strata.streaming import hot_comments
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -65,6 +66,8 @@ CASES = [
     (bulletins.store_bulletin_texts, bulletins.STORE_BULLETIN_TEXTS_SQL),
     (jobs.salary_density, jobs.SALARY_DENSITY_SQL),
     (jobs.posting_null_profile, jobs.POSTING_NULL_PROFILE_SQL),
+    (jobs.salary_feature_matrix, jobs.SALARY_FEATURE_MATRIX_SQL),
+    (hot_comments.stream_hot_comments, hot_comments.STREAM_HOT_COMMENTS_SQL),
 ]
 
 
