@@ -376,3 +376,31 @@ LEFT JOIN counts c ON c.task IS NOT DISTINCT FROM r.task AND c.bin = g.bin
 EXPORT_CATALOG_BY_TASK_SQL = CLEAN_CATALOG_CTE + """
 SELECT task, count(*) AS rows_written FROM clean GROUP BY task
 """
+
+
+def _top_levels_sql(column: str, k: int = 8) -> str:
+    return (f"SELECT {column} FROM (SELECT {column}, row_number() OVER (ORDER BY count(*) DESC, {column}) AS r "
+            f"FROM t GROUP BY {column}) WHERE r <= {k}")
+
+
+CATALOG_FEATURE_MATRIX_SQL = CLEAN_CATALOG_CTE + """
+, t AS (SELECT * FROM clean WHERE task = 'text-generation')
+, tc AS (
+  SELECT model, CASE WHEN licence IN (""" + _top_levels_sql("licence") + """) THEN licence ELSE 'other' END AS licence,
+         CASE WHEN library IN (""" + _top_levels_sql("library") + """) THEN library ELSE 'other' END AS library,
+         size_label, log_param, param_b, arxiv, log_downloads
+  FROM t
+), lv AS (
+  SELECT 0 AS grp, lvl, 'licence_' || lvl AS feature FROM (SELECT DISTINCT licence AS lvl FROM tc)
+  UNION ALL SELECT 1, lvl, 'library_' || lvl FROM (SELECT DISTINCT library AS lvl FROM tc)
+  UNION ALL SELECT 2, lvl, 'size_label_' || lvl FROM (SELECT DISTINCT size_label AS lvl FROM tc)
+), lvp AS (SELECT *, row_number() OVER (ORDER BY grp, lvl) - 1 AS feature_pos FROM lv)
+, nlev AS (SELECT count(*) AS k FROM lv)
+SELECT tc.model, CAST(lvp.feature_pos AS INTEGER) AS feature_pos, lvp.feature,
+       CASE WHEN (lvp.grp = 0 AND tc.licence = lvp.lvl) OR (lvp.grp = 1 AND tc.library = lvp.lvl)
+                 OR (lvp.grp = 2 AND tc.size_label = lvp.lvl) THEN 1.0 ELSE 0.0 END AS value, tc.log_downloads AS target
+FROM tc CROSS JOIN lvp
+""" + "".join(f"""UNION ALL
+SELECT tc.model, CAST(nlev.k + {j} AS INTEGER), '{name}', CAST({expr} AS DOUBLE), tc.log_downloads FROM tc CROSS JOIN nlev
+""" for j, (name, expr) in enumerate([("log_param", "log_param"), ("param_b", "param_b"),
+                                       ("arxiv", "CASE WHEN arxiv THEN 1 ELSE 0 END")]))

@@ -546,3 +546,12 @@ FROM f CROSS JOIN lvp
 SELECT f.posting_id, CAST(nlev.k + {j} AS INTEGER), '{name}', CAST({expr} AS DOUBLE), CAST(f.salary_mid_w AS DOUBLE)
 FROM f CROSS JOIN nlev
 """ for j, (name, expr) in enumerate(_salary_numeric_features_sql()))
+
+POSTING_FEATURES_SQL = FEATURES_SQL + """
+SELECT posting_id, CAST(edu_rank AS INTEGER) AS edu_rank, CAST(exp_rank AS INTEGER) AS exp_rank, salary_mid_w,
+       salary_mid_k, direction, CAST(n_skills AS INTEGER) AS n_skills,
+       map_from_entries([""" + ", ".join(f"('{kw}', CASE WHEN contains(coalesce(skills, ''), '{kw}') THEN 1 ELSE 0 END)"
+                                        for kw in SKILL_KEYWORDS) + """]) AS skill_flags,
+       city_tier
+FROM f
+"""

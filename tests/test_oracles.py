@@ -68,6 +68,8 @@ CASES = [
     (jobs.posting_null_profile, jobs.POSTING_NULL_PROFILE_SQL),
     (jobs.salary_feature_matrix, jobs.SALARY_FEATURE_MATRIX_SQL),
     (hot_comments.stream_hot_comments, hot_comments.STREAM_HOT_COMMENTS_SQL),
+    (jobs.posting_features, jobs.POSTING_FEATURES_SQL),
+    (catalog.catalog_feature_matrix, catalog.CATALOG_FEATURE_MATRIX_SQL),
 ]
 
 
