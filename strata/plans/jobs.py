@@ -326,8 +326,9 @@ def compare_salary_models(spark: SparkSession, source_dir: str) -> DataFrame:
                     round_half_even("rmse", 4).alias("rmse"), round_half_even("mae", 4).alias("mae"), best.alias("best"))
 
 
-def insight_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The job report's figures as (section, rank, key, value) rows."""
+def insight_summary_sections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The report's descriptive sections: sample size, median salary per direction (highest first) and the
+    fifteen most mentioned skills, as (section, rank, key, value) rows."""
     n = normalized(spark, source_dir)
     sample = n.agg(F.lit("sample").alias("section"), F.lit(1).alias("rank"), F.lit("postings").alias("key"),
                    F.count(F.lit(1)).cast("double").alias("value"))
@@ -338,6 +339,12 @@ def insight_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     skills = top_skills(spark, source_dir, 15).select(F.lit("top_skills").alias("section"), "rank",
                                                       F.col("skill").alias("key"), F.col("mentions").cast("double")
                                                       .alias("value"))
+    return union_all([sample, med, skills]).select("section", F.col("rank").cast("int"), "key", "value")
+
+
+def insight_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The job report's figures as (section, rank, key, value) rows: the descriptive sections, then the salary
+    models' holdout metrics and the forest's top feature importances."""
     metrics = rounded_metrics(salary_metrics(spark, source_dir))
     metric_rows = metrics.select(F.explode(F.array(*[
         F.struct(F.concat(F.col("model"), F.lit(":" + m)).alias("key"), F.col(m).cast("double").alias("value"))
@@ -347,7 +354,7 @@ def insight_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     imp = salary_model_importance(spark, source_dir).select(F.lit("importance").alias("section"), "rank",
                                                              F.col("feature").alias("key"),
                                                              F.col("importance").alias("value"))
-    out = union_all([sample, med, skills, metric_rows, imp])
+    out = union_all([insight_summary_sections(spark, source_dir), metric_rows, imp])
     return out.select("section", F.col("rank").cast("int"), "key", "value")
 
 
@@ -555,3 +562,15 @@ SELECT posting_id, CAST(edu_rank AS INTEGER) AS edu_rank, CAST(exp_rank AS INTEG
        city_tier
 FROM f
 """
+
+INSIGHT_SUMMARY_SECTIONS_SQL = FEATURES_SQL + """
+, md AS (SELECT direction, round_even(median(salary_mid_w) * 100, 0) / 100 AS v FROM f GROUP BY direction)
+, sk AS (SELECT trim(unnest(string_split(skills, ','))) AS skill FROM n)
+, skc AS (SELECT skill, count(*) AS mentions FROM sk WHERE skill <> '' GROUP BY skill)
+SELECT 'sample' AS section, 1 AS rank, 'postings' AS key, CAST(count(*) AS DOUBLE) AS value FROM n
+UNION ALL
+SELECT 'median_salary', CAST(row_number() OVER (ORDER BY v DESC, direction) AS INTEGER), direction, v FROM md
+UNION ALL
+SELECT 'top_skills', CAST(rank AS INTEGER), skill, CAST(mentions AS DOUBLE) FROM (
+  SELECT skill, mentions, row_number() OVER (ORDER BY mentions DESC, skill) AS rank FROM skc) WHERE rank <= 15
+"""

@@ -84,3 +84,9 @@ def test_job_matches_reference_sql_on_dirty_tables(spark, data_root, job, sql):
     if not os.path.isdir(odd):
         pytest.skip("no table set with nulls and repeated keys")
     assert_same_rows(job(spark, odd), odd, sql)
+
+
+def test_report_summary_sections_match_reference_sql(spark, sf001, data_root):
+    for folder in (sf001, os.path.join(data_root, "odd")):
+        if os.path.isdir(folder):
+            assert_same_rows(jobs.insight_summary_sections(spark, folder), folder, jobs.INSIGHT_SUMMARY_SECTIONS_SQL)
