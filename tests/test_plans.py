@@ -31,3 +31,21 @@ def test_posting_filters_reach_the_scan(spark, sf001):
 def test_partial_aggregation_before_shuffle(spark, sf001):
     text = plan_text(jobs.company_postings(spark, sf001))
     assert "partial_percentile" in text or "partial_count" in text
+
+
+def test_top_per_group_limits_each_group_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from strata.operators.relational import top_per_group
+
+    # One group holds most rows; each map task should keep at most k rows per group before exchanging.
+    df = spark.range(0, 20000).select(F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise(
+        (F.col("id") % 10).cast("string")).alias("g"), F.col("id").alias("v"))
+    top = top_per_group(df, "g", [F.col("v").desc()], 3)
+    top.collect()
+    text = top._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in text
+    assert text.index("WindowGroupLimit") != text.rindex("WindowGroupLimit")  # a partial and a final limit
+    got = {(r["g"], r["v"]) for r in top.collect()}
+    hot = sorted(v for v in range(20000) if v % 10 < 7)[-3:]
+    assert {v for g, v in got if g == "hot"} == set(hot)
