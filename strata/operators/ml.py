@@ -71,12 +71,91 @@ def holdout_flag(keys: Sequence[str] | str, fraction: float, seed: int = 42) ->
     return bucket < F.lit(int(round(fraction * 10_000)))
 
 
+class LeastSquares:
+    """Ordinary least squares with an intercept, by the normal equations.
+
+    One aggregation over the training rows yields the feature means and the centred cross-product matrix
+    (``covar_pop`` co-moments, combined map-side and numerically stable); its size is the number of features
+    squared, whatever the number of rows. The small system is then solved on the driver. Where columns are
+    collinear (every level of a one-hot group kept, beside the intercept) the least-squares solution is not
+    unique, and the one with the smallest coefficient norm is returned, the intercept staying free; with full
+    rank it is the unique solution. Rank is judged on the correlation scale, so features of very different
+    units do not hide each other.
+    """
+
+    def __init__(self, n_features: int | None = None, rank_tolerance: float = 1e-10):
+        self.n_features = n_features
+        self.rank_tolerance = rank_tolerance
+
+    def fit(self, train: DataFrame, features: str = "features", label: str = "label") -> "LeastSquaresModel":
+        import numpy as np
+        from pyspark.ml.functions import vector_to_array
+
+        arr = train.select(vector_to_array(F.col(features)).alias("_x"), F.col(label).cast("double").alias("_y"))
+        k = self.n_features if self.n_features is not None else len(arr.select(F.col("_x")).first()[0])
+        x = [F.col("_x")[i] for i in range(k)]
+        aggs = [F.count(F.lit(1)).alias("n"), F.avg("_y").alias("my")]
+        aggs += [F.avg(x[i]).alias(f"m{i}") for i in range(k)]
+        aggs += [F.covar_pop(x[i], F.col("_y")).alias(f"c{i}") for i in range(k)]
+        aggs += [F.covar_pop(x[i], x[j]).alias(f"g{i}_{j}") for i in range(k) for j in range(i, k)]
+        row = arr.agg(*aggs).first()
+        means = np.array([row[f"m{i}"] for i in range(k)], dtype=float)
+        cxy = np.array([row[f"c{i}"] for i in range(k)], dtype=float)
+        gram = np.zeros((k, k))
+        for i in range(k):
+            for j in range(i, k):
+                gram[i, j] = gram[j, i] = row[f"g{i}_{j}"]
+        beta = self._min_norm_solution(gram, cxy)
+        return LeastSquaresModel(beta, float(row["my"] - means @ beta), features)
+
+    def _min_norm_solution(self, gram, cxy):
+        import numpy as np
+
+        k = len(cxy)
+        beta = np.zeros(k)
+        live = np.flatnonzero(np.diag(gram) > 0)  # constant columns get 0, as in any minimum-norm solution
+        if live.size == 0:
+            return beta
+        sd = np.sqrt(np.diag(gram)[live])
+        corr = gram[np.ix_(live, live)] / np.outer(sd, sd)
+        vals, vecs = np.linalg.eigh(corr)
+        keep = vals > self.rank_tolerance * max(vals.max(), 1.0)
+        scaled_rhs = cxy[live] / sd
+        gamma = vecs[:, keep] @ ((vecs[:, keep].T @ scaled_rhs) / vals[keep])
+        particular = gamma / sd
+        null = vecs[:, ~keep] / sd[:, None]  # directions that leave the fit unchanged, in original units
+        if null.shape[1]:
+            particular = particular - null @ np.linalg.lstsq(null, particular, rcond=None)[0]
+        beta[live] = particular
+        return beta
+
+
+class LeastSquaresModel:
+    """Coefficients and intercept of ``LeastSquares``; ``transform`` adds a ``prediction`` column."""
+
+    def __init__(self, beta, intercept: float, features: str = "features"):
+        from pyspark.ml.linalg import DenseVector
+        self.coefficients = DenseVector(beta)
+        self.intercept = intercept
+        self.features = features
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        from pyspark.ml.functions import vector_to_array
+
+        x = vector_to_array(F.col(self.features))
+        pred = F.lit(self.intercept)
+        for i, b in enumerate(self.coefficients.toArray().tolist()):
+            if b != 0.0:
+                pred = pred + F.lit(b) * x[i]
+        return df.withColumn("prediction", pred)
+
+
 def make_regressor(kind: str, **params):
-    """MLlib regressor for ``kind`` in {'ols', 'forest', 'boosted'} with the given parameters."""
-    from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+    """Regressor for ``kind`` in {'ols', 'forest', 'boosted'} with the given parameters: least squares by the
+    normal equations, or an MLlib tree ensemble."""
+    from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
     if kind == "ols":
-        return LinearRegression(regParam=0.0, elasticNetParam=0.0, solver="normal", standardization=False,
-                                fitIntercept=True, **params)
+        return LeastSquares(**params)
     if kind == "forest":
         return RandomForestRegressor(featureSubsetStrategy=params.pop("featureSubsetStrategy", "all"), seed=42,
                                      **params)
@@ -156,6 +235,8 @@ def fit_and_score(train: DataFrame, test: DataFrame, keys: Sequence[str], names:
     for name, params in specs.items():
         params = dict(params)
         kind = params.pop("kind", name)
+        if kind == "ols":
+            params.setdefault("n_features", len(names))
         m = make_regressor(kind, **params).fit(train)
         models[name] = m
         preds.append(m.transform(test).select(F.lit(name).alias("model_name"), *keys,

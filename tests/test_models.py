@@ -53,3 +53,51 @@ def test_models_recover_the_planted_signal(spark):
     assert math.isclose(sum(imp.values()), 1.0) and imp["x1"] > imp["cat_a"]
     splits = split_counts(fit.models["boosted"], len(spec.names))
     assert sum(splits) > 0 and splits[spec.names.index("x1")] > 0
+
+
+def _centred_min_norm(x, y):
+    xc, yc = x - x.mean(0), y - y.mean()
+    beta = np.linalg.lstsq(xc, yc, rcond=None)[0]
+    return beta, y.mean() - x.mean(0) @ beta
+
+
+def test_least_squares_is_minimum_norm_on_collinear_one_hot(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    from strata.operators.ml import LeastSquares
+
+    rng = np.random.default_rng(7)
+    n = 400
+    level = rng.integers(0, 3, n)
+    onehot = np.eye(3)[level]  # every level kept: the columns sum to the intercept
+    other = rng.normal(size=n)
+    constant = np.zeros(n)
+    x = np.column_stack([onehot, other, constant])
+    y = 5.0 + onehot @ np.array([1.0, -2.0, 4.0]) + 3.0 * other + rng.normal(scale=0.1, size=n)
+    df = spark.createDataFrame([(list(map(float, r)), float(t)) for r, t in zip(x, y)], "x array<double>, y double")
+    df = df.select(array_to_vector("x").alias("features"), F.col("y").alias("label"))
+    model = LeastSquares(n_features=5).fit(df)
+    beta, b0 = _centred_min_norm(x, y)
+    assert np.allclose(model.coefficients.toArray(), beta, atol=1e-8)
+    assert abs(model.intercept - b0) < 1e-8
+    assert model.coefficients.toArray()[4] == 0.0
+    pred = np.array([r["prediction"] for r in model.transform(df).collect()])
+    assert np.allclose(pred, x @ beta + b0, atol=1e-8)
+
+
+def test_least_squares_full_rank_with_mixed_scales(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    from strata.operators.ml import LeastSquares
+
+    rng = np.random.default_rng(11)
+    n = 300
+    gdp = rng.uniform(5e4, 2e5, n)
+    rate = rng.uniform(0.3, 0.9, n)
+    x = np.column_stack([gdp, rate, rate * rate, rate * gdp / 1e4])
+    y = 1e-5 * gdp + 4.0 * rate - 2.0 * rate * rate + 0.01 * x[:, 3] + rng.normal(scale=0.05, size=n)
+    df = spark.createDataFrame([(list(map(float, r)), float(t)) for r, t in zip(x, y)], "x array<double>, y double")
+    model = LeastSquares(n_features=4).fit(df.select(array_to_vector("x").alias("features"), F.col("y").alias("label")))
+    beta, b0 = _centred_min_norm(x, y)
+    assert np.allclose(model.coefficients.toArray(), beta, rtol=1e-6, atol=1e-12)
+    assert abs(model.intercept - b0) < 1e-6
