@@ -72,7 +72,7 @@ def holdout_flag(keys: Sequence[str] | str, fraction: float, seed: int = 42) ->
 
 
 class LeastSquares:
-    """Ordinary least squares with an intercept, by the normal equations.
+    """Ordinary least squares with an intercept, by the normal equations (ridge when ``alpha`` > 0).
 
     One aggregation over the training rows yields the feature means and the centred cross-product matrix
     (``covar_pop`` co-moments, combined map-side and numerically stable); its size is the number of features
@@ -83,8 +83,9 @@ class LeastSquares:
     units do not hide each other.
     """
 
-    def __init__(self, n_features: int | None = None, rank_tolerance: float = 1e-10):
+    def __init__(self, n_features: int | None = None, alpha: float = 0.0, rank_tolerance: float = 1e-10):
         self.n_features = n_features
+        self.alpha = alpha
         self.rank_tolerance = rank_tolerance
 
     def fit(self, train: DataFrame, features: str = "features", label: str = "label") -> "LeastSquaresModel":
@@ -105,7 +106,12 @@ class LeastSquares:
         for i in range(k):
             for j in range(i, k):
                 gram[i, j] = gram[j, i] = row[f"g{i}_{j}"]
-        beta = self._min_norm_solution(gram, cxy)
+        if self.alpha > 0:
+            # Ridge: (Xcᵀ Xc + αI) β = Xcᵀ yc on the centred rows, the intercept left unpenalised.
+            n = float(row["n"])
+            beta = np.linalg.solve(n * gram + self.alpha * np.eye(k), n * cxy)
+        else:
+            beta = self._min_norm_solution(gram, cxy)
         return LeastSquaresModel(beta, float(row["my"] - means @ beta), features)
 
     def _min_norm_solution(self, gram, cxy):

@@ -15,9 +15,9 @@ from strata.functions.numeric import round_half_even
 from strata.functions.rules import classify_direction, classify_seniority, map_values
 from strata.functions.text import (LIST_LITERAL, count_items, join_items, keyword_flags, last_segment,
                                    parse_list_literal, split_items)
-from strata.operators.ml import (FeatureSpec, adjusted_r2, coefficient_table, fit_and_score, holdout_flag,
-                                 importance_table, long_matrix, numeric_spec, one_hot_spec, regression_metrics,
-                                 rounded_metrics, with_features)
+from strata.operators.ml import (FeatureSpec, LeastSquares, adjusted_r2, coefficient_table, fit_and_score,
+                                 holdout_flag, importance_table, long_matrix, numeric_spec, one_hot_spec,
+                                 regression_metrics, rounded_metrics, with_features)
 from strata.operators.quantiles import group_quantile_columns, median_of
 from strata.operators.relational import top_per_group, top_rows, union_all
 from strata.operators.stats import (box_stats, complete_domain, histogram, histogram_sql, kde_curve, null_profile,
@@ -316,6 +316,19 @@ def salary_model(spark: SparkSession, source_dir: str) -> DataFrame:
                                                                     "rmse", "mae")
 
 
+def salary_ridge_model(spark: SparkSession, source_dir: str, alpha: float = 1.0) -> DataFrame:
+    """Holdout metrics of ridge regression (penalty ``alpha`` on the unscaled coefficients, intercept free) on the
+    salary model's features and split; no trees are fitted."""
+    f = features(spark, source_dir)
+    spec = salary_spec(f)
+    data = with_features(f, spec, "salary_mid_w", keep=["posting_id"])
+    flag = holdout_flag("posting_id", 0.2)
+    model = LeastSquares(n_features=len(spec.names), alpha=alpha).fit(data.filter(~flag))
+    pred = model.transform(data.filter(flag))
+    m = rounded_metrics(regression_metrics(pred, "label", "prediction"))
+    return m.select(F.lit(f"ridge_{alpha:g}").alias("model"), F.col("n_test").cast("long"), "r2", "rmse", "mae")
+
+
 def compare_salary_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """All salary models side by side with adjusted R² and the best one flagged."""
     spec, _ = salary_fit(spark, source_dir)

@@ -101,3 +101,33 @@ def test_least_squares_full_rank_with_mixed_scales(spark):
     beta, b0 = _centred_min_norm(x, y)
     assert np.allclose(model.coefficients.toArray(), beta, rtol=1e-6, atol=1e-12)
     assert abs(model.intercept - b0) < 1e-6
+
+
+def test_ridge_matches_the_closed_form(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    from strata.operators.ml import LeastSquares
+
+    rng = np.random.default_rng(3)
+    n = 200
+    level = rng.integers(0, 3, n)
+    x = np.column_stack([np.eye(3)[level], rng.normal(size=n) * 10.0])
+    y = 2.0 + x @ np.array([1.0, -1.0, 0.5, 0.3]) + rng.normal(scale=0.2, size=n)
+    df = spark.createDataFrame([(list(map(float, r)), float(t)) for r, t in zip(x, y)], "x array<double>, y double")
+    model = LeastSquares(n_features=4, alpha=1.0).fit(
+        df.select(array_to_vector("x").alias("features"), F.col("y").alias("label")))
+    xc, yc = x - x.mean(0), y - y.mean()
+    beta = np.linalg.solve(xc.T @ xc + np.eye(4), xc.T @ yc)
+    assert np.allclose(model.coefficients.toArray(), beta, atol=1e-9)
+    assert abs(model.intercept - (y.mean() - x.mean(0) @ beta)) < 1e-9
+
+
+def test_ridge_query_uses_the_salary_split(spark, sf001):
+    from strata.plans import jobs
+
+    ridge = jobs.salary_ridge_model(spark, sf001).collect()
+    assert len(ridge) == 1 and ridge[0]["model"] == "ridge_1"
+    f = jobs.features(spark, sf001)
+    expected = f.filter(holdout_flag("posting_id", 0.2)).count()
+    assert ridge[0]["n_test"] == expected
+    assert ridge[0]["rmse"] > 0
