@@ -71,6 +71,10 @@ def holdout_flag(keys: Sequence[str] | str, fraction: float, seed: int = 42) ->
     return bucket < F.lit(int(round(fraction * 10_000)))
 
 
+# Widest design solved from per-pair co-moments (k(k+1)/2 aggregate expressions); wider ones go to MLlib.
+MAX_NORMAL_EQUATION_FEATURES = 128
+
+
 class LeastSquares:
     """Ordinary least squares with an intercept, by the normal equations (ridge when ``alpha`` > 0).
 
@@ -94,6 +98,8 @@ class LeastSquares:
 
         arr = train.select(vector_to_array(F.col(features)).alias("_x"), F.col(label).cast("double").alias("_y"))
         k = self.n_features if self.n_features is not None else len(arr.select(F.col("_x")).first()[0])
+        if k > MAX_NORMAL_EQUATION_FEATURES:
+            return self._fit_iteratively(train, features, label)
         x = [F.col("_x")[i] for i in range(k)]
         aggs = [F.count(F.lit(1)).alias("n"), F.avg("_y").alias("my")]
         aggs += [F.avg(x[i]).alias(f"m{i}") for i in range(k)]
@@ -114,6 +120,21 @@ class LeastSquares:
             beta = self._min_norm_solution(gram, cxy)
         return LeastSquaresModel(beta, float(row["my"] - means @ beta), features)
 
+    def _fit_iteratively(self, train: DataFrame, features: str, label: str) -> "LeastSquaresModel":
+        """Wide designs: MLlib's distributed solver (its own normal equations up to 4096 features, L-BFGS beyond);
+        on a collinear design its answer is a least-squares solution, not necessarily the minimum-norm one."""
+        from pyspark.ml.regression import LinearRegression
+
+        reg = 0.0
+        if self.alpha > 0:
+            # MLlib scales the penalty by the label's spread: α·sd(y)/n reproduces (Xcᵀ Xc + αI) β = Xcᵀ yc.
+            n, sd = train.agg(F.count(F.lit(1)), F.stddev_pop(F.col(label))).first()
+            reg = self.alpha * (sd or 0.0) / max(n, 1)
+        lr = LinearRegression(featuresCol=features, labelCol=label, regParam=reg,
+                              elasticNetParam=0.0, standardization=False, fitIntercept=True)
+        m = lr.fit(train)
+        return LeastSquaresModel(m.coefficients.toArray(), float(m.intercept), features)
+
     def _min_norm_solution(self, gram, cxy):
         import numpy as np
 

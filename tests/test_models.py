@@ -131,3 +131,36 @@ def test_ridge_query_uses_the_salary_split(spark, sf001):
     expected = f.filter(holdout_flag("posting_id", 0.2)).count()
     assert ridge[0]["n_test"] == expected
     assert ridge[0]["rmse"] > 0
+
+
+def test_wide_designs_fall_back_to_the_distributed_solver(spark, monkeypatch):
+    from pyspark.ml.functions import array_to_vector
+
+    from strata.operators import ml
+
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(120, 3))
+    y = 1.0 + x @ np.array([2.0, -1.0, 0.5])
+    df = spark.createDataFrame([(list(map(float, r)), float(t)) for r, t in zip(x, y)], "x array<double>, y double")
+    df = df.select(array_to_vector("x").alias("features"), F.col("y").alias("label"))
+    monkeypatch.setattr(ml, "MAX_NORMAL_EQUATION_FEATURES", 2)
+    model = ml.LeastSquares(n_features=3).fit(df)
+    assert np.allclose(model.coefficients.toArray(), [2.0, -1.0, 0.5], atol=1e-6)
+    assert abs(model.intercept - 1.0) < 1e-6
+
+
+def test_wide_ridge_fallback_matches_the_closed_form(spark, monkeypatch):
+    from pyspark.ml.functions import array_to_vector
+
+    from strata.operators import ml
+
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(150, 3)) * np.array([1.0, 5.0, 0.2])
+    y = 3.0 + x @ np.array([1.5, -0.4, 2.0]) + rng.normal(scale=0.3, size=150)
+    df = spark.createDataFrame([(list(map(float, r)), float(t)) for r, t in zip(x, y)], "x array<double>, y double")
+    df = df.select(array_to_vector("x").alias("features"), F.col("y").alias("label"))
+    monkeypatch.setattr(ml, "MAX_NORMAL_EQUATION_FEATURES", 2)
+    model = ml.LeastSquares(n_features=3, alpha=10.0).fit(df)
+    xc, yc = x - x.mean(0), y - y.mean()
+    beta = np.linalg.solve(xc.T @ xc + 10.0 * np.eye(3), xc.T @ yc)
+    assert np.allclose(model.coefficients.toArray(), beta, atol=1e-5)
