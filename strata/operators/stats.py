@@ -57,31 +57,56 @@ def corr_matrix(df: DataFrame, columns: Sequence[str], diagonal_one: bool = True
     return half.unionByName(mirror)
 
 
-def average_ranks(df: DataFrame, group: str | None, value: str, rank_name: str, parts: int | None = None) -> DataFrame:
-    """Average rank (ties share the mean rank) of ``value`` within ``group``, joined back to the rows.
-
-    Ranks are a distributed prefix sum over the per-group value counts: the counts are range-partitioned on
-    (group, value), so a group holding most rows spans many partitions; each partition slice is ranked
-    locally and shifted by the totals of the earlier slices of its group (a table of groups × partitions).
-    The ranged counts are checkpointed so partition ids stay fixed across the passes that read them.
-    """
+def _rank_counts(df: DataFrame, keys: Sequence[str], value: str, rank_name: str, parts: int | None) -> DataFrame:
+    """``(keys..., value, rank_name)``: the average rank of each distinct non-NULL value within its keys."""
     from pyspark.sql.functions import spark_partition_id
 
     from strata.session import cut_lineage
 
-    keys = [group] if group else []
+    keys = list(keys)
     parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
     ranged = cut_lineage(counts.repartitionByRange(parts, *keys, value).withColumn("_pid", spark_partition_id()))
     local_w = Window.partitionBy(*keys, "_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.sum("_cnt").over(local_w))
     totals = ranged.groupBy(*keys, "_pid").agg(F.sum("_cnt").alias("_ptot"))
     off_w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_ptot").over(off_w), F.lit(0))).drop("_ptot")
-    ranked = local.join(offsets, on=[*keys, "_pid"], how="inner").select(
+    return local.join(offsets, on=[*keys, "_pid"], how="inner").select(
         *keys, value, (F.col("_off") + F.col("_local") - F.col("_cnt") + (F.col("_cnt") + F.lit(1)) / F.lit(2.0))
         .alias(rank_name))
-    return df.join(ranked, on=[*keys, value], how="left")
+
+
+def average_ranks(df: DataFrame, group: str | None, value: str, rank_name: str, parts: int | None = None) -> DataFrame:
+    """Average rank (ties share the mean rank) of ``value`` within ``group``, joined back to the rows; NULL
+    values get a NULL rank and take no rank slot.
+
+    Ranks are a distributed prefix sum over the per-group value counts: the counts are range-partitioned on
+    (group, value), so a group holding most rows spans many partitions; each partition slice is ranked
+    locally and shifted by the totals of the earlier slices of its group (a table of groups × partitions).
+    The ranged counts are checkpointed so partition ids stay fixed across the passes that read them.
+    """
+    keys = [group] if group else []
+    return df.join(_rank_counts(df, keys, value, rank_name, parts), on=[*keys, value], how="left")
+
+
+def average_ranks_of(df: DataFrame, group: str | None, columns: Sequence[tuple[str, str]],
+                     parts: int | None = None) -> DataFrame:
+    """``average_ranks`` of several ``(value, rank_name)`` columns with one ranking pass: the values are
+    stacked into a long (column, value) form and ranked within (group, column), then joined back per column."""
+    keys = [group] if group else []
+    types = {df.schema[v].dataType for v, _ in columns}
+    vtype = types.pop() if len(types) == 1 else "double"
+    stacked = df.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_col"), F.col(v).cast(vtype).alias("_x")) for i, (v, _) in enumerate(columns)]))
+        .alias("_c")).select(*keys, "_c._col", "_c._x")
+    ranked = _rank_counts(stacked, [*keys, "_col"], "_x", "_rank", parts)
+    out = df
+    for i, (v, name) in enumerate(columns):
+        part = ranked.filter(F.col("_col") == F.lit(i)).select(
+            *keys, F.col("_x").cast(df.schema[v].dataType).alias(v), F.col("_rank").alias(name))
+        out = out.join(part, on=[*keys, v], how="left")
+    return out
 
 
 def histogram(df: DataFrame, value: str, bins: int, group: str | None = None, count_name: str = "count") -> DataFrame:

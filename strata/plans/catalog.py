@@ -14,7 +14,7 @@ from strata.operators.ml import (FeatureSpec, adjusted_r2, fit_and_score, holdou
                                  long_matrix, numeric_spec, one_hot_spec, regression_metrics, rounded_metrics,
                                  split_counts, with_features)
 from strata.operators.relational import latest_per_key, top_per_group
-from strata.operators.stats import average_ranks, histogram, pearson, zero_filled_counts
+from strata.operators.stats import average_ranks_of, histogram, pearson, zero_filled_counts
 from strata.session import cut_lineage, output_path
 from strata.sources.payloads import catalog_outcome, flatten_catalog
 from strata.sources.sinks import scan_csv, sink_csv, write_and_read, write_table
@@ -94,7 +94,7 @@ def clean_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 def task_popularity_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per task: Pearson r of log downloads and log likes, and Spearman r of the raw counts."""
     c = clean_catalog_df(spark, source_dir).withColumn("task_key", F.coalesce("task", F.lit("\u0000null")))
-    ranked = average_ranks(average_ranks(c, "task_key", "downloads", "rank_d"), "task_key", "likes", "rank_l")
+    ranked = average_ranks_of(c, "task_key", [("downloads", "rank_d"), ("likes", "rank_l")])
     g = ranked.groupBy("task_key").agg(F.first("task").alias("task"), F.count(F.lit(1)).alias("n"),
                                        pearson("log_downloads", "log_likes").alias("p"),
                                        pearson("rank_d", "rank_l").alias("s"))

@@ -190,3 +190,19 @@ def test_average_ranks_match_brute_force_across_partitions(spark):
             first = vals.index(v) + 1
             last = len(vals) - vals[::-1].index(v)
             assert got[(g, v)] == (first + last) / 2
+
+
+def test_average_ranks_of_several_columns_match_one_at_a_time(spark):
+    from strata.operators.stats import average_ranks, average_ranks_of
+    rng = np.random.default_rng(8)
+    data = [("hot", int(a), None if i % 17 == 0 else int(b)) for i, (a, b) in
+            enumerate(zip(rng.integers(0, 40, 600), rng.integers(0, 9, 600)))] + [("small", 3, 1), ("small", 3, 2)]
+    df = spark.createDataFrame(data, "g string, a long, b long")
+    both = average_ranks_of(df, "g", [("a", "ra"), ("b", "rb")], parts=5)
+    one = average_ranks(average_ranks(df, "g", "a", "ra", parts=3), "g", "b", "rb", parts=3)
+    key = lambda r: (r.g, r.a, -1 if r.b is None else r.b, r.ra, -1.0 if r.rb is None else r.rb)
+    assert sorted(map(key, both.collect())) == sorted(map(key, one.collect()))
+    assert both.count() == len(data)
+    # NULL values take no rank slot: the largest b in the hot group ranks at most the non-NULL count.
+    hot_b = [b for g, _, b in data if g == "hot" and b is not None]
+    assert max(r.rb for r in both.collect() if r.g == "hot" and r.rb is not None) <= len(hot_b)
