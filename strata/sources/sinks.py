@@ -51,3 +51,12 @@ def store_texts(df: DataFrame, path: str, key: str, text: str, extra: Sequence[s
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     (df.select(key, *extra, text).repartitionByRange(parts, key).sortWithinPartitions(key)
      .write.mode("overwrite").parquet(path))
+
+
+def sink_text_by_key(df: DataFrame, path: str, key: str, text: str) -> None:
+    """Plain-text lines grouped into one folder per value of ``key`` (``key=<value>/part-*.txt``).
+
+    Meant for low-cardinality keys such as cities or tasks; each key's rows are shuffled together first so
+    every folder holds few files. High-cardinality keys belong in ``store_texts``.
+    """
+    (df.select(key, text).repartition(key).write.mode("overwrite").partitionBy(key).text(path))

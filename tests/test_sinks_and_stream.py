@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.plans.bulletins import read_stored_text
 from strata.plans.comments import hot_comments, resolved_ids
 from strata.plans.video import videos
-from strata.sources.sinks import scan_csv, sink_csv, store_texts
+from strata.sources.sinks import scan_csv, sink_csv, sink_text_by_key, store_texts
 from strata.sources.tables import read_table
 from strata.streaming.hot_comments import run_hot_comment_stream
 from tests.conftest import rows
@@ -34,6 +34,16 @@ def test_stored_texts_byte_for_byte(spark, tmp_path):
         assert read_stored_text(spark, path, key) == text
 
 
+def test_text_by_key_writes_one_folder_per_key(spark, tmp_path):
+    lines = [("北京", "第一行"), ("北京", "second line"), ("上海", "  padded  "), ("上海", "")]
+    df = spark.createDataFrame(lines, "city string, text string")
+    path = tmp_path / "by_city"
+    sink_text_by_key(df, str(path), "city", "text")
+    assert sorted(p.name for p in path.iterdir() if p.is_dir()) == sorted({"city=北京", "city=上海"})
+    back = spark.read.text(str(path))
+    assert rows(back, "city", "value") == rows(df, "city", "text")
+
+
 def test_stream_restart_matches_batch(spark, sf001, tmp_path):
     src = tmp_path / "replies"
     src.mkdir()
