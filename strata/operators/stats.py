@@ -1,7 +1,8 @@
 """Descriptive statistics as distributed aggregations.
 
-Totals used as denominators are scalar subqueries, evaluated once; order statistics come from
-``strata.operators.quantiles``, which never gathers a group's values in one task.
+Totals used as denominators are summed from the aggregated counts and one-row statistics are joined back as
+a broadcast, so the input is read once; order statistics come from ``strata.operators.quantiles``, which never
+gathers a group's values in one task.
 """
 
 from __future__ import annotations
@@ -16,13 +17,17 @@ from strata.functions.numeric import round_half_even
 
 def value_shares(df: DataFrame, key: str, count_name: str = "count", pct_name: str = "pct",
                  digits: int | None = 1, drop_null_key: bool = False) -> DataFrame:
-    """Frequency of each value of ``key`` and its percentage of all rows (NULL keys count in the total)."""
-    total = df.agg(F.count(F.lit(1))).scalar()
+    """Frequency of each value of ``key`` and its percentage of all rows (NULL keys count in the total).
+
+    The total is summed from the per-value counts (one row joined back as a broadcast), so the input is
+    aggregated once and never scanned again for the denominator."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
+    total = counts.agg(F.sum(count_name).alias("_total"))
     if drop_null_key:
         counts = counts.filter(F.col(key).isNotNull())
-    pct = F.col(count_name) / total * F.lit(100.0)
-    return counts.withColumn(pct_name, round_half_even(pct, digits) if digits is not None else pct)
+    pct = F.col(count_name) / F.col("_total") * F.lit(100.0)
+    out = counts.crossJoin(F.broadcast(total))
+    return out.select(key, count_name, (round_half_even(pct, digits) if digits is not None else pct).alias(pct_name))
 
 
 def pearson(x: Column | str, y: Column | str) -> Column:
@@ -123,7 +128,7 @@ def histogram(df: DataFrame, value: str, bins: int, group: str | None = None, co
     if keys:
         joined = vals.join(ranges, on=keys, how="inner")
     else:
-        joined = vals.withColumns({"_min": ranges.select("_min").scalar(), "_max": ranges.select("_max").scalar()})
+        joined = vals.crossJoin(F.broadcast(ranges))  # a single row: the overall range
     raw = F.floor((F.col("_v") - F.col("_min")) / step).cast("int")
     guess = F.when(F.col("_max") == F.col("_min"), F.lit(0)).otherwise(F.least(F.greatest(raw, F.lit(0)),
                                                                                 F.lit(bins - 1)))
@@ -215,8 +220,7 @@ def kde_curve(df: DataFrame, value: str, points: int = 200, hist_bins: int = 40)
     vals = df.filter(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("_v"))
     stats = vals.agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("_v").alias("_sd"),
                      F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-    scalars = {name: stats.select(name).scalar() for name in ("_n", "_sd", "_min", "_max")}
-    counts = vals.groupBy("_v").agg(F.count(F.lit(1)).alias("_c")).withColumns(scalars)
+    counts = vals.groupBy("_v").agg(F.count(F.lit(1)).alias("_c")).crossJoin(F.broadcast(stats))  # stats: one row
     counts = counts.filter((F.col("_n") >= 2) & (F.col("_max") > F.col("_min")) & (F.col("_sd") > 0))
     counts = counts.withColumn("_h", F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
     step = (F.col("_max") - F.col("_min")) / F.lit(float(points - 1))

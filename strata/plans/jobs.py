@@ -172,9 +172,9 @@ def company_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     g = raw.groupBy("_company").agg(F.first("company_name").alias("company_name"), F.count(F.lit(1)).alias("postings"),
                                     F.count("salary_year_avg").alias("with_salary"))
     med = group_quantile_columns(raw, ["_company"], "salary_year_avg", {"median_salary": 0.5})
-    total = g.agg(F.sum("postings")).scalar()
-    return g.join(med, "_company", "left").select("company_name", "postings", "with_salary", "median_salary",
-                                                  (F.col("postings") / total).alias("share"))
+    total = g.agg(F.sum("postings").alias("_total"))
+    return g.join(med, "_company", "left").crossJoin(F.broadcast(total)).select(
+        "company_name", "postings", "with_salary", "median_salary", (F.col("postings") / F.col("_total")).alias("share"))
 
 
 def approx_salary_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -231,7 +231,8 @@ def posting_label_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     long = f.select(F.explode(F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value"))
                                         for a in attrs])).alias("c")).select("c.*")
     counts = long.groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("postings"))
-    total = f.agg(F.count(F.lit(1))).scalar()
+    # Every posting has one value (possibly NULL) per attribute, so each attribute's counts sum to the total.
+    total = F.sum("postings").over(Window.partitionBy("attribute"))
     return counts.withColumn("pct", round_half_even(F.col("postings") / total * F.lit(100.0), 1))
 
 

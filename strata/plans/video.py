@@ -52,10 +52,10 @@ def category_engagement_from(videos_df: DataFrame) -> DataFrame:
     v = with_rate(videos_df)
     per_cat = v.groupBy("tname").agg(F.count(F.lit(1)).alias("video_count"), F.avg("view").alias("avg_view"),
                                      F.avg("like").alias("avg_like"), F.avg("rate").alias("avg_rate"))
-    total = v.agg(F.count(F.lit(1))).scalar()
-    return per_cat.select(
+    total = per_cat.agg(F.sum("video_count").alias("_total"))
+    return per_cat.crossJoin(F.broadcast(total)).select(
         "tname", "video_count",
-        round_half_even(F.col("video_count") / total * F.lit(100.0), 1).alias("share_pct"),
+        round_half_even(F.col("video_count") / F.col("_total") * F.lit(100.0), 1).alias("share_pct"),
         round_half_even("avg_view", 2).alias("avg_view"), round_half_even("avg_like", 2).alias("avg_like"),
         round_half_even("avg_rate", 2).alias("avg_rate"))
 
