@@ -192,9 +192,10 @@ def zero_filled_counts(df: DataFrame, row_key: str, col_key: str, count_name: st
     return long.select(row_key, F.col("_c._k").alias(col_key), F.col("_c._n").alias(count_name))
 
 
-def null_profile(df: DataFrame, nan_columns: Sequence[str] = ()) -> DataFrame:
-    """Missing cells per column (``missing``) in one aggregation; NaN counts as missing for ``nan_columns``."""
-    aggs = []
+def null_profile(df: DataFrame, nan_columns: Sequence[str] = (), rows_name: str | None = None) -> DataFrame:
+    """Missing cells per column (``missing``) in one aggregation; NaN counts as missing for ``nan_columns``.
+    With ``rows_name``, every row also carries the table's row count from the same pass."""
+    aggs = [F.count(F.lit(1)).alias("__rows")] if rows_name else []
     for name in df.columns:
         cond = F.col(name).isNull()
         if name in nan_columns:
@@ -202,7 +203,9 @@ def null_profile(df: DataFrame, nan_columns: Sequence[str] = ()) -> DataFrame:
         aggs.append(F.count_if(cond).alias(name))
     wide = df.agg(*aggs)
     cells = [F.struct(F.lit(n).alias("column_name"), F.col(f"`{n}`").cast("long").alias("missing")) for n in df.columns]
-    return wide.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    out = wide.select(F.explode(F.array(*cells)).alias("c"), *([F.col("__rows").cast("long").alias(rows_name)]
+                                                             if rows_name else []))
+    return out.select("c.*", *([rows_name] if rows_name else []))
 
 
 def with_total_row(profile: DataFrame, label: str = "__total__", key: str = "column_name",

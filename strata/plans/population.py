@@ -112,14 +112,13 @@ def panel_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def population_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Change in mean resident population per city between the table's first and last year."""
-    c = clean_panel(spark, source_dir)
-    first, last = c.agg(F.min("year")).scalar(), c.agg(F.max("year")).scalar()
-    per_city = c.groupBy("city").agg(
-        (F.avg(F.when(F.col("year") == last, F.col("resident_pop")))
-         - F.avg(F.when(F.col("year") == first, F.col("resident_pop")))).alias("change"))
-    return per_city.select("city", first.cast("int").alias("first_year"), last.cast("int").alias("last_year"),
-                           "change", (F.col("change") < 0).alias("negative")) \
-        .orderBy(F.col("change").asc_nulls_last(), "city")
+    by_year = clean_panel(spark, source_dir).groupBy("city", "year").agg(F.avg("resident_pop").alias("_mean"))
+    bounds = by_year.agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))  # one row
+    at = lambda y: F.max(F.when(F.col("year") == F.col(y), F.col("_mean")))
+    per_city = by_year.crossJoin(F.broadcast(bounds)).groupBy("city", "first_year", "last_year").agg(
+        (at("last_year") - at("first_year")).alias("change"))
+    return per_city.select("city", F.col("first_year").cast("int"), F.col("last_year").cast("int"), "change",
+                           (F.col("change") < 0).alias("negative")).orderBy(F.col("change").asc_nulls_last(), "city")
 
 
 def city_snapshot_2024(spark: SparkSession, source_dir: str, year: int = 2024) -> DataFrame:
@@ -148,8 +147,10 @@ def panel_city_means(spark: SparkSession, source_dir: str) -> DataFrame:
 def metric_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing cells per column of the raw records (NaN counts for value), with a total row."""
     raw = read_table(spark, source_dir, "metric_records")
-    prof = with_total_row(null_profile(raw, nan_columns=["value"]))
-    return prof.withColumn("rows", raw.agg(F.count(F.lit(1))).scalar())
+    prof = null_profile(raw, nan_columns=["value"], rows_name="rows")
+    total = prof.agg(F.lit("__total__").alias("column_name"), F.sum("missing").cast("long").alias("missing"),
+                     F.max("rows").alias("rows"))
+    return prof.unionByName(total)
 
 
 def national_age_structure(spark: SparkSession, source_dir: str) -> DataFrame:
