@@ -92,15 +92,16 @@ def train_naive_bayes(docs: DataFrame, tokens: Column, label: str, alpha: float
     """
     toks = docs.select(F.col(label).cast("int").alias("_y"), F.explode(tokens).alias("token"))
     counts = toks.groupBy("token").agg(F.count_if(F.col("_y") == 1).alias("c1"), F.count_if(F.col("_y") == 0).alias("c0"))
-    # Five bounded totals, gathered in one pass each and used as literals in the model table.
-    t = counts.agg(F.sum("c1"), F.sum("c0"), F.count(F.lit(1))).collect()[0]
-    d = docs.agg(F.count_if(F.col(label) == 1), F.count_if(F.col(label) == 0)).collect()[0]
-    t1, t0, v = (F.lit(float(x or 0)) for x in t)
-    d1, d0 = (F.lit(float(x or 0)) for x in d)
+    # Class token totals, vocabulary size and class document counts: one row, joined back as a broadcast.
+    totals = counts.agg(F.sum("c1").cast("double").alias("_t1"), F.sum("c0").cast("double").alias("_t0"),
+                        F.count(F.lit(1)).cast("double").alias("_v")).crossJoin(
+        docs.agg(F.count_if(F.col(label) == 1).cast("double").alias("_d1"),
+                 F.count_if(F.col(label) == 0).cast("double").alias("_d0")))
     a = F.lit(alpha)
+    t1, t0, v = F.col("_t1"), F.col("_t0"), F.col("_v")
     log_ratio = (F.log((F.col("c1") + a) / (t1 + a * v)) - F.log((F.col("c0") + a) / (t0 + a * v)))
-    return counts.select("token", log_ratio.alias("log_ratio"),
-                         (F.log(d1.cast("double")) - F.log(d0.cast("double"))).alias("prior_log_ratio"))
+    return counts.crossJoin(F.broadcast(totals)).select(
+        "token", log_ratio.alias("log_ratio"), (F.log(F.col("_d1")) - F.log(F.col("_d0"))).alias("prior_log_ratio"))
 
 
 def score_naive_bayes(docs: DataFrame, key: Sequence[str] | str, tokens: Column, model: DataFrame,

@@ -206,3 +206,30 @@ def test_average_ranks_of_several_columns_match_one_at_a_time(spark):
     # NULL values take no rank slot: the largest b in the hot group ranks at most the non-NULL count.
     hot_b = [b for g, _, b in data if g == "hot" and b is not None]
     assert max(r.rb for r in both.collect() if r.g == "hot" and r.rb is not None) <= len(hot_b)
+
+
+def test_naive_bayes_matches_brute_force(spark):
+    from collections import Counter
+
+    from strata.operators.text import score_naive_bayes, train_naive_bayes
+
+    # Made-up labelled snippets for the test.
+    docs = [(1, ["好", "看", "好看"], 1), (2, ["好", "好"], 1), (3, ["差", "劲", "差劲"], 0), (4, ["好", "差"], 0),
+            (5, [], 1)]
+    df = spark.createDataFrame(docs, "id long, toks array<string>, y int")
+    model = {r["token"]: (r["log_ratio"], r["prior_log_ratio"])
+             for r in train_naive_bayes(df, F.col("toks"), "y").collect()}
+    c1 = Counter(t for _, toks, y in docs if y == 1 for t in toks)
+    c0 = Counter(t for _, toks, y in docs if y == 0 for t in toks)
+    vocab = set(c1) | set(c0)
+    t1, t0, v = sum(c1.values()), sum(c0.values()), len(vocab)
+    for tok in vocab:
+        expected = math.log((c1[tok] + 1) / (t1 + v)) - math.log((c0[tok] + 1) / (t0 + v))
+        assert model[tok][0] == pytest.approx(expected)
+        assert model[tok][1] == pytest.approx(math.log(3 / 2))
+    queries = spark.createDataFrame([(10, ["好", "看"]), (11, ["未知"]), (12, [])], "id long, toks array<string>")
+    scored = {r["id"]: r["score"] for r in
+              score_naive_bayes(queries, "id", F.col("toks"), train_naive_bayes(df, F.col("toks"), "y")).collect()}
+    s = model["好"][0] + model["看"][0] + math.log(3 / 2)
+    assert scored[10] == pytest.approx(1 / (1 + math.exp(-s)))
+    assert scored[11] == 0.5 and scored[12] == 0.5
