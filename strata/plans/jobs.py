@@ -588,3 +588,23 @@ UNION ALL
 SELECT 'top_skills', CAST(rank AS INTEGER), skill, CAST(mentions AS DOUBLE) FROM (
   SELECT skill, mentions, row_number() OVER (ORDER BY mentions DESC, skill) AS rank FROM skc) WHERE rank <= 15
 """
+
+
+def _as_text_sql(expr: str, dtype: str) -> str:
+    """DuckDB text form of a profile bound, as Spark renders it (timestamps in UTC ISO form)."""
+    if dtype == "timestamp":
+        return f"strftime(make_timestamp(epoch_us({expr})), '%Y-%m-%dT%H:%M:%S')"
+    if dtype == "boolean":
+        return f"CASE WHEN {expr} IS NULL THEN NULL WHEN {expr} THEN 'true' ELSE 'false' END"
+    return f"CAST({expr} AS VARCHAR)"
+
+
+def _profile_row_sql(name: str, dtype: str) -> str:
+    col = f'"{name}"'
+    return (f"SELECT '{name}' AS column_name, count(*) AS rows, count(DISTINCT {col}) AS distinct_values, "
+            f"{_as_text_sql(f'min({col})', dtype)} AS min_value, {_as_text_sql(f'max({col})', dtype)} AS max_value "
+            f"FROM job_postings")
+
+
+POSTING_TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile_row_sql(*field.split()) for field in TABLE_SCHEMAS["job_postings"].split(", "))

@@ -70,6 +70,7 @@ CASES = [
     (hot_comments.stream_hot_comments, hot_comments.STREAM_HOT_COMMENTS_SQL),
     (jobs.posting_features, jobs.POSTING_FEATURES_SQL),
     (catalog.catalog_feature_matrix, catalog.CATALOG_FEATURE_MATRIX_SQL),
+    (jobs.posting_table_profile, jobs.POSTING_TABLE_PROFILE_SQL),
 ]
 
 
