@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.numeric import round_half_even
 from strata.operators.clean import collapse_rare
 from strata.operators.quantiles import group_quantile_columns, median_of
-from strata.operators.ml import (FeatureSpec, adjusted_r2, fit_and_score, holdout_flag, importance_table,
+from strata.operators.ml import (FeatureSpec, fit_and_score, holdout_flag, importance_table,
                                  long_matrix, numeric_spec, one_hot_spec, regression_metrics, rounded_metrics,
                                  split_counts, with_features)
 from strata.operators.relational import latest_per_key, top_per_group

@@ -18,7 +18,7 @@ from strata.functions.text import (LIST_LITERAL, count_items, join_items, keywor
 from strata.operators.ml import (FeatureSpec, LeastSquares, adjusted_r2, coefficient_table, fit_and_score,
                                  holdout_flag, importance_table, long_matrix, numeric_spec, one_hot_spec,
                                  regression_metrics, rounded_metrics, with_features)
-from strata.operators.quantiles import group_quantile_columns, median_of
+from strata.operators.quantiles import group_quantile_columns
 from strata.operators.relational import top_per_group, top_rows, union_all
 from strata.operators.stats import (box_stats, complete_domain, histogram, histogram_sql, kde_curve, null_profile,
                                     zero_filled_counts)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.plans.comments import COMMENT_COLUMNS, INGEST_HOT_COMMENTS_SQL, resolved_ids
 from strata.plans.video import videos
 from strata.session import output_path
-from strata.sources.payloads import explode_replies, flatten_replies
+from strata.sources.payloads import flatten_replies
 from strata.sources.tables import TABLE_SCHEMAS, read_table
 
 

@@ -2,7 +2,6 @@
 
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.numeric import clip, compound_adjust, engagement_rate, quality_score, round_half_even, score_band

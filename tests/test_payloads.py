@@ -5,7 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from strata.plans.catalog import catalog_from, clean_catalog_from
-from strata.plans.comments import hot_comments_from, latest_replies, resolved_ids
+from strata.plans.comments import hot_comments_from, latest_replies
 from strata.plans.video import ranked_videos
 from strata.sources.payloads import REPLY_BODY, catalog_outcome, with_envelope
 
