@@ -28,9 +28,18 @@ class FeatureSpec:
         self.exprs.append(expr.cast("double"))
 
 
-def observed_levels(df: DataFrame, column: str) -> list[str]:
-    """Sorted distinct non-NULL values of a low-cardinality column."""
-    return [r[0] for r in df.select(column).filter(F.col(column).isNotNull()).distinct().orderBy(column).collect()]
+# Most levels one categorical column may bring to one-hot encoding (each becomes a feature column).
+MAX_LEVELS = 1000
+
+
+def observed_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list[str]:
+    """Sorted distinct non-NULL values of a low-cardinality column; at most ``max_levels + 1`` values reach the
+    driver, and more than ``max_levels`` is an error rather than an unbounded collect."""
+    levels = [r[0] for r in df.select(column).filter(F.col(column).isNotNull()).distinct().orderBy(column)
+              .limit(max_levels + 1).collect()]
+    if len(levels) > max_levels:
+        raise ValueError(f"{column} has more than {max_levels} levels; collapse rare levels before encoding")
+    return levels
 
 
 def one_hot_spec(df: DataFrame, categorical: Sequence[str], spec: FeatureSpec | None = None) -> FeatureSpec:

@@ -172,6 +172,10 @@ def complete_domain(df: DataFrame, key: str, levels: Sequence, order_name: str =
     return domain.join(df, on=key, how="left")
 
 
+# Most observed column values a cross-tab gathers on the driver to lay out its grid.
+MAX_PIVOT_VALUES = 10_000
+
+
 def zero_filled_counts(df: DataFrame, row_key: str, col_key: str, count_name: str,
                        col_values: Sequence | None = None) -> DataFrame:
     """Long cross-tab: counts for every observed ``row_key`` × (observed or listed) ``col_key``, zero-filled.
@@ -180,7 +184,10 @@ def zero_filled_counts(df: DataFrame, row_key: str, col_key: str, count_name: st
     """
     counts = df.groupBy(row_key, col_key).agg(F.count(F.lit(1)).alias("_n"))
     if col_values is None:
-        col_values = [r[0] for r in counts.select(col_key).distinct().orderBy(col_key).collect()]
+        col_values = [r[0] for r in counts.select(col_key).distinct().orderBy(col_key).limit(MAX_PIVOT_VALUES + 1)
+                      .collect()]
+        if len(col_values) > MAX_PIVOT_VALUES:
+            raise ValueError(f"{col_key} has more than {MAX_PIVOT_VALUES} values; pass the columns to keep")
     col_values = list(col_values)
     if not col_values:
         return counts.select(row_key, col_key, F.col("_n").alias(count_name)).limit(0)

@@ -233,3 +233,19 @@ def test_naive_bayes_matches_brute_force(spark):
     s = model["好"][0] + model["看"][0] + math.log(3 / 2)
     assert scored[10] == pytest.approx(1 / (1 + math.exp(-s)))
     assert scored[11] == 0.5 and scored[12] == 0.5
+
+
+def test_driver_side_value_lists_are_bounded(spark):
+    from strata.operators import ml, stats
+
+    df = spark.range(0, 50).select(F.col("id").cast("string").alias("k"), (F.col("id") % 3).alias("g"))
+    assert len(ml.observed_levels(df, "k", max_levels=50)) == 50
+    with pytest.raises(ValueError):
+        ml.observed_levels(df, "k", max_levels=49)
+    old = stats.MAX_PIVOT_VALUES
+    try:
+        stats.MAX_PIVOT_VALUES = 10
+        with pytest.raises(ValueError):
+            stats.zero_filled_counts(df, "g", "k", "n")
+    finally:
+        stats.MAX_PIVOT_VALUES = old
