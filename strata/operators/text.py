@@ -71,12 +71,12 @@ def collocations(docs: DataFrame, doc: Sequence[str] | str, tokens: Column, thre
     pair_counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("k11"))
     firsts = pair_counts.groupBy("a").agg(F.sum("k11").alias("ra"))
     seconds = pair_counts.groupBy("b").agg(F.sum("k11").alias("cb"))
-    total = pair_counts.agg(F.sum("k11")).scalar()
-    t = pair_counts.join(firsts, on="a").join(seconds, on="b")
+    total = pair_counts.agg(F.sum("k11").cast("double").alias("_n"))  # one row
+    t = pair_counts.join(firsts, on="a").join(seconds, on="b").crossJoin(F.broadcast(total))
     k11 = F.col("k11").cast("double")
     k12 = F.col("ra") - k11
     k21 = F.col("cb") - k11
-    n = total.cast("double")
+    n = F.col("_n")
     k22 = n - k11 - k12 - k21
     g2 = F.lit(2.0) * (_xlogx(k11) + _xlogx(k12) + _xlogx(k21) + _xlogx(k22)
                        - _xlogx(F.col("ra")) - _xlogx(n - F.col("ra"))
