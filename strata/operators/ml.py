@@ -92,7 +92,7 @@ class LeastSquares:
     squared, whatever the number of rows. The small system is then solved on the driver. Where columns are
     collinear (every level of a one-hot group kept, beside the intercept) the least-squares solution is not
     unique, and the one with the smallest coefficient norm is returned, the intercept staying free; with full
-    rank it is the unique solution. Rank is judged on the correlation scale, so features of very different
+    rank it is the unique solution. Rank is decided on the correlation scale, so features of very different
     units do not hide each other.
     """
 
