@@ -10,7 +10,7 @@ all earlier rows of that video, including with no rows when its reply list is em
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,8 +56,9 @@ def start_stream(spark: SparkSession, reply_source: str, ids: DataFrame, table_p
 def read_comments_table(spark: SparkSession, table_path: str, ranked_videos: DataFrame) -> DataFrame:
     """Current comments: per video, the rows written for its latest response."""
     written = spark.read.parquet(table_path)
-    latest = written.groupBy("bvid").agg(F.max("fetched_at").alias("_latest"))
-    current = written.join(latest, "bvid").filter(F.col("fetched_at") == F.col("_latest"))
+    # One shuffle by video: each video's rows are its few replies per stored response.
+    latest = F.max("fetched_at").over(Window.partitionBy("bvid"))
+    current = written.withColumn("_latest", latest).filter(F.col("fetched_at") == F.col("_latest"))
     current = current.filter(F.col("reply_pos").isNotNull()).dropDuplicates(["bvid", "reply_pos"])
     current = current.join(ranked_videos.select("bvid"), "bvid", "left_semi")
     return current.withColumn("data_source", F.lit("real")).select(*COMMENT_COLUMNS)
