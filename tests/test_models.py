@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.ml import (coefficient_table, fit_and_score, holdout_flag, importance_table, long_matrix,
@@ -164,3 +165,26 @@ def test_wide_ridge_fallback_matches_the_closed_form(spark, monkeypatch):
     xc, yc = x - x.mean(0), y - y.mean()
     beta = np.linalg.solve(xc.T @ xc + 10.0 * np.eye(3), xc.T @ yc)
     assert np.allclose(model.coefficients.toArray(), beta, atol=1e-5)
+
+
+def test_ridge_query_matches_numpy_on_the_same_split(spark, sf001):
+    from strata.plans import jobs
+
+    f = jobs.features(spark, sf001)
+    spec = jobs.salary_spec(f)
+    data = with_features(f, spec, "salary_mid_w", keep=["posting_id"]).withColumn(
+        "test", holdout_flag("posting_id", 0.2)).toPandas()
+    x = np.array([v.toArray() for v in data["features"]])
+    y = data["label"].to_numpy()
+    test = data["test"].to_numpy()
+    xtr, ytr = x[~test], y[~test]
+    mean_x, mean_y = xtr.mean(0), ytr.mean()
+    beta = np.linalg.solve((xtr - mean_x).T @ (xtr - mean_x) + np.eye(x.shape[1]), (xtr - mean_x).T @ (ytr - mean_y))
+    pred = mean_y + (x[test] - mean_x) @ beta
+    err = y[test] - pred
+    r2 = 1 - (err @ err) / ((y[test] - y[test].mean()) @ (y[test] - y[test].mean()))
+    row = jobs.salary_ridge_model(spark, sf001).collect()[0]
+    assert row["n_test"] == test.sum()
+    assert row["r2"] == pytest.approx(round(r2, 4), abs=1e-4)
+    assert row["rmse"] == pytest.approx(round(float(np.sqrt((err ** 2).mean())), 4), abs=1e-3)
+    assert row["mae"] == pytest.approx(round(float(np.abs(err).mean()), 4), abs=1e-3)
