@@ -49,3 +49,14 @@ def test_top_per_group_limits_each_group_before_the_shuffle(spark):
     got = {(r["g"], r["v"]) for r in top.collect()}
     hot = sorted(v for v in range(20000) if v % 10 < 7)[-3:]
     assert {v for g, v in got if g == "hot"} == set(hot)
+
+
+@pytest.mark.parametrize("job", [jobs.salary_density, jobs.salary_histogram, jobs.posting_label_shares,
+                                 jobs.company_postings, video.category_engagement, comments.intent_shares,
+                                 population.population_change, jobs.skill_collocations],
+                         ids=lambda j: j.__name__)
+def test_denominators_do_not_rescan_inputs(spark, sf001, job):
+    df = job(spark, sf001)
+    df.collect()
+    # Totals and one-row statistics are joined in, not evaluated as separate scalar subqueries.
+    assert "Subquery" not in plan_text(df)
