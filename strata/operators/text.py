@@ -22,11 +22,16 @@ def explode_tokens(df: DataFrame, doc: Sequence[str] | str, tokens: Column, toke
         .withColumn("pos", F.col("pos").cast("int"))
 
 
-def tfidf(tokens: DataFrame, doc: str, n_docs: Column, max_df: float = 0.9, term: str = "token") -> DataFrame:
+def tfidf(tokens: DataFrame, doc: str, n_docs: Column | DataFrame, max_df: float = 0.9,
+          term: str = "token") -> DataFrame:
     """Smoothed TF-IDF ``count × (ln((1 + N) / (1 + df)) + 1)``, terms with df > max_df·N dropped,
-    then each document L2-normalised. ``n_docs`` is a scalar column (N counts empty documents too)."""
+    then each document L2-normalised. ``n_docs`` (N, empty documents included) is a scalar column or a one-row
+    DataFrame, which is joined in as a broadcast."""
     tf = tokens.groupBy(doc, term).agg(F.count(F.lit(1)).alias("tf"))
     df_ = tf.groupBy(term).agg(F.count(F.lit(1)).alias("df"))
+    if isinstance(n_docs, DataFrame):
+        df_ = df_.crossJoin(F.broadcast(n_docs.select(F.col(n_docs.columns[0]).cast("double").alias("_n_docs"))))
+        n_docs = F.col("_n_docs")
     kept = df_.filter(F.col("df") <= F.lit(max_df) * n_docs)
     weighted = tf.join(kept, on=term, how="inner").withColumn(
         "w", F.col("tf") * (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)))

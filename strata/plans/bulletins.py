@@ -38,7 +38,7 @@ def bulletin_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 def bulletin_keywords(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
     """Top ``k`` TF-IDF keywords per bulletin."""
     b = bulletins(spark, source_dir)
-    n_docs = b.agg(F.count(F.lit(1))).scalar()
+    n_docs = b.agg(F.count(F.lit(1)))  # one row
     return top_terms(tfidf(tokens_of(b), "bulletin_id", n_docs), "bulletin_id", k)
 
 
@@ -46,7 +46,7 @@ def bulletin_keywords_by_city(spark: SparkSession, source_dir: str, k: int = 15)
     """Top ``k`` TF-IDF terms per city, a city's document being all of its bulletins."""
     b = bulletins(spark, source_dir).filter(F.col("city").isNotNull())
     toks = explode_tokens(b, ["city", "bulletin_id"], clean_tokens("text"))
-    n_docs = b.agg(F.count_distinct("city")).scalar()
+    n_docs = b.agg(F.count_distinct("city"))  # one row
     return top_terms(tfidf(toks, "city", n_docs), "city", k)
 
 
@@ -125,7 +125,7 @@ def bulletin_word_keywords(spark: SparkSession, source_dir: str, k: int = 15, di
     b = bulletins(spark, source_dir)
     words = [r["word"] for r in learn_dictionary(b, size=dictionary_size).collect()]
     toks = explode_tokens(b, "bulletin_id", segment_tokens(F.col("text"), words))
-    n_docs = b.agg(F.count(F.lit(1))).scalar()
+    n_docs = b.agg(F.count(F.lit(1)))  # one row
     return top_terms(tfidf(toks, "bulletin_id", n_docs), "bulletin_id", k)
 
 

@@ -53,7 +53,7 @@ def test_top_per_group_limits_each_group_before_the_shuffle(spark):
 
 @pytest.mark.parametrize("job", [jobs.salary_density, jobs.salary_histogram, jobs.posting_label_shares,
                                  jobs.company_postings, video.category_engagement, comments.intent_shares,
-                                 population.population_change, jobs.skill_collocations],
+                                 population.population_change, jobs.skill_collocations, bulletins.bulletin_keywords],
                          ids=lambda j: j.__name__)
 def test_denominators_do_not_rescan_inputs(spark, sf001, job):
     df = job(spark, sf001)
