@@ -1,14 +1,15 @@
 """Near-duplicate groups of documents by b-bit MinHash.
 
 Each text's word shingles are reduced to minima under random hash functions. Runs of minima form band keys, and
-texts that share a key are candidates. The two low bits of every minimum are packed into a short signature: the
-share of equal fields, corrected for chance collisions, estimates the similarity and discards hopeless candidates
+texts that share a key are candidates. The low bit of every minimum is packed into a short signature: the share of
+equal bits, corrected for chance collisions, estimates the similarity and discards hopeless candidates
 without their texts. What remains is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +23,16 @@ from strata.session import cut_lineage
 
 #: Two texts at the threshold of 0.75 share none of 36 bands of 4 minima once in 850,000 pairs.
 BANDS, BAND_ROWS = 36, 4
-#: Minima in a signature, and the words of 64 bits that hold two bits of each.
-MINIMA = 256
-WORDS = MINIMA * 2 // 64
+#: Minima in a signature, and the words of 64 bits that hold the low bit of each.
+MINIMA = 1024
+WORDS = MINIMA // 64
 #: A signature's estimate is within this distance of the true similarity but for one pair in some ten thousands.
-MARGIN = 0.13
+MARGIN = 0.083
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     permutations = Permutations(MINIMA)
-    fields = np.arange(32, dtype=np.uint64) * np.uint64(2)
+    places = np.arange(64, dtype=np.uint64)
     salts = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
     for batch in batches:
         hashes, counts = shingle_hashes(batch.column("text"), width)
@@ -46,11 +47,11 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
         keys = np.repeat(salts[None], len(counts), axis=0)
         for k in range(BAND_ROWS):
             keys = mix(keys ^ minima[:, k:BANDS * BAND_ROWS:BAND_ROWS])
-        packed = ((minima & np.uint64(3)).reshape(-1, WORDS, 32) << fields).sum(axis=2, dtype=np.uint64)
-        lists = [pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), x.view(np.int64).ravel())
-                 for x in (keys, packed)]
+        packed = ((minima & np.uint64(1)).reshape(-1, WORDS, 64) << places).sum(axis=2, dtype=np.uint64)
+        bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.view(np.int64).ravel())
+        bits = pa.StructArray.from_arrays([np.ascontiguousarray(column) for column in packed.view(np.int64).T], [f"b{k}" for k in range(WORDS)])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes), *(pa.array(x.view(np.int64)) for x in sums), *lists],
+            [batch.column("doc_id"), pa.array(sizes), *(pa.array(x.view(np.int64)) for x in sums), bands, bits],
             names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits"])
 
 
@@ -58,17 +59,14 @@ def signatures(docs: DataFrame, width: int = 5) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): the size and two hashes of its shingle set, its band keys and its bits."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         lambda batches: _signatures(batches, width),
-        "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, bits array<long>")
+        "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, "
+        f"bits struct<{', '.join(f'b{k}: long' for k in range(WORDS))}>")
 
 
 def estimated_similarity(a: Column, b: Column) -> Column:
-    """Jaccard similarity estimated from two packed signatures: a quarter of unequal minima agree by chance."""
-    unequal = F.lit(0)
-    for k in range(WORDS):
-        differ = a[k].bitwiseXOR(b[k])
-        either = differ.bitwiseOR(F.shiftrightunsigned(differ, 1))
-        unequal = unequal + F.bit_count(either.bitwiseAND(F.lit(0x5555555555555555)))
-    return (F.lit(0.75) - unequal / F.lit(float(MINIMA))) / F.lit(0.75)
+    """Jaccard similarity estimated from two packed signatures: half of the unequal minima agree in their low bit."""
+    unequal = reduce(lambda x, y: x + y, (F.bit_count(a[f"b{k}"].bitwiseXOR(b[f"b{k}"])) for k in range(WORDS)))
+    return 1 - unequal * F.lit(2.0 / MINIMA)
 
 
 def _confirm(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -80,16 +78,18 @@ def _confirm(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Ite
         yield batch.select(["a", "b"]).filter(pa.array(linked, type=pa.bool_()))
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _likely(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sketches (n_shingles, bits) may belong to texts that are similar enough."""
+    sizes = F.least(a.n_shingles, b.n_shingles) * 100 >= F.greatest(a.n_shingles, b.n_shingles) * percent
+    return sizes & (estimated_similarity(a.bits, b.bits) >= percent / 100 - MARGIN)
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    side = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
-    likely = pairs.join(side("a"), "a").join(side("b"), "b").where(
-        (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        & (estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= percent / 100 - MARGIN))
-    likely = cut_lineage(likely.select("a", "b").distinct())
-    needed = cut_lineage(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    texts = docs.select("doc_id", "text").join(broadcast_if_small(needed), "doc_id", "left_semi")
-    return likely.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
+    pairs = cut_lineage(pairs)
+    needed = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    texts = docs.join(broadcast_if_small(needed), "doc_id", "left_semi")
+    return pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
         texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").select(
         "a", "b", "text_a", "text_b").mapInArrow(lambda batches: _confirm(batches, width, percent), "a long, b long")
 
@@ -118,18 +118,26 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     entries = distinct.select(F.explode("bands").alias("band"), "doc_id")
     shared = entries.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader != last")
     buckets = cut_lineage(entries.join(shared.select("band", "leader"), "band"))
-    first_round = buckets.where("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = cut_lineage(_confirmed(first_round, distinct, docs, width, percent))
+    sketch = F.struct("n_shingles", "bits")
+    first_round = buckets.where("doc_id != leader").select("leader", "doc_id").distinct().join(
+        distinct.select("doc_id", sketch.alias("own")), "doc_id").join(
+        distinct.select(F.col("doc_id").alias("leader"), sketch.alias("of_leader")), "leader").where(
+        _likely(F.col("own"), F.col("of_leader"), percent)).select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
+    links = cut_lineage(_confirmed(first_round, docs, width, percent))
     groups = connected_components(links)
 
     grouped = buckets.where("doc_id != leader").join(groups, F.col("doc_id") == F.col("id"), "left").select(
         "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     spread = grouped.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main != last")
-    grouped = cut_lineage(grouped.join(spread.select("band", "main"), "band"))
-    apart = grouped.where("component != main").select("band", F.col("doc_id").alias("x"), F.col("component").alias("of_x"))
-    second_round = apart.join(grouped, "band").where("component != of_x").select(
-        F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct()
-    more = _confirmed(second_round, distinct, docs, width, percent)
+    grouped = cut_lineage(grouped.join(spread.select("band", "main"), "band").join(
+        distinct.select("doc_id", "bands", sketch.alias("own")), "doc_id"))
+    x, y = grouped.where("component != main").alias("x"), grouped.alias("y")
+    # A pair that shares several buckets is taken from the first of them.
+    first_shared = F.array_intersect("x.bands", "y.bands")[0] == F.col("x.band")
+    second_round = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
+                          & _likely(F.col("x.own"), F.col("y.own"), percent) & first_shared).select(
+        F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+    more = _confirmed(second_round, docs, width, percent)
 
     found = connected_components(links.union(more).union(copies))
     return sketches.join(found, F.col("doc_id") == F.col("id"), "left").select(
