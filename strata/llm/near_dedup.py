@@ -24,10 +24,10 @@ from strata.session import cut_lineage
 #: Two texts at the threshold of 0.75 share none of 36 bands of 4 minima once in 850,000 pairs.
 BANDS, BAND_ROWS = 36, 4
 #: Minima in a signature, and the words of 64 bits that hold the low bit of each.
-MINIMA = 1024
+MINIMA = 1536
 WORDS = MINIMA // 64
 #: A signature's estimate is within this distance of the true similarity but for one pair in some ten thousands.
-MARGIN = 0.083
+MARGIN = 0.067
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -87,7 +87,7 @@ def _likely(a: Column, b: Column, percent: int) -> Column:
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
     pairs = cut_lineage(pairs)
-    needed = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    needed = cut_lineage(pairs.select(F.col("a").alias("doc_id")).distinct().union(pairs.select("b").distinct()).distinct())
     texts = docs.join(broadcast_if_small(needed), "doc_id", "left_semi")
     return pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
         texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").select(
