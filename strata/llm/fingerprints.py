@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.shingles import Permutations, mix, shingle_hashes, shingle_sets
+from strata.llm.tables import small_batches
 from strata.session import cut_lineage
 
 #: Minima in a fingerprint; each takes eight hexadecimal digits.
@@ -37,7 +38,7 @@ def add_fingerprints(rows: DataFrame, texts: Sequence[str] = ("text",), compare:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         permutations = Permutations(MINIMA)
-        for batch in batches:
+        for batch in small_batches(batches):
             minima = {c: permutations.minima(*shingle_hashes(batch.column(c), width)) for c in texts}
             near = [pa.array((minima[a] == minima[b]).mean(axis=1)) for a, b in compare]
             yield pa.RecordBatch.from_arrays(
@@ -60,7 +61,7 @@ def similar_documents(docs: DataFrame, similarity: float = 0.75, bands: int = 32
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         permutations = Permutations(MINIMA)
-        for batch in batches:
+        for batch in small_batches(batches):
             hashes, counts = shingle_hashes(batch.column("text"), width)
             minima = permutations.minima(hashes, counts).astype(np.uint64).reshape(len(counts), bands, rows)
             found = np.broadcast_to(mix(np.arange(1, bands + 1, dtype=np.uint64)), minima.shape[:2])
@@ -76,7 +77,7 @@ def similar_documents(docs: DataFrame, similarity: float = 0.75, bands: int = 32
     pairs = cut_lineage(entries.join(first, "band").where("doc_id != like_id").select("doc_id", "like_id").distinct())
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = []
             for a, b in zip(shingle_sets(batch.column("text"), width), shingle_sets(batch.column("like_text"), width), strict=True):
                 both = len(np.intersect1d(a, b, assume_unique=True))

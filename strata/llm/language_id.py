@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.tables import read_table
+from strata.llm.tables import read_table, small_batches
 
 #: The sample of a language: so many documents at most, and so many characters from each.
 SAMPLE_DOCS, SAMPLE_CHARS = 300, 120
@@ -83,7 +83,7 @@ class LanguageModel:
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         letters = Counter(c for _, text in samples for c in text.lower() if c.isalpha())
-        points = np.arange(0x110000)
+        points = np.arange(0x110000, dtype=np.int32)
         alphabetic = np.fromiter((chr(c).isalpha() for c in range(0x110000)), dtype=bool, count=0x110000)
         self.symbols = np.where(alphabetic, 1 + OWN_LETTERS + points % SHARED, 0).astype(np.uint8)
         for k, (letter, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:OWN_LETTERS]):
@@ -144,7 +144,7 @@ class LanguageModel:
         return [UNDETERMINED if none else self.languages[k] for k, none in zip(best.tolist(), empty.tolist(), strict=True)], np.where(empty, 0, lead)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _model(samples: tuple[tuple[str, str], ...]) -> LanguageModel:
     return LanguageModel(samples)
 
@@ -174,7 +174,7 @@ def identify_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...]) ->
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             languages, scores = model.predict([text.as_py() or "" for text in batch.column("text")])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(languages, type=pa.string()), pa.array(scores, type=pa.float64())],
                                              names=[*batch.schema.names, "lang_pred", "lang_score"])

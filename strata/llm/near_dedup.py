@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.shingles import Permutations, mix, shingle_hashes, shingle_sets
-from strata.llm.tables import broadcast_if_small, read_table
+from strata.llm.tables import broadcast_if_small, read_table, small_batches
 from strata.session import cut_lineage
 
 #: Two texts at the threshold of 0.75 share none of 36 bands of 4 minima once in 850,000 pairs.
@@ -34,9 +34,9 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
     permutations = Permutations(MINIMA)
     places = np.arange(64, dtype=np.uint64)
     salts = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
-    for batch in batches:
+    for batch in small_batches(batches):
         hashes, counts = shingle_hashes(batch.column("text"), width)
-        minima = permutations.minima(hashes, counts).astype(np.uint64)
+        minima = permutations.minima(hashes, counts)
         sizes, sums = np.zeros(len(counts), dtype=np.int64), np.zeros((2, len(counts)), dtype=np.uint64)
         end = 0
         for row, count in enumerate(counts.tolist()):
@@ -46,8 +46,8 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
             sums[0, row], sums[1, row] = distinct.sum(), mix(distinct ^ np.uint64(0x5BD1E995)).sum()
         keys = np.repeat(salts[None], len(counts), axis=0)
         for k in range(BAND_ROWS):
-            keys = mix(keys ^ minima[:, k:BANDS * BAND_ROWS:BAND_ROWS])
-        packed = ((minima & np.uint64(1)).reshape(-1, WORDS, 64) << places).sum(axis=2, dtype=np.uint64)
+            keys = mix(keys ^ minima[:, k:BANDS * BAND_ROWS:BAND_ROWS].astype(np.uint64))
+        packed = ((minima & np.uint32(1)).astype(np.uint64).reshape(-1, WORDS, 64) << places).sum(axis=2, dtype=np.uint64)
         bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.view(np.int64).ravel())
         bits = pa.StructArray.from_arrays([np.ascontiguousarray(column) for column in packed.view(np.int64).T], [f"b{k}" for k in range(WORDS)])
         yield pa.RecordBatch.from_arrays(
@@ -70,7 +70,7 @@ def estimated_similarity(a: Column, b: Column) -> Column:
 
 
 def _confirm(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         linked = []
         for a, b in zip(shingle_sets(batch.column("text_a"), width), shingle_sets(batch.column("text_b"), width), strict=True):
             both = len(np.intersect1d(a, b, assume_unique=True))

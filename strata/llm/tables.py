@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,3 +27,10 @@ def broadcast_if_small(keys: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame
     A larger one is returned as it is, and the join then shuffles both sides.
     """
     return F.broadcast(keys) if keys.count() <= rows else keys
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Arrow batches in slices of ``rows``, so that a Python worker's arrays stay small beside the executor's memory."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
