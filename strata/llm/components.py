@@ -19,8 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithm of the longest chain, and no pass gathers the neighbours of an id in one place.
     """
     a, b = links.columns
-    stars = links.select(F.greatest(a, b).alias("id"), F.least(a, b).alias("to")).where(
-        F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))).distinct()
+    stars = cut_lineage(links.select(F.greatest(a, b).alias("id"), F.least(a, b).alias("to")).where(
+        F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))).distinct())
     state = None
     while True:
         both = stars.union(stars.select("to", "id"))

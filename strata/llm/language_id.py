@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from strata.llm.tables import read_table, small_batches
 
 #: The sample of a language: so many documents at most, and so many characters from each.
-SAMPLE_DOCS, SAMPLE_CHARS = 300, 120
+SAMPLE_DOCS, SAMPLE_CHARS = 200, 120
 #: Letters with a symbol of their own; rarer ones share the other symbols.
-OWN_LETTERS, SHARED = 80, 32
+OWN_LETTERS, SHARED = 48, 15
 #: Texts are parsed in blocks of so many characters, side by side.
 BLOCK = 512
 #: The label of texts without letters.
