@@ -68,15 +68,20 @@ def adjacent_pairs(tokens: Column) -> Column:
                   ).otherwise(F.array().cast("array<struct<first:string,second:string>>"))
 
 
-LIST_LITERAL = r"""^\s*\[\s*(?:(?:'[^'\\]*'|"[^"\\]*")\s*(?:,\s*(?:'[^'\\]*'|"[^"\\]*")\s*)*,?\s*)?\]\s*$"""
+_QUOTED = r"""(?:'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+")"""
+#: Possessive repeats keep the matcher from recursing once per item, so long lists don't exhaust its stack.
+LIST_LITERAL = rf"^\s*+\[\s*+(?:{_QUOTED}\s*+(?:,\s*+{_QUOTED}\s*+)*+(?:,\s*+)?+)?+\]\s*+$"
 
 
 def parse_list_literal(c: Column | str) -> Column:
-    """Items of a bracketed list of quoted strings (single or double quotes); anything else gives an empty array."""
+    """Items of a bracketed list of quoted strings (single or double quotes); anything else gives an empty array.
+
+    A trailing comma is allowed, and a backslash in an item stands before the character that it keeps.
+    """
     c = col_of(c)
-    parsed = F.from_json(c, "array<string>", {"allowSingleQuotes": "true"})
-    valid = c.rlike(LIST_LITERAL)
-    return F.when(valid & parsed.isNotNull(), parsed).otherwise(F.array().cast("array<string>"))
+    items = F.transform(F.regexp_extract_all(c, F.lit(_QUOTED), F.lit(0)),
+                        lambda q: F.regexp_replace(q.substr(F.lit(2), F.length(q) - 2), r"\\(.)", "$1"))
+    return F.when(c.rlike(LIST_LITERAL), items).otherwise(F.array().cast("array<string>"))
 
 
 def join_items(items: Column, sep: str = ", ") -> Column:

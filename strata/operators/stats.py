@@ -148,21 +148,22 @@ def histogram(df: DataFrame, value: str, bins: int, group: str | None = None, co
 
 def box_stats(df: DataFrame, value: str, group: str, whisker: float = 1.5) -> DataFrame:
     """Quartiles by linear interpolation, whiskers at the furthest values within ``whisker`` IQR of the
-    quartiles, and the count of values beyond them, per group (non-NULL values and non-NULL groups only)."""
-    vals = df.filter(F.col(value).isNotNull() & F.col(group).isNotNull()) \
-        .select(group, F.col(value).cast("double").alias("_v"))
+    quartiles, and the count of values beyond them, per group of non-NULL values; NULL is a group too."""
+    # A struct is never NULL itself, so the group of NULL survives the joins.
+    vals = df.filter(F.col(value).isNotNull()) \
+        .select(F.struct(group).alias("_group"), F.col(value).cast("double").alias("_v"))
     from strata.operators.quantiles import exact_quantiles
-    q = exact_quantiles(vals, [group], "_v", [0.25, 0.5, 0.75]).groupBy(group).agg(
+    q = exact_quantiles(vals, ["_group"], "_v", [0.25, 0.5, 0.75]).groupBy("_group").agg(
         F.first("n").alias("n"), *[F.max(F.when(F.col("p") == F.lit(p), F.col("q"))).alias(name)
                                    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))])
     iqr = F.col("q3") - F.col("q1")
     lo_fence, hi_fence = F.col("q1") - F.lit(whisker) * iqr, F.col("q3") + F.lit(whisker) * iqr
     inside = (F.col("_v") >= lo_fence) & (F.col("_v") <= hi_fence)
-    w = vals.join(q, on=group, how="inner").groupBy(group).agg(
+    w = vals.join(q, on="_group", how="inner").groupBy("_group").agg(
         F.min(F.when(inside, F.col("_v"))).alias("low_whisker"),
         F.max(F.when(inside, F.col("_v"))).alias("high_whisker"),
         F.count_if(~inside).alias("outliers"))
-    return q.join(w, on=group, how="inner")
+    return q.join(w, on="_group", how="inner").select(F.col(f"_group.{group}").alias(group), *q.columns[1:], *w.columns[1:])
 
 
 def complete_domain(df: DataFrame, key: str, levels: Sequence, order_name: str = "level_order") -> DataFrame:
@@ -274,17 +275,17 @@ UNION ALL SELECT col_b, col_a, r, n FROM cm_half WHERE col_a <> col_b
 
 
 def box_stats_sql(source: str, group: str, value: str, whisker: float = 1.5) -> str:
-    """CTEs ``bx_q`` and ``bx`` holding ``box_stats`` per non-NULL group of ``source``."""
+    """CTEs ``bx_q`` and ``bx`` holding ``box_stats`` per group of ``source``."""
     inside = f"bx_v.v BETWEEN q.q1 - {whisker} * (q.q3 - q.q1) AND q.q3 + {whisker} * (q.q3 - q.q1)"
     return f"""
-, bx_v AS (SELECT {group} AS g, CAST({value} AS DOUBLE) AS v FROM {source} WHERE {value} IS NOT NULL AND {group} IS NOT NULL)
+, bx_v AS (SELECT {group} AS g, CAST({value} AS DOUBLE) AS v FROM {source} WHERE {value} IS NOT NULL)
 , bx_q AS (
   SELECT g, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
   FROM bx_v GROUP BY g
 ), bx AS (
   SELECT q.g AS {group}, q.n, q.q1, q.median, q.q3, min(bx_v.v) FILTER (WHERE {inside}) AS low_whisker,
          max(bx_v.v) FILTER (WHERE {inside}) AS high_whisker, count(*) FILTER (WHERE NOT ({inside})) AS outliers
-  FROM bx_v JOIN bx_q q ON bx_v.g = q.g GROUP BY q.g, q.n, q.q1, q.median, q.q3
+  FROM bx_v JOIN bx_q q ON bx_v.g IS NOT DISTINCT FROM q.g GROUP BY q.g, q.n, q.q1, q.median, q.q3
 )
 """
 

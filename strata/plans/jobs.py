@@ -398,7 +398,7 @@ k AS (
          round_even(salary_year_avg / 12 / 1000 * 10, 0) / 10 AS salary_hi_k,
          round_even(salary_year_avg * 10, 0) / 10 AS salary_lo_w,
          round_even(salary_year_avg * 10, 0) / 10 AS salary_hi_w,
-         CASE WHEN regexp_full_match(job_skills, '""" + LIST_LITERAL.replace("'", "''") + """')
+         CASE WHEN regexp_full_match(job_skills, '""" + LIST_LITERAL.replace("*+", "*").replace("?+", "?").replace("'", "''") + """')
               THEN array_to_string(list_transform(regexp_extract_all(job_skills, '""" + ITEM_PATTERN_SQL + """', 0),
                                                   lambda x: substr(x, 2, length(x) - 2)), ', ')
               ELSE '' END AS skills,

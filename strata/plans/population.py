@@ -51,7 +51,9 @@ def provincial_rates(records: DataFrame) -> DataFrame:
 
 def panel_from(records: DataFrame, profiles: DataFrame, urban: DataFrame, ages: DataFrame, base_year: int = 2023,
                growth: float = 0.04, urban_default: float = 67.0) -> DataFrame:
-    recs = unique_records(records)
+    recs = unique_records(records.filter(
+        (F.col("dataset") == "city") & (F.col("metric_code") == "resident_total_population")
+        | (F.col("dataset") == "provincial") & F.col("metric_code").isin(*RATE_METRICS)))
     city = recs.filter((F.col("dataset") == "city") & (F.col("metric_code") == "resident_total_population")).select(
         F.col("region_name").alias("city"), F.col("stat_year").alias("year"), "record_id",
         nan_to_null("value").alias("resident_pop"), "source_org", "source_publish_date",
@@ -155,8 +157,8 @@ def metric_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def national_age_structure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean, min and max national age-population share per year."""
-    recs = unique_records(read_table(spark, source_dir, "metric_records")).filter(
-        (F.col("dataset") == "national") & (F.col("metric_code") == "age_population")) \
+    recs = unique_records(read_table(spark, source_dir, "metric_records").filter(
+        (F.col("dataset") == "national") & (F.col("metric_code") == "age_population"))) \
         .withColumn("value", nan_to_null("value")).filter(F.col("value").isNotNull())
     return recs.groupBy("stat_year").agg(F.avg("value").alias("mean_value"), F.min("value").alias("min_value"),
                                          F.max("value").alias("max_value"), F.count(F.lit(1)).alias("n"))
@@ -174,9 +176,9 @@ def panel_growth_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def city_population_pivot(spark: SparkSession, source_dir: str, years: tuple[int, ...] = (2020, 2021, 2022, 2023, 2024)
                           ) -> DataFrame:
     """Resident population per city, one column per year (smallest record_id among non-NULL values)."""
-    recs = unique_records(read_table(spark, source_dir, "metric_records")).filter(
+    recs = unique_records(read_table(spark, source_dir, "metric_records").filter(
         (F.col("dataset") == "city") & (F.col("metric_code") == "resident_total_population")
-        & F.col("stat_year").isin(*years)).withColumn("value", nan_to_null("value")).filter(F.col("value").isNotNull())
+        & F.col("stat_year").isin(*years))).withColumn("value", nan_to_null("value")).filter(F.col("value").isNotNull())
     wide = recs.groupBy(F.col("region_name").alias("city")).pivot("stat_year", list(years)) \
         .agg(F.min_by("value", "record_id"))
     return wide.select("city", *[F.col(str(y)).alias(f"pop_{y}") for y in years])

@@ -277,3 +277,8 @@ def test_learned_dictionary_matches_brute_force(spark):
     expected.sort(key=lambda x: (-x[1], x[0]))
     assert [(g, c) for g, c, _ in got] == [(g, c) for g, c, _ in expected[:50]]
     assert all(a[2] == pytest.approx(b[2]) for a, b in zip(got, expected))
+
+
+def test_box_stats_keep_the_null_group(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 2.0), ("a", None)], "g string, v double")
+    assert {r.g: (r.n, r.median) for r in box_stats(df, "v", "g").collect()} == {None: (2, 2.0), "a": (1, 2.0)}
