@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.tables import bound_batches
 from strata.llm.vocabularies import byte_level_encoding, encode
 
 #: Tokens that the template adds to a turn, in the tokenizer's units, rounded up.
@@ -95,6 +96,7 @@ def format_conversations(turns: DataFrame, tokenizer: str, budget: int = 2048, h
     count as empty; rows without conv_id are one conversation. A task holds one window at a time, however long the
     conversation is. ``tokenizer`` is the path of a byte-level BPE file (JSON), readable on every executor.
     """
+    bound_batches(turns)
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_level_encoding(tokenizer)
         rows = (row for batch in batches for row in batch.to_pylist())

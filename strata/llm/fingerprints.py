@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.shingles import Permutations, mix, shingle_hashes, shingle_sets
-from strata.llm.tables import small_batches
+from strata.llm.tables import bound_batches, small_batches
 from strata.session import cut_lineage
 
 #: Minima in a fingerprint; each takes eight hexadecimal digits.
@@ -32,6 +32,7 @@ def add_fingerprints(rows: DataFrame, texts: Sequence[str] = ("text",), compare:
     Equal texts have equal fingerprints. Null counts as empty, and texts without words are all alike. Other columns
     are passed through.
     """
+    bound_batches(rows)
     rest = [c for c in rows.columns if c not in texts]
     schema = ", ".join([f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in rest]
                        + [f"`{c}_fingerprint` string" for c in texts] + [f"`near_{b}` double" for _, b in compare])
@@ -56,6 +57,7 @@ def similar_documents(docs: DataFrame, similarity: float = 0.75, bands: int = 32
     ``similarity``. So a group of copies yields a link for each copy and not one for each pair. Rows without doc_id
     and texts without words have no links; rows that share a doc_id are one document.
     """
+    bound_batches(docs)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = MINIMA // bands
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.tables import read_table, small_batches
+from strata.llm.tables import bound_batches, read_table, small_batches
 
 #: The sample of a language: so many documents at most, and so many characters from each.
 SAMPLE_DOCS, SAMPLE_CHARS = 200, 120
@@ -169,6 +169,7 @@ def identify_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...]) ->
     Adds lang_pred (a language of ``samples``, or ``und`` for a text that is null or has no letter) and lang_score (how
     clearly the language leads the next one, 0 to 1) to the columns of ``docs``, replacing columns of these names.
     """
+    bound_batches(docs)
     docs = docs.drop("lang_pred", "lang_score").withColumn("text", F.col("text").cast("string"))
     shared = docs.sparkSession.sparkContext.broadcast(samples)
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tables import read_table
+from strata.llm.tables import bound_batches, read_table
 
 #: Phrases that are counted, with their labels.
 NOTICES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -139,6 +139,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     both distinct, sorted and joined by commas; and score, how much the strictest notice restricts the text's use, from 0
     (no notice, or none that restricts) to 1. Null texts count as empty. Other columns are ignored.
     """
+    bound_batches(docs)
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = zip(*(scan(text.as_py() or "") for text in batch.column("text")), strict=True) if batch.num_rows else [[]] * 7

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tables import broadcast_if_small, read_table
+from strata.llm.tables import bound_batches, broadcast_if_small, read_table
 from strata.session import shared_dir
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -89,6 +89,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     places of the removed lines, from 0; null if none). A null text has one line, and stays null. Every row counts as a
     document, also where a doc_id is repeated or null. Input columns named n_lines or dropped_lines are replaced.
     """
+    bound_batches(docs)
     docs = docs.drop("n_lines", "dropped_lines").withColumn("text", F.col("text").cast("string"))
     runs = LineRuns(docs.sparkSession, min_docs)
     keyed = docs.select(F.col("doc_id").alias("_line_doc"), F.xxhash64("text").alias("_line_text"),

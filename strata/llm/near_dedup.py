@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.shingles import Permutations, mix, shingle_hashes, shingle_sets
-from strata.llm.tables import broadcast_if_small, read_table, small_batches
+from strata.llm.tables import bound_batches, broadcast_if_small, read_table, small_batches
 from strata.session import cut_lineage
 
 #: Two texts at the threshold of 0.75 share none of 36 bands of 4 minima once in 850,000 pairs.
@@ -107,6 +107,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     Texts that are null or have no words are linked with nothing. Rows that share a doc_id are one document.
     A row without doc_id is linked with nothing, and has a null component_id and is kept. Other columns are ignored.
     """
+    bound_batches(docs)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = cut_lineage(signatures(docs, width))
     filled = sketches.where("n_shingles > 0 and doc_id is not null")

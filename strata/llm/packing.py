@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.cutting import cutting_patterns
-from strata.llm.tables import read_table
+from strata.llm.tables import bound_batches, read_table
 from strata.llm.vocabularies import byte_level_encoding, encode
 from strata.session import cut_lineage
 
@@ -33,6 +33,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
 
     ``tokenizer`` is the path of a byte-level BPE file (JSON), readable on every executor; ``end_id`` follows each text.
     """
+    bound_batches(docs)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_level_encoding(tokenizer)
         for batch in batches:

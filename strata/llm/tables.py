@@ -34,3 +34,13 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterato
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def bound_batches(rows: DataFrame) -> None:
+    """Let the session hand rows to Python in batches of few rows and some megabytes, since a single text can be long.
+
+    Spark reads these settings when a query runs, so they stay lowered for the session.
+    """
+    conf = rows.sparkSession.conf
+    conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))

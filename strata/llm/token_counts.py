@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tables import read_table
+from strata.llm.tables import bound_batches, read_table
 from strata.llm.vocabularies import byte_letters
 
 #: Compiled states and remembered words are dropped beyond these numbers, and compiled again as needed.
@@ -185,6 +185,7 @@ def add_token_counts(docs: DataFrame, tokenizer: str, limit: int = 2048) -> Data
     ``tokenizer`` is the path of the vocabulary file, readable on every executor. Names of special tokens inside a text
     count as those tokens. Null texts count as empty. A row per row of ``docs``; its other columns are ignored.
     """
+    bound_batches(docs)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = _transducer(tokenizer)
         for batch in batches:
