@@ -140,7 +140,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
         F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
     more = _confirmed(second_round, docs, width, percent)
 
-    found = connected_components(links.union(more).union(copies))
+    # The groups stand for the links of the first round, and are nearly components already.
+    found = connected_components(groups.union(more).union(copies))
     return sketches.join(found, F.col("doc_id") == F.col("id"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
