@@ -42,7 +42,7 @@ def ingest_model_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parse listing responses into the catalog table; fetches that are not JSON arrays are quarantined."""
     payloads = read_table(spark, source_dir, "catalog_payloads")
     rejected = payloads.withColumn("reason", catalog_outcome("body")).filter(F.col("reason") != "accepted")
-    write_table(rejected.select("fetch_id", "direction", "fetched_at", "reason"),
+    write_table(rejected.select("fetch_id", "direction", "fetched_at", "reason", "body"),
                 output_path(spark, source_dir, "quarantine/catalog_payloads"))
     return write_and_read(spark, catalog_from(payloads), output_path(spark, source_dir, "catalog")) \
         .select(*CATALOG_COLUMNS)

@@ -5,6 +5,7 @@ Sentiment comes from a naive Bayes model trained with Spark on the labelled comm
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ def resolve_video_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Map public video ids to internal ids; invalid lookup rows are quarantined."""
     ids = read_table(spark, source_dir, "id_payloads")
     checked = valid_id_lookups(ids)
-    write_table(checked.filter(F.col("outcome") != "accepted").select("bvid", "fetched_at", F.col("outcome").alias("reason")),
+    write_table(checked.filter(F.col("outcome") != "accepted").select("bvid", "fetched_at", F.col("outcome").alias("reason"), "body"),
                 output_path(spark, source_dir, "quarantine/id_payloads"))
     return resolved_ids(ids)
 
@@ -62,7 +63,7 @@ def ingest_hot_comments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hot comments per ranked video, written as the comments table; rejected reply responses are quarantined."""
     raw = read_table(spark, source_dir, "reply_payloads")
     env = with_envelope(raw, REPLY_BODY)
-    write_table(env.filter(F.col("outcome") != "accepted").select("oid", "fetched_at", F.col("outcome").alias("reason")),
+    write_table(env.filter(F.col("outcome") != "accepted").select("oid", "fetched_at", F.col("outcome").alias("reason"), "body"),
                 output_path(spark, source_dir, "quarantine/reply_payloads"))
     return write_and_read(spark, hot_comments(spark, source_dir), output_path(spark, source_dir, "comments")) \
         .select(*COMMENT_COLUMNS)
@@ -146,8 +147,19 @@ def comment_analysis_from(comments: DataFrame, model: DataFrame) -> DataFrame:
                          "quality")
 
 
+def stored_sentiment_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The model that ``train_comment_sentiment`` stored last; it is trained and stored here if there is none."""
+    path = output_path(spark, source_dir, "sentiment_model")
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return write_and_read(spark, sentiment_model(spark, source_dir), path)
+
+
 def annotated_comments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return comment_analysis_from(hot_comments(spark, source_dir), sentiment_model(spark, source_dir))
+    return comment_analysis_from(hot_comments(spark, source_dir), stored_sentiment_model(spark, source_dir))
 
 
 def comment_analysis(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def ranked_videos(ranking_payloads: DataFrame, top_n: int = 100) -> DataFrame:
 
 def rejected_rankings(ranking_payloads: DataFrame) -> DataFrame:
     env = with_envelope(ranking_payloads, RANKING_BODY)
-    return env.filter(F.col("outcome") != "accepted").select("snapshot_id", "fetched_at", F.col("outcome").alias("reason"))
+    return env.filter(F.col("outcome") != "accepted").select("snapshot_id", "fetched_at", F.col("outcome").alias("reason"), "body")
 
 
 def videos(spark: SparkSession, source_dir: str) -> DataFrame:

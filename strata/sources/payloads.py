@@ -1,8 +1,7 @@
 """Stored JSON responses: envelope checks, outcome labels and flattening to rows.
 
-Each body is parsed once with ``from_json`` against a declared schema that carries a corrupt-record
-field, so a body that is not JSON, an object without ``code`` and a non-zero ``code`` are told apart
-without a second parse.
+Whether a body is JSON and what its ``code`` says is decided apart from its fields. Lists are read as the texts of
+their items and each item is parsed on its own, so a value of an unexpected type becomes NULL and costs nothing else.
 """
 
 from __future__ import annotations
@@ -10,31 +9,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt_record"
+RANKING_ITEM = ("aid long, bvid string, title string, tname string, duration long, pubdate long, "
+                "owner struct<mid: long, name: string>, "
+                "stat struct<view: long, like: long, danmaku: long, reply: long, coin: long>")
+RANKING_BODY = "code: long, data: struct<list: array<string>>"
+ID_BODY = "code: long, data: struct<aid: string>"
+REPLY_ITEM = ("rpid long, ctime long, like long, rcount long, member struct<uname: string>, "
+              "content struct<message: string>")
+REPLY_BODY = "code: long, data: struct<replies: array<string>>"
+CATALOG_ENTRY = ("_id string, id string, modelId string, pipeline_tag string, downloads long, likes long, "
+                 "lastModified string, library_name string, tags array<string>")
 
-RANKING_ITEM = ("struct<aid: long, bvid: string, title: string, tname: string, duration: long, pubdate: long, "
-                "owner: struct<mid: long, name: string>, "
-                "stat: struct<view: long, like: long, danmaku: long, reply: long, coin: long>>")
-RANKING_BODY = f"code long, message string, data struct<list: array<{RANKING_ITEM}>>, {CORRUPT} string"
-ID_BODY = f"code long, message string, data struct<aid: long, bvid: string, title: string>, {CORRUPT} string"
-REPLY_ITEM = ("struct<rpid: long, ctime: long, like: long, rcount: long, member: struct<uname: string>, "
-              "content: struct<message: string>>")
-REPLY_BODY = f"code long, message string, data struct<replies: array<{REPLY_ITEM}>>, {CORRUPT} string"
-CATALOG_ENTRY = ("struct<_id: string, id: string, modelId: string, pipeline_tag: string, downloads: long, "
-                 "likes: long, lastModified: string, library_name: string, tags: array<string>>")
-CATALOG_BODY = f"array<{CATALOG_ENTRY}>"
 
-JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+def _as_list(body: Column | str) -> Column:
+    """The body as the only item of a JSON list, which is no longer valid if text follows the first value."""
+    return F.concat(F.lit("["), F.col(body) if isinstance(body, str) else body, F.lit("]"))
 
 
 def parse_envelope(body: Column | str, schema: str) -> Column:
-    body = F.col(body) if isinstance(body, str) else body
-    return F.from_json(body, schema, JSON_OPTIONS)
+    """The fields of a JSON object; NULL for a body that is anything else."""
+    parsed = F.from_json(_as_list(body), f"array<struct<{schema}>>")
+    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
 
 
 def envelope_outcome(parsed: Column) -> Column:
     """'accepted' for code 0, 'not_json' when the body is not a JSON object, 'missing_code', or 'code_<n>'."""
-    return (F.when(parsed.isNull() | parsed[CORRUPT].isNotNull(), F.lit("not_json"))
+    return (F.when(parsed.isNull(), F.lit("not_json"))
             .when(parsed["code"].isNull(), F.lit("missing_code"))
             .when(parsed["code"] == F.lit(0), F.lit("accepted"))
             .otherwise(F.concat(F.lit("code_"), parsed["code"].cast("string"))))
@@ -43,11 +43,10 @@ def envelope_outcome(parsed: Column) -> Column:
 def catalog_outcome(body: Column | str) -> Column:
     """'accepted' for a JSON array, 'not_array' for other valid JSON, 'not_json' otherwise."""
     body = F.col(body) if isinstance(body, str) else body
-    is_array = F.json_array_length(body).isNotNull()
-    is_object = F.json_object_keys(body).isNotNull()
-    return (F.when(is_array, F.lit("accepted"))
-            .when(is_object | F.get_json_object(body, "$").isNotNull(), F.lit("not_array"))
-            .otherwise(F.lit("not_json")))
+    valid = F.size(F.from_json(_as_list(body), "array<string>")) == 1
+    return (F.when(~F.coalesce(valid, F.lit(False)), F.lit("not_json"))
+            .when(F.json_array_length(body).isNotNull(), F.lit("accepted"))
+            .otherwise(F.lit("not_array")))
 
 
 def with_envelope(df: DataFrame, schema: str, body_col: str = "body") -> DataFrame:
@@ -63,7 +62,8 @@ def flatten_ranking(payloads: DataFrame, top_n: int = 100) -> DataFrame:
     """
     env = with_envelope(payloads, RANKING_BODY).filter(F.col("outcome") == "accepted")
     items = env.select("snapshot_id", "fetched_at",
-                       F.posexplode(F.slice(F.col("payload.data.list"), 1, top_n)).alias("pos", "item"))
+                       F.posexplode(F.slice(F.col("payload.data.list"), 1, top_n)).alias("pos", "text"))
+    items = items.withColumn("item", F.from_json("text", RANKING_ITEM))
     return (items.filter(F.col("item.bvid").isNotNull())
             .select("snapshot_id", "fetched_at", "pos",
                     F.col("item.bvid").alias("bvid"), F.col("item.aid").alias("aid"),
@@ -77,15 +77,17 @@ def flatten_ranking(payloads: DataFrame, top_n: int = 100) -> DataFrame:
 def valid_id_lookups(id_payloads: DataFrame) -> DataFrame:
     """Lookup rows with code 0 and a non-NULL ``data.aid``, with an ``outcome`` column for all rows."""
     env = with_envelope(id_payloads, ID_BODY)
-    outcome = F.when((F.col("outcome") == "accepted") & F.col("payload.data.aid").isNull(),
+    aid = F.col("payload.data.aid").try_cast("long")
+    outcome = F.when((F.col("outcome") == "accepted") & aid.isNull(),
                      F.lit("missing_aid")).otherwise(F.col("outcome"))
-    return env.withColumn("outcome", outcome).withColumn("aid", F.col("payload.data.aid"))
+    return env.withColumn("outcome", outcome).withColumn("aid", aid)
 
 
 def flatten_replies(reply_payloads: DataFrame, max_n: int = 10) -> DataFrame:
     """Accepted reply responses keeping the first ``max_n`` replies (NULL when the list is NULL)."""
     env = with_envelope(reply_payloads, REPLY_BODY).filter(F.col("outcome") == "accepted")
-    return env.select("oid", "fetched_at", F.slice(F.col("payload.data.replies"), 1, max_n).alias("replies"))
+    first = F.slice(F.col("payload.data.replies"), 1, max_n)
+    return env.select("oid", "fetched_at", F.transform(first, lambda text: F.from_json(text, REPLY_ITEM)).alias("replies"))
 
 
 def explode_replies(df: DataFrame, replies_col: str = "replies", keys: list[str] | None = None) -> DataFrame:
@@ -105,7 +107,8 @@ def flatten_catalog(catalog_payloads: DataFrame) -> DataFrame:
     """Accepted listing responses → one row per entry with model, task, counts, library, licence, tags, arxiv."""
     accepted = catalog_payloads.filter(catalog_outcome("body") == "accepted")
     entries = accepted.select("fetch_id", "direction", "fetched_at",
-                              F.posexplode(F.from_json("body", CATALOG_BODY)).alias("pos", "e"))
+                              F.posexplode(F.from_json("body", "array<string>")).alias("pos", "text"))
+    entries = entries.withColumn("e", F.from_json("text", CATALOG_ENTRY))
     tags = F.col("e.tags")
     lower_tags_pred = (lambda t: F.lower(t).startswith("license:") | F.lower(t).isin(*LICENCE_NAMES))
     model = F.coalesce(F.nullif(F.col("e.modelId"), F.lit("")), F.nullif(F.col("e.id"), F.lit("")))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8", "quoteAll": "false"}
-CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+# NULL is written as nothing and an empty string as "", so no text that is read may count as NULL.
+CSV_READ_OPTIONS = {"nullValue": "\u0000", "header": "true", "quote": '"', "escape": '"', "multiLine": "true",
                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
 
 

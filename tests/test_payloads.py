@@ -90,3 +90,18 @@ def test_catalog_entries(spark):
     clean = {r.model: r for r in clean_catalog_from(catalog_from(df)).collect()}
     assert clean["org/a-7B"].size_label == "large" and clean["org/a-7B"].param_b == 7.0
     assert abs(clean["org/b"].param_b - 35.0) < 1e-9 and clean["org/b"].size_label == "unknown"
+
+
+def test_unexpected_types_cost_only_themselves(spark):
+    # Made-up responses with values of the wrong type, and with text after the JSON.
+    body = ('{"code": 0, "message": {}, "data": {"list": [{"bvid": "a", "duration": "12:34", "pubdate": 5, "stat": {"view": "?", "like": 3}}, '
+            '7, {"bvid": "b", "owner": "me", "duration": 9}]}}')
+    rows = [(1, "2024-01-01 00:00:00", "all", body), (2, "2024-02-01 00:00:00", "all", body.replace('"a"', '"c"') + " x")]
+    df = spark.createDataFrame(rows, "snapshot_id long, fetched_at string, board string, body string")
+    got = {r.bvid: (r.duration, r.pubdate, r.view, r.like, r.up) for r in ranked_videos(df).collect()}
+    assert got == {"a": (None, 5, None, 3, None), "b": (9, None, None, None, None)}
+    ends = spark.createDataFrame([('{"code": 0, "data": 5}',), ('{"code": 0} {}',), ("[1]",), ('{"code": 0, "data": [1]}',)], "body string")
+    assert [r.outcome for r in with_envelope(ends, REPLY_BODY).collect()] == ["accepted", "not_json", "not_json", "accepted"]
+    fetch = spark.createDataFrame([(1, "t", "2024-01-01", '["oops", {"modelId": "e", "likes": "many", "tags": ["x"]}, null, [1]]')],
+                                  "fetch_id long, direction string, fetched_at string, body string")
+    assert [(r.model, r.likes, r.tags) for r in catalog_from(fetch).collect()] == [("e", 0, "x")]

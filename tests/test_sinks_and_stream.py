@@ -3,7 +3,6 @@
 import os
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from strata.plans.bulletins import read_stored_text
 from strata.plans.comments import hot_comments
@@ -19,9 +18,7 @@ def test_csv_round_trip_keeps_awkward_fields(spark, tmp_path):
     path = str(tmp_path / "csv")
     sink_csv(df, path, partition_by=["task"])
     back = scan_csv(spark, path, "s1 string, s2 string, s3 string, task int")
-    got = rows(back)
-    # An empty string reads back as NULL in delimited text; the other fields survive unchanged.
-    assert got == rows(df.withColumn("s2", F.when(F.col("s2") == "", None).otherwise(F.col("s2"))))
+    assert rows(back) == rows(df)
 
 
 def test_stored_texts_byte_for_byte(spark, tmp_path):
