@@ -7,14 +7,15 @@ values); fitting, scoring and metrics all run as Spark jobs.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.numeric import round_half_even
+from strata.sources.tables import table_version
 
 
 @dataclass
@@ -80,69 +81,42 @@ def holdout_flag(keys: Sequence[str] | str, fraction: float, seed: int = 42) ->
     return bucket < F.lit(int(round(fraction * 10_000)))
 
 
-# Widest design solved from per-pair co-moments (k(k+1)/2 aggregate expressions); wider ones go to MLlib.
-MAX_NORMAL_EQUATION_FEATURES = 128
-
-
 class LeastSquares:
     """Ordinary least squares with an intercept, by the normal equations (ridge when ``alpha`` > 0).
 
-    One aggregation over the training rows yields the feature means and the centred cross-product matrix
-    (``covar_pop`` co-moments, combined map-side and numerically stable); its size is the number of features
-    squared, whatever the number of rows. The small system is then solved on the driver. Where columns are
+    MLlib's correlation matrix and column moments, computed over the training rows at any number of features, give
+    the centred cross-product matrix; its size is the number of features squared, whatever the number of rows. The small system is then solved on the driver. Where columns are
     collinear (every level of a one-hot group kept, beside the intercept) the least-squares solution is not
     unique, and the one with the smallest coefficient norm is returned, the intercept staying free; with full
     rank it is the unique solution. Rank is decided on the correlation scale, so features of very different
     units do not hide each other.
     """
 
-    def __init__(self, n_features: int | None = None, alpha: float = 0.0, rank_tolerance: float = 1e-10):
-        self.n_features = n_features
+    def __init__(self, alpha: float = 0.0, rank_tolerance: float = 1e-10):
         self.alpha = alpha
         self.rank_tolerance = rank_tolerance
 
     def fit(self, train: DataFrame, features: str = "features", label: str = "label") -> "LeastSquaresModel":
         import numpy as np
         from pyspark.ml.functions import vector_to_array
-
-        arr = train.select(vector_to_array(F.col(features)).alias("_x"), F.col(label).cast("double").alias("_y"))
-        k = self.n_features if self.n_features is not None else len(arr.select(F.col("_x")).first()[0])
-        if k > MAX_NORMAL_EQUATION_FEATURES:
-            return self._fit_iteratively(train, features, label)
-        x = [F.col("_x")[i] for i in range(k)]
-        aggs = [F.count(F.lit(1)).alias("n"), F.avg("_y").alias("my")]
-        aggs += [F.avg(x[i]).alias(f"m{i}") for i in range(k)]
-        aggs += [F.covar_pop(x[i], F.col("_y")).alias(f"c{i}") for i in range(k)]
-        aggs += [F.covar_pop(x[i], x[j]).alias(f"g{i}_{j}") for i in range(k) for j in range(i, k)]
-        row = arr.agg(*aggs).first()
-        means = np.array([row[f"m{i}"] for i in range(k)], dtype=float)
-        cxy = np.array([row[f"c{i}"] for i in range(k)], dtype=float)
-        gram = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                gram[i, j] = gram[j, i] = row[f"g{i}_{j}"]
+        from pyspark.ml.stat import Correlation, Summarizer
+
+        both = F.concat(vector_to_array(F.col(features)), F.array(F.col(label).cast("double")))
+        rows = train.select(array_to_vector(both).alias("_xy"))
+        stats = rows.select(Summarizer.metrics("count", "mean", "variance").summary(F.col("_xy")).alias("s")).first().s
+        n, means = stats["count"], stats["mean"].toArray()
+        sd = np.sqrt(stats["variance"].toArray())
+        # A constant column has no correlation (NaN), and no covariance.
+        corr = np.nan_to_num(Correlation.corr(rows, "_xy").first()[0].toArray()) if n > 1 else np.zeros((len(sd), len(sd)))
+        np.fill_diagonal(corr, 1.0)
+        cross = corr * np.outer(sd, sd) * (n - 1)
+        gram, cxy = cross[:-1, :-1], cross[:-1, -1]
         if self.alpha > 0:
             # Ridge: (Xcᵀ Xc + αI) β = Xcᵀ yc on the centred rows, the intercept left unpenalised.
-            n = float(row["n"])
-            beta = np.linalg.solve(n * gram + self.alpha * np.eye(k), n * cxy)
+            beta = np.linalg.solve(gram + self.alpha * np.eye(len(cxy)), cxy)
         else:
             beta = self._min_norm_solution(gram, cxy)
-        return LeastSquaresModel(beta, float(row["my"] - means @ beta), features)
-
-    def _fit_iteratively(self, train: DataFrame, features: str, label: str) -> "LeastSquaresModel":
-        """Wide designs: MLlib's distributed solver (its own normal equations up to 4096 features, L-BFGS beyond);
-        on a collinear design its answer is a least-squares solution, not necessarily the minimum-norm one."""
-        from pyspark.ml.regression import LinearRegression
-
-        reg = 0.0
-        if self.alpha > 0:
-            # MLlib scales the penalty by the label's spread: α·sd(y)/n reproduces (Xcᵀ Xc + αI) β = Xcᵀ yc.
-            n, sd = train.agg(F.count(F.lit(1)), F.stddev_pop(F.col(label))).first()
-            reg = self.alpha * (sd or 0.0) / max(n, 1)
-        lr = LinearRegression(featuresCol=features, labelCol=label, regParam=reg,
-                              elasticNetParam=0.0, standardization=False, fitIntercept=True)
-        m = lr.fit(train)
-        return LeastSquaresModel(m.coefficients.toArray(), float(m.intercept), features)
+        return LeastSquaresModel(beta, float(means[-1] - means[:-1] @ beta), features)
 
     def _min_norm_solution(self, gram, cxy):
         import numpy as np
@@ -178,12 +152,8 @@ class LeastSquaresModel:
     def transform(self, df: DataFrame) -> DataFrame:
         from pyspark.ml.functions import vector_to_array
 
-        x = vector_to_array(F.col(self.features))
-        pred = F.lit(self.intercept)
-        for i, b in enumerate(self.coefficients.toArray().tolist()):
-            if b != 0.0:
-                pred = pred + F.lit(b) * x[i]
-        return df.withColumn("prediction", pred)
+        terms = F.zip_with(vector_to_array(F.col(self.features)), F.lit(self.coefficients.toArray().tolist()), lambda x, b: x * b)
+        return df.withColumn("prediction", F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term))
 
 
 def make_regressor(kind: str, **params):
@@ -257,8 +227,7 @@ def right_size(df: DataFrame, rows_per_partition: int = 100_000) -> DataFrame:
 @dataclass
 class FittedModels:
     names: list[str]
-    train: DataFrame
-    test: DataFrame
+    n_train: int
     models: dict
     predictions: DataFrame  # model_name, keys..., actual, predicted
 
@@ -271,8 +240,6 @@ def fit_and_score(train: DataFrame, test: DataFrame, keys: Sequence[str], names:
     for name, params in specs.items():
         params = dict(params)
         kind = params.pop("kind", name)
-        if kind == "ols":
-            params.setdefault("n_features", len(names))
         m = make_regressor(kind, **params).fit(train)
         models[name] = m
         preds.append(m.transform(test).select(F.lit(name).alias("model_name"), *keys,
@@ -280,4 +247,18 @@ def fit_and_score(train: DataFrame, test: DataFrame, keys: Sequence[str], names:
     out = preds[0]
     for p in preds[1:]:
         out = out.unionByName(p)
-    return FittedModels(list(names), train, test, models, out)
+    n_train = train.count()
+    train.unpersist()
+    return FittedModels(list(names), n_train, models, out)
+
+
+_FITS: dict = {}
+
+
+def fit_once(spark: SparkSession, source_dir: str, tables: Sequence[str], name: str, fit: Callable):
+    """The result of ``fit()``, kept for the session until the files of one of ``tables`` change."""
+    key = (spark.sparkContext.applicationId, source_dir, name)
+    version = [table_version(spark, source_dir, t) for t in tables]
+    if key not in _FITS or _FITS[key][0] != version:
+        _FITS[key] = (version, fit())
+    return _FITS[key][1]

@@ -1,11 +1,8 @@
-"""Exact quantiles by distributed bucket refinement.
-
-Spark's exact ``percentile`` merges all distinct values of a group in one task, which breaks down when
-one group holds a large share of the rows. Here each rank is found by narrowing an interval: the values
-of the interval are counted in ``buckets`` equal-width buckets (an aggregation keyed by group *and*
-bucket, so a hot group spreads over many tasks), the bucket holding the rank becomes the next interval
-(bounded by its own smallest and largest value), and after ``rounds`` rounds the remaining distinct
-values are ranked exactly. Quantiles interpolate linearly between the order statistics at
+"""Exact quantiles from value counts, by a distributed running sum.
+
+A group's values are counted first, combined map-side. The counts are then range-partitioned by group and value, so a
+group that holds most rows spans many partitions; each partition sums its own part in order, and is shifted by what
+earlier partitions hold of the group. Quantiles interpolate linearly between the order statistics at
 ``floor((n - 1)p)`` and ``ceil((n - 1)p)``, as NumPy's default and Spark's ``percentile`` do.
 """
 
@@ -16,76 +13,51 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import cut_lineage
 
-# Largest group whose values one task may merge with Spark's built-in exact percentile.
-IN_TASK_GROUP_ROWS = 1_000_000
 
+def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``(keys..., _v, _c)``: how often each non-NULL value occurs in its group; stored, as several passes read it."""
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    counts = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    return cut_lineage(counts.repartitionByRange(parts, *keys, "_v").withColumn("_pid", F.spark_partition_id()))
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], buckets: int = 1024,
-                    rounds: int = 2, in_task_rows: int | None = IN_TASK_GROUP_ROWS) -> DataFrame:
-    """``(keys..., p, q, n)`` for every group with at least one non-NULL value.
 
-    The size of the largest group is checked first: when every group has at most ``in_task_rows`` values,
-    Spark's exact ``percentile`` (map-side combined value counts, one merge per group) answers in one pass;
-    otherwise the bucket refinement runs, so a hot group never lands in a single task. Both give the same
-    exact values.
-    """
+def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """``(keys..., p, q, n)`` of the groups in a table made by ``value_counts``."""
     keys = list(keys)
-    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    if in_task_rows is not None:
-        largest = stats.agg(F.max("_n")).collect()[0][0] or 0
-        if largest <= in_task_rows:
-            arr = F.array(*[F.lit(float(p)) for p in probs])
-            g = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile("_v", arr).alias("_q"))
-            return g.select(*keys, F.explode(F.arrays_zip(arr.alias("p"), F.col("_q").alias("q"))).alias("_z"), "n") \
-                .select(*keys, "_z.p", "_z.q", "n")
-    prob_rows = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
-    req = stats.select(*keys, "_n", "_lo", "_hi", prob_rows)
-    h = (F.col("_n") - 1).cast("double") * F.col("p")
-    req = req.select(*keys, "_n", "p", (h - F.floor(h)).alias("_frac"),
-                     F.explode(F.array(
-                         F.struct(F.lit(0).alias("_side"), F.floor(h).cast("long").alias("_rank"), F.col("_lo").alias("_L"),
-                                  F.col("_hi").alias("_U")),
-                         F.struct(F.lit(1).alias("_side"), F.ceil(h).cast("long").alias("_rank"), F.col("_lo").alias("_L"),
-                                  F.col("_hi").alias("_U")))).alias("_r"))
-    state = req.select(*keys, "p", "_n", "_frac", "_r._side", "_r._rank", "_r._L", "_r._U", F.lit(0).cast("long").alias("_base"))
-    rid = [*keys, "p", "_side"]
-    for _ in range(rounds):
-        width = (F.col("_U") - F.col("_L")) / F.lit(float(buckets))
-        bucket = F.when(F.col("_U") == F.col("_L"), F.lit(0)).otherwise(
-            F.least(F.floor((F.col("_v") - F.col("_L")) / width), F.lit(buckets - 1))).cast("int")
-        inside = vals.join(state.select(*rid, "_L", "_U"), on=keys, how="inner") \
-            .filter((F.col("_v") >= F.col("_L")) & (F.col("_v") <= F.col("_U"))).withColumn("_b", bucket)
-        counts = inside.groupBy(*rid, "_b").agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"),
-                                              F.max("_v").alias("_bmax"))
-        w = Window.partitionBy(*rid).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        cum = counts.withColumn("_cum", F.sum("_c").over(w))
-        nxt = state.join(cum, on=rid, how="inner").filter(
-            (F.col("_base") + F.col("_cum") - F.col("_c") <= F.col("_rank")) & (F.col("_rank") < F.col("_base") + F.col("_cum")))
-        state = nxt.select(*keys, "p", "_n", "_frac", "_side", "_rank", F.col("_bmin").alias("_L"),
-                           F.col("_bmax").alias("_U"), (F.col("_base") + F.col("_cum") - F.col("_c")).alias("_base"))
-    inside = vals.join(state.select(*rid, "_L", "_U"), on=keys, how="inner") \
-        .filter((F.col("_v") >= F.col("_L")) & (F.col("_v") <= F.col("_U")))
-    distinct = inside.groupBy(*rid, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*rid).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = distinct.withColumn("_cum", F.sum("_c").over(w))
-    picked = state.join(ranked, on=rid, how="inner").filter(
-        (F.col("_base") + F.col("_cum") - F.col("_c") <= F.col("_rank")) & (F.col("_rank") < F.col("_base") + F.col("_cum")))
-    both = picked.groupBy(*keys, "p").agg(F.first("_n").alias("n"), F.first("_frac").alias("_frac"),
-                                         F.min_by("_v", "_side").alias("_a"), F.max_by("_v", "_side").alias("_b"))
-    return both.select(*keys, "p", (F.col("_a") + F.col("_frac") * (F.col("_b") - F.col("_a"))).alias("q"), "n")
-
-
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median", **kw) -> DataFrame:
+    # Groups are compared as structs, so that a NULL key is a group like any other.
+    counts = counts.select(F.struct(*keys, F.lit(0).alias("_all")).alias("_g"), "_v", "_c", "_pid")
+    before = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    slices = counts.groupBy("_g", "_pid").agg(F.sum("_c").alias("_part")).select(
+        "_g", "_pid", F.coalesce(F.sum("_part").over(before), F.lit(0)).alias("_off"),
+        F.sum("_part").over(Window.partitionBy("_g")).alias("n"))
+    upto = Window.partitionBy("_g", "_pid").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    placed = counts.withColumn("_sum", F.sum("_c").over(upto)).join(slices, ["_g", "_pid"])
+    end = F.col("_off") + F.col("_sum")
+    at = (F.col("n") - 1).cast("double") * F.col("p")
+    holds = lambda rank: (end - F.col("_c") <= rank) & (rank < end)
+    cells = placed.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs]))).withColumns(
+        {"_low": holds(F.floor(at)), "_high": holds(F.ceil(at)), "_frac": at - F.floor(at)}).filter("_low or _high")
+    low, high = F.max(F.when(F.col("_low"), F.col("_v"))), F.max(F.when(F.col("_high"), F.col("_v")))
+    return cells.groupBy("_g", "p", "n", "_frac").agg(low.alias("_a"), high.alias("_b")).select(
+        *[F.col(f"_g.{k}").alias(k) for k in keys], "p", (F.col("_a") + F.col("_frac") * (F.col("_b") - F.col("_a"))).alias("q"), "n")
+
+
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """``(keys..., p, q, n)`` for every group with at least one non-NULL value; ``df`` is read once."""
+    return quantiles_of_counts(value_counts(df, list(keys), value), keys, probs)
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
     """``(keys..., name)`` per group: the interpolated median."""
-    return exact_quantiles(df, keys, value, [0.5], **kw).select(*keys, F.col("q").alias(name))
+    return exact_quantiles(df, keys, value, [0.5]).select(*keys, F.col("q").alias(name))
 
 
-def group_quantile_columns(df: DataFrame, keys: Sequence[str], value: str, named: dict[str, float],
-                           **kw) -> DataFrame:
+def group_quantile_columns(df: DataFrame, keys: Sequence[str], value: str, named: dict[str, float]) -> DataFrame:
     """One row per group with one column per named quantile, e.g. ``{"q1": 0.25, "median": 0.5}``."""
-    q = exact_quantiles(df, keys, value, sorted(set(named.values())), **kw)
+    q = exact_quantiles(df, keys, value, sorted(set(named.values())))
     return q.groupBy(*keys).agg(*[F.max(F.when(F.col("p") == F.lit(float(p)), F.col("q"))).alias(name)
                                   for name, p in named.items()])
 

@@ -149,20 +149,19 @@ def histogram(df: DataFrame, value: str, bins: int, group: str | None = None, co
 def box_stats(df: DataFrame, value: str, group: str, whisker: float = 1.5) -> DataFrame:
     """Quartiles by linear interpolation, whiskers at the furthest values within ``whisker`` IQR of the
     quartiles, and the count of values beyond them, per group of non-NULL values; NULL is a group too."""
+    from strata.operators.quantiles import quantiles_of_counts, value_counts
     # A struct is never NULL itself, so the group of NULL survives the joins.
-    vals = df.filter(F.col(value).isNotNull()) \
-        .select(F.struct(group).alias("_group"), F.col(value).cast("double").alias("_v"))
-    from strata.operators.quantiles import exact_quantiles
-    q = exact_quantiles(vals, ["_group"], "_v", [0.25, 0.5, 0.75]).groupBy("_group").agg(
+    counts = value_counts(df.select(F.struct(group).alias("_group"), value), ["_group"], value)
+    q = quantiles_of_counts(counts, ["_group"], [0.25, 0.5, 0.75]).groupBy("_group").agg(
         F.first("n").alias("n"), *[F.max(F.when(F.col("p") == F.lit(p), F.col("q"))).alias(name)
                                    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))])
     iqr = F.col("q3") - F.col("q1")
     lo_fence, hi_fence = F.col("q1") - F.lit(whisker) * iqr, F.col("q3") + F.lit(whisker) * iqr
     inside = (F.col("_v") >= lo_fence) & (F.col("_v") <= hi_fence)
-    w = vals.join(q, on="_group", how="inner").groupBy("_group").agg(
+    w = counts.join(q, on="_group", how="inner").groupBy("_group").agg(
         F.min(F.when(inside, F.col("_v"))).alias("low_whisker"),
         F.max(F.when(inside, F.col("_v"))).alias("high_whisker"),
-        F.count_if(~inside).alias("outliers"))
+        F.sum(F.when(inside, F.lit(0)).otherwise(F.col("_c"))).alias("outliers"))
     return q.join(w, on="_group", how="inner").select(F.col(f"_group.{group}").alias(group), *q.columns[1:], *w.columns[1:])
 
 
@@ -173,31 +172,22 @@ def complete_domain(df: DataFrame, key: str, levels: Sequence, order_name: str =
     return domain.join(df, on=key, how="left")
 
 
-# Most observed column values a cross-tab gathers on the driver to lay out its grid.
-MAX_PIVOT_VALUES = 10_000
-
-
 def zero_filled_counts(df: DataFrame, row_key: str, col_key: str, count_name: str,
                        col_values: Sequence | None = None) -> DataFrame:
     """Long cross-tab: counts for every observed ``row_key`` × (observed or listed) ``col_key``, zero-filled.
 
-    The grid comes from a pivot of the aggregated counts, so no pairs are formed from raw rows.
+    The stored counts give both the grid's keys and its cells, so the input is read once and no pairs are formed
+    from raw rows; the grid is as large as the result.
     """
-    counts = df.groupBy(row_key, col_key).agg(F.count(F.lit(1)).alias("_n"))
+    from strata.session import cut_lineage
+    counts = cut_lineage(df.groupBy(F.col(row_key).alias("_row"), F.col(col_key).alias("_col")).agg(F.count(F.lit(1)).alias("_n")))
     if col_values is None:
-        col_values = [r[0] for r in counts.select(col_key).distinct().orderBy(col_key).limit(MAX_PIVOT_VALUES + 1)
-                      .collect()]
-        if len(col_values) > MAX_PIVOT_VALUES:
-            raise ValueError(f"{col_key} has more than {MAX_PIVOT_VALUES} values; pass the columns to keep")
-    col_values = list(col_values)
-    if not col_values:
-        return counts.select(row_key, col_key, F.col("_n").alias(count_name)).limit(0)
-    wide = counts.groupBy(row_key).pivot(col_key, col_values).agg(F.sum("_n"))
-    names = [str(v) for v in col_values]
-    cells = [F.struct(F.lit(v).alias("_k"), F.coalesce(F.col(f"`{n}`"), F.lit(0)).cast("long").alias("_n"))
-             for v, n in zip(col_values, names)]
-    long = wide.select(row_key, F.explode(F.array(*cells)).alias("_c"))
-    return long.select(row_key, F.col("_c._k").alias(col_key), F.col("_c._n").alias(count_name))
+        levels = counts.select(F.col("_col").alias(col_key)).distinct()
+    else:
+        levels = df.sparkSession.createDataFrame([(v,) for v in col_values], f"`{col_key}` {df.schema[col_key].dataType.simpleString()}")
+    grid = counts.select(F.col("_row").alias(row_key)).distinct().crossJoin(levels)
+    same = F.col(row_key).eqNullSafe(F.col("_row")) & F.col(col_key).eqNullSafe(F.col("_col"))
+    return grid.join(counts, same, "left").select(row_key, col_key, F.coalesce("_n", F.lit(0)).cast("long").alias(count_name))
 
 
 def null_profile(df: DataFrame, nan_columns: Sequence[str] = (), rows_name: str | None = None) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from strata.functions.numeric import round_half_even
 from strata.operators.clean import collapse_rare
 from strata.operators.quantiles import group_quantile_columns, median_of
-from strata.operators.ml import (FeatureSpec, fit_and_score, holdout_flag, importance_table,
+from strata.operators.ml import (FeatureSpec, fit_and_score, fit_once, holdout_flag, importance_table,
                                  long_matrix, numeric_spec, one_hot_spec, regression_metrics, rounded_metrics,
                                  split_counts, with_features)
-from strata.operators.relational import latest_per_key, top_per_group
+from strata.operators.relational import latest_per_key, top_per_group, top_rows, union_all
 from strata.operators.stats import average_ranks_of, histogram, pearson, zero_filled_counts
 from strata.session import cut_lineage, output_path
 from strata.sources.payloads import catalog_outcome, flatten_catalog
@@ -99,6 +99,13 @@ def task_popularity_correlation(spark: SparkSession, source_dir: str) -> DataFra
     return g.select("task", "n", round_half_even("p", 4).alias("pearson_log"), round_half_even("s", 4).alias("spearman"))
 
 
+def catalog_log_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log downloads and log likes of every model, with the Pearson r of both over the model's task."""
+    c = clean_catalog_df(spark, source_dir).select("model", "task", "log_downloads", "log_likes")
+    r = c.groupBy(F.col("task").alias("_task")).agg(round_half_even(pearson("log_downloads", "log_likes"), 4).alias("pearson_log"))
+    return c.join(r, F.col("task").eqNullSafe(F.col("_task"))).drop("_task")
+
+
 def top_libraries_per_task(spark: SparkSession, source_dir: str, k: int = 8) -> DataFrame:
     """The ``k`` most frequent libraries per task with their share of the task's models."""
     c = clean_catalog_df(spark, source_dir)
@@ -188,18 +195,14 @@ def catalog_feature_matrix(spark: SparkSession, source_dir: str, task: str = "te
     return long_matrix(rows, "model", spec, "log_downloads")
 
 
-_FITS: dict = {}
-
-
 def popularity_fit(spark: SparkSession, source_dir: str, task: str = "text-generation"):
-    key = (spark.sparkContext.applicationId, source_dir, task)
-    if key not in _FITS:
+    def fit():
         rows, spec = popularity_features(spark, source_dir, task)
         data = with_features(rows, spec, "log_downloads", keep=["model"])
         test_flag = holdout_flag("model", 0.25)
         train, test = data.filter(~test_flag), data.filter(test_flag)
-        _FITS[key] = (spec, fit_and_score(train, test, ["model"], spec.names, POPULARITY_MODELS))
-    return _FITS[key]
+        return spec, fit_and_score(train, test, ["model"], spec.names, POPULARITY_MODELS)
+    return fit_once(spark, source_dir, ["catalog_payloads"], f"popularity/{task}", fit)
 
 
 def popularity_model(spark: SparkSession, source_dir: str, task: str = "text-generation") -> DataFrame:
@@ -225,6 +228,22 @@ def popularity_model_importance(spark: SparkSession, source_dir: str, task: str
     return popularity_importance_table(spark, spec, fit)
 
 
+def catalog_insights(spark: SparkSession, source_dir: str, task: str = "text-generation") -> DataFrame:
+    """The catalog report's figures for one task as (section, rank, key, value) rows: models, holdout metrics of the
+    popularity models, and the five features that the boosted trees split on most."""
+    spec, fit = popularity_fit(spark, source_dir, task)
+    models = catalog(spark, source_dir).filter(F.col("task") == task)
+    sample = models.agg(F.lit("sample").alias("section"), F.lit(1).alias("rank"), F.lit("models").alias("key"),
+                        F.count(F.lit(1)).cast("double").alias("value"))
+    metrics = rounded_metrics(regression_metrics(fit.predictions, "actual", "predicted", ["model_name"])) \
+        .unpivot("model_name", ["r2", "rmse", "mae"], "metric", "value") \
+        .select(F.concat_ws(":", "model_name", "metric").alias("key"), "value")
+    metrics = metrics.select(F.lit("metrics").alias("section"), F.row_number().over(Window.orderBy("key")).alias("rank"),
+                             "key", "value")
+    splits = top_rows(popularity_importance_table(spark, spec, fit), [F.col("splits").desc(), F.col("feature").asc()], 5) \
+        .select(F.lit("importance").alias("section"), "rank", F.col("feature").alias("key"),
+                F.col("splits").cast("double").alias("value"))
+    return union_all([sample, metrics, splits]).select("section", F.col("rank").cast("int"), "key", "value")
 
 
 # Reference SQL (DuckDB) for the catalog and its cleaning.
@@ -315,6 +334,16 @@ CLEAN_CATALOG_CTE = CLEAN_CATALOG_SQL.rsplit("SELECT model, task, downloads", 1)
 )
 """
 
+CATALOG_LOG_POINTS_SQL = CLEAN_CATALOG_CTE + """
+, r AS (
+  SELECT task, CASE WHEN count(*) >= 2 AND var_pop(log_downloads) > 0 AND var_pop(log_likes) > 0
+                    THEN round_even(corr(log_downloads, log_likes) * 10000, 0) / 10000 END AS pearson_log
+  FROM clean GROUP BY task
+)
+SELECT c.model, c.task, c.log_downloads, c.log_likes, r.pearson_log
+FROM clean c JOIN r ON r.task IS NOT DISTINCT FROM c.task
+"""
+
 TOP_LIBRARIES_PER_TASK_SQL = CLEAN_CATALOG_CTE + """
 , counts AS (
   SELECT task, library, count(*) AS models, sum(count(*)) OVER (PARTITION BY task) AS task_n

@@ -15,7 +15,7 @@ from strata.functions.text import char_tokens, clean_tokens, clean_tokens_sql
 from strata.operators.relational import latest_per_key
 from strata.operators.stats import histogram, histogram_sql, value_shares, zero_filled_counts
 from strata.operators.text import explode_tokens, score_naive_bayes, train_naive_bayes
-from strata.plans.video import videos
+from strata.plans.video import videos, with_rate
 from strata.session import output_path
 from strata.sources.payloads import REPLY_BODY, explode_replies, flatten_replies, valid_id_lookups, with_envelope
 from strata.sources.sinks import write_and_read, write_table
@@ -189,6 +189,12 @@ def video_mean_sentiment(spark: SparkSession, source_dir: str, neutral: float =
                     F.coalesce("_m", F.lit(neutral)).alias("mean_sent"))
 
 
+def video_sentiment_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """log10(1 + views) against mean comment sentiment per ranked video, with its interaction rate."""
+    v = with_rate(videos(spark, source_dir)).select("bvid", F.log10(F.col("view") + F.lit(1.0)).alias("log_view"), "rate")
+    return v.join(video_mean_sentiment(spark, source_dir), "bvid").select("bvid", "log_view", "mean_sent", "rate")
+
+
 def comment_term_counts(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent comment tokens of at least two characters."""
     from strata.operators.relational import top_rows

@@ -15,12 +15,12 @@ from strata.functions.numeric import round_half_even
 from strata.functions.rules import classify_direction, classify_seniority, map_values
 from strata.functions.text import (LIST_LITERAL, count_items, join_items, keyword_flags, last_segment,
                                    parse_list_literal, split_items)
-from strata.operators.ml import (FeatureSpec, LeastSquares, adjusted_r2, coefficient_table, fit_and_score,
+from strata.operators.ml import (FeatureSpec, LeastSquares, adjusted_r2, coefficient_table, fit_and_score, fit_once,
                                  holdout_flag, importance_table, long_matrix, numeric_spec, one_hot_spec,
                                  regression_metrics, rounded_metrics, with_features)
 from strata.operators.quantiles import group_quantile_columns
 from strata.operators.relational import top_per_group, top_rows, union_all
-from strata.operators.stats import (box_stats, complete_domain, histogram, histogram_sql, kde_curve, null_profile,
+from strata.operators.stats import (box_stats, box_stats_sql, complete_domain, histogram, histogram_sql, kde_curve, null_profile,
                                     zero_filled_counts)
 from strata.operators.text import collocations, collocations_sql
 from strata.session import output_path, session_time_zone
@@ -125,6 +125,23 @@ def salary_by_seniority(spark: SparkSession, source_dir: str) -> DataFrame:
         .orderBy("band_order")
 
 
+def salary_by_education(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Salary box statistics per education level, every level listed in order."""
+    stats = box_stats(features(spark, source_dir), "salary_mid_w", "edu")
+    full = complete_domain(stats, "edu", list(EDU_RANK), "level_order")
+    return full.select("edu", "level_order", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "q1", "median", "q3",
+                       "low_whisker", "high_whisker", F.col("outliers").cast("long").alias("outliers")) \
+        .orderBy("level_order")
+
+
+def salary_box_by_direction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Salary box statistics per job direction, the largest median first."""
+    stats = box_stats(features(spark, source_dir), "salary_mid_w", "direction")
+    order = F.row_number().over(Window.orderBy(F.col("median").desc(), F.col("direction").asc()))
+    return stats.select("direction", F.col("n").cast("long").alias("n"), "q1", "median", "q3", "low_whisker", "high_whisker",
+                        F.col("outliers").cast("long").alias("outliers"), order.cast("int").alias("order_rank"))
+
+
 def skill_items(norm: DataFrame) -> DataFrame:
     return norm.select("posting_id", split_items("skills").alias("items"))
 
@@ -266,19 +283,14 @@ def salary_feature_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return long_matrix(f, "posting_id", salary_spec(f), "salary_mid_w")
 
 
-_FITS: dict = {}
-
-
 def salary_fit(spark: SparkSession, source_dir: str):
-    key = (spark.sparkContext.applicationId, source_dir)
-    if key not in _FITS:
+    def fit():
         f = features(spark, source_dir)
         spec = salary_spec(f)
         data = with_features(f, spec, "salary_mid_w", keep=["posting_id"])
         flag = holdout_flag("posting_id", 0.2)
-        _FITS[key] = (spec, fit_and_score(data.filter(~flag), data.filter(flag), ["posting_id"], spec.names,
-                                          SALARY_MODELS))
-    return _FITS[key]
+        return spec, fit_and_score(data.filter(~flag), data.filter(flag), ["posting_id"], spec.names, SALARY_MODELS)
+    return fit_once(spark, source_dir, ["job_postings"], "salary", fit)
 
 
 def salary_model_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -324,7 +336,7 @@ def salary_ridge_model(spark: SparkSession, source_dir: str, alpha: float = 1.0)
     spec = salary_spec(f)
     data = with_features(f, spec, "salary_mid_w", keep=["posting_id"])
     flag = holdout_flag("posting_id", 0.2)
-    model = LeastSquares(n_features=len(spec.names), alpha=alpha).fit(data.filter(~flag))
+    model = LeastSquares(alpha=alpha).fit(data.filter(~flag))
     pred = model.transform(data.filter(flag))
     m = rounded_metrics(regression_metrics(pred, "label", "prediction"))
     return m.select(F.lit(f"ridge_{alpha:g}").alias("model"), F.col("n_test").cast("long"), "r2", "rmse", "mae")
@@ -503,6 +515,19 @@ SELECT b.exp, CAST(b.band_order AS INTEGER) AS band_order, coalesce(q.n, 0) AS n
 FROM bands b LEFT JOIN q ON q.exp = b.exp LEFT JOIN w ON w.exp = b.exp
 """
 
+SALARY_BY_EDUCATION_SQL = FEATURES_SQL + box_stats_sql("f", "edu", "salary_mid_w") + """
+SELECT l.edu, CAST(l.level_order AS INTEGER) AS level_order, coalesce(bx.n, 0) AS n, q1, median, q3, low_whisker,
+       high_whisker, outliers
+FROM (VALUES """ + ", ".join(f"('{level}', {k})" for k, level in enumerate(EDU_RANK)) + """) l(edu, level_order)
+LEFT JOIN bx ON bx.edu = l.edu
+"""
+
+SALARY_BOX_BY_DIRECTION_SQL = FEATURES_SQL + box_stats_sql("f", "direction", "salary_mid_w") + """
+SELECT direction, n, q1, median, q3, low_whisker, high_whisker, outliers,
+       CAST(row_number() OVER (ORDER BY median DESC, direction) AS INTEGER) AS order_rank
+FROM bx
+"""
+
 SKILL_COLLOCATIONS_SQL = NORMALIZED_POSTINGS_SQL + """
 , items AS (
   SELECT posting_id, list_filter(list_transform(string_split(skills, ','), lambda x: trim(x)), lambda x: x <> '') AS l

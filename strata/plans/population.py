@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.numeric import clip, compound_adjust, nan_to_null, round_half_even
 from strata.operators.clean import impute_median
-from strata.operators.ml import (adjusted_r2, coefficient_table, fit_and_score, holdout_flag, importance_table,
+from strata.operators.ml import (adjusted_r2, coefficient_table, fit_and_score, fit_once, holdout_flag, importance_table,
                                  numeric_spec, regression_metrics, rounded_metrics, with_features)
 from strata.operators.quantiles import median_of
 from strata.operators.relational import latest_per_key, lookup_default, lookup_strict
@@ -186,9 +186,6 @@ def city_population_pivot(spark: SparkSession, source_dir: str, years: tuple[int
 
 # ---- growth-factor model --------------------------------------------------------------------------------
 
-_FITS: dict = {}
-
-
 def growth_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     c = clean_panel(spark, source_dir).filter(F.col("natural_growth_rate").isNotNull())
     c = c.withColumns({"urban_rate_sq": F.col("urban_rate") * F.col("urban_rate"),
@@ -197,13 +194,12 @@ def growth_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def growth_fit(spark: SparkSession, source_dir: str):
-    key = (spark.sparkContext.applicationId, source_dir)
-    if key not in _FITS:
+    def fit():
         spec = numeric_spec(GROWTH_FEATURES)
         data = with_features(growth_rows(spark, source_dir), spec, "natural_growth_rate", keep=["city", "year"])
         flag = holdout_flag(["city", "year"], 0.3)
-        _FITS[key] = fit_and_score(data.filter(~flag), data.filter(flag), ["city", "year"], spec.names, GROWTH_MODELS)
-    return _FITS[key]
+        return fit_and_score(data.filter(~flag), data.filter(flag), ["city", "year"], spec.names, GROWTH_MODELS)
+    return fit_once(spark, source_dir, ["metric_records", "city_profiles", "urban_rates", "age_shares"], "growth", fit)
 
 
 def growth_model_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -234,7 +230,7 @@ def growth_factor_model(spark: SparkSession, source_dir: str) -> DataFrame:
     write_table(growth_model_predictions(spark, source_dir), output_path(spark, source_dir, "growth/predictions"))
     write_table(growth_model_importance(spark, source_dir), output_path(spark, source_dir, "growth/importance"))
     write_table(growth_model_coefficients(spark, source_dir), output_path(spark, source_dir, "growth/coefficients"))
-    n_train = fit.train.count()
+    n_train = fit.n_train
     m = regression_metrics(fit.predictions, "actual", "predicted", ["model_name"])
     m = m.withColumn("adj_r2", round_half_even(adjusted_r2(F.col("r2"), F.col("n_test"), len(GROWTH_FEATURES)), 4))
     m = rounded_metrics(m)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Declared schemas of the study tables; reads never infer types.
 TABLE_SCHEMAS: dict[str, str] = {
@@ -40,3 +41,11 @@ def scan_parquet(spark: SparkSession, path: str, schema: str | None = None) -> D
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``source_dir`` with its declared schema when it has one."""
     return scan_parquet(spark, table_path(source_dir, name), TABLE_SCHEMAS.get(name))
+
+
+def table_version(spark: SparkSession, source_dir: str, name: str) -> tuple:
+    """Rows, total size and last change of a table's files; no column is read for it."""
+    files = read_table(spark, source_dir, name).groupBy("_metadata.file_path").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("_metadata.file_size").alias("size"),
+        F.max("_metadata.file_modification_time").alias("changed"))
+    return tuple(files.agg(F.sum("rows"), F.sum("size"), F.max("changed")).first())

@@ -77,7 +77,7 @@ def test_least_squares_is_minimum_norm_on_collinear_one_hot(spark):
     y = 5.0 + onehot @ np.array([1.0, -2.0, 4.0]) + 3.0 * other + rng.normal(scale=0.1, size=n)
     df = spark.createDataFrame([(list(map(float, r)), float(t)) for r, t in zip(x, y)], "x array<double>, y double")
     df = df.select(array_to_vector("x").alias("features"), F.col("y").alias("label"))
-    model = LeastSquares(n_features=5).fit(df)
+    model = LeastSquares().fit(df)
     beta, b0 = _centred_min_norm(x, y)
     assert np.allclose(model.coefficients.toArray(), beta, atol=1e-8)
     assert abs(model.intercept - b0) < 1e-8
@@ -98,7 +98,7 @@ def test_least_squares_full_rank_with_mixed_scales(spark):
     x = np.column_stack([gdp, rate, rate * rate, rate * gdp / 1e4])
     y = 1e-5 * gdp + 4.0 * rate - 2.0 * rate * rate + 0.01 * x[:, 3] + rng.normal(scale=0.05, size=n)
     df = spark.createDataFrame([(list(map(float, r)), float(t)) for r, t in zip(x, y)], "x array<double>, y double")
-    model = LeastSquares(n_features=4).fit(df.select(array_to_vector("x").alias("features"), F.col("y").alias("label")))
+    model = LeastSquares().fit(df.select(array_to_vector("x").alias("features"), F.col("y").alias("label")))
     beta, b0 = _centred_min_norm(x, y)
     assert np.allclose(model.coefficients.toArray(), beta, rtol=1e-6, atol=1e-12)
     assert abs(model.intercept - b0) < 1e-6
@@ -115,7 +115,7 @@ def test_ridge_matches_the_closed_form(spark):
     x = np.column_stack([np.eye(3)[level], rng.normal(size=n) * 10.0])
     y = 2.0 + x @ np.array([1.0, -1.0, 0.5, 0.3]) + rng.normal(scale=0.2, size=n)
     df = spark.createDataFrame([(list(map(float, r)), float(t)) for r, t in zip(x, y)], "x array<double>, y double")
-    model = LeastSquares(n_features=4, alpha=1.0).fit(
+    model = LeastSquares(alpha=1.0).fit(
         df.select(array_to_vector("x").alias("features"), F.col("y").alias("label")))
     xc, yc = x - x.mean(0), y - y.mean()
     beta = np.linalg.solve(xc.T @ xc + np.eye(4), xc.T @ yc)
@@ -134,37 +134,22 @@ def test_ridge_query_uses_the_salary_split(spark, sf001):
     assert ridge[0]["rmse"] > 0
 
 
-def test_wide_designs_fall_back_to_the_distributed_solver(spark, monkeypatch):
+def test_wide_collinear_design_has_the_minimum_norm_solution(spark):
     from pyspark.ml.functions import array_to_vector
 
-    from strata.operators import ml
+    from strata.operators.ml import LeastSquares
 
     rng = np.random.default_rng(5)
-    x = rng.normal(size=(120, 3))
-    y = 1.0 + x @ np.array([2.0, -1.0, 0.5])
+    half = rng.normal(size=(400, 100))
+    x = np.hstack([half, half * 2.0])  # 200 columns of rank 100
+    y = 1.0 + half @ rng.normal(size=100)
     df = spark.createDataFrame([(list(map(float, r)), float(t)) for r, t in zip(x, y)], "x array<double>, y double")
     df = df.select(array_to_vector("x").alias("features"), F.col("y").alias("label"))
-    monkeypatch.setattr(ml, "MAX_NORMAL_EQUATION_FEATURES", 2)
-    model = ml.LeastSquares(n_features=3).fit(df)
-    assert np.allclose(model.coefficients.toArray(), [2.0, -1.0, 0.5], atol=1e-6)
-    assert abs(model.intercept - 1.0) < 1e-6
-
-
-def test_wide_ridge_fallback_matches_the_closed_form(spark, monkeypatch):
-    from pyspark.ml.functions import array_to_vector
-
-    from strata.operators import ml
-
-    rng = np.random.default_rng(9)
-    x = rng.normal(size=(150, 3)) * np.array([1.0, 5.0, 0.2])
-    y = 3.0 + x @ np.array([1.5, -0.4, 2.0]) + rng.normal(scale=0.3, size=150)
-    df = spark.createDataFrame([(list(map(float, r)), float(t)) for r, t in zip(x, y)], "x array<double>, y double")
-    df = df.select(array_to_vector("x").alias("features"), F.col("y").alias("label"))
-    monkeypatch.setattr(ml, "MAX_NORMAL_EQUATION_FEATURES", 2)
-    model = ml.LeastSquares(n_features=3, alpha=10.0).fit(df)
-    xc, yc = x - x.mean(0), y - y.mean()
-    beta = np.linalg.solve(xc.T @ xc + 10.0 * np.eye(3), xc.T @ yc)
-    assert np.allclose(model.coefficients.toArray(), beta, atol=1e-5)
+    model = LeastSquares().fit(df)
+    expected = np.linalg.pinv(x - x.mean(0)) @ (y - y.mean())
+    assert np.allclose(model.coefficients.toArray(), expected, atol=1e-6)
+    errors = model.transform(df).agg(F.max(F.abs(F.col("label") - F.col("prediction")))).first()[0]
+    assert errors < 1e-6
 
 
 def test_ridge_query_matches_numpy_on_the_same_split(spark, sf001):

@@ -163,15 +163,13 @@ def test_exact_quantiles_on_a_hot_group(spark):
     for g, n in (("hot", 3000), ("a", 7), ("b", 1), ("c", 2)):
         vals = rng.lognormal(10, 1, n)
         if g == "hot":
-            vals[:50] = 1e12  # far outliers stretch the first bucket range
+            vals[:50] = 1e12  # far outliers
             vals[50:400] = 5.0  # a heavy tie
         data += [(g, float(v)) for v in vals]
     data.append(("a", None))
     df = spark.createDataFrame(data, "g string, v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
-    out = exact_quantiles(df, ["g"], "v", probs, in_task_rows=None).collect()
-    fast = {(r.g, r.p): r.q for r in exact_quantiles(df, ["g"], "v", probs).collect()}
-    assert all(math.isclose(fast[(r.g, r.p)], r.q, rel_tol=1e-12) for r in out)
+    out = exact_quantiles(df, ["g"], "v", probs).collect()
     assert len(out) == 4 * len(probs)
     for r in out:
         ref = np.quantile([v for g, v in data if g == r.g and v is not None], r.p)
@@ -236,19 +234,20 @@ def test_naive_bayes_matches_brute_force(spark):
 
 
 def test_driver_side_value_lists_are_bounded(spark):
-    from strata.operators import ml, stats
+    from strata.operators import ml
 
     df = spark.range(0, 50).select(F.col("id").cast("string").alias("k"), (F.col("id") % 3).alias("g"))
     assert len(ml.observed_levels(df, "k", max_levels=50)) == 50
     with pytest.raises(ValueError):
         ml.observed_levels(df, "k", max_levels=49)
-    old = stats.MAX_PIVOT_VALUES
-    try:
-        stats.MAX_PIVOT_VALUES = 10
-        with pytest.raises(ValueError):
-            stats.zero_filled_counts(df, "g", "k", "n")
-    finally:
-        stats.MAX_PIVOT_VALUES = old
+
+
+def test_cross_tab_of_many_columns_is_whole(spark):
+    from strata.operators.stats import zero_filled_counts
+
+    df = spark.range(0, 12_000).select(F.col("id").alias("k"), F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("g"))
+    got = zero_filled_counts(df, "g", "k", "n").agg(F.count(F.lit(1)), F.sum("n"), F.countDistinct("k")).first()
+    assert tuple(got) == (36_000, 12_000, 12_000)
 
 
 def test_learned_dictionary_matches_brute_force(spark):

@@ -34,6 +34,9 @@ CASES = [
     (jobs.top_posting_cities, jobs.TOP_POSTING_CITIES_SQL),
     (jobs.salary_histogram, jobs.SALARY_HISTOGRAM_SQL),
     (jobs.salary_by_seniority, jobs.SALARY_BY_SENIORITY_SQL),
+    (jobs.salary_by_education, jobs.SALARY_BY_EDUCATION_SQL),
+    (jobs.salary_box_by_direction, jobs.SALARY_BOX_BY_DIRECTION_SQL),
+    (catalog.catalog_log_points, catalog.CATALOG_LOG_POINTS_SQL),
     (jobs.skill_collocations, jobs.SKILL_COLLOCATIONS_SQL),
     (comments.ingest_hot_comments, comments.INGEST_HOT_COMMENTS_SQL),
     (comments.comment_intent, comments.COMMENT_INTENT_SQL),
