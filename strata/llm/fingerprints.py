@@ -1,4 +1,4 @@
-"""MinHash fingerprints of texts, their likeness, and the search for similar documents by them."""
+"""MinHash fingerprints of texts, and their likeness."""
 
 from __future__ import annotations
 
@@ -9,9 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.shingles import Permutations, mix, shingle_hashes, shingle_sets
+from strata.llm.shingles import Permutations, shingle_hashes
 from strata.llm.tables import bound_batches, small_batches
-from strata.session import cut_lineage
 
 #: Minima in a fingerprint; each takes eight hexadecimal digits.
 MINIMA = 128
@@ -47,47 +46,3 @@ def add_fingerprints(rows: DataFrame, texts: Sequence[str] = ("text",), compare:
                 names=[*rest, *(f"{c}_fingerprint" for c in texts), *(f"near_{b}" for _, b in compare)])
 
     return rows.select(*rest, *(F.col(c).cast("string").alias(c) for c in texts)).mapInArrow(sketch, schema)
-
-
-def similar_documents(docs: DataFrame, similarity: float = 0.75, bands: int = 32, width: int = 5) -> DataFrame:
-    """Documents that resemble one with a smaller doc_id, as ``(doc_id, like_id, jaccard)``.
-
-    Fingerprints are cut into ``bands``. In every group of documents that share a band, each is compared with the one
-    of the smallest doc_id, and the pair stays if the Jaccard similarity of the full shingle sets reaches
-    ``similarity``. So a group of copies yields a link for each copy and not one for each pair. Rows without doc_id
-    and texts without words have no links; rows that share a doc_id are one document.
-    """
-    bound_batches(docs)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = MINIMA // bands
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        permutations = Permutations(MINIMA)
-        for batch in small_batches(batches):
-            hashes, counts = shingle_hashes(batch.column("text"), width)
-            minima = permutations.minima(hashes, counts).astype(np.uint64).reshape(len(counts), bands, rows)
-            found = np.broadcast_to(mix(np.arange(1, bands + 1, dtype=np.uint64)), minima.shape[:2])
-            for k in range(rows):
-                found = mix(found ^ minima[:, :, k])
-            full = np.repeat(counts > 0, bands)
-            ids = np.repeat(np.arange(len(counts)), bands)[full]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(ids)), pa.array(found.view(np.int64).ravel()[full])],
-                                             names=["doc_id", "band"])
-
-    entries = docs.where("doc_id is not null").mapInArrow(keys, "doc_id long, band long")
-    first = entries.groupBy("band").agg(F.min("doc_id").alias("like_id"), F.max("doc_id").alias("last")).where("like_id != last")
-    pairs = cut_lineage(entries.join(first, "band").where("doc_id != like_id").select("doc_id", "like_id").distinct())
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            found = []
-            for a, b in zip(shingle_sets(batch.column("text"), width), shingle_sets(batch.column("like_text"), width), strict=True):
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                found.append(both / max(1, len(a) + len(b) - both))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("like_id"), pa.array(found, type=pa.float64())],
-                                             names=["doc_id", "like_id", "jaccard"])
-
-    texts = docs.select(F.col("doc_id").alias("like_id"), F.col("text").alias("like_text"))
-    return pairs.join(docs, "doc_id").join(texts, "like_id").select("doc_id", "like_id", "text", "like_text").mapInArrow(
-        verify, "doc_id long, like_id long, jaccard double").where(F.col("jaccard") >= similarity).groupBy(
-        "doc_id", "like_id").agg(F.max("jaccard").alias("jaccard"))

@@ -71,11 +71,14 @@ def estimated_similarity(a: Column, b: Column) -> Column:
 
 def _confirm(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        linked = []
+        linked, found = [], []
         for a, b in zip(shingle_sets(batch.column("text_a"), width), shingle_sets(batch.column("text_b"), width), strict=True):
             both = len(np.intersect1d(a, b, assume_unique=True))
-            linked.append(both > 0 and 100 * both >= percent * (len(a) + len(b) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(linked, type=pa.bool_()))
+            either = len(a) + len(b) - both
+            linked.append(both > 0 and 100 * both >= percent * either)
+            found.append(both / max(1, either))
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found, type=pa.float64())],
+                                         names=["a", "b", "jaccard"]).filter(pa.array(linked, type=pa.bool_()))
 
 
 def _likely(a: Column, b: Column, percent: int) -> Column:
@@ -85,35 +88,26 @@ def _likely(a: Column, b: Column, percent: int) -> Column:
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
+    """The pairs ``(a, b)`` whose full shingle sets are similar enough, with their Jaccard similarity."""
     pairs = cut_lineage(pairs)
     needed = cut_lineage(pairs.select(F.col("a").alias("doc_id")).distinct().union(pairs.select("b").distinct()).distinct())
     texts = docs.join(broadcast_if_small(needed), "doc_id", "left_semi")
     return pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
         texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").select(
-        "a", "b", "text_a", "text_b").mapInArrow(lambda batches: _confirm(batches, width, percent), "a long, b long")
+        "a", "b", "text_a", "text_b").mapInArrow(lambda batches: _confirm(batches, width, percent), "a long, b long, jaccard double")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
-    """Group documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
-
-    Returns one row per row of ``docs``: doc_id, n_shingles (size of its set), component_id (the smallest doc_id
-    that a chain of links reaches) and kept (whether that is the row's own).
+def _links(docs: DataFrame, sketches: DataFrame, percent: int, width: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Links ``(a, b, jaccard)`` of a first round, the groups that they form, and the links that are still missing.
 
     Texts with equal sets are compared once. Within a bucket, every text is first compared with the bucket's
     smallest doc_id only; a second round compares the texts that are still in different groups. Together the
     rounds cover each pair that could join two groups, without listing the pairs inside a group of copies.
-
-    Texts that are null or have no words are linked with nothing. Rows that share a doc_id are one document.
-    A row without doc_id is linked with nothing, and has a null component_id and is kept. Other columns are ignored.
     """
-    bound_batches(docs)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketches = cut_lineage(signatures(docs, width))
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
     same = cut_lineage(filled.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("class_id")))
     firsts = filled.join(same, ["set_a", "set_b", "n_shingles"])
-    copies = firsts.where("doc_id != class_id").select(F.col("class_id").alias("a"), F.col("doc_id").alias("b"))
+    copies = firsts.where("doc_id != class_id").select(F.col("class_id").alias("a"), F.col("doc_id").alias("b"), F.lit(1.0).alias("jaccard"))
     distinct = cut_lineage(firsts.where("doc_id = class_id").select("doc_id", "n_shingles", "bands", "bits"))
 
     entries = distinct.select(F.explode("bands").alias("band"), "doc_id")
@@ -125,7 +119,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
         distinct.select(F.col("doc_id").alias("leader"), sketch.alias("of_leader")), "leader").where(
         _likely(F.col("own"), F.col("of_leader"), percent)).select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
     links = cut_lineage(_confirmed(first_round, docs, width, percent))
-    groups = connected_components(links)
+    groups = connected_components(links.select("a", "b"))
 
     grouped = buckets.where("doc_id != leader").join(groups, F.col("doc_id") == F.col("id"), "left").select(
         "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
@@ -139,9 +133,39 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
                           & _likely(F.col("x.own"), F.col("y.own"), percent) & first_shared).select(
         F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
     more = _confirmed(second_round, docs, width, percent)
+    return links, groups, more.union(copies)
+
+
+def similar_documents(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
+    """Links between similar documents, as ``(doc_id, like_id, jaccard)`` with the smaller id in like_id.
+
+    The Jaccard similarity of the full sets of ``width``-word shingles is ``percent`` or more in each link. A chain of
+    links joins any two documents that a chain of such pairs joins, but a group of copies yields about a link for each
+    copy and not one for each pair. Rows without doc_id and texts without words have no links; rows that share a doc_id
+    are one document.
+    """
+    bound_batches(docs)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    links, _, more = _links(docs, cut_lineage(signatures(docs, width)), percent, width)
+    return links.union(more).where("a != b").groupBy(F.greatest("a", "b").alias("doc_id"), F.least("a", "b").alias("like_id")).agg(
+        F.max("jaccard").alias("jaccard"))
+
+
+def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
+    """Group documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
 
+    Returns one row per row of ``docs``: doc_id, n_shingles (size of its set), component_id (the smallest doc_id
+    that a chain of links reaches) and kept (whether that is the row's own).
+
+    Texts that are null or have no words are linked with nothing. Rows that share a doc_id are one document.
+    A row without doc_id is linked with nothing, and has a null component_id and is kept. Other columns are ignored.
+    """
+    bound_batches(docs)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    sketches = cut_lineage(signatures(docs, width))
+    _, groups, more = _links(docs, sketches, percent, width)
     # The groups stand for the links of the first round, and are nearly components already.
-    found = connected_components(groups.union(more).union(copies))
+    found = connected_components(groups.union(more.select("a", "b")))
     return sketches.join(found, F.col("doc_id") == F.col("id"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -11,12 +11,12 @@ from tokenizers import Tokenizer
 
 from strata.llm.chat import conversation_digests, escape, format_conversations, parse, render, unescape
 from strata.llm.cutting import cutting_patterns
-from strata.llm.fingerprints import add_fingerprints, similar_documents
+from strata.llm.fingerprints import add_fingerprints
 from strata.llm.language_id import identify_languages, training_samples
 from strata.llm.licenses import evaluate, postfix, scan, scan_licenses
 from strata.llm.line_dedup import drop_repeated_lines
 from strata.llm.mixing import fill_targets, mixed_documents, mixture
-from strata.llm.near_dedup import keep_one_of_each, near_duplicates
+from strata.llm.near_dedup import keep_one_of_each, near_duplicates, similar_documents
 from strata.llm.packing import pack_documents
 from strata.llm.search import top_documents
 from strata.llm.token_counts import add_token_counts
@@ -87,6 +87,17 @@ def test_fingerprints(docs, empty):
     assert similar_documents(empty).count() == 0
 
 
+def test_quoted_texts_are_linked_with_each_other(spark):
+    # Made-up texts: 1000 documents with smaller ids quote the last ones in full, beside words of their own.
+    quoted = [f"w{k}" for k in range(74)]
+    texts = [" ".join(quoted + [f"own{k}x{n}" for n in range(30)]) for k in range(1000)]
+    texts += [" ".join(quoted), " ".join(quoted), " ".join([*quoted[:-1], "changed"])]
+    sets = [_shingles(text) for text in texts[-4:]]
+    assert len(sets[0] & sets[1]) == 0.7 * len(sets[0] | sets[1])
+    links = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.like_id): r.jaccard for r in links} == {(1001, 1000): 1, (1002, 1000): 69 / 71}
+
+
 def test_token_counts_match_the_library(docs, empty):
     path = os.path.join(VOCABULARIES, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
