@@ -27,9 +27,13 @@ def _documents(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter, and label the others that have no language."""
-    found = identify_languages(docs, training_samples(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*(f"`{c}`" for c in docs.columns))
+    """Drop documents without any letter, and label the others that have no language.
+
+    Where no labelled text is there to learn from, they keep a null language.
+    """
+    found = identify_languages(docs, training_samples(docs)).withColumn("lang_pred", F.nullif("lang_pred", F.lit(UNDETERMINED)))
+    return found.where(F.col("lang_pred").isNotNull() | F.col("text").rlike(r"\p{L}")).withColumn(
+        "lang", F.coalesce("lang", "lang_pred")).select(*(f"`{c}`" for c in docs.columns))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,8 +7,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from strata.llm.chat import conversation_digests, escape, format_conversations, parse, render, unescape
 from strata.llm.cutting import cutting_patterns
 from strata.llm.fingerprints import add_fingerprints
@@ -225,3 +227,11 @@ def test_languages(spark, docs, empty):
     assert [found[k].lang_pred for k in (0, 1, 2)] == ["und"] * 3 and found[3].lang_pred in parts
     assert identify_languages(empty, training_samples(empty)).count() == 0
     assert {r.lang_pred for r in identify_languages(docs, ()).collect()} == {"und"}
+
+
+def test_documents_stay_without_labelled_text(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    lettered = Counter(r.doc_id for r in docs.collect() if any(c.isalpha() for c in r.text or ""))
+    found = keep_known_languages(spark, unlabelled, "").collect()
+    assert Counter(r.doc_id for r in found) == lettered and {r.lang for r in found} == {None}
+    assert Counter(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == lettered
