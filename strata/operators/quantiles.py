@@ -24,9 +24,9 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return cut_lineage(counts.repartitionByRange(parts, *keys, "_v").withColumn("_pid", F.spark_partition_id()))
 
 
-def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """``(keys..., p, q, n)`` of the groups in a table made by ``value_counts``."""
-    keys = list(keys)
+def running_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(_g, _v, _c, _end, n)`` of a table made by ``value_counts``: the group's keys as a struct, and for each value how
+    many of the group's rows are no larger and how many rows it has."""
     # Groups are compared as structs, so that a NULL key is a group like any other.
     counts = counts.select(F.struct(*keys, F.lit(0).alias("_all")).alias("_g"), "_v", "_c", "_pid")
     before = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -35,10 +35,15 @@ def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], probs: Sequence[
         F.sum("_part").over(Window.partitionBy("_g")).alias("n"))
     upto = Window.partitionBy("_g", "_pid").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     placed = counts.withColumn("_sum", F.sum("_c").over(upto)).join(slices, ["_g", "_pid"])
-    end = F.col("_off") + F.col("_sum")
+    return placed.select("_g", "_v", "_c", (F.col("_off") + F.col("_sum")).alias("_end"), "n")
+
+
+def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """``(keys..., p, q, n)`` of the groups in a table made by ``value_counts``."""
+    keys = list(keys)
     at = (F.col("n") - 1).cast("double") * F.col("p")
-    holds = lambda rank: (end - F.col("_c") <= rank) & (rank < end)
-    cells = placed.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs]))).withColumns(
+    holds = lambda rank: (F.col("_end") - F.col("_c") <= rank) & (rank < F.col("_end"))
+    cells = running_counts(counts, keys).withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs]))).withColumns(
         {"_low": holds(F.floor(at)), "_high": holds(F.ceil(at)), "_frac": at - F.floor(at)}).filter("_low or _high")
     low, high = F.max(F.when(F.col("_low"), F.col("_v"))), F.max(F.when(F.col("_high"), F.col("_v")))
     return cells.groupBy("_g", "p", "n", "_frac").agg(low.alias("_a"), high.alias("_b")).select(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import HAN_RANGE, KEPT_CLASS, clean_tokens, clean_tokens_sql, keep_token, normalize_text
+from strata.operators.segmentation import cut_words
 from strata.operators.text import collocations, collocations_sql, explode_tokens, term_weights, tfidf, top_terms
 from strata.session import output_path
 from strata.sources.sinks import store_texts
@@ -77,56 +78,22 @@ def read_stored_text(spark: SparkSession, path: str, bulletin_id: int) -> str |
     return rows[0][0] if rows else None
 
 
-# ---- word segmentation with a dictionary learned from the corpus -------------------------------------------
-
-def han_runs(b: DataFrame) -> DataFrame:
-    return b.select("bulletin_id", F.explode(F.regexp_extract_all(normalize_text(F.coalesce("text", F.lit(""))),
-                                                                  F.lit(f"[{HAN_RANGE}]+"), 0)).alias("run"))
-
-
-def learn_dictionary(b: DataFrame, max_len: int = 4, min_count: int = 3, min_pmi: float = 1.0,
-                     size: int = 3000) -> DataFrame:
-    """Words of 2..``max_len`` Han characters learned from the corpus itself: n-grams seen at least
-    ``min_count`` times whose weakest split still has pointwise mutual information ≥ ``min_pmi``;
-    the ``size`` most frequent are kept, which bounds what segmentation ships to executors."""
-    runs = han_runs(b)
-    grams = runs.select(F.explode(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(max_len)), lambda n: F.when(
-        F.length("run") >= n, F.transform(F.sequence(F.lit(1), F.length("run") - n + 1),
-                                          lambda i: F.substring("run", i, n))).otherwise(
-        F.array().cast("array<string>"))))).alias("g"))
-    counts = grams.groupBy("g").agg(F.count(F.lit(1)).alias("c")).withColumn("n", F.length("g"))
-    totals = {r["n"]: r["t"] for r in counts.groupBy("n").agg(F.sum("c").alias("t")).collect()}
-    total_chars = float(totals.get(1, 1))
-    cand = counts.filter((F.col("n") >= 2) & (F.col("c") >= min_count))
-    splits = cand.select("g", "c", F.explode(F.sequence(F.lit(1), F.col("n") - 1)).alias("k")) \
-        .select("g", "c", F.expr("substring(g, 1, k)").alias("l"), F.expr("substring(g, k + 1)").alias("r"))
-    part = counts.select(F.col("g").alias("p"), F.col("c").alias("pc"))
-    scored = splits.join(part.withColumnRenamed("p", "l").withColumnRenamed("pc", "lc"), "l") \
-        .join(part.withColumnRenamed("p", "r").withColumnRenamed("pc", "rc"), "r") \
-        .withColumn("pmi", F.log(F.col("c") * F.lit(total_chars) / (F.col("lc") * F.col("rc"))))
-    words = scored.groupBy("g", "c").agg(F.min("pmi").alias("pmi")).filter(F.col("pmi") >= min_pmi)
-    return words.orderBy(F.col("c").desc(), F.col("g").asc()).limit(size).select(F.col("g").alias("word"), "c", "pmi")
-
-
-def segment_tokens(text, words: list[str]):
-    """Greedy longest-match segmentation of Han runs against ``words`` (JVM regex alternation, longest first),
-    plus lower-cased ASCII runs; single characters, numbers and stop words are dropped."""
-    ordered = sorted(set(words), key=lambda w: (-len(w), w))
-    alternation = "|".join(ordered + [f"[{HAN_RANGE}]"]) if ordered else f"[{HAN_RANGE}]"
-    clean = normalize_text(F.coalesce(text, F.lit("")))
-    pieces = F.regexp_extract_all(clean, F.lit(f"({alternation}|[A-Za-z0-9]+)"), 1)
-    lowered = F.transform(pieces, lambda t: F.lower(t))
-    return F.filter(lowered, lambda t: keep_token(t))
-
-
-def bulletin_word_keywords(spark: SparkSession, source_dir: str, k: int = 15, dictionary_size: int = 3000) -> DataFrame:
-    """Top ``k`` TF-IDF keywords per bulletin over dictionary-segmented words; the dictionary is learned from
-    the bulletins with Spark (no external word list is available)."""
+def word_tokens(b: DataFrame, words: DataFrame) -> DataFrame:
+    """``(bulletin_id, token)``: the listed words that each text's Han characters are cut into, and its runs of ASCII letters
+    and digits in lower case, after the length, number and stop-word rules."""
+    clean = b.select("bulletin_id", normalize_text(F.coalesce("text", F.lit(""))).alias("clean"))
+    runs = lambda pattern: F.explode(F.regexp_extract_all("clean", F.lit(pattern), 0))
+    han = clean.select("bulletin_id", runs(f"[{HAN_RANGE}]+").alias("run"))
+    found = han.join(cut_words(han, "run", words), "run").select("bulletin_id", F.explode("words").alias("token"))
+    ascii_runs = clean.withColumn("clean", F.lower("clean")).select("bulletin_id", runs("[a-z0-9]+").alias("token"))
+    return found.unionByName(ascii_runs).filter(keep_token(F.col("token")))
+
+
+def bulletin_word_keywords(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
+    """Top ``k`` TF-IDF keywords per bulletin, over whole words of the word list instead of pairs of characters."""
     b = bulletins(spark, source_dir)
-    words = [r["word"] for r in learn_dictionary(b, size=dictionary_size).collect()]
-    toks = explode_tokens(b, "bulletin_id", segment_tokens(F.col("text"), words))
     n_docs = b.agg(F.count(F.lit(1)))  # one row
-    return top_terms(tfidf(toks, "bulletin_id", n_docs), "bulletin_id", k)
+    return top_terms(tfidf(word_tokens(b, read_table(spark, source_dir, "word_frequencies")), "bulletin_id", n_docs), "bulletin_id", k)
 
 
 # Reference SQL (DuckDB) for the cleaned text, the tokens and the term statistics built on them.

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.numeric import round_half_even
 from strata.operators.clean import collapse_rare
-from strata.operators.quantiles import group_quantile_columns, median_of
+from strata.operators.quantiles import exact_median, group_quantile_columns, median_of
 from strata.operators.ml import (FeatureSpec, fit_and_score, fit_once, holdout_flag, importance_table,
                                  long_matrix, numeric_spec, one_hot_spec, regression_metrics, rounded_metrics,
                                  split_counts, with_features)
 from strata.operators.relational import latest_per_key, top_per_group, top_rows, union_all
 from strata.operators.stats import average_ranks_of, histogram, pearson, zero_filled_counts
 from strata.session import cut_lineage, output_path
-from strata.sources.payloads import catalog_outcome, flatten_catalog
+from strata.sources.payloads import CATALOG_ENTRY, catalog_outcome, entry_model, flatten_catalog
 from strata.sources.sinks import scan_csv, sink_csv, write_and_read, write_table
 from strata.sources.tables import read_table
 
@@ -246,6 +246,50 @@ def catalog_insights(spark: SparkSession, source_dir: str, task: str = "text-gen
     return union_all([sample, metrics, splits]).select("section", F.col("rank").cast("int"), "key", "value")
 
 
+def listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each model's first entry with a whole number of downloads in every accepted fetch: fetch_id, fetched_at, model, task,
+    downloads and last_modified."""
+    accepted = read_table(spark, source_dir, "catalog_payloads").filter(catalog_outcome("body") == "accepted")
+    entries = accepted.select("fetch_id", "fetched_at", F.posexplode(F.from_json("body", "array<string>")).alias("pos", "text")).select(
+        "fetch_id", "fetched_at", "pos", F.from_json("text", CATALOG_ENTRY).alias("e"))
+    named = entries.select("fetch_id", "fetched_at", "pos", entry_model("e").alias("model"), F.col("e.pipeline_tag").alias("task"),
+                           F.col("e.downloads").alias("downloads"), F.col("e.lastModified").alias("last_modified"))
+    return latest_per_key(named.filter(F.col("model").isNotNull() & F.col("downloads").isNotNull()), ["fetch_id", "model"], ["pos"],
+                          ["fetched_at", "task", "downloads", "last_modified"], smallest=True)
+
+
+def _days(later: Column, earlier: Column) -> Column:
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(86_400_000_000)
+
+
+def catalog_download_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Downloads a day that each model gained between its first and its latest stored listing."""
+    when, listed = F.struct("fetched_at", "fetch_id"), F.struct("fetched_at", "downloads", "task")
+    spans = listings(spark, source_dir).groupBy("model").agg(
+        F.count(F.lit(1)).alias("listings"), F.min_by(listed, when).alias("a"), F.max_by(listed, when).alias("b"))
+    gain = F.try_divide((F.col("b.downloads") - F.col("a.downloads")).cast("double"), _days(F.col("b.fetched_at"), F.col("a.fetched_at")))
+    return spans.select("model", F.col("b.task").alias("task"), "listings", F.col("a.fetched_at").alias("first_fetched"),
+                        F.col("b.fetched_at").alias("last_fetched"), F.col("a.downloads").alias("first_downloads"),
+                        F.col("b.downloads").alias("last_downloads"), gain.alias("daily_gain"))
+
+
+def model_update_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily growth of downloads in percent between successive listings, with and without an update of the model between them.
+
+    The median per task shows whether models that are updated gain downloads faster.
+    """
+    modified = F.when(F.col("last_modified").rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z$"), F.col("last_modified").try_cast("timestamp"))
+    dated = listings(spark, source_dir).withColumn("modified", modified).filter(F.col("modified").isNotNull())
+    before = Window.partitionBy("model").orderBy("fetched_at", "fetch_id")
+    pairs = dated.withColumn("was", F.lag(F.struct("fetched_at", "downloads", "modified")).over(before)).filter(
+        (F.col("fetched_at") > F.col("was.fetched_at")) & (F.col("was.downloads") > 0))
+    growth = (F.col("downloads") - F.col("was.downloads")) / F.col("was.downloads") * 100 / _days(F.col("fetched_at"), F.col("was.fetched_at"))
+    intervals = cut_lineage(pairs.select("model", "task", (F.col("modified") > F.col("was.modified")).alias("updated"), growth.alias("growth")))
+    counts = intervals.groupBy("task", "updated").agg(F.count(F.lit(1)).alias("intervals"), F.count_distinct("model").alias("models"))
+    medians = exact_median(intervals, ["task", "updated"], "growth", "median_growth").select(F.col("task").alias("t"), F.col("updated").alias("u"), "median_growth")
+    return counts.join(medians, F.col("task").eqNullSafe(F.col("t")) & (F.col("updated") == F.col("u"))).drop("t", "u")
+
+
 # Reference SQL (DuckDB) for the catalog and its cleaning.
 CATALOG_SQL = """
 WITH f AS (
@@ -431,3 +475,39 @@ FROM tc CROSS JOIN lvp
 SELECT tc.model, CAST(nlev.k + {j} AS INTEGER), '{name}', CAST({expr} AS DOUBLE), tc.log_downloads FROM tc CROSS JOIN nlev
 """ for j, (name, expr) in enumerate([("log_param", "log_param"), ("param_b", "param_b"),
                                        ("arxiv", "CASE WHEN arxiv THEN 1 ELSE 0 END")]))
+
+LISTINGS_SQL = CATALOG_SQL.split("), flat AS (")[0] + """
+), named AS (
+  SELECT fetch_id, fetched_at, pos, coalesce(nullif(json_extract_string(e, '$.modelId'), ''), nullif(json_extract_string(e, '$.id'), '')) AS model,
+         json_extract_string(e, '$.pipeline_tag') AS task, TRY_CAST(json_extract(e, '$.downloads') AS BIGINT) AS downloads,
+         json_extract_string(e, '$.lastModified') AS last_modified
+  FROM e
+), listings AS (
+  SELECT DISTINCT ON (fetch_id, model) * FROM named WHERE model IS NOT NULL AND downloads IS NOT NULL ORDER BY fetch_id, model, pos
+)
+"""
+
+CATALOG_DOWNLOAD_GROWTH_SQL = LISTINGS_SQL + """
+, o AS (
+  SELECT *, row_number() OVER (PARTITION BY model ORDER BY fetched_at, fetch_id) AS up,
+         row_number() OVER (PARTITION BY model ORDER BY fetched_at DESC, fetch_id DESC) AS down FROM listings
+), g AS (
+  SELECT model, max(task) FILTER (down = 1) AS task, count(*) AS listings, min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched,
+         max(downloads) FILTER (up = 1) AS first_downloads, max(downloads) FILTER (down = 1) AS last_downloads
+  FROM o GROUP BY model
+)
+SELECT *, (last_downloads - first_downloads) / nullif(epoch_us(last_fetched) - epoch_us(first_fetched), 0) * 86400000000 AS daily_gain FROM g
+"""
+
+MODEL_UPDATE_EFFECT_SQL = LISTINGS_SQL + """
+, dated AS (
+  SELECT *, TRY_CAST(last_modified AS TIMESTAMPTZ) AS modified FROM listings
+  WHERE regexp_full_match(last_modified, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?Z')
+), pairs AS (
+  SELECT *, lag(fetched_at) OVER w AS f0, lag(downloads) OVER w AS d0, lag(modified) OVER w AS m0
+  FROM dated WHERE modified IS NOT NULL WINDOW w AS (PARTITION BY model ORDER BY fetched_at, fetch_id)
+)
+SELECT task, modified > m0 AS updated, count(*) AS intervals, count(DISTINCT model) AS models,
+       median((downloads - d0) / d0 * 100 / ((epoch_us(fetched_at) - epoch_us(f0)) / 86400000000)) AS median_growth
+FROM pairs WHERE fetched_at > f0 AND d0 > 0 GROUP BY ALL
+"""

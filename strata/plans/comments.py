@@ -147,6 +147,17 @@ def comment_analysis_from(comments: DataFrame, model: DataFrame) -> DataFrame:
                          "quality")
 
 
+def pretrained_comment_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Positive probability and band of each hot comment by the pretrained weights of its characters and neighbouring pairs.
+
+    The weights are fixed, so scores don't move when ratings are added, as those of the trained model do. Both classes count
+    as equally likely, and a comment without any known token gets 0.5.
+    """
+    weights = read_table(spark, source_dir, "sentiment_weights").select("token", "log_ratio", F.lit(0.0).alias("prior_log_ratio"))
+    scored = score_naive_bayes(hot_comments(spark, source_dir), ["bvid", "reply_pos"], char_tokens("message"), weights, score_name="sent_score")
+    return scored.withColumn("sentiment", score_band("sent_score"))
+
+
 def stored_sentiment_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """The model that ``train_comment_sentiment`` stored last; it is trained and stored here if there is none."""
     path = output_path(spark, source_dir, "sentiment_model")
@@ -284,6 +295,19 @@ COMMENT_TERM_COUNTS_SQL = COMMENTS_SQL + """
 SELECT CAST(rank AS INTEGER) AS rank, token, token_count FROM tr WHERE rank <= 20
 """
 
+PRETRAINED_COMMENT_SENTIMENT_SQL = COMMENTS_SQL + r"""
+, chars AS (SELECT bvid, reply_pos, regexp_extract_all(coalesce(message, ''), '(?s).') AS c FROM comments)
+, tokens AS (
+  SELECT bvid, reply_pos, unnest(c) AS token FROM chars
+  UNION ALL
+  SELECT bvid, reply_pos, c[i] || c[i + 1] FROM (SELECT *, unnest(range(1, len(c))) AS i FROM chars)
+), scores AS (
+  SELECT bvid, reply_pos, CASE WHEN count(log_ratio) = 0 THEN 0.5 ELSE 1 / (1 + exp(-sum(log_ratio))) END AS sent_score
+  FROM comments LEFT JOIN tokens USING (bvid, reply_pos) LEFT JOIN sentiment_weights USING (token) GROUP BY bvid, reply_pos
+)
+SELECT bvid, reply_pos, sent_score FROM scores
+"""
+
 RESOLVE_VIDEO_IDS_SQL = COMMENTS_SQL + """
 SELECT bvid, aid FROM ids
 """

@@ -8,7 +8,7 @@ stage after the scan (filter, dedupe, column expressions).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.numeric import round_half_even
@@ -43,6 +43,7 @@ NORMALIZED_COLUMNS = ["posting_id", "title", "company", "city", "edu", "exp", "s
 FEATURE_COLUMNS = ["posting_id", "edu_rank", "exp_rank", "salary_mid_w", "salary_mid_k", "direction", "n_skills",
                    "skill_flags", "city_tier"]
 SALARY_MODELS = {
+    "ridge": {"kind": "ols", "alpha": 1.0},
     "ols": {},
     "forest": {"numTrees": 400, "maxDepth": 8, "minInstancesPerNode": 5},
     "boosted": {"maxIter": 500, "maxDepth": 5, "stepSize": 0.05, "subsamplingRate": 0.8,
@@ -54,11 +55,19 @@ def raw_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "job_postings")
 
 
-def normalize_postings_from(raw: DataFrame) -> DataFrame:
+def usable_salary() -> Column:
+    """Whether a posting states a yearly salary within the bounds."""
     lo, hi = SALARY_BOUNDS
+    return F.coalesce((F.col("salary_year_avg") > F.lit(lo)) & (F.col("salary_year_avg") < F.lit(hi)), F.lit(False))
+
+
+def normalize_postings_from(raw: DataFrame) -> DataFrame:
+    return normalized_columns(raw.filter(F.col("job_title_short").isin(*AI_TITLES) & F.col("salary_year_avg").isNotNull() & usable_salary()))
+
+
+def normalized_columns(kept: DataFrame) -> DataFrame:
+    """The posting schema for the raw postings that were kept, each posting once."""
     salary = F.col("salary_year_avg")
-    kept = raw.filter(F.col("job_title_short").isin(*AI_TITLES) & salary.isNotNull()
-                      & (salary > F.lit(lo)) & (salary < F.lit(hi)))
     # Copies of a posting are identical, so filtering before the dedupe shuffle is exact and shrinks it.
     kept = kept.dropDuplicates(["posting_id"])
     monthly_k = round_half_even(salary / F.lit(12.0) / F.lit(1000.0), 1)
@@ -321,8 +330,8 @@ def salary_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def salary_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Holdout metrics of least squares, forest and boosted trees predicting mid salary; writes the holdout
-    predictions and the forest's top importances."""
+    """Holdout metrics of ridge regression, least squares, forest and boosted trees predicting mid salary; writes the
+    holdout predictions and the forest's top importances."""
     write_table(salary_model_predictions(spark, source_dir), output_path(spark, source_dir, "salary/predictions"))
     write_table(salary_model_importance(spark, source_dir), output_path(spark, source_dir, "salary/importance"))
     return rounded_metrics(salary_metrics(spark, source_dir)).select("model", F.col("n_test").cast("long"), "r2",
@@ -342,6 +351,22 @@ def salary_ridge_model(spark: SparkSession, source_dir: str, alpha: float = 1.0)
     return m.select(F.lit(f"ridge_{alpha:g}").alias("model"), F.col("n_test").cast("long"), "r2", "rmse", "mae")
 
 
+def fill_missing_salaries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stated and the predicted yearly salary of every AI-role posting.
+
+    Most postings state no salary, or one that can't be right. The salary model with the best holdout r2 predicts one for
+    each from what else it says, so that figures for cities or skills need not rest on the few that do. A tier or direction
+    that the model has not seen has no part in the prediction.
+    """
+    spec, fit = salary_fit(spark, source_dir)
+    best = salary_metrics(spark, source_dir).orderBy(F.col("r2").desc_nulls_last(), "model").first()["model"]
+    roles = raw_postings(spark, source_dir).filter(F.col("job_title_short").isin(*AI_TITLES)).withColumn(
+        "salary_year_avg", F.when(usable_salary(), F.col("salary_year_avg")))
+    data = with_features(features_from(normalized_columns(roles)), spec, "salary_mid_w", keep=["posting_id"])
+    return fit.models[best].transform(data).select(
+        "posting_id", F.col("label").alias("stated"), F.col("prediction").alias("predicted"), F.lit(best).alias("model"))
+
+
 def compare_salary_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """All salary models side by side with adjusted R² and the best one flagged."""
     spec, _ = salary_fit(spark, source_dir)
@@ -384,8 +409,18 @@ def insight_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select("section", F.col("rank").cast("int"), "key", "value")
 
 
-# Reference SQL (DuckDB) for the normalised postings and the raw-table summaries.
 ITEM_PATTERN_SQL = "''[^'']*''|\"[^\"]*\""
+
+
+def skill_list_sql(column: str) -> str:
+    """Reference SQL (DuckDB) list of the trimmed, non-blank skills in a column of list literals."""
+    literal = LIST_LITERAL.replace("*+", "*").replace("?+", "?").replace("'", "''")
+    items = f"list_transform(regexp_extract_all({column}, '{ITEM_PATTERN_SQL}', 0), lambda x: substr(x, 2, length(x) - 2))"
+    split = f"list_transform(string_split(array_to_string({items}, ', '), ','), lambda x: trim(x))"
+    return f"CASE WHEN regexp_full_match({column}, '{literal}') THEN list_filter({split}, lambda x: x <> '') ELSE [] END"
+
+
+# Reference SQL (DuckDB) for the normalised postings and the raw-table summaries.
 NORMALIZED_POSTINGS_SQL = """
 WITH u AS (SELECT DISTINCT ON (posting_id) * FROM job_postings ORDER BY posting_id),
 k AS (

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.numeric import clip, compound_adjust, nan_to_null, round_half_even
+from strata.functions.text import utrim
 from strata.operators.clean import impute_median
 from strata.operators.ml import (adjusted_r2, coefficient_table, fit_and_score, fit_once, holdout_flag, importance_table,
                                  numeric_spec, regression_metrics, rounded_metrics, with_features)
@@ -123,6 +124,20 @@ def population_change(spark: SparkSession, source_dir: str) -> DataFrame:
                            (F.col("change") < 0).alias("negative")).orderBy(F.col("change").asc_nulls_last(), "city")
 
 
+def population_change_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each city's population change against the year before, split into natural growth and migration.
+
+    Natural growth is what the year's rate (per thousand) makes of the previous population; what remains is migration. Years
+    whose previous year is missing, or has no population, have no row.
+    """
+    years = clean_panel(spark, source_dir).filter(F.col("resident_pop").isNotNull())
+    by_year = Window.partitionBy("city").orderBy("year")
+    before = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("resident_pop").over(by_year))
+    change, natural = F.col("resident_pop") - F.col("previous_pop"), F.col("previous_pop") * F.col("natural_growth_rate") / 1000
+    return years.withColumn("previous_pop", before).filter(F.col("previous_pop").isNotNull()).select(
+        "city", "year", "previous_pop", change.alias("change"), natural.alias("natural_change"), (change - natural).alias("migration"))
+
+
 def city_snapshot_2024(spark: SparkSession, source_dir: str, year: int = 2024) -> DataFrame:
     """Clean-panel rows of one year with a marker weight max(3 × population, 30)."""
     c = clean_panel(spark, source_dir).filter(F.col("year") == year)
@@ -238,6 +253,27 @@ def growth_factor_model(spark: SparkSession, source_dir: str) -> DataFrame:
                     F.col("n_test").cast("long"), "r2", "rmse", "mae", "adj_r2")
 
 
+def conform_metric_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Master table of all statistical figures: the current value of each series and year, traceable to its record.
+
+    A revised figure is filed as a further record with a larger id. The largest id that has a value counts, so that an empty
+    revision replaces nothing. Publishing dates, which are written in several ways, become dates.
+    """
+    series = ["dataset", "region_name", "stat_year", "metric_code", "breakdown"]
+    records = unique_records(read_table(spark, source_dir, "metric_records")).withColumn("value", nan_to_null("value"))
+    picked = F.struct("record_id", "value", "unit", "source_org", "source_publish_date", "verification_status")
+    current = records.groupBy(*series).agg(
+        F.count(F.lit(1)).alias("records"), F.max_by(picked, F.struct(F.col("value").isNotNull(), "record_id")).alias("r"),
+        F.min_by("value", F.when(F.col("value").isNotNull(), F.col("record_id"))).alias("first_value"))
+    written = utrim(F.col("r.source_publish_date"))
+    parts = [F.regexp_extract(written, pattern, 0) for pattern in (
+        r"^\d{4}-\d{1,2}-\d{1,2}$", r"^\d{4}/\d{1,2}/\d{1,2}$", r"^\d{4}年\d{1,2}月\d{1,2}日$")]
+    date = F.translate(F.concat(*parts), "/年月日", "---").try_cast("date")
+    table = current.select(*series, "records", "r.record_id", "r.value", "first_value", "r.unit", "r.source_org", date.alias("published"),
+                           F.lower(utrim(F.col("r.verification_status"))).alias("status"))
+    return write_and_read(spark, table, output_path(spark, source_dir, "metric_master"))
+
+
 # Reference SQL (DuckDB) for the panel and the record-level tables.
 # NaN test that also catches NaN payloads DuckDB's isnan misses in Parquet input.
 _NAN = "(isnan(value) OR (NOT isfinite(value) AND NOT isinf(value)))"
@@ -351,6 +387,15 @@ SELECT city, (SELECT first_year FROM bounds) AS first_year, (SELECT last_year FR
 FROM per
 """
 
+POPULATION_CHANGE_COMPONENTS_SQL = CLEAN_PANEL_SQL + """
+, pairs AS (
+  SELECT a.city, a.year, b.resident_pop AS previous_pop, a.resident_pop - b.resident_pop AS change,
+         b.resident_pop * a.natural_growth_rate / 1000 AS natural_change
+  FROM clean a JOIN clean b ON b.city = a.city AND b.year = a.year - 1
+)
+SELECT *, change - natural_change AS migration FROM pairs WHERE change IS NOT NULL
+"""
+
 CITY_SNAPSHOT_2024_SQL = CLEAN_PANEL_SQL + """
 SELECT city, urban_rate, natural_growth_rate, per_capita_gdp, resident_pop,
        CASE WHEN resident_pop IS NOT NULL THEN greatest(3 * resident_pop, 30) END AS weight
@@ -378,3 +423,21 @@ FROM s UNPIVOT INCLUDE NULLS (value FOR metric IN (resident_pop, natural_growth_
 """
 
 PANEL_CORRELATIONS_SQL = CLEAN_PANEL_SQL + corr_matrix_sql("clean", PANEL_INDICATORS)
+
+CONFORM_METRIC_RECORDS_SQL = r"""
+WITH u AS (
+  SELECT DISTINCT ON (record_id) * REPLACE (CASE WHEN isnan(value) THEN NULL ELSE value END AS value) FROM metric_records ORDER BY record_id
+), o AS (
+  SELECT *, count(*) OVER w AS records, row_number() OVER (w ORDER BY value IS NULL, record_id DESC) AS rn,
+         first_value(value) OVER (w ORDER BY value IS NULL, record_id) AS first_value
+  FROM u WINDOW w AS (PARTITION BY dataset, region_name, stat_year, metric_code, breakdown)
+), d AS (
+  SELECT *, regexp_extract_all(source_publish_date, '[0-9]+') AS p,
+         regexp_full_match(source_publish_date, '\s*([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}|[0-9]{4}年[0-9]{1,2}月[0-9]{1,2}日)\s*') AS ok
+  FROM o WHERE rn = 1
+)
+SELECT dataset, region_name, stat_year, metric_code, breakdown, records, record_id, value, first_value, unit, source_org,
+       CASE WHEN ok THEN TRY_CAST(p[1] || '-' || lpad(p[2], 2, '0') || '-' || lpad(p[3], 2, '0') AS DATE) END AS published,
+       lower(trim(verification_status)) AS status
+FROM d
+"""

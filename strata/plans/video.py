@@ -10,7 +10,7 @@ from strata.operators.relational import latest_per_key, top_rows
 from strata.operators.stats import (box_stats, box_stats_sql, corr_matrix, corr_matrix_sql, value_shares,
                                     zero_filled_counts)
 from strata.session import output_path
-from strata.sources.payloads import RANKING_BODY, flatten_ranking, with_envelope
+from strata.sources.payloads import RANKING_BODY, RANKING_ITEM, flatten_ranking, with_envelope
 from strata.sources.sinks import write_and_read, write_table
 from strata.sources.tables import read_table
 
@@ -110,8 +110,22 @@ def publish_hour_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return zero_filled_counts(v, "tname", "hour", "videos").select("tname", F.col("hour").cast("int"), "videos")
 
 
-def category_shares(spark: SparkSession, source_dir: str) -> DataFrame:
-    return value_shares(videos(spark, source_dir), "tname", "videos", "pct")
+def video_rank_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each video was listed on a board, how high, and how its views grew, over all stored ranking responses.
+
+    A response that was delivered again counts once, and so does a video that a response lists twice, at its better place.
+    """
+    env = with_envelope(read_table(spark, source_dir, "ranking_payloads"), RANKING_BODY).filter(F.col("outcome") == "accepted")
+    items = env.select("board", "snapshot_id", "fetched_at", F.posexplode("payload.data.list").alias("pos", "text")).withColumn(
+        "item", F.from_json("text", RANKING_ITEM))
+    listed = items.filter(F.col("item.bvid").isNotNull()).groupBy("board", F.col("item.bvid").alias("bvid"), "snapshot_id", "fetched_at").agg(
+        F.min(F.struct((F.col("pos") + 1).alias("rank"), F.col("item.stat.view").alias("view"))).alias("at"))
+    when = F.struct("fetched_at", "snapshot_id")
+    history = listed.groupBy("board", "bvid").agg(
+        F.count(F.lit(1)).alias("snapshots"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
+        F.min("at.rank").alias("best_rank"), F.min_by("at", when).alias("first"), F.max_by("at", when).alias("last"))
+    return history.select("board", "bvid", "snapshots", "first_seen", "last_seen", "best_rank", F.col("first.rank").alias("first_rank"),
+                          F.col("last.rank").alias("last_rank"), F.col("first.view").alias("first_view"), F.col("last.view").alias("last_view"))
 
 
 # Reference SQL (DuckDB) for the ranked-video table; the queries below build on it.
@@ -194,3 +208,19 @@ SELECT tname, n, q1, median, q3, low_whisker, high_whisker, outliers,
        CAST(row_number() OVER (ORDER BY median, tname NULLS FIRST) AS INTEGER) AS order_rank
 FROM bx
 """
+
+VIDEO_RANK_HISTORY_SQL = VIDEOS_SQL.split("WHERE u.pos <= 100")[0] + """
+), listed AS (
+  SELECT DISTINCT ON (board, bvid, snapshot_id) board, json_extract_string(item, '$.bvid') AS bvid, snapshot_id, items.fetched_at,
+         CAST(pos AS INTEGER) AS rank, TRY_CAST(json_extract(item, '$.stat.view') AS BIGINT) AS "view"
+  FROM items JOIN (SELECT DISTINCT snapshot_id, board FROM ranking_payloads) USING (snapshot_id)
+  WHERE json_extract_string(item, '$.bvid') IS NOT NULL ORDER BY board, bvid, snapshot_id, pos
+), o AS (
+  SELECT *, row_number() OVER (PARTITION BY board, bvid ORDER BY fetched_at, snapshot_id) AS up,
+         row_number() OVER (PARTITION BY board, bvid ORDER BY fetched_at DESC, snapshot_id DESC) AS down FROM listed
+)
+SELECT board, bvid, count(*) AS snapshots, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen, min(rank) AS best_rank,
+       max(rank) FILTER (up = 1) AS first_rank, max(rank) FILTER (down = 1) AS last_rank,
+       max("view") FILTER (up = 1) AS first_view, max("view") FILTER (down = 1) AS last_view
+FROM o GROUP BY board, bvid
+"""

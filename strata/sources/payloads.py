@@ -103,6 +103,11 @@ def explode_replies(df: DataFrame, replies_col: str = "replies", keys: list[str]
 LICENCE_NAMES = ["apache-2.0", "mit", "openrail", "cc-by-sa-4.0", "other", "gpl-3.0", "llama3", "llama2"]
 
 
+def entry_model(entry: str) -> Column:
+    """The name of a listed model: its modelId, or else its id; NULL if both are missing or empty."""
+    return F.coalesce(F.nullif(F.col(f"{entry}.modelId"), F.lit("")), F.nullif(F.col(f"{entry}.id"), F.lit("")))
+
+
 def flatten_catalog(catalog_payloads: DataFrame) -> DataFrame:
     """Accepted listing responses → one row per entry with model, task, counts, library, licence, tags, arxiv."""
     accepted = catalog_payloads.filter(catalog_outcome("body") == "accepted")
@@ -111,10 +116,9 @@ def flatten_catalog(catalog_payloads: DataFrame) -> DataFrame:
     entries = entries.withColumn("e", F.from_json("text", CATALOG_ENTRY))
     tags = F.col("e.tags")
     lower_tags_pred = (lambda t: F.lower(t).startswith("license:") | F.lower(t).isin(*LICENCE_NAMES))
-    model = F.coalesce(F.nullif(F.col("e.modelId"), F.lit("")), F.nullif(F.col("e.id"), F.lit("")))
     return (entries.select(
         "fetch_id", "direction", "fetched_at", "pos",
-        model.alias("model"),
+        entry_model("e").alias("model"),
         F.col("e.pipeline_tag").alias("task"),
         F.coalesce(F.col("e.downloads"), F.lit(0)).alias("downloads"),
         F.coalesce(F.col("e.likes"), F.lit(0)).alias("likes"),

@@ -23,6 +23,8 @@ TABLE_SCHEMAS: dict[str, str] = {
                     "job_location string, job_country string, job_schedule_type string, job_work_from_home boolean, "
                     "job_no_degree_mention boolean, job_posted_date timestamp, scraped_at timestamp, "
                     "salary_rate string, salary_year_avg double, salary_hour_avg double, job_skills string",
+    "word_frequencies": "word string, frequency long",
+    "sentiment_weights": "token string, log_ratio double",
 }
 
 

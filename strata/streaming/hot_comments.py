@@ -1,67 +1,33 @@
 """Hot-comment ingestion as a Structured Streaming job.
 
-Reply responses arrive as Parquet files in any order. A streaming aggregation keeps, per internal video
-id, the accepted response with the latest ``fetched_at`` (the state lives in the checkpoint, so a restart
-resumes where it stopped). Each micro-batch's changed videos are upserted into the comments table: the
-batch writes its rows to its own folder, replacing that folder if the batch is replayed, and readers
-take for each video the rows of its latest response. A later response for a video therefore replaces
-all earlier rows of that video, including with no rows when its reply list is empty.
+Reply responses arrive as Parquet files in any order. Each batch keeps the latest accepted response of every video it holds
+and puts it in the stored table of responses, unless that has a later one. A later response thus replaces all earlier rows of
+its video, including with no rows when its reply list is empty, and the table never holds more than one response a video.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from strata.plans.comments import COMMENT_COLUMNS, INGEST_HOT_COMMENTS_SQL, resolved_ids
+from strata.operators.relational import latest_per_key
+from strata.plans.comments import INGEST_HOT_COMMENTS_SQL, hot_comments_from, resolved_ids
 from strata.plans.video import videos
 from strata.session import output_path
-from strata.sources.payloads import flatten_replies
+from strata.sources.bucketed import BucketedTable
+from strata.sources.payloads import REPLY_ITEM, flatten_replies
 from strata.sources.tables import TABLE_SCHEMAS, read_table
 
+RESPONSES = f"oid long, fetched_at timestamp, replies array<struct<{REPLY_ITEM}>>"
 
-def latest_reply_stream(stream: DataFrame, max_n: int = 10) -> DataFrame:
-    """Streaming aggregation: per oid, the latest accepted response's first ``max_n`` replies."""
-    accepted = flatten_replies(stream, max_n)
-    latest = accepted.groupBy("oid").agg(F.max_by(F.struct("fetched_at", "replies"), F.col("fetched_at")).alias("r"))
-    return latest.select("oid", F.col("r.fetched_at").alias("fetched_at"), F.col("r.replies").alias("replies"))
 
-
-def upsert_batch(ids: DataFrame, table_path: str):
-    """foreachBatch writer: rows of the videos changed in this batch, one folder per batch id."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        linked = batch.join(ids, F.col("oid") == F.col("aid"), "inner")
-        rows = linked.select("bvid", "fetched_at", F.posexplode_outer("replies").alias("reply_pos", "r"))
-        rows = rows.select("bvid", "fetched_at", F.col("reply_pos").cast("int").alias("reply_pos"),
-                           F.col("r.ctime").alias("ctime"), F.col("r.like").alias("like"),
-                           F.col("r.member.uname").alias("uname"), F.col("r.content.message").alias("message"),
-                           F.col("r.rcount").alias("rcount"))
-        rows.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
-    return write
-
-
-def start_stream(spark: SparkSession, reply_source: str, ids: DataFrame, table_path: str, checkpoint: str,
-                 files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    reader = spark.readStream.schema(TABLE_SCHEMAS["reply_payloads"])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(reply_source)
-    writer = (latest_reply_stream(stream).writeStream.outputMode("update")
-              .foreachBatch(upsert_batch(ids, table_path)).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def read_comments_table(spark: SparkSession, table_path: str, ranked_videos: DataFrame) -> DataFrame:
-    """Current comments: per video, the rows written for its latest response."""
-    written = spark.read.parquet(table_path)
-    # One shuffle by video: each video's rows are its few replies per stored response.
-    latest = F.max("fetched_at").over(Window.partitionBy("bvid"))
-    current = written.withColumn("_latest", latest).filter(F.col("fetched_at") == F.col("_latest"))
-    current = current.filter(F.col("reply_pos").isNotNull()).dropDuplicates(["bvid", "reply_pos"])
-    current = current.join(ranked_videos.select("bvid"), "bvid", "left_semi")
-    return current.withColumn("data_source", F.lit("real")).select(*COMMENT_COLUMNS)
+def latest_responses(*responses: DataFrame) -> DataFrame:
+    """Per internal video id, the response with the latest fetched_at."""
+    every = responses[0]
+    for more in responses[1:]:
+        every = every.unionByName(more)
+    rows = every.select("oid", "fetched_at", F.col("fetched_at").alias("_at"), "replies")
+    return latest_per_key(rows, ["oid"], ["_at"], ["fetched_at", "replies"])
 
 
 def run_hot_comment_stream(spark: SparkSession, source_dir: str, reply_source: str, state_dir: str,
@@ -70,11 +36,15 @@ def run_hot_comment_stream(spark: SparkSession, source_dir: str, reply_source: s
 
     ``state_dir`` holds the checkpoint and the table; rerunning with the same folder resumes.
     """
-    ids = resolved_ids(read_table(spark, source_dir, "id_payloads"))
-    table_path, checkpoint = f"{state_dir}/comments", f"{state_dir}/checkpoint"
-    query = start_stream(spark, reply_source, ids, table_path, checkpoint, files_per_trigger)
+    reader = spark.readStream.schema(TABLE_SCHEMAS["reply_payloads"])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    table = BucketedTable(spark, f"{state_dir}/responses", RESPONSES, ["oid"])
+    query = flatten_replies(reader.parquet(reply_source)).writeStream.foreachBatch(
+        lambda batch, number: table.apply(latest_responses(batch), number, latest_responses)).option(
+        "checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
-    return read_comments_table(spark, table_path, videos(spark, source_dir))
+    return hot_comments_from(videos(spark, source_dir), resolved_ids(read_table(spark, source_dir, "id_payloads")), table.read())
 
 
 def stream_hot_comments(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import glob
 import math
 import os
+from datetime import UTC, datetime
 
 import duckdb
 
@@ -19,6 +20,8 @@ def duckdb_rows(source_dir: str, sql: str):
 
 
 def _norm(v):
+    if isinstance(v, datetime) and v.tzinfo:
+        return v.astimezone(UTC).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return None

@@ -113,13 +113,6 @@ def test_token_rules(spark):
     assert out == [["全市", "市人", "人口", "ai2024"]]
 
 
-def test_dictionary_segmentation_prefers_longest_word(spark):
-    from strata.plans.bulletins import segment_tokens
-    words = ["常住人口", "常住", "人口", "增加"]
-    out = one_col(spark, ["全市常住人口增加 AI 12"], "t string", segment_tokens(F.col("t"), words))
-    assert out == [["常住人口", "增加", "ai"]]
-
-
 def test_list_literals_of_any_length_and_with_escapes(spark):
     long = "[" + ", ".join(f"'skill {k}'" for k in range(20_000)) + "]"
     vals = [(long,), ("['a', 'b',]",), (r'''['it\'s', "x"]''',), (long[:-5],), ("[]",), ("[,]",), (None,)]

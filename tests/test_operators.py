@@ -250,34 +250,6 @@ def test_cross_tab_of_many_columns_is_whole(spark):
     assert tuple(got) == (36_000, 12_000, 12_000)
 
 
-def test_learned_dictionary_matches_brute_force(spark):
-    import re
-    from collections import Counter
-
-    from strata.plans.bulletins import learn_dictionary
-
-    # Made-up bulletin sentences for the test.
-    texts = ["常住人口增加，常住人口减少。", "常住人口稳定；城镇人口增加", "人口增加了，城镇化率提高", "城镇化率提高 GDP 5%"]
-    df = spark.createDataFrame(list(enumerate(texts)), "bulletin_id long, text string")
-    got = [(r["word"], r["c"], r["pmi"]) for r in learn_dictionary(df, min_count=2, min_pmi=0.5, size=50).collect()]
-
-    counts = Counter()
-    for t in texts:
-        for run in re.findall("[一-龥]+", t):
-            for n in range(1, 5):
-                counts.update(run[i:i + n] for i in range(len(run) - n + 1))
-    total = sum(c for g, c in counts.items() if len(g) == 1)
-    expected = []
-    for g, c in counts.items():
-        if len(g) >= 2 and c >= 2:
-            pmi = min(math.log(c * total / (counts[g[:k]] * counts[g[k:]])) for k in range(1, len(g)))
-            if pmi >= 0.5:
-                expected.append((g, c, pmi))
-    expected.sort(key=lambda x: (-x[1], x[0]))
-    assert [(g, c) for g, c, _ in got] == [(g, c) for g, c, _ in expected[:50]]
-    assert all(a[2] == pytest.approx(b[2]) for a, b in zip(got, expected))
-
-
 def test_box_stats_keep_the_null_group(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 2.0), ("a", None)], "g string, v double")
     assert {r.g: (r.n, r.median) for r in box_stats(df, "v", "g").collect()} == {None: (2, 2.0), "a": (1, 2.0)}

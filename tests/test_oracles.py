@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from strata.plans import bulletins, catalog, comments, intake, jobs, population, video
-from strata.streaming import hot_comments
+from strata.plans import bulletins, catalog, comments, intake, jobs, population, premiums, vacancies, video
+from strata.streaming import hot_comments, skill_demand
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -74,6 +74,15 @@ CASES = [
     (jobs.posting_features, jobs.POSTING_FEATURES_SQL),
     (catalog.catalog_feature_matrix, catalog.CATALOG_FEATURE_MATRIX_SQL),
     (jobs.posting_table_profile, jobs.POSTING_TABLE_PROFILE_SQL),
+    (premiums.salary_premiums, premiums.SALARY_PREMIUMS_SQL),
+    (skill_demand.stream_skill_demand, skill_demand.STREAM_SKILL_DEMAND_SQL),
+    (vacancies.link_reposted_vacancies, vacancies.LINK_REPOSTED_VACANCIES_SQL),
+    (population.population_change_components, population.POPULATION_CHANGE_COMPONENTS_SQL),
+    (population.conform_metric_records, population.CONFORM_METRIC_RECORDS_SQL),
+    (comments.pretrained_comment_sentiment, comments.PRETRAINED_COMMENT_SENTIMENT_SQL),
+    (video.video_rank_history, video.VIDEO_RANK_HISTORY_SQL),
+    (catalog.catalog_download_growth, catalog.CATALOG_DOWNLOAD_GROWTH_SQL),
+    (catalog.model_update_effect, catalog.MODEL_UPDATE_EFFECT_SQL),
 ]
 
 
