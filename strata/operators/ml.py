@@ -1,7 +1,7 @@
 """Feature encoding, hash-based holdout splits, MLlib regressors and their evaluation tables.
 
-Levels for one-hot encoding are the only thing collected to the driver (a bounded list of category
-values); fitting, scoring and metrics all run as Spark jobs.
+The names of the features, and thus the levels of one-hot encoded columns, are on the driver, as are the models; fitting,
+scoring and metrics all run as Spark jobs.
 """
 
 from __future__ import annotations
@@ -10,46 +10,57 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.numeric import round_half_even
+from strata.session import cut_lineage
 from strata.sources.tables import table_version
 
 
 @dataclass
 class FeatureSpec:
-    """Ordered feature names with the Column expression of each."""
-    names: list[str] = field(default_factory=list)
-    exprs: list[Column] = field(default_factory=list)
+    """Ordered features: one 0/1 feature for each level of the categorical columns, then the numbers.
+
+    ``levels`` has the categorical columns with their sorted levels; ``encoder`` makes a sparse vector of them, so that a
+    column may have any number of levels.
+    """
+    levels: dict[str, list[str]] = field(default_factory=dict)
+    encoder: PipelineModel | None = None
+    numbers: dict[str, Column] = field(default_factory=dict)
+
+    @property
+    def names(self) -> list[str]:
+        return [f"{column}_{level}" for column, levels in self.levels.items() for level in levels] + list(self.numbers)
 
     def add(self, name: str, expr: Column) -> None:
-        self.names.append(name)
-        self.exprs.append(expr.cast("double"))
+        self.numbers[name] = expr.cast("double")
 
 
-# Most levels one categorical column may bring to one-hot encoding (each becomes a feature column).
-MAX_LEVELS = 1000
+def _level(column: str) -> Column:
+    # MLlib names features by their level, and a name may not be empty.
+    return F.concat(F.lit("="), F.col(column).cast("string"))
 
 
-def observed_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list[str]:
-    """Sorted distinct non-NULL values of a low-cardinality column; at most ``max_levels + 1`` values reach the
-    driver, and more than ``max_levels`` is an error rather than an unbounded collect."""
-    levels = [r[0] for r in df.select(column).filter(F.col(column).isNotNull()).distinct().orderBy(column)
-              .limit(max_levels + 1).collect()]
-    if len(levels) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} levels; collapse rare levels before encoding")
-    return levels
+def one_hot_spec(df: DataFrame, categorical: Sequence[str]) -> FeatureSpec:
+    """``<col>_<level>`` 1.0/0.0 features for every observed level of each column, levels sorted, none dropped.
 
+    All columns are read in one pass. A row whose level is missing or was not observed has 0.0 in all of them.
+    """
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer
 
-def one_hot_spec(df: DataFrame, categorical: Sequence[str], spec: FeatureSpec | None = None) -> FeatureSpec:
-    """``<col>_<level>`` 1.0/0.0 indicators for every observed level of each column, levels sorted, none dropped."""
-    spec = spec or FeatureSpec()
-    for c in categorical:
-        for level in observed_levels(df, c):
-            spec.add(f"{c}_{level}", F.when(F.col(c) == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0)))
-    return spec
+    named = [f"_level_{k}" for k in range(len(categorical))]
+    rows = df.select(*(_level(c).alias(name) for c, name in zip(categorical, named)))
+    indexer = StringIndexer(inputCols=named, outputCols=[f"{n}_index" for n in named], stringOrderType="alphabetAsc", handleInvalid="keep").fit(rows)
+    levels = {c: [level[1:] for level in found] for c, found in zip(categorical, indexer.labelsArray)}
+    used = [n for n, found in zip(named, levels.values()) if found]
+    if not used:
+        return FeatureSpec(levels)
+    # The index kept for unknown levels comes last, and the encoder gives the last one no feature.
+    encoder = OneHotEncoder(inputCols=[f"{n}_index" for n in used], outputCols=[f"{n}_hot" for n in used], dropLast=True)
+    return FeatureSpec(levels, PipelineModel([indexer, encoder.fit(indexer.transform(rows.limit(1)))]))
 
 
 def numeric_spec(columns: Sequence[str], spec: FeatureSpec | None = None) -> FeatureSpec:
@@ -59,19 +70,24 @@ def numeric_spec(columns: Sequence[str], spec: FeatureSpec | None = None) -> Fea
     return spec
 
 
+def with_features(df: DataFrame, spec: FeatureSpec, target: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The features of ``spec`` as a vector ``features``, and ``label``."""
+    from pyspark.ml.feature import VectorAssembler, VectorSizeHint
+
+    parts = [f"_level_{k}_hot" for k, levels in enumerate(spec.levels.values()) if levels]
+    rows = df.select(*keep, *(_level(c).alias(f"_level_{k}") for k, c in enumerate(spec.levels)), F.col(target).cast("double").alias("label"),
+                     array_to_vector(F.array(*spec.numbers.values()).cast("array<double>")).alias("_numbers"))
+    if spec.encoder:
+        rows = spec.encoder.transform(rows)
+    sized = VectorSizeHint(inputCol="_numbers", size=len(spec.numbers), handleInvalid="optimistic").transform(rows)
+    return VectorAssembler(inputCols=[*parts, "_numbers"], outputCol="features", handleInvalid="keep").transform(sized).select(*keep, "features", "label")
+
+
 def long_matrix(df: DataFrame, key: Sequence[str] | str, spec: FeatureSpec, target: str) -> DataFrame:
     """One row per (key, feature) with 0-based ``feature_pos``, ``value`` and ``target``."""
     keys = [key] if isinstance(key, str) else list(key)
-    cells = [F.struct(F.lit(i).alias("feature_pos"), F.lit(n).alias("feature"), e.alias("value"))
-             for i, (n, e) in enumerate(zip(spec.names, spec.exprs))]
-    return df.select(*keys, F.col(target).cast("double").alias("target"), F.explode(F.array(*cells)).alias("c")) \
-        .select(*keys, "c.feature_pos", "c.feature", "c.value", "target")
-
-
-def with_features(df: DataFrame, spec: FeatureSpec, target: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Dense ``features`` vector column and ``label`` from the spec."""
-    return df.select(*keep, array_to_vector(F.array(*spec.exprs)).alias("features"),
-                     F.col(target).cast("double").alias("label"))
+    cells = with_features(df, spec, target, keep=keys).select(*keys, F.posexplode(vector_to_array("features")).alias("feature_pos", "value"), "label")
+    return cells.select(*keys, "feature_pos", F.get(F.lit(spec.names), "feature_pos").alias("feature"), "value", F.col("label").alias("target"))
 
 
 def holdout_flag(keys: Sequence[str] | str, fraction: float, seed: int = 42) -> Column:
@@ -98,7 +114,6 @@ class LeastSquares:
 
     def fit(self, train: DataFrame, features: str = "features", label: str = "label") -> "LeastSquaresModel":
         import numpy as np
-        from pyspark.ml.functions import vector_to_array
         from pyspark.ml.stat import Correlation, Summarizer
 
         both = F.concat(vector_to_array(F.col(features)), F.array(F.col(label).cast("double")))
@@ -150,8 +165,6 @@ class LeastSquaresModel:
         self.features = features
 
     def transform(self, df: DataFrame) -> DataFrame:
-        from pyspark.ml.functions import vector_to_array
-
         terms = F.zip_with(vector_to_array(F.col(self.features)), F.lit(self.coefficients.toArray().tolist()), lambda x, b: x * b)
         return df.withColumn("prediction", F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term))
 
@@ -215,13 +228,17 @@ def coefficient_table(spark, lr_model, names: Sequence[str]) -> DataFrame:
 
 
 def right_size(df: DataFrame, rows_per_partition: int = 100_000) -> DataFrame:
-    """Repartition a training set to about ``rows_per_partition`` rows per partition.
+    """Persist a training set with about ``rows_per_partition`` rows per partition; it is computed once.
 
     Iterative learners run several jobs per iteration; matching the partition count to the data keeps
     small fits from paying for idle tasks while large fits still spread over the cluster.
     """
-    n = df.count()
-    return df.repartition(max(1, -(-n // rows_per_partition)))
+    stored = df.persist()
+    n = stored.count()
+    sized = stored.repartition(max(1, -(-n // rows_per_partition))).persist()
+    sized.count()
+    stored.unpersist()
+    return sized
 
 
 @dataclass
@@ -235,7 +252,7 @@ class FittedModels:
 def fit_and_score(train: DataFrame, test: DataFrame, keys: Sequence[str], names: Sequence[str],
                   specs: dict[str, dict]) -> FittedModels:
     """Fit each model kind on ``train`` and score ``test``; returns the models and a long prediction table."""
-    train = right_size(train).persist()
+    train = right_size(train)
     models, preds = {}, []
     for name, params in specs.items():
         params = dict(params)
@@ -249,7 +266,8 @@ def fit_and_score(train: DataFrame, test: DataFrame, keys: Sequence[str], names:
         out = out.unionByName(p)
     n_train = train.count()
     train.unpersist()
-    return FittedModels(list(names), n_train, models, out)
+    # Metrics and reports read the predictions several times.
+    return FittedModels(list(names), n_train, models, cut_lineage(out))
 
 
 _FITS: dict = {}

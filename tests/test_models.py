@@ -173,3 +173,19 @@ def test_ridge_query_matches_numpy_on_the_same_split(spark, sf001):
     assert row["r2"] == pytest.approx(round(r2, 4), abs=1e-4)
     assert row["rmse"] == pytest.approx(round(float(np.sqrt((err ** 2).mean())), 4), abs=1e-3)
     assert row["mae"] == pytest.approx(round(float(np.abs(err).mean()), 4), abs=1e-3)
+
+
+def test_columns_with_very_many_missing_and_no_levels(spark):
+    from strata.operators.ml import LeastSquares
+
+    rows = [(k, f"v{k % 1500:04d}", ["", "b", None][k % 3], None, float(k % 1500 == 7)) for k in range(3000)]
+    df = spark.createDataFrame(rows, "id long, many string, few string, none string, y double")
+    spec = numeric_spec(["id"], one_hot_spec(df, ["many", "few", "none"]))
+    assert spec.names == [*(f"many_v{k:04d}" for k in range(1500)), "few_", "few_b", "id"]
+    cells = long_matrix(df.filter("id < 3"), "id", spec, "y").filter("value != 0").collect()
+    assert {(r["id"], r["feature"]) for r in cells} == {
+        (0, "many_v0000"), (0, "few_"), (1, "many_v0001"), (1, "few_b"), (1, "id"), (2, "many_v0002"), (2, "id")}
+    unseen = spark.createDataFrame([(0, "new", "new", "new", 0.0)], df.schema)
+    assert with_features(unseen, spec, "y").first()["features"].numNonzeros() == 0
+    model = LeastSquares(alpha=1e-6).fit(with_features(df, spec, "y"))
+    assert model.coefficients[7] == pytest.approx(1.0, abs=1e-2)

@@ -233,15 +233,6 @@ def test_naive_bayes_matches_brute_force(spark):
     assert scored[11] == 0.5 and scored[12] == 0.5
 
 
-def test_driver_side_value_lists_are_bounded(spark):
-    from strata.operators import ml
-
-    df = spark.range(0, 50).select(F.col("id").cast("string").alias("k"), (F.col("id") % 3).alias("g"))
-    assert len(ml.observed_levels(df, "k", max_levels=50)) == 50
-    with pytest.raises(ValueError):
-        ml.observed_levels(df, "k", max_levels=49)
-
-
 def test_cross_tab_of_many_columns_is_whole(spark):
     from strata.operators.stats import zero_filled_counts
 
