@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from strata.session import cut_lineage
 
 
-def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """``(keys..., _v, _c)``: how often each non-NULL value occurs in its group; stored, as several passes read it."""
-    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+def value_counts(df: DataFrame, keys: Sequence[str], value: str, nulls: bool = False) -> DataFrame:
+    """``(keys..., _v, _c)``: how often each value occurs in its group; stored, as several passes read it.
+
+    NULLs are left out unless ``nulls`` is set; they must be left out before quantiles are taken."""
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v"))
+    if not nulls:
+        vals = vals.filter(F.col("_v").isNotNull())
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     counts = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     return cut_lineage(counts.repartitionByRange(parts, *keys, "_v").withColumn("_pid", F.spark_partition_id()))

@@ -59,25 +59,27 @@ def extract_magnitude(tags: str = "tags", units: tuple[tuple[str, float], ...] =
     return out
 
 
+def clean_counts_from(cat: DataFrame) -> DataFrame:
+    """Labels filled, counts floored and their logarithms: the clean catalog but for the parameter sizes."""
+    count = lambda name: F.when(F.col(name) < 0, F.lit(0)).otherwise(F.col(name)).alias(name)
+    return cat.select("model", "task", count("downloads"), count("likes"), F.coalesce("library", F.lit("unknown")).alias("library"),
+                      F.coalesce("licence", F.lit("unknown")).alias("licence"), "arxiv", "tags").withColumns(
+        {f"log_{name}": F.log1p(F.col(name).cast("double")) for name in ("downloads", "likes")})
+
+
+def clean_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clean_counts_from(catalog(spark, source_dir)).drop("tags")
+
+
 def clean_catalog_from(cat: DataFrame) -> DataFrame:
     pairs = []
     for k, v in SIZE_LABEL_PARAMS.items():
         pairs += [F.lit(k), F.lit(v)]
     size_label = F.coalesce(F.nullif(F.regexp_extract("tags", r"size:([A-Za-z]+)", 1), F.lit("")), F.lit("unknown"))
-    staged = cat.select(
-        "model", "task",
-        F.when(F.col("downloads") < 0, F.lit(0)).otherwise(F.col("downloads")).alias("downloads"),
-        F.when(F.col("likes") < 0, F.lit(0)).otherwise(F.col("likes")).alias("likes"),
-        F.coalesce("library", F.lit("unknown")).alias("library"),
-        F.coalesce("licence", F.lit("unknown")).alias("licence"),
-        "arxiv", size_label.alias("size_label"), extract_magnitude().alias("_mag"))
-    staged = staged.withColumn("param_b", F.coalesce("_mag", F.try_element_at(F.create_map(*pairs), F.col("size_label"))))
-    median = median_of(staged, "param_b")
-    filled = staged.withColumn("param_b", F.coalesce("param_b", median))
-    return filled.select("model", "task", "downloads", "likes", "library", "licence", "arxiv", "size_label", "param_b",
-                         F.log1p(F.col("downloads").cast("double")).alias("log_downloads"),
-                         F.log1p(F.col("likes").cast("double")).alias("log_likes"),
-                         F.log1p("param_b").alias("log_param"))
+    staged = clean_counts_from(cat).withColumn("size_label", size_label).withColumn(
+        "param_b", F.coalesce(extract_magnitude(), F.try_element_at(F.create_map(*pairs), F.col("size_label"))))
+    filled = staged.withColumn("param_b", F.coalesce("param_b", median_of(staged, "param_b")))
+    return filled.withColumn("log_param", F.log1p("param_b")).select(*CLEAN_COLUMNS)
 
 
 def clean_catalog_df(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,7 +93,7 @@ def clean_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def task_popularity_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per task: Pearson r of log downloads and log likes, and Spearman r of the raw counts."""
-    c = clean_catalog_df(spark, source_dir).withColumn("task_key", F.coalesce("task", F.lit("\u0000null")))
+    c = cut_lineage(clean_counts(spark, source_dir).select("task", "downloads", "likes", "log_downloads", "log_likes")).withColumn("task_key", F.coalesce("task", F.lit("\u0000null")))
     ranked = average_ranks_of(c, "task_key", [("downloads", "rank_d"), ("likes", "rank_l")])
     g = ranked.groupBy("task_key").agg(F.first("task").alias("task"), F.count(F.lit(1)).alias("n"),
                                        pearson("log_downloads", "log_likes").alias("p"),
@@ -101,14 +103,14 @@ def task_popularity_correlation(spark: SparkSession, source_dir: str) -> DataFra
 
 def catalog_log_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log downloads and log likes of every model, with the Pearson r of both over the model's task."""
-    c = clean_catalog_df(spark, source_dir).select("model", "task", "log_downloads", "log_likes")
+    c = cut_lineage(clean_counts(spark, source_dir).select("model", "task", "log_downloads", "log_likes"))
     r = c.groupBy(F.col("task").alias("_task")).agg(round_half_even(pearson("log_downloads", "log_likes"), 4).alias("pearson_log"))
     return c.join(r, F.col("task").eqNullSafe(F.col("_task"))).drop("_task")
 
 
 def top_libraries_per_task(spark: SparkSession, source_dir: str, k: int = 8) -> DataFrame:
     """The ``k`` most frequent libraries per task with their share of the task's models."""
-    c = clean_catalog_df(spark, source_dir)
+    c = clean_counts(spark, source_dir)
     counts = c.groupBy("task", "library").agg(F.count(F.lit(1)).alias("models"))
     counts = counts.withColumn("_task_n", F.sum("models").over(Window.partitionBy("task")))
     top = top_per_group(counts, "task", [F.col("models").desc(), F.col("library").asc()], k)
@@ -118,7 +120,7 @@ def top_libraries_per_task(spark: SparkSession, source_dir: str, k: int = 8) ->
 
 def licence_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     """Frequency and percentage of each licence value (compared exactly) per task."""
-    c = clean_catalog_df(spark, source_dir)
+    c = clean_counts(spark, source_dir)
     counts = c.groupBy("task", "licence").agg(F.count(F.lit(1)).alias("models"))
     share = F.col("models") / F.sum("models").over(Window.partitionBy("task")) * F.lit(100.0)
     return counts.select("task", "licence", "models", round_half_even(share, 1).alias("pct"))
@@ -149,7 +151,7 @@ def task_year_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def catalog_task_medians(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per task: models, exact median downloads and likes, mean downloads, share with a paper link."""
-    c = clean_catalog_df(spark, source_dir).withColumn("task_key", F.coalesce("task", F.lit("\u0000null")))
+    c = cut_lineage(clean_counts(spark, source_dir).select("task", "downloads", "likes", "arxiv")).withColumn("task_key", F.coalesce("task", F.lit("\u0000null")))
     plain = c.groupBy("task_key").agg(F.first("task").alias("task"), F.count(F.lit(1)).alias("models"),
                                       F.avg("downloads").alias("mean_downloads"),
                                       F.avg(F.col("arxiv").cast("double")).alias("arxiv_share"))

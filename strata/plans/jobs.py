@@ -18,7 +18,7 @@ from strata.functions.text import (LIST_LITERAL, count_items, join_items, keywor
 from strata.operators.ml import (FeatureSpec, LeastSquares, adjusted_r2, coefficient_table, fit_and_score, fit_once,
                                  holdout_flag, importance_table, long_matrix, numeric_spec, one_hot_spec,
                                  regression_metrics, rounded_metrics, with_features)
-from strata.operators.quantiles import group_quantile_columns
+from strata.operators.quantiles import quantiles_of_counts, value_counts
 from strata.operators.relational import top_per_group, top_rows, union_all
 from strata.operators.stats import (box_stats, box_stats_sql, complete_domain, histogram, histogram_sql, kde_curve, null_profile,
                                     zero_filled_counts)
@@ -118,9 +118,9 @@ def posting_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def salary_by_direction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Postings, mean and exact median yearly salary per direction, sorted by mean."""
-    f = features(spark, source_dir)
-    g = f.groupBy("direction").agg(F.count(F.lit(1)).alias("postings"), F.avg("salary_mid_w").alias("m")) \
-        .join(group_quantile_columns(f, ["direction"], "salary_mid_w", {"md": 0.5}), "direction", "left")
+    counts = value_counts(features(spark, source_dir), ["direction"], "salary_mid_w")
+    g = counts.groupBy("direction").agg(F.sum("_c").alias("postings"), (F.sum(F.col("_v") * F.col("_c")) / F.sum("_c")).alias("m")) \
+        .join(quantiles_of_counts(counts, ["direction"], [0.5]).select("direction", F.col("q").alias("md")), "direction")
     return g.select("direction", "postings", round_half_even("m", 2).alias("mean_salary_w"),
                     round_half_even("md", 2).alias("median_salary_w")).orderBy(F.col("mean_salary_w").desc(), "direction")
 
@@ -193,13 +193,13 @@ def unique_raw(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def company_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Postings, salary coverage, exact median salary and share of all postings per company."""
-    raw = unique_raw(spark, source_dir).select(F.coalesce("company_name", F.lit("\u0000null")).alias("_company"),
-                                               "company_name", "salary_year_avg")
-    g = raw.groupBy("_company").agg(F.first("company_name").alias("company_name"), F.count(F.lit(1)).alias("postings"),
-                                    F.count("salary_year_avg").alias("with_salary"))
-    med = group_quantile_columns(raw, ["_company"], "salary_year_avg", {"median_salary": 0.5})
+    raw = unique_raw(spark, source_dir).select("company_name", "salary_year_avg")
+    # The counts by company and salary hold all that is asked for, so the postings are read once.
+    counts = value_counts(raw, ["company_name"], "salary_year_avg", nulls=True)
+    g = counts.groupBy("company_name").agg(F.sum("_c").alias("postings"), F.sum(F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(0)).alias("with_salary"))
+    med = quantiles_of_counts(counts.filter(F.col("_v").isNotNull()), ["company_name"], [0.5]).select(F.col("company_name").alias("_company"), F.col("q").alias("median_salary"))
     total = g.agg(F.sum("postings").alias("_total"))
-    return g.join(med, "_company", "left").crossJoin(F.broadcast(total)).select(
+    return g.join(med, F.col("company_name").eqNullSafe(F.col("_company")), "left").crossJoin(F.broadcast(total)).select(
         "company_name", "postings", "with_salary", "median_salary", (F.col("postings") / F.col("_total")).alias("share"))
 
 

@@ -80,19 +80,23 @@ def build_population_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_and_read(spark, table, output_path(spark, source_dir, "panel")).select(*PANEL_COLUMNS)
 
 
-def clean_panel_from(p: DataFrame) -> DataFrame:
-    clipped = p.withColumns({c: clip(c, lo, hi) for c, (lo, hi) in CLIP_BOUNDS.items()})
-    filled = impute_median(clipped, MONEY)
-    floored = filled.withColumns({m: clip(m, 0, None) for m in MONEY})
-    first = latest_per_key(floored, ["city", "year"], ["record_id"], [c for c in PANEL_COLUMNS if c not in ("city", "year")],
-                           smallest=True)
-    return first.select(*CLEAN_COLUMNS)
+def clean_panel_from(p: DataFrame, money: bool = True) -> DataFrame:
+    clean = p.withColumns({c: clip(c, lo, hi) for c, (lo, hi) in CLIP_BOUNDS.items()})
+    columns = [c for c in CLEAN_COLUMNS if money or c not in MONEY]
+    if money:
+        clean = impute_median(clean, MONEY).withColumns({m: clip(m, 0, None) for m in MONEY})
+    return latest_per_key(clean, ["city", "year"], ["record_id"], columns, smallest=True).select(*columns)
 
 
 def clean_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_panel_from(cut_lineage(panel(spark, source_dir)))
 
 
+def clean_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clean panel without money, whose gaps take a pass of their own to fill."""
+    return clean_panel_from(panel(spark, source_dir), money=False)
+
+
 def clean_population_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clip, fill money with medians, floor at zero, keep the first record per city and year; writes the clean
     panel and the missing-cell counts before and after."""
@@ -115,7 +119,7 @@ def panel_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def population_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Change in mean resident population per city between the table's first and last year."""
-    by_year = clean_panel(spark, source_dir).groupBy("city", "year").agg(F.avg("resident_pop").alias("_mean"))
+    by_year = clean_indicators(spark, source_dir).groupBy("city", "year").agg(F.avg("resident_pop").alias("_mean"))
     bounds = by_year.agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))  # one row
     at = lambda y: F.max(F.when(F.col("year") == F.col(y), F.col("_mean")))
     per_city = by_year.crossJoin(F.broadcast(bounds)).groupBy("city", "first_year", "last_year").agg(
@@ -130,7 +134,7 @@ def population_change_components(spark: SparkSession, source_dir: str) -> DataFr
     Natural growth is what the year's rate (per thousand) makes of the previous population; what remains is migration. Years
     whose previous year is missing, or has no population, have no row.
     """
-    years = clean_panel(spark, source_dir).filter(F.col("resident_pop").isNotNull())
+    years = clean_indicators(spark, source_dir).filter(F.col("resident_pop").isNotNull())
     by_year = Window.partitionBy("city").orderBy("year")
     before = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("resident_pop").over(by_year))
     change, natural = F.col("resident_pop") - F.col("previous_pop"), F.col("previous_pop") * F.col("natural_growth_rate") / 1000
@@ -148,13 +152,13 @@ def city_snapshot_2024(spark: SparkSession, source_dir: str, year: int = 2024) -
 def panel_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Long series per city and metric; years a city lacks give no rows, NULL values are kept."""
     metrics = ["resident_pop", "natural_growth_rate", "age_65_plus", "urban_rate", "birth_rate"]
-    return clean_panel(spark, source_dir).unpivot(["city", "year"], metrics, "metric", "value") \
+    return clean_indicators(spark, source_dir).unpivot(["city", "year"], metrics, "metric", "value") \
         .select("city", "metric", "year", "value")
 
 
 def panel_city_means(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per city: rows and means of the main indicators, with the growth range."""
-    return clean_panel(spark, source_dir).groupBy("city").agg(
+    return clean_indicators(spark, source_dir).groupBy("city").agg(
         F.count(F.lit(1)).alias("years"), F.avg("resident_pop").alias("mean_pop"), F.avg("birth_rate").alias("mean_birth"),
         F.avg("death_rate").alias("mean_death"), F.avg("natural_growth_rate").alias("mean_growth"),
         F.avg("urban_rate").alias("mean_urban"), F.min("natural_growth_rate").alias("min_growth"),
@@ -181,7 +185,7 @@ def national_age_structure(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def panel_growth_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Negative-growth rows and mean, exact median and maximum of the growth rate."""
-    g = clean_panel(spark, source_dir).filter(F.col("natural_growth_rate").isNotNull())
+    g = clean_indicators(spark, source_dir).filter(F.col("natural_growth_rate").isNotNull())
     v = F.col("natural_growth_rate")
     return g.agg(F.count_if(v < 0).alias("negative_rows"), F.avg(v).alias("mean_value"),
                  median_of(g, "natural_growth_rate").alias("median_value"), F.max(v).alias("max_value"),
