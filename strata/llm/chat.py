@@ -52,7 +52,7 @@ def parse(text: str) -> list[tuple[str, str]]:
     """The turns of a formatted text."""
     turns, at = [], 0
     while at < len(text):
-        head = text.index("|>", at)
+        head = text.index("|>", at + 2)
         end = text.index("<|end|>\n", head + 2)
         turns.append((unescape(text[at + 2:head]), unescape(text[head + 2:end])))
         at = end + len("<|end|>\n")

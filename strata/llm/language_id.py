@@ -20,8 +20,10 @@ from strata.llm.tables import bound_batches, read_table, small_batches
 
 #: The sample of a language: so many documents at most, and so many characters from each.
 SAMPLE_DOCS, SAMPLE_CHARS = 200, 120
-#: Letters with a symbol of their own; rarer ones share the other symbols.
-OWN_LETTERS, SHARED = 48, 15
+#: Letters have a symbol of their own from the most frequent on until they make up this share of the samples, as far as a
+#: byte can tell them apart; rarer ones share the other symbols.
+OWN_SHARE, SHARED = 0.9995, 15
+MOST_LETTERS = 255 - SHARED - 1
 #: Texts are parsed in blocks of so many characters, side by side.
 BLOCK = 512
 #: The label of texts without letters.
@@ -83,10 +85,13 @@ class LanguageModel:
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         letters = Counter(c for _, text in samples for c in text.lower() if c.isalpha())
+        ranked = sorted(letters.items(), key=lambda x: (-x[1], x[0]))
+        enough = int(np.searchsorted(np.cumsum([n for _, n in ranked]), OWN_SHARE * letters.total())) + 1 if ranked else 0
+        own_letters = min(enough, len(ranked), MOST_LETTERS)
         points = np.arange(0x110000, dtype=np.int32)
         alphabetic = np.fromiter((chr(c).isalpha() for c in range(0x110000)), dtype=bool, count=0x110000)
-        self.symbols = np.where(alphabetic, 1 + OWN_LETTERS + points % SHARED, 0).astype(np.uint8)
-        for k, (letter, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:OWN_LETTERS]):
+        self.symbols = np.where(alphabetic, 1 + own_letters + points % SHARED, 0).astype(np.uint8)
+        for k, (letter, _) in enumerate(ranked[:own_letters]):
             for form in {letter, letter.upper()}:
                 if len(form) == 1:
                     self.symbols[ord(form)] = 1 + k
@@ -95,7 +100,7 @@ class LanguageModel:
         for language in self.languages:
             own = [text for of, text in samples if of == language]
             kept = own[:max(1, len(own) * 9 // 10)]
-            automaton = SuffixAutomaton(self.encode(" ".join(kept)), 1 + OWN_LETTERS + SHARED)
+            automaton = SuffixAutomaton(self.encode(" ".join(kept)), 1 + own_letters + SHARED)
             self.automata.append(automaton)
             test = self.encode(" ".join(own[len(kept):] or own))
             self.usual.append(float(self._phrases(automaton, [test])[0]) / max(1, len(test)))
@@ -155,10 +160,13 @@ def held_out(doc_id: Column) -> Column:
 
 
 def training_samples(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS) -> tuple[tuple[str, str], ...]:
-    """Labelled text to learn from: ``sample_chars`` characters of at most ``sample_docs`` documents of each language."""
+    """Labelled text to learn from: ``sample_chars`` characters of at most ``sample_docs`` documents of each language.
+
+    They are taken from anywhere in a document, so that what documents commonly begin with has no special weight."""
     known = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "text")
-    chosen = known.select("lang", "doc_id", F.substring("text", 1, sample_chars).alias("text")).withColumn(
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.lit(1), F.length("text") - sample_chars + 1)).cast("int") + 1
+    chosen = known.select("lang", "doc_id", F.substring("text", start, F.lit(sample_chars)).alias("text")).withColumn(
         "place", F.row_number().over(order)).where(F.col("place") <= sample_docs)
     return tuple(sorted((r["lang"], r["text"]) for r in chosen.select("lang", "text").collect()))
 

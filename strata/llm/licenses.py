@@ -52,7 +52,8 @@ def postfix(expression: str) -> list[str]:
 
     ``with`` binds more tightly than ``and``, and that more than ``or``. Names and operators are lower-cased.
     """
-    valid, output, waiting, operand, at = [], [], [], True, 0
+    output, waiting, operand, opened, at = [], [], True, 0, 0
+    valid, rest = 0, []  # the longest valid expression: so much of the output, and the operators then waiting
     for found in _TOKEN.finditer(expression):
         token = found[0].lower()
         if expression[at:found.start()].strip():
@@ -60,7 +61,9 @@ def postfix(expression: str) -> list[str]:
         at = found.end()
         if token == "(" and operand:
             waiting.append(token)
-        elif token == ")" and not operand and "(" in waiting:
+            opened += 1
+        elif token == ")" and not operand and opened:
+            opened -= 1
             while waiting[-1] != "(":
                 output.append(waiting.pop())
             waiting.pop()
@@ -74,9 +77,9 @@ def postfix(expression: str) -> list[str]:
             operand = False
         else:
             break
-        if not operand and "(" not in waiting:
-            valid = output + waiting[::-1]
-    return valid
+        if not operand and not opened:
+            valid, rest = len(output), waiting[::-1]
+    return output[:valid] + rest
 
 
 def evaluate(expression: list[str]) -> tuple[set[str], float]:

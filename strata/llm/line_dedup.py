@@ -99,8 +99,10 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     places = keyed.select("_line_doc", "_line_text", F.posexplode("line_keys").alias("place", "line_key")).join(
         broadcast_if_small(runs.repeated()), "line_key").groupBy("_line_doc", "_line_text").agg(
         F.collect_set("place").alias("dropped_lines"))
-    marked = docs.join(places, F.col("doc_id").eqNullSafe(F.col("_line_doc")) & (F.xxhash64("text") == F.col("_line_text")), "left").select(
-        *(f"`{c}`" for c in docs.columns), F.size(F.split(F.coalesce("text", F.lit("")), "\n", -1)).cast("long").alias("n_lines"),
+    row = F.col("row")  # apart from the columns of the other side, whatever the names of its own
+    marked = docs.select(F.struct("*").alias("row")).join(
+        places, row["doc_id"].eqNullSafe(F.col("_line_doc")) & (F.xxhash64(row["text"]) == F.col("_line_text")), "left").select(
+        *(row[c].alias(c) for c in docs.columns), F.size(F.split(F.coalesce(row["text"], F.lit("")), "\n", -1)).cast("long").alias("n_lines"),
         F.sort_array("dropped_lines").alias("dropped_lines"))
     return marked.mapInArrow(_without, marked.schema)
 

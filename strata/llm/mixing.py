@@ -17,6 +17,7 @@ from strata.llm.tables import read_table
 from strata.session import cut_lineage
 
 _WORDS = r"[^\x20\x09-\x0D]+"
+_SPACE = r"[\x20\x09-\x0D]"
 #: Groups that a source's seeded order is divided into, to find the place where its fractional repetition ends.
 _GROUPS = 4096
 
@@ -57,7 +58,7 @@ def mixture(docs: DataFrame, share: float = 1.5, most_epochs: float = 2.0, weigh
     takes from the document, repeats counted. A source's taken words add up to its target but for rounding. Rows that
     are equal in doc_id and text share the end of a fractional repetition. Reruns agree.
 
-    Input columns with the names of added ones are replaced.
+    Input columns with the names of added ones are replaced; all others come back as they are, whatever their names.
     """
     spark = docs.sparkSession
     docs = docs.drop("size", "source_size", "target", "taken")
@@ -90,27 +91,28 @@ def mixture(docs: DataFrame, share: float = 1.5, most_epochs: float = 2.0, weigh
     ends = F.broadcast(ends)
 
     place = F.col("_place")
-    rows = docs.withColumns({"size": size, "_place": order}).join(plan, F.col("source").eqNullSafe(F.col("_mix_source")), "left").join(
+    rows = docs.select(F.struct("*").alias("row"), "source", size.alias("size"), order.alias("_place")).join(plan, F.col("source").eqNullSafe(F.col("_mix_source")), "left").join(
         ends, F.col("source").eqNullSafe(F.col("_end_source")), "left")
     extra = F.when(place < F.col("_end"), F.col("size")).when(place == F.col("_end"), F.round(F.col("size") * F.col("_part_of_end"))).otherwise(0)
-    return rows.select(*(f"`{c}`" for c in docs.columns), "size", "source_size", "target",
+    return rows.select(*(F.col("row")[c].alias(c) for c in docs.columns), "size", "source_size", "target",
                        (F.col("_epochs") * F.col("size") + extra).cast("long").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of a mixture: ``docs`` with each row repeated as often as the mixture takes it.
 
-    A document that is taken in part appears with its first words, joined by single spaces. Documents without words
+    A document that is taken in part ends after the last word taken, and is otherwise unchanged. Documents without words
     appear once. ``options`` are those of :func:`mixture`.
     """
-    found = mixture(docs, **options)
+    found = mixture(docs.select(F.struct("*").alias("document"), "doc_id", "text", "source"), **options)
     copies = F.when(F.col("size") == 0, F.array(F.lit(0).cast("long"))).otherwise(F.filter(
         F.transform(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.greatest("size", F.lit(1)))),
                     lambda k: F.least("size", F.col("taken") - k * F.col("size"))), lambda words: words > 0))
-    part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(_WORDS), F.lit(0)), 1, F.col("_words").cast("int")), " ")
-    rows = found.withColumn("_words", F.explode(copies))
-    text = F.when(F.col("_words") < F.col("size"), part).otherwise(F.col("text"))
-    return rows.select(*(text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns))
+    words = F.regexp_extract_all("text", F.lit(f"{_SPACE}*+{_WORDS}"), F.lit(0))  # each with the white space before it
+    part = F.array_join(F.slice(words, 1, F.col("words").cast("int")), "")
+    rows = found.withColumn("words", F.explode(copies))
+    text = F.when(F.col("words") < F.col("size"), part).otherwise(F.col("text"))
+    return rows.select(*((text if c == "text" else F.col("document")[c]).alias(c) for c in docs.columns))
 
 
 def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -178,9 +178,9 @@ def keep_one_of_each(docs: DataFrame, percent: int = 75, width: int = 5) -> Data
     """
     kept = near_duplicates(docs, percent, width).where("kept and doc_id is not null").select(
         F.col("doc_id").alias("kept_id")).distinct()
-    row = Window.partitionBy("kept_id").orderBy(F.col("text").asc_nulls_last())
-    known = docs.join(kept, F.col("doc_id") == F.col("kept_id")).withColumn("copy_row", F.row_number().over(row))
-    return known.where("copy_row = 1").select(*(known[c] for c in docs.columns)).union(docs.where("doc_id is null"))
+    order = Window.partitionBy("kept_id").orderBy(F.col("row.text").asc_nulls_last())
+    known = docs.select(F.struct("*").alias("row")).join(kept, F.col("row.doc_id") == F.col("kept_id")).withColumn("copy_row", F.row_number().over(order))
+    return known.where("copy_row = 1").select(*(F.col("row")[c].alias(c) for c in docs.columns)).union(docs.where("doc_id is null"))
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:

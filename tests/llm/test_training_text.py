@@ -235,3 +235,33 @@ def test_documents_stay_without_labelled_text(spark, docs):
     found = keep_known_languages(spark, unlabelled, "").collect()
     assert Counter(r.doc_id for r in found) == lettered and {r.lang for r in found} == {None}
     assert Counter(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == lettered
+
+
+def test_columns_with_clashing_names_come_back_unchanged(spark):
+    names = ["kept_id", "copy_row", "row", "_line_doc", "_line_text", "_words", "words", "_place", "_epochs", "document"]
+    text = "one  two\n\nthree four\tfive six seven"
+    rows = spark.createDataFrame([(k, text.replace("one", f"w{k}"), "s", *range(len(names))) for k in range(12)],
+                                 ", ".join(["doc_id long", "text string", "source string", *(f"`{n}` int" for n in names)]))
+    others = lambda found: {tuple(r)[3:3 + len(names)] for r in found.collect()}
+    assert others(keep_one_of_each(rows)) == others(drop_repeated_lines(rows)) == others(mixture(rows)) == {tuple(range(len(names)))}
+    mixed = mixed_documents(rows.withColumn("size", F.lit("own")), share=0.5)
+    assert mixed.columns[-1] == "size" and {r["size"] for r in mixed.collect()} == {"own"} and others(mixed) == {tuple(range(len(names)))}
+    texts = {r.doc_id: r.text for r in rows.collect()}
+    assert all(texts[r.doc_id].startswith(r.text) for r in mixed.collect()) and any(r.text != texts[r.doc_id] for r in mixed.collect())
+
+
+def test_roles_that_look_like_marks_and_long_expressions():
+    assert parse(render([(">x", "a"), ("|>", "b"), ("", "c")])[0]) == [(">x", "a"), ("|>", "b"), ("", "c")]
+    names = [f"n{k}" for k in range(50_000)]
+    assert len(postfix(" or ".join(names))) == 99_999 and postfix("mit and (" + "(" * 50_000) == ["mit"]
+
+
+def test_languages_of_several_scripts(spark):
+    """Held-out texts in made-up words of six languages, two of which share a script."""
+    draw = np.random.default_rng(4)
+    scripts = {"la": "abcdefgh", "lb": "efghijkl", "el": "αβγδεζηθ", "ru": "абвгдежз", "ar": "ابتثجحخد", "zh": "".join(map(chr, range(0x4E00, 0x4F00)))}
+    parts = {lang: ["".join(draw.choice(list(letters), 3)) for _ in range(40)] for lang, letters in scripts.items()}
+    rows = [(k, "0123 " * 30 + " ".join("".join(draw.choice(parts[lang], 2)) for _ in range(60)), lang) for k, lang in enumerate(list(scripts) * 60)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify_languages(labelled, training_samples(labelled)).where("crc32(cast(cast(doc_id as string) as binary)) % 3 = 1").collect()
+    assert len(found) > 90 and sum(r.lang == r.lang_pred for r in found) >= 0.98 * len(found)
