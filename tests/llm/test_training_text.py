@@ -244,7 +244,7 @@ def test_columns_with_clashing_names_come_back_unchanged(spark):
                                  ", ".join(["doc_id long", "text string", "source string", *(f"`{n}` int" for n in names)]))
     others = lambda found: {tuple(r)[3:3 + len(names)] for r in found.collect()}
     assert others(keep_one_of_each(rows)) == others(drop_repeated_lines(rows)) == others(mixture(rows)) == {tuple(range(len(names)))}
-    mixed = mixed_documents(rows.withColumn("size", F.lit("own")), share=0.5)
+    mixed = mixed_documents(rows.withColumn("size", F.lit("own")), share=0.45)
     assert mixed.columns[-1] == "size" and {r["size"] for r in mixed.collect()} == {"own"} and others(mixed) == {tuple(range(len(names)))}
     texts = {r.doc_id: r.text for r in rows.collect()}
     assert all(texts[r.doc_id].startswith(r.text) for r in mixed.collect()) and any(r.text != texts[r.doc_id] for r in mixed.collect())
