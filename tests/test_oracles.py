@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from strata.plans import bulletins, catalog, comments, intake, jobs, population, premiums, vacancies, video
+from strata.plans import bulletins, catalog, comments, intake, jobs, population, premiums, stated_figures, vacancies, video
 from strata.streaming import hot_comments, skill_demand
 from tests.oracle import assert_same_rows
 
@@ -80,6 +80,7 @@ CASES = [
     (population.population_change_components, population.POPULATION_CHANGE_COMPONENTS_SQL),
     (population.conform_metric_records, population.CONFORM_METRIC_RECORDS_SQL),
     (comments.pretrained_comment_sentiment, comments.PRETRAINED_COMMENT_SENTIMENT_SQL),
+    (stated_figures.bulletin_figure_check, stated_figures.BULLETIN_FIGURE_CHECK_SQL),
     (video.video_rank_history, video.VIDEO_RANK_HISTORY_SQL),
     (catalog.catalog_download_growth, catalog.CATALOG_DOWNLOAD_GROWTH_SQL),
     (catalog.model_update_effect, catalog.MODEL_UPDATE_EFFECT_SQL),
