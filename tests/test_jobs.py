@@ -99,7 +99,9 @@ def test_catalog_top_models_and_medians(spark, sf001):
 def test_salary_models_outputs(spark, sf001):
     preds = jobs.salary_model_predictions(spark, sf001)
     metrics = {r.model: r for r in jobs.salary_model(spark, sf001).collect()}
-    assert set(metrics) == {"ols", "forest", "boosted"}
+    assert set(metrics) == {"ridge", "ols", "forest", "boosted"}
+    ridge = jobs.salary_ridge_model(spark, sf001).first()
+    assert all(math.isclose(metrics["ridge"][k], ridge[k], abs_tol=1e-3) for k in ("n_test", "r2", "rmse", "mae"))
     for name, m in metrics.items():
         p = preds.filter(F.col("model") == name)
         sse = p.agg(F.sum((F.col("actual") - F.col("predicted")) ** 2)).collect()[0][0]
@@ -108,3 +110,10 @@ def test_salary_models_outputs(spark, sf001):
     assert len(imp) == 15 and all(r.importance >= 0 for r in imp)
     cmp = jobs.compare_salary_models(spark, sf001).collect()
     assert sum(r.best for r in cmp) == 1
+    best = next(r.model for r in cmp if r.best)
+    filled = jobs.fill_missing_salaries(spark, sf001)
+    assert filled.filter(F.col("predicted").isNull() | F.isnan("predicted") | (F.col("model") != best)).count() == 0
+    coefficients = jobs.salary_model_coefficients(spark, sf001).collect()
+    assert [r.coefficient for r in coefficients] == sorted(r.coefficient for r in coefficients) and "intercept" in {r.feature for r in coefficients}
+    sections = {r.section for r in jobs.insight_tables(spark, sf001).collect()}
+    assert sections == {"sample", "median_salary", "top_skills", "metrics", "importance"}

@@ -29,8 +29,23 @@ def test_posting_filters_reach_the_scan(spark, sf001):
 
 
 def test_partial_aggregation_before_shuffle(spark, sf001):
-    text = plan_text(jobs.company_postings(spark, sf001))
-    assert "partial_percentile" in text or "partial_count" in text
+    for job in (jobs.posting_label_shares, jobs.top_skills):
+        assert "partial_count" in plan_text(job(spark, sf001))
+
+
+@pytest.mark.parametrize("job", [jobs.company_postings, jobs.salary_by_direction], ids=lambda j: j.__name__)
+def test_figures_follow_from_counts_of_one_read(spark, sf001, job):
+    """Counts, means and medians come from stored counts by group and value, combined before they are shuffled."""
+    text = plan_text(job(spark, sf001))
+    assert "FileScan" not in text and "partial_sum" in text
+
+
+@pytest.mark.parametrize("job", [catalog.licence_shares, population.panel_series], ids=lambda j: j.__name__)
+def test_no_median_is_computed_for_figures_without_one(spark, sf001, job, monkeypatch):
+    def fail(*args):
+        raise AssertionError("a median was computed")
+    monkeypatch.setattr("strata.operators.quantiles.exact_median", fail)
+    assert job(spark, sf001).count() > 0
 
 
 def test_top_per_group_limits_each_group_before_the_shuffle(spark):
