@@ -8,7 +8,7 @@ without their texts. What remains is confirmed on the full shingle sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.shingles import Permutations, mix, shingle_hashes, shingle_sets
+from strata.llm.shingles import Permutations, band_keys, set_hashes, shingle_hashes, shingle_sets
 from strata.llm.tables import bound_batches, broadcast_if_small, read_table, small_batches
 from strata.session import cut_lineage
 
@@ -33,25 +33,14 @@ MARGIN = 0.067
 def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     permutations = Permutations(MINIMA)
     places = np.arange(64, dtype=np.uint64)
-    salts = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
     for batch in small_batches(batches):
         hashes, counts = shingle_hashes(batch.column("text"), width)
         minima = permutations.minima(hashes, counts)
-        sizes, sums = np.zeros(len(counts), dtype=np.int64), np.zeros((2, len(counts)), dtype=np.uint64)
-        end = 0
-        for row, count in enumerate(counts.tolist()):
-            distinct = np.unique(hashes[end:end + count])
-            end += count
-            sizes[row] = len(distinct)
-            sums[0, row], sums[1, row] = distinct.sum(), mix(distinct ^ np.uint64(0x5BD1E995)).sum()
-        keys = np.repeat(salts[None], len(counts), axis=0)
-        for k in range(BAND_ROWS):
-            keys = mix(keys ^ minima[:, k:BANDS * BAND_ROWS:BAND_ROWS].astype(np.uint64))
+        sizes, sums = set_hashes(hashes, counts)
         packed = ((minima & np.uint32(1)).astype(np.uint64).reshape(-1, WORDS, 64) << places).sum(axis=2, dtype=np.uint64)
-        bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.view(np.int64).ravel())
         bits = pa.StructArray.from_arrays([np.ascontiguousarray(column) for column in packed.view(np.int64).T], [f"b{k}" for k in range(WORDS)])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes), *(pa.array(x.view(np.int64)) for x in sums), bands, bits],
+            [batch.column("doc_id"), pa.array(sizes), *map(pa.array, sums), band_keys(minima, BANDS, BAND_ROWS), bits],
             names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits"])
 
 
@@ -97,12 +86,16 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
         "a", "b", "text_a", "text_b").mapInArrow(lambda batches: _confirm(batches, width, percent), "a long, b long, jaccard double")
 
 
-def _links(docs: DataFrame, sketches: DataFrame, percent: int, width: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+def bucket_links(docs: DataFrame, sketches: DataFrame, percent: int, width: int,
+                 likely: Callable[[Column, Column, int], Column] = _likely) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Links ``(a, b, jaccard)`` of a first round, the groups that they form, and the links that are still missing.
 
     Texts with equal sets are compared once. Within a bucket, every text is first compared with the bucket's
     smallest doc_id only; a second round compares the texts that are still in different groups. Together the
     rounds cover each pair that could join two groups, without listing the pairs inside a group of copies.
+
+    ``sketches`` has doc_id, n_shingles, set_a, set_b, bands and bits; ``likely`` tells from the sizes and bits of two
+    of them whether their texts are worth a comparison.
     """
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
     same = cut_lineage(filled.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("class_id")))
@@ -117,7 +110,7 @@ def _links(docs: DataFrame, sketches: DataFrame, percent: int, width: int) -> tu
     first_round = buckets.where("doc_id != leader").select("leader", "doc_id").distinct().join(
         distinct.select("doc_id", sketch.alias("own")), "doc_id").join(
         distinct.select(F.col("doc_id").alias("leader"), sketch.alias("of_leader")), "leader").where(
-        _likely(F.col("own"), F.col("of_leader"), percent)).select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
+        likely(F.col("own"), F.col("of_leader"), percent)).select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
     links = cut_lineage(_confirmed(first_round, docs, width, percent))
     groups = connected_components(links.select("a", "b"))
 
@@ -125,32 +118,15 @@ def _links(docs: DataFrame, sketches: DataFrame, percent: int, width: int) -> tu
         "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     spread = grouped.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main != last")
     grouped = cut_lineage(grouped.join(spread.select("band", "main"), "band").join(
-        distinct.select("doc_id", "bands", sketch.alias("own")), "doc_id"))
+        distinct.select("doc_id", sketch.alias("own")), "doc_id"))
     x, y = grouped.where("component != main").alias("x"), grouped.alias("y")
-    # A pair that shares several buckets is taken from the first of them.
-    first_shared = F.array_intersect("x.bands", "y.bands")[0] == F.col("x.band")
     second_round = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
-                          & _likely(F.col("x.own"), F.col("y.own"), percent) & first_shared).select(
+                          & likely(F.col("x.own"), F.col("y.own"), percent)).select(
         F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
     more = _confirmed(second_round, docs, width, percent)
     return links, groups, more.union(copies)
 
 
-def similar_documents(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
-    """Links between similar documents, as ``(doc_id, like_id, jaccard)`` with the smaller id in like_id.
-
-    The Jaccard similarity of the full sets of ``width``-word shingles is ``percent`` or more in each link. A chain of
-    links joins any two documents that a chain of such pairs joins, but a group of copies yields about a link for each
-    copy and not one for each pair. Rows without doc_id and texts without words have no links; rows that share a doc_id
-    are one document.
-    """
-    bound_batches(docs)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    links, _, more = _links(docs, cut_lineage(signatures(docs, width)), percent, width)
-    return links.union(more).where("a != b").groupBy(F.greatest("a", "b").alias("doc_id"), F.least("a", "b").alias("like_id")).agg(
-        F.max("jaccard").alias("jaccard"))
-
-
 def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -163,7 +139,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     bound_batches(docs)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = cut_lineage(signatures(docs, width))
-    _, groups, more = _links(docs, sketches, percent, width)
+    _, groups, more = bucket_links(docs, sketches, percent, width)
     # The groups stand for the links of the first round, and are nearly components already.
     found = connected_components(groups.union(more.select("a", "b")))
     return sketches.join(found, F.col("doc_id") == F.col("id"), "left").select(

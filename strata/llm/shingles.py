@@ -153,6 +153,26 @@ def shingle_sets(column: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
         end += count
 
 
+def set_hashes(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Size of the set of distinct hashes in each run of ``counts``, and two sums over it that tell sets apart."""
+    sizes, sums = np.zeros(len(counts), dtype=np.int64), np.zeros((2, len(counts)), dtype=np.uint64)
+    end = 0
+    for row, count in enumerate(counts.tolist()):
+        distinct = np.unique(hashes[end:end + count])
+        end += count
+        sizes[row] = len(distinct)
+        sums[0, row], sums[1, row] = distinct.sum(), mix(distinct ^ np.uint64(0x5BD1E995)).sum()
+    return sizes, sums.view(np.int64)
+
+
+def band_keys(minima: np.ndarray, bands: int, band_rows: int) -> pa.Array:
+    """A list per row of ``minima`` with one key for each run of ``band_rows`` of its first minima."""
+    keys = np.repeat(mix(np.arange(1, bands + 1, dtype=np.uint64))[None], len(minima), axis=0)
+    for k in range(band_rows):
+        keys = mix(keys ^ minima[:, k:bands * band_rows:band_rows].astype(np.uint64))
+    return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32), keys.view(np.int64).ravel())
+
+
 class Permutations:
     """Minima of a set of hashes under ``count`` multiply-add functions drawn from a universal family."""
 

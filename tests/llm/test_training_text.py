@@ -7,18 +7,19 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_known_languages
 from strata.llm.chat import conversation_digests, escape, format_conversations, parse, render, unescape
 from strata.llm.cutting import cutting_patterns
-from strata.llm.fingerprints import add_fingerprints
+from strata.llm.fingerprints import add_fingerprints, similar_groups
 from strata.llm.language_id import identify_languages, training_samples
 from strata.llm.licenses import evaluate, postfix, scan, scan_licenses
 from strata.llm.line_dedup import drop_repeated_lines
 from strata.llm.mixing import fill_targets, mixed_documents, mixture
-from strata.llm.near_dedup import keep_one_of_each, near_duplicates, similar_documents
+from strata.llm.near_dedup import keep_one_of_each, near_duplicates
 from strata.llm.packing import pack_documents
 from strata.llm.search import top_documents
 from strata.llm.token_counts import add_token_counts
@@ -84,9 +85,19 @@ def test_near_duplicates_match_brute_force(docs, empty):
 def test_fingerprints(docs, empty):
     rows = add_fingerprints(docs.withColumn("same", docs.text), ("text", "same"), (("text", "same"),)).collect()
     assert all(r.text_fingerprint == r.same_fingerprint and r.near_same == 1 for r in rows)
-    links = {r.doc_id: r.jaccard for r in similar_documents(docs).collect()}
-    assert links[22] == links[23] == 1 and links[11] > 0.75
-    assert similar_documents(empty).count() == 0
+    groups = {r.id: r.component for r in similar_groups(docs).collect()}
+    expected = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert groups[22] == groups[23] == groups[11] == 10
+    assert {doc: groups.get(doc, doc) for doc in expected} == expected
+    assert similar_groups(empty).count() == 0
+
+
+def test_likeness_estimates_the_jaccard_similarity(docs):
+    last = F.lag("text").over(Window.orderBy("doc_id", "text"))
+    pairs = docs.select("text", last.alias("last"), F.col("text").alias("a"), last.alias("b"))
+    for r in add_fingerprints(pairs, ("text", "last"), (("text", "last"),)).collect():
+        a, b = _shingles(r.a), _shingles(r.b)
+        assert abs(r.near_last - (len(a & b) / len(a | b) if a | b else 1)) < 0.2
 
 
 def test_quoted_texts_are_linked_with_each_other(spark):
@@ -96,8 +107,8 @@ def test_quoted_texts_are_linked_with_each_other(spark):
     texts += [" ".join(quoted), " ".join(quoted), " ".join([*quoted[:-1], "changed"])]
     sets = [_shingles(text) for text in texts[-4:]]
     assert len(sets[0] & sets[1]) == 0.7 * len(sets[0] | sets[1])
-    links = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.like_id): r.jaccard for r in links} == {(1001, 1000): 1, (1002, 1000): 69 / 71}
+    groups = similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.id: r.component for r in groups} == {1000: 1000, 1001: 1000, 1002: 1000}
 
 
 def test_token_counts_match_the_library(docs, empty):
