@@ -118,10 +118,12 @@ def bucket_links(docs: DataFrame, sketches: DataFrame, percent: int, width: int,
         "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     spread = grouped.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main != last")
     grouped = cut_lineage(grouped.join(spread.select("band", "main"), "band").join(
-        distinct.select("doc_id", sketch.alias("own")), "doc_id"))
+        distinct.select("doc_id", "bands", sketch.alias("own")), "doc_id"))
     x, y = grouped.where("component != main").alias("x"), grouped.alias("y")
+    # A pair that shares several buckets is taken from the first of them.
+    first_shared = F.array_intersect("x.bands", "y.bands")[0] == F.col("x.band")
     second_round = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
-                          & likely(F.col("x.own"), F.col("y.own"), percent)).select(
+                          & likely(F.col("x.own"), F.col("y.own"), percent) & first_shared).select(
         F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
     more = _confirmed(second_round, docs, width, percent)
     return links, groups, more.union(copies)
