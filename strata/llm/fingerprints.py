@@ -20,12 +20,12 @@ from strata.session import cut_lineage
 #: Minima in a fingerprint; each takes eight hexadecimal digits.
 MINIMA = 128
 #: Minima in a signature for the search of similar documents, of which two bits each are kept, in words of 64 bits.
-SIGNATURE = 512
+SIGNATURE = 1024
 WORDS = SIGNATURE // 32
 #: Two texts at the threshold of 0.75 share none of 24 bands of 4 minima once in 9,000 pairs.
 BANDS, BAND_ROWS = 24, 4
 #: Four standard deviations of the similarity that a signature estimates.
-MARGIN = 0.092
+MARGIN = 0.065
 
 
 def _as_text(minima: np.ndarray) -> pa.Array:
