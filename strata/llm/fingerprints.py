@@ -92,8 +92,8 @@ def similar_groups(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFr
     """Groups of similar documents, as ``(id, component)`` with the group's smallest doc_id in component.
 
     Documents that share a band of their signatures are compared, and linked if the Jaccard similarity of their full sets of
-    ``width``-word shingles is ``percent`` or more; a chain of links makes a group. Documents without a link are absent, as
-    are rows without doc_id and texts without words. Rows that share a doc_id are one document. Other columns are ignored.
+    ``width``-word shingles is ``percent`` or more; a chain of links makes a group. The smallest doc_id of a group has no row of its own,
+    nor have documents without a link, rows without doc_id and texts without words. Rows that share a doc_id are one document. Other columns are ignored.
     """
     bound_batches(docs)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -102,4 +102,4 @@ def similar_groups(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFr
         "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, "
         f"bits struct<{', '.join(f'b{k}: long' for k in range(WORDS))}>"))
     _, groups, more = bucket_links(docs, sketches, percent, width, _likely)
-    return connected_components(groups.union(more.select("a", "b")))
+    return connected_components(groups.union(more.select("a", "b"))).where("id != component")

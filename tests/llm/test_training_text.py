@@ -108,7 +108,7 @@ def test_quoted_texts_are_linked_with_each_other(spark):
     sets = [_shingles(text) for text in texts[-4:]]
     assert len(sets[0] & sets[1]) == 0.7 * len(sets[0] | sets[1])
     groups = similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert {r.id: r.component for r in groups} == {1000: 1000, 1001: 1000, 1002: 1000}
+    assert {r.id: r.component for r in groups} == {1001: 1000, 1002: 1000}
 
 
 def test_token_counts_match_the_library(docs, empty):
