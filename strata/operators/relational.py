@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,33 @@ def lookup(df: DataFrame, dim: DataFrame, keys: Sequence[str] | str, how: str =
     return df.join(dim, on=keys, how=how)
 
 
+#: A key is frequent if it holds more than one in so many rows; fewer keys than this can.
+FREQUENT = 10_000
+
+
+def lookup_frequent(df: DataFrame, table: DataFrame, keys: Sequence[str] | str, count: str) -> DataFrame:
+    """Left join with a table of one row per key, whose column ``count`` says how many rows of ``df`` have the key.
+
+    Frequent keys are found from the counts and broadcast, fewer than ``FREQUENT`` of them at any size of the data. Their
+    rows, and those with a null key, are spread over the tasks of the join that looks up all others, so that no task holds
+    more than a sliver of the rows because of one key. Columns of ``table`` are null where it lacks the key.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    values = [c for c in table.columns if c not in keys]
+    key = F.struct(*keys)
+    known = reduce(and_, (F.col(k).isNotNull() for k in keys))
+    total = table.agg(F.sum(count).alias("_all"))
+    marked = table.select(key.alias("_key"), F.struct(*values).alias("_found"), F.col(count).alias("_count")).crossJoin(F.broadcast(total))
+    frequent = F.col("_count") * FREQUENT > F.col("_all")
+    hot = marked.where(frequent).select(F.col("_key").alias("_hot_key"), F.col("_found").alias("_hot"))
+    rest = marked.where(~frequent).select("_key", "_found", F.xxhash64("_key").alias("_slot"))
+    placed = df.join(F.broadcast(hot), key == F.col("_hot_key"), "left").withColumn(
+        "_place", F.when(F.col("_hot").isNull() & known, F.xxhash64(key)).otherwise(F.xxhash64(*df.columns)))
+    found = F.coalesce("_hot", "_found")
+    return placed.join(rest, (F.col("_place") == F.col("_slot")) & (key == F.col("_key")), "left").select(
+        *df.columns, *(found[c].alias(c) for c in values))
+
+
 def lookup_default(df: DataFrame, dim: DataFrame, keys: Sequence[str], value: str, default) -> DataFrame:
     """Two-key lookup of ``value`` with a fallback constant for missing rows or NULL values."""
     return df.join(dim.select(*keys, F.col(value).alias("_lk")), on=list(keys), how="left") \

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.numeric import round_half_even
+from strata.operators.relational import lookup_frequent
+from strata.session import cut_lineage
 
 
 def value_shares(df: DataFrame, key: str, count_name: str = "count", pct_name: str = "pct",
@@ -62,24 +64,24 @@ def corr_matrix(df: DataFrame, columns: Sequence[str], diagonal_one: bool = True
     return half.unionByName(mirror)
 
 
-def _rank_counts(df: DataFrame, keys: Sequence[str], value: str, rank_name: str, parts: int | None) -> DataFrame:
-    """``(keys..., value, rank_name)``: the average rank of each distinct non-NULL value within its keys."""
-    from pyspark.sql.functions import spark_partition_id
-
-    from strata.session import cut_lineage
-
+def _rank_counts(df: DataFrame, keys: Sequence[str], value: str, rank_name: str, parts: int | None,
+                 weight: str | None = None) -> DataFrame:
+    """``(keys..., value, rank_name, _cnt, _n)``: the average rank of each distinct non-NULL value within its keys, how many
+    rows have the value and how many the keys. A row stands for ``weight`` rows, or for one."""
     keys = list(keys)
     parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranged = cut_lineage(counts.repartitionByRange(parts, *keys, value).withColumn("_pid", spark_partition_id()))
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(
+        (F.sum(weight) if weight else F.count(F.lit(1))).alias("_cnt"))
+    ranged = cut_lineage(counts.repartitionByRange(parts, *keys, value).withColumn("_pid", F.spark_partition_id()))
     local_w = Window.partitionBy(*keys, "_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.sum("_cnt").over(local_w))
     totals = ranged.groupBy(*keys, "_pid").agg(F.sum("_cnt").alias("_ptot"))
     off_w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_ptot").over(off_w), F.lit(0))).drop("_ptot")
+    offsets = totals.select(*keys, "_pid", F.coalesce(F.sum("_ptot").over(off_w), F.lit(0)).alias("_off"),
+                            F.sum("_ptot").over(Window.partitionBy(*keys)).alias("_n"))
     return local.join(offsets, on=[*keys, "_pid"], how="inner").select(
         *keys, value, (F.col("_off") + F.col("_local") - F.col("_cnt") + (F.col("_cnt") + F.lit(1)) / F.lit(2.0))
-        .alias(rank_name))
+        .alias(rank_name), "_cnt", "_n")
 
 
 def average_ranks(df: DataFrame, group: str | None, value: str, rank_name: str, parts: int | None = None) -> DataFrame:
@@ -92,26 +94,26 @@ def average_ranks(df: DataFrame, group: str | None, value: str, rank_name: str,
     The ranged counts are checkpointed so partition ids stay fixed across the passes that read them.
     """
     keys = [group] if group else []
-    return df.join(_rank_counts(df, keys, value, rank_name, parts), on=[*keys, value], how="left")
+    return df.join(_rank_counts(df, keys, value, rank_name, parts).drop("_cnt", "_n"), on=[*keys, value], how="left")
 
 
-def average_ranks_of(df: DataFrame, group: str | None, columns: Sequence[tuple[str, str]],
-                     parts: int | None = None) -> DataFrame:
-    """``average_ranks`` of several ``(value, rank_name)`` columns with one ranking pass: the values are
-    stacked into a long (column, value) form and ranked within (group, column), then joined back per column."""
-    keys = [group] if group else []
-    types = {df.schema[v].dataType for v, _ in columns}
-    vtype = types.pop() if len(types) == 1 else "double"
-    stacked = df.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_col"), F.col(v).cast(vtype).alias("_x")) for i, (v, _) in enumerate(columns)]))
-        .alias("_c")).select(*keys, "_c._col", "_c._x")
-    ranked = _rank_counts(stacked, [*keys, "_col"], "_x", "_rank", parts)
-    out = df
-    for i, (v, name) in enumerate(columns):
-        part = ranked.filter(F.col("_col") == F.lit(i)).select(
-            *keys, F.col("_x").cast(df.schema[v].dataType).alias(v), F.col("_rank").alias(name))
-        out = out.join(part, on=[*keys, v], how="left")
-    return out
+def spearman_by_group(df: DataFrame, group: str, x: str, y: str, name: str = "spearman", parts: int | None = None) -> DataFrame:
+    """``(group, name)``: Spearman's rank correlation of two columns over the rows where both are non-NULL, ties sharing
+    their mean rank; NULL where either side is constant.
+
+    Rows are counted by (group, x, y) first, and only the counts are ranked and summed, so the work after that grows with
+    the number of different pairs. Ranks are centred before they are multiplied.
+    """
+    pairs = cut_lineage(df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(
+        F.col(group), F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")).agg(F.count(F.lit(1)).alias("_pairs")))
+    values = pairs.select(group, "_pairs", F.explode(F.create_map(F.lit("_x"), F.col("_x"), F.lit("_y"), F.col("_y"))).alias("_col", "_v"))
+    ranks = _rank_counts(values, [group, "_col"], "_v", "_rank", parts, weight="_pairs")
+    for side in ("_x", "_y"):
+        centred = (F.col("_rank") - (F.col("_n") + 1) / 2).alias(f"{side}_rank")
+        pairs = lookup_frequent(pairs, ranks.filter(F.col("_col") == side).select(
+            group, F.col("_v").alias(side), centred, F.col("_cnt").alias(f"{side}_rows")), [group, side], f"{side}_rows")
+    moment = lambda a, b: F.sum(F.col("_pairs") * F.col(f"{a}_rank") * F.col(f"{b}_rank"))
+    return pairs.groupBy(group).agg(F.try_divide(moment("_x", "_y"), F.sqrt(moment("_x", "_x") * moment("_y", "_y"))).alias(name))
 
 
 def histogram(df: DataFrame, value: str, bins: int, group: str | None = None, count_name: str = "count") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import adjacent_pairs
+from strata.operators.relational import lookup_frequent
 
 
 def explode_tokens(df: DataFrame, doc: Sequence[str] | str, tokens: Column, token_name: str = "token") -> DataFrame:
@@ -32,8 +33,8 @@ def tfidf(tokens: DataFrame, doc: str, n_docs: Column | DataFrame, max_df: float
     if isinstance(n_docs, DataFrame):
         df_ = df_.crossJoin(F.broadcast(n_docs.select(F.col(n_docs.columns[0]).cast("double").alias("_n_docs"))))
         n_docs = F.col("_n_docs")
-    kept = df_.filter(F.col("df") <= F.lit(max_df) * n_docs)
-    weighted = tf.join(kept, on=term, how="inner").withColumn(
+    # Terms that most documents hold are looked up before they are dropped, or their rows would meet in one task.
+    weighted = lookup_frequent(tf, df_, term, "df").filter(F.col("df") <= F.lit(max_df) * n_docs).withColumn(
         "w", F.col("tf") * (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)))
     norms = weighted.groupBy(doc).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
     return weighted.join(norms, on=doc, how="inner") \
@@ -92,8 +93,8 @@ def collocations(docs: DataFrame, doc: Sequence[str] | str, tokens: Column, thre
 def train_naive_bayes(docs: DataFrame, tokens: Column, label: str, alpha: float = 1.0) -> DataFrame:
     """Multinomial naive Bayes with additive smoothing for a 0/1 label.
 
-    Returns the model as a table ``(token, log_ratio, prior_log_ratio)`` where ``log_ratio`` is
-    ln P(token | 1) − ln P(token | 0).
+    Returns the model as a table ``(token, log_ratio, prior_log_ratio, frequency)`` where ``log_ratio`` is
+    ln P(token | 1) − ln P(token | 0) and ``frequency`` is how often the token occurs in ``docs``.
     """
     toks = docs.select(F.col(label).cast("int").alias("_y"), F.explode(tokens).alias("token"))
     counts = toks.groupBy("token").agg(F.count_if(F.col("_y") == 1).alias("c1"), F.count_if(F.col("_y") == 0).alias("c0"))
@@ -106,17 +107,19 @@ def train_naive_bayes(docs: DataFrame, tokens: Column, label: str, alpha: float
     t1, t0, v = F.col("_t1"), F.col("_t0"), F.col("_v")
     log_ratio = (F.log((F.col("c1") + a) / (t1 + a * v)) - F.log((F.col("c0") + a) / (t0 + a * v)))
     return counts.crossJoin(F.broadcast(totals)).select(
-        "token", log_ratio.alias("log_ratio"), (F.log(F.col("_d1")) - F.log(F.col("_d0"))).alias("prior_log_ratio"))
+        "token", log_ratio.alias("log_ratio"), (F.log(F.col("_d1")) - F.log(F.col("_d0"))).alias("prior_log_ratio"),
+        (F.col("c1") + F.col("c0")).alias("frequency"))
 
 
 def score_naive_bayes(docs: DataFrame, key: Sequence[str] | str, tokens: Column, model: DataFrame,
                       neutral: float = 0.5, score_name: str = "score", carry: Sequence[str] = ()) -> DataFrame:
     """P(label = 1) per document from a model of ``train_naive_bayes``; a document without any known token
     scores ``neutral``. One pass: tokens (kept even when a document has none) are joined to the model and
-    summed per document; ``carry`` columns ride along with the key."""
+    summed per document; ``carry`` columns ride along with the key. Tokens that were frequent in training are taken to be
+    frequent here, and their rows are spread over many tasks."""
     keys = [key] if isinstance(key, str) else list(key)
     toks = docs.select(*keys, *carry, F.explode_outer(tokens).alias("token"))
-    summed = toks.join(model, on="token", how="left").groupBy(*keys, *carry).agg(
+    summed = lookup_frequent(toks, model, "token", "frequency").groupBy(*keys, *carry).agg(
         F.sum("log_ratio").alias("_s"), F.max("prior_log_ratio").alias("_p"))
     return summed.select(*keys, *carry, F.when(F.col("_s").isNull(), F.lit(neutral))
                          .otherwise(F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("_s") + F.col("_p"))))).alias(score_name))

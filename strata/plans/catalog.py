@@ -12,7 +12,7 @@ from strata.operators.ml import (FeatureSpec, fit_and_score, fit_once, holdout_f
                                  long_matrix, numeric_spec, one_hot_spec, regression_metrics, rounded_metrics,
                                  split_counts, with_features)
 from strata.operators.relational import latest_per_key, top_per_group, top_rows, union_all
-from strata.operators.stats import average_ranks_of, histogram, pearson, zero_filled_counts
+from strata.operators.stats import histogram, pearson, spearman_by_group, zero_filled_counts
 from strata.session import cut_lineage, output_path
 from strata.sources.payloads import CATALOG_ENTRY, catalog_outcome, entry_model, flatten_catalog
 from strata.sources.sinks import scan_csv, sink_csv, write_and_read, write_table
@@ -94,10 +94,8 @@ def clean_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 def task_popularity_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per task: Pearson r of log downloads and log likes, and Spearman r of the raw counts."""
     c = cut_lineage(clean_counts(spark, source_dir).select("task", "downloads", "likes", "log_downloads", "log_likes")).withColumn("task_key", F.coalesce("task", F.lit("\u0000null")))
-    ranked = average_ranks_of(c, "task_key", [("downloads", "rank_d"), ("likes", "rank_l")])
-    g = ranked.groupBy("task_key").agg(F.first("task").alias("task"), F.count(F.lit(1)).alias("n"),
-                                       pearson("log_downloads", "log_likes").alias("p"),
-                                       pearson("rank_d", "rank_l").alias("s"))
+    g = c.groupBy("task_key").agg(F.first("task").alias("task"), F.count(F.lit(1)).alias("n"), pearson("log_downloads", "log_likes").alias("p"))
+    g = g.join(spearman_by_group(c, "task_key", "downloads", "likes", "s"), "task_key", "left")
     return g.select("task", "n", round_half_even("p", 4).alias("pearson_log"), round_half_even("s", 4).alias("spearman"))
 
 

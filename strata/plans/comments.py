@@ -5,6 +5,8 @@ Sentiment comes from a naive Bayes model trained with Spark on the labelled comm
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from strata.plans.video import videos, with_rate
 from strata.session import output_path
 from strata.sources.payloads import REPLY_BODY, explode_replies, flatten_replies, valid_id_lookups, with_envelope
 from strata.sources.sinks import write_and_read, write_table
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, table_version
 
 COMMENT_COLUMNS = ["bvid", "reply_pos", "ctime", "like", "uname", "message", "rcount", "data_source"]
 SENTIMENT_LABELS = ["正", "中", "负"]
@@ -119,12 +121,17 @@ def sentiment_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return train_naive_bayes(train, char_tokens("text"), "positive")
 
 
+def _model_path(spark: SparkSession, source_dir: str) -> str:
+    """Where the model for the present state of the labelled comments is stored."""
+    state = repr(table_version(spark, source_dir, "rated_comments"))
+    return output_path(spark, source_dir, f"sentiment_model-{hashlib.sha1(state.encode()).hexdigest()[:10]}")
+
+
 def train_comment_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train the sentiment model, persist it, and report holdout accuracy and AUC."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    model_path = output_path(spark, source_dir, "sentiment_model")
-    model = write_and_read(spark, sentiment_model(spark, source_dir), model_path)
+    model = write_and_read(spark, sentiment_model(spark, source_dir), _model_path(spark, source_dir))
     train, test = labelled_split(read_table(spark, source_dir, "rated_comments"))
     scored = score_naive_bayes(test, "rating_id", char_tokens("text"), model, score_name="p") \
         .join(test.select("rating_id", "positive"), on="rating_id")
@@ -153,14 +160,15 @@ def pretrained_comment_sentiment(spark: SparkSession, source_dir: str) -> DataFr
     The weights are fixed, so scores don't move when ratings are added, as those of the trained model do. Both classes count
     as equally likely, and a comment without any known token gets 0.5.
     """
-    weights = read_table(spark, source_dir, "sentiment_weights").select("token", "log_ratio", F.lit(0.0).alias("prior_log_ratio"))
+    weights = read_table(spark, source_dir, "sentiment_weights").select("token", "log_ratio", F.lit(0.0).alias("prior_log_ratio"), F.lit(1).alias("frequency"))
     scored = score_naive_bayes(hot_comments(spark, source_dir), ["bvid", "reply_pos"], char_tokens("message"), weights, score_name="sent_score")
     return scored.withColumn("sentiment", score_band("sent_score"))
 
 
 def stored_sentiment_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The model that ``train_comment_sentiment`` stored last; it is trained and stored here if there is none."""
-    path = output_path(spark, source_dir, "sentiment_model")
+    """The model that ``train_comment_sentiment`` stored for the present labelled comments; without one, it is trained and
+    stored here."""
+    path = _model_path(spark, source_dir)
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:

@@ -63,6 +63,17 @@ def test_tokens_positions_are_dense(spark, sf001):
     assert all(r.n == r.m + 1 for r in g)
 
 
+def test_sentiment_model_follows_its_ratings(spark, tmp_path):
+    def rate(rows):
+        spark.createDataFrame([(k, text, positive) for k, (text, positive) in enumerate(rows * 20)], "rating_id long, text string, positive int") \
+            .write.mode("overwrite").parquet(str(tmp_path / "rated_comments.parquet"))
+        return {r.token: r.log_ratio for r in comments.stored_sentiment_model(spark, str(tmp_path)).collect()}
+
+    # Ratings made up for the test.
+    assert rate([("x", 1), ("y", 0)])["x"] > 0
+    assert rate([("x", 0), ("y", 1), ("y", 1)])["x"] < 0
+
+
 def test_sentiment_model_quality(spark, sf001):
     r = comments.train_comment_sentiment(spark, sf001).collect()[0]
     assert r.auc >= 0.8 and 0 <= r.accuracy <= 1

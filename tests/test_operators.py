@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from strata.operators.clean import collapse_rare, impute_median
 from strata.operators.ml import adjusted_r2, regression_metrics
-from strata.operators.relational import latest_per_key, lookup_default, lookup_strict
+from strata.operators.relational import latest_per_key, lookup_default, lookup_frequent, lookup_strict
 from strata.operators.stats import (average_ranks, box_stats, corr_matrix, histogram, kde_curve, pearson,
-                                    value_shares, zero_filled_counts)
+                                    spearman_by_group, value_shares, zero_filled_counts)
 from strata.operators.text import collocations, tfidf, top_terms
 from tests.conftest import rows
 
@@ -190,20 +190,41 @@ def test_average_ranks_match_brute_force_across_partitions(spark):
             assert got[(g, v)] == (first + last) / 2
 
 
-def test_average_ranks_of_several_columns_match_one_at_a_time(spark):
-    from strata.operators.stats import average_ranks, average_ranks_of
+def test_null_values_take_no_rank(spark):
+    df = spark.createDataFrame([("g", v) for v in (None, 3, 1, None, 3)], "g string, v long")
+    assert rows(average_ranks(df, "g", "v", "rk").select("v", "rk")) == [(1, 1.0), (3, 2.5), (3, 2.5), (None, None), (None, None)]
+
+
+def test_spearman_of_joint_counts_equals_pearson_of_ranks(spark):
     rng = np.random.default_rng(8)
     data = [("hot", int(a), None if i % 17 == 0 else int(b)) for i, (a, b) in
-            enumerate(zip(rng.integers(0, 40, 600), rng.integers(0, 9, 600)))] + [("small", 3, 1), ("small", 3, 2)]
+            enumerate(zip(rng.integers(0, 40, 600), rng.integers(0, 9, 600)))] + [
+            ("small", 3, 1), ("small", 4, 2), ("small", 5, 2), ("constant", 1, 1), ("constant", 1, 2), ("one", 1, 1)]
     df = spark.createDataFrame(data, "g string, a long, b long")
-    both = average_ranks_of(df, "g", [("a", "ra"), ("b", "rb")], parts=5)
-    one = average_ranks(average_ranks(df, "g", "a", "ra", parts=3), "g", "b", "rb", parts=3)
-    key = lambda r: (r.g, r.a, -1 if r.b is None else r.b, r.ra, -1.0 if r.rb is None else r.rb)
-    assert sorted(map(key, both.collect())) == sorted(map(key, one.collect()))
-    assert both.count() == len(data)
-    # NULL values take no rank slot: the largest b in the hot group ranks at most the non-NULL count.
-    hot_b = [b for g, _, b in data if g == "hot" and b is not None]
-    assert max(r.rb for r in both.collect() if r.g == "hot" and r.rb is not None) <= len(hot_b)
+    found = {r.g: r.r for r in spearman_by_group(df, "g", "a", "b", "r", parts=5).collect()}
+    whole = df.where("b is not null")
+    ranked = average_ranks(average_ranks(whole, "g", "a", "ra", parts=3), "g", "b", "rb", parts=3)
+    wanted = {r.g: r.r for r in ranked.groupBy("g").agg(pearson("ra", "rb").alias("r")).collect()}
+    assert found.keys() == wanted.keys() and found["constant"] is None and found["one"] is None
+    assert all(math.isclose(found[g], wanted[g], rel_tol=1e-12) for g in ("hot", "small"))
+
+
+def test_rows_of_a_frequent_key_are_spread_over_tasks(spark):
+    df = spark.range(30_000).select("id", F.expr("case when id = 5 then 'rare' when id % 1000 = 7 then null when id = 9 then 'unknown' else 'common' end").alias("k"))
+    table = spark.createDataFrame([("rare", 1, 1.5), ("common", 29_968, 2.5), ("unused", 0, 3.5)], "k string, n long, v double")
+    plain = df.join(table, "k", "left").select("id", "k", "n", "v")
+    found = lookup_frequent(df, table, "k", "n")
+    assert found.exceptAll(plain).isEmpty() and found.count() == 30_000
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        tasks = [r["count"] for r in lookup_frequent(df, table, "k", "n").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(tasks) == 4 and max(tasks) < 9_000
 
 
 def test_naive_bayes_matches_brute_force(spark):
