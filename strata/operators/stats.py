@@ -107,7 +107,7 @@ def spearman_by_group(df: DataFrame, group: str, x: str, y: str, name: str = "sp
     pairs = cut_lineage(df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(
         F.col(group), F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")).agg(F.count(F.lit(1)).alias("_pairs")))
     values = pairs.select(group, "_pairs", F.explode(F.create_map(F.lit("_x"), F.col("_x"), F.lit("_y"), F.col("_y"))).alias("_col", "_v"))
-    ranks = _rank_counts(values, [group, "_col"], "_v", "_rank", parts, weight="_pairs")
+    ranks = cut_lineage(_rank_counts(values, [group, "_col"], "_v", "_rank", parts, weight="_pairs"))
     for side in ("_x", "_y"):
         centred = (F.col("_rank") - (F.col("_n") + 1) / 2).alias(f"{side}_rank")
         pairs = lookup_frequent(pairs, ranks.filter(F.col("_col") == side).select(
