@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import ml
 from strata.operators.ml import (coefficient_table, fit_and_score, holdout_flag, importance_table, long_matrix,
                                  numeric_spec, one_hot_spec, regression_metrics, split_counts, with_features)
 
@@ -189,3 +190,36 @@ def test_columns_with_very_many_missing_and_no_levels(spark):
     assert with_features(unseen, spec, "y").first()["features"].numNonzeros() == 0
     model = LeastSquares(alpha=1e-6).fit(with_features(df, spec, "y"))
     assert model.coefficients[7] == pytest.approx(1.0, abs=1e-2)
+
+
+def test_trees_of_many_rows_grow_on_merged_ones(spark, monkeypatch):
+    grown = []
+
+    def seen(kind, **params):
+        model = regressor(kind, **params)
+
+        class Seen:
+            def fit(self, rows):
+                grown.append((kind, rows.count(), rows.agg(F.sum("weight")).first()[0] if "weight" in rows.columns else None))
+                return model.fit(rows)
+        return Seen()
+
+    regressor = ml.make_regressor
+    monkeypatch.setattr(ml, "make_regressor", seen)
+    monkeypatch.setattr(ml, "TREE_ROWS", 500)
+    df = spark.range(20_000).select("id", (F.col("id") % 7).alias("a"), (F.col("id") % 5).alias("b"), F.rand(1).alias("noise"))
+    # One leaf would hold the 5 rows with a = 50 alone, which are too few for one.
+    df = df.withColumn("a", F.when(F.col("id") < 5, 50).otherwise(F.col("a"))).withColumn("y", F.col("a") * F.col("b") + F.col("noise"))
+    data = with_features(df, numeric_spec(["a", "b"]), "y", keep=["id"])
+    test = data.filter(F.col("id") % 50 == 49)
+    fit = fit_and_score(data, test, ["id"], ["a", "b"], {
+        "ols": {}, "tree": {"kind": "forest", "numTrees": 1, "bootstrap": False, "maxDepth": 8, "minInstancesPerNode": 6},
+        "forest": {"numTrees": 10, "maxDepth": 8}, "boosted": {"maxIter": 10, "stepSize": 0.5, "subsamplingRate": 0.8}})
+    assert fit.n_train == 20_000
+    for kind, n, weight in grown:
+        assert n == 20_000 if kind == "ols" else n < 600 and weight == 20_000
+    whole = regressor("forest", numTrees=1, bootstrap=False, maxDepth=8, minInstancesPerNode=6).fit(data)
+    values = lambda model: [r[0] for r in model.transform(data.filter("id < 100")).orderBy("id").select("prediction").collect()]
+    assert values(fit.models["tree"]) == pytest.approx(values(whole))
+    for r in regression_metrics(fit.predictions, "actual", "predicted", ["model_name"]).collect():
+        assert r.n_test == 400 and (r.model_name == "ols" or r.r2 > 0.98)
