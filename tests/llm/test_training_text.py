@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_known_languages
+from strata.llm import search
 from strata.llm.chat import conversation_digests, escape, format_conversations, parse, render, unescape
 from strata.llm.cutting import cutting_patterns
 from strata.llm.fingerprints import add_fingerprints, similar_groups
@@ -216,6 +217,26 @@ def test_search_matches_brute_force(docs, empty):
     assert top_documents(empty, queries).count() == top_documents(docs, queries.limit(0)).count() == 0
 
 
+def test_search_over_many_blocks_reads_few_documents_closely(monkeypatch):
+    draw = np.random.default_rng(4)
+    n, n_terms, k = 1000, 300, 5
+    monkeypatch.setattr(search, "MATRIX_TERMS", 20)
+    weights = np.where(draw.random((n, n_terms)) < 20 / (20 + np.arange(n_terms)), draw.random((n, n_terms)), 0)
+    weights[700:900] = weights[5]  # many equal documents: the smallest ids count
+    rows, terms = np.nonzero(weights)
+    common, idf = (weights > 0).sum(axis=0).astype(float), draw.random(n_terms) + 0.1
+    shard = search.Shard(np.arange(n) * 3, rows, terms, weights[rows, terms], common)
+    queries = [np.flatnonzero(weights[row]) for row in (5, 6, 7, 999)] + [np.array([299])]
+    for own, places in zip(queries, shard.candidates(queries, idf, k), strict=True):
+        of_term = np.zeros(n_terms)
+        of_term[own] = idf[own]
+        scores = weights @ of_term
+        expected = [row for row in np.lexsort((np.arange(n), -scores.round(9)))[:k] if scores[row] > 0]
+        ids, found = shard.best(places, of_term, k)
+        assert ids.tolist() == [3 * row for row in expected] and found == pytest.approx(scores[expected])
+        assert len(places) <= 201 + k
+
+
 def test_licenses(docs, empty):
     assert postfix("(MIT OR GPL-2.0 WITH exception) AND Apache-2.0 text") == ["mit", "gpl-2.0", "exception", "with", "or", "apache-2.0", "and"]
     assert evaluate(postfix("MIT OR GPL-3.0")) == ({"mit", "gpl-3.0"}, 0.2) and evaluate(postfix("or (")) == (set(), 0.0)
