@@ -223,3 +223,24 @@ def test_trees_of_many_rows_grow_on_merged_ones(spark, monkeypatch):
     assert values(fit.models["tree"]) == pytest.approx(values(whole))
     for r in regression_metrics(fit.predictions, "actual", "predicted", ["model_name"]).collect():
         assert r.n_test == 400 and (r.model_name == "ols" or r.r2 > 0.98)
+
+
+def test_boosted_trees_grow_on_as_few_rows_when_there_are_more(spark, monkeypatch):
+    grown = []
+
+    def seen(kind, **params):
+        class Seen:
+            def fit(self, rows):
+                grown.append((rows.count(), rows.rdd.getNumPartitions(), rows.agg(F.sum("weight")).first()[0]))
+                return regressor(kind, **params).fit(rows)
+        return Seen()
+
+    regressor = ml.make_regressor
+    monkeypatch.setattr(ml, "make_regressor", seen)
+    monkeypatch.setattr(ml, "TREE_ROWS", 20_000)
+    for n in (5_000, 20_000):
+        df = spark.range(n).select("id", (F.col("id") % 7).alias("a"), (F.col("id") % 5).alias("b"), (F.col("id") % 35).alias("y"))
+        data = with_features(df, numeric_spec(["a", "b"]), "y", keep=["id"])
+        fit_and_score(data, data, ["id"], ["a", "b"], {"boosted": {"maxIter": 2}})
+    assert [(parts, weight) for _, parts, weight in grown] == [(1, 5_000), (1, 20_000)]
+    assert all(rows <= 2_035 for rows, *_ in grown)
