@@ -101,11 +101,14 @@ def bucket_links(docs: DataFrame, sketches: DataFrame, percent: int, width: int,
     same = cut_lineage(filled.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("class_id")))
     firsts = filled.join(same, ["set_a", "set_b", "n_shingles"])
     copies = firsts.where("doc_id != class_id").select(F.col("class_id").alias("a"), F.col("doc_id").alias("b"), F.lit(1.0).alias("jaccard"))
-    distinct = cut_lineage(firsts.where("doc_id = class_id").select("doc_id", "n_shingles", "bands", "bits"))
 
-    entries = distinct.select(F.explode("bands").alias("band"), "doc_id")
+    entries = firsts.where("doc_id = class_id").select(F.explode("bands").alias("band"), "doc_id")
     shared = entries.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader != last")
     buckets = cut_lineage(entries.join(shared.select("band", "leader"), "band"))
+    # Most texts share no band with another one; only the signatures of those that do are stored again and shuffled.
+    members = cut_lineage(buckets.select("doc_id").distinct())
+    distinct = cut_lineage(filled.join(broadcast_if_small(members), "doc_id", "left_semi").join(
+        same, ["set_a", "set_b", "n_shingles"]).where("doc_id = class_id").select("doc_id", "n_shingles", "bands", "bits"))
     sketch = F.struct("n_shingles", "bits")
     first_round = buckets.where("doc_id != leader").select("leader", "doc_id").distinct().join(
         distinct.select("doc_id", sketch.alias("own")), "doc_id").join(

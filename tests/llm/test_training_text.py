@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_known_languages
-from strata.llm import search
+from strata.llm import near_dedup, search
 from strata.llm.chat import conversation_digests, escape, format_conversations, parse, render, unescape
 from strata.llm.cutting import cutting_patterns
 from strata.llm.fingerprints import add_fingerprints, similar_groups
@@ -297,3 +297,23 @@ def test_languages_of_several_scripts(spark):
     labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = identify_languages(labelled, training_samples(labelled)).where("crc32(cast(cast(doc_id as string) as binary)) % 3 = 1").collect()
     assert len(found) > 90 and sum(r.lang == r.lang_pred for r in found) >= 0.98 * len(found)
+
+
+def test_only_signatures_of_texts_that_share_a_band_are_stored_again(spark, monkeypatch):
+    stored = []
+
+    def seen(df):
+        df = cut(df)
+        if "bits" in df.columns:
+            stored.append(sorted(r.doc_id for r in df.select("doc_id").collect()))
+        return df
+
+    cut = near_dedup.cut_lineage
+    monkeypatch.setattr(near_dedup, "cut_lineage", seen)
+    # Made-up texts: 2 to 29 have no word in common, 1 differs from 0 in its last word, 30 is a copy of 2.
+    texts = [" ".join(f"w{k}x{n}" for n in range(200)) for k in range(30)]
+    texts[1] = texts[0].rsplit(" ", 1)[0] + " other"
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[2]])), "doc_id long, text string")
+    groups = similar_groups(docs)
+    assert sorted(map(tuple, groups.collect())) == [(1, 0), (30, 2)]
+    assert stored == [[0, 1]]
