@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.tables import BROADCAST_ROWS
+from strata.llm.tables import BROADCAST_ROWS, in_few_tasks
 from strata.session import cut_lineage
 
 
@@ -18,22 +18,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every pass points the neighbours of an id to the smallest of them, first upwards and then downwards, until
     each id has one link and that leads to the root of its component. The number of passes grows with the
     logarithm of the longest chain, and no pass gathers the neighbours of an id in one place. The smallest
-    neighbours are broadcast while the counted links are few, so that only aggregations shuffle.
+    neighbours are broadcast while the counted links are few, so that only aggregations shuffle, and few links stay in few partitions.
     """
     a, b = links.columns
     linked = links.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
     stars = cut_lineage(linked.select(F.greatest(a, b).alias("id"), F.least(a, b).alias("to")).distinct())
-    state = (stars.count(), None)
+    state = (in_few_tasks(stars, 0).count(), None)
     while True:
+        stars = in_few_tasks(stars, state[0])
         near = F.broadcast if 2 * state[0] <= BROADCAST_ROWS else (lambda table: table)
         both = stars.union(stars.select("to", "id"))
-        lowest = both.groupBy("id").agg(F.min("to").alias("low")).select("id", F.least("id", "low").alias("low"))
+        lowest = in_few_tasks(both.groupBy("id").agg(F.min("to").alias("low")), state[0]).select("id", F.least("id", "low").alias("low"))
         # Roots keep the links of the ids below them, so that no id is lost between the two halves.
         upward = both.where("to > id").join(near(lowest), "id").select(F.col("to").alias("id"), F.col("low").alias("to"))
-        lowest = upward.groupBy("id").agg(F.min("to").alias("low"))
+        lowest = in_few_tasks(upward.groupBy("id").agg(F.min("to").alias("low")), state[0])
         downward = upward.join(near(lowest), "id").where(F.col("to") != F.col("low")).select(
             F.col("to").alias("id"), F.col("low").alias("to"))
-        stars = cut_lineage(lowest.select("id", F.col("low").alias("to")).union(downward).distinct())
+        stars = cut_lineage(in_few_tasks(lowest.select("id", F.col("low").alias("to")).union(downward).distinct(), state[0]))
         found = stars.agg(F.count("*"), F.expr("sum(cast(xxhash64(id, to) as decimal(38, 0)))")).first()
         if tuple(found) == state:
             return stars.select("id", F.col("to").alias("component"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.shingles import Permutations, band_keys, set_hashes, shingle_hashes, shingle_sets
-from strata.llm.tables import bound_batches, broadcast_if_small, read_table, small_batches
+from strata.llm.tables import bound_batches, broadcast_if_small, in_few_tasks, read_table, small_batches
 from strata.session import cut_lineage
 
 #: Two texts at the threshold of 0.75 share none of 36 bands of 4 minima once in 850,000 pairs.
@@ -78,8 +78,8 @@ def _likely(a: Column, b: Column, percent: int) -> Column:
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough, with their Jaccard similarity."""
-    pairs = cut_lineage(pairs)
-    needed = cut_lineage(pairs.select(F.col("a").alias("doc_id")).distinct().union(pairs.select("b").distinct()).distinct())
+    pairs = in_few_tasks(cut_lineage(pairs))
+    needed = in_few_tasks(cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
     texts = docs.join(broadcast_if_small(needed), "doc_id", "left_semi")
     return pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
         texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").select(
@@ -98,30 +98,30 @@ def bucket_links(docs: DataFrame, sketches: DataFrame, percent: int, width: int,
     of them whether their texts are worth a comparison.
     """
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
-    same = cut_lineage(filled.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("class_id")))
+    same = in_few_tasks(cut_lineage(filled.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("class_id"))))
     firsts = filled.join(same, ["set_a", "set_b", "n_shingles"])
     copies = firsts.where("doc_id != class_id").select(F.col("class_id").alias("a"), F.col("doc_id").alias("b"), F.lit(1.0).alias("jaccard"))
 
     entries = firsts.where("doc_id = class_id").select(F.explode("bands").alias("band"), "doc_id")
     shared = entries.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader != last")
-    buckets = cut_lineage(entries.join(shared.select("band", "leader"), "band"))
+    buckets = in_few_tasks(cut_lineage(entries.join(shared.select("band", "leader"), "band")))
     # Most texts share no band with another one; only the signatures of those that do are stored again and shuffled.
-    members = cut_lineage(buckets.select("doc_id").distinct())
-    distinct = cut_lineage(filled.join(broadcast_if_small(members), "doc_id", "left_semi").join(
-        same, ["set_a", "set_b", "n_shingles"]).where("doc_id = class_id").select("doc_id", "n_shingles", "bands", "bits"))
+    members = in_few_tasks(cut_lineage(buckets.select("doc_id").distinct()))
+    distinct = in_few_tasks(cut_lineage(filled.join(broadcast_if_small(members), "doc_id", "left_semi").join(
+        same, ["set_a", "set_b", "n_shingles"]).where("doc_id = class_id").select("doc_id", "n_shingles", "bands", "bits")))
     sketch = F.struct("n_shingles", "bits")
     first_round = buckets.where("doc_id != leader").select("leader", "doc_id").distinct().join(
         distinct.select("doc_id", sketch.alias("own")), "doc_id").join(
         distinct.select(F.col("doc_id").alias("leader"), sketch.alias("of_leader")), "leader").where(
         likely(F.col("own"), F.col("of_leader"), percent)).select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
-    links = cut_lineage(_confirmed(first_round, docs, width, percent))
+    links = in_few_tasks(cut_lineage(_confirmed(first_round, docs, width, percent)))
     groups = connected_components(links.select("a", "b"))
 
     grouped = buckets.where("doc_id != leader").join(groups, F.col("doc_id") == F.col("id"), "left").select(
         "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     spread = grouped.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main != last")
-    grouped = cut_lineage(grouped.join(spread.select("band", "main"), "band").join(
-        distinct.select("doc_id", "bands", sketch.alias("own")), "doc_id"))
+    grouped = in_few_tasks(cut_lineage(grouped.join(spread.select("band", "main"), "band").join(
+        distinct.select("doc_id", "bands", sketch.alias("own")), "doc_id")))
     x, y = grouped.where("component != main").alias("x"), grouped.alias("y")
     # A pair that shares several buckets is taken from the first of them.
     first_shared = F.array_intersect("x.bands", "y.bands")[0] == F.col("x.band")

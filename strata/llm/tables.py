@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 #: Rows of ids or keys that may be broadcast: some tens of megabytes in each executor.
 BROADCAST_ROWS = 500_000
+#: Rows of a few columns that one task takes at least, where there are more of them than cores.
+TASK_ROWS = 10_000
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -29,6 +31,18 @@ def broadcast_if_small(keys: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame
     return F.broadcast(keys) if keys.count() <= rows else keys
 
 
+def in_few_tasks(table: DataFrame, rows: int | None = None) -> DataFrame:
+    """A table of narrow rows in no more partitions than so many rows are worth, and at least one for each core.
+
+    Without ``rows``, the table is counted; it should be materialised then. A shuffle leaves three files for each partition that it
+    reads, so passes over a small table in hundreds of partitions fill the disks with files that are nearly empty.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if rows is None:
+        rows = table.coalesce(cores).count()
+    return table.coalesce(max(cores, -(-rows // TASK_ROWS)))
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """Arrow batches in slices of ``rows``, so that a Python worker's arrays stay small beside the executor's memory."""
     for batch in batches:

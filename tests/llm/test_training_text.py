@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import keep_known_languages
 from strata.llm import near_dedup, search
 from strata.llm.chat import conversation_digests, escape, format_conversations, parse, render, unescape
+from strata.llm.components import connected_components
 from strata.llm.cutting import cutting_patterns
 from strata.llm.fingerprints import add_fingerprints, similar_groups
 from strata.llm.language_id import identify_languages, training_samples
@@ -317,3 +318,18 @@ def test_only_signatures_of_texts_that_share_a_band_are_stored_again(spark, monk
     groups = similar_groups(docs)
     assert sorted(map(tuple, groups.collect())) == [(1, 0), (30, 2)]
     assert stored == [[0, 1]]
+
+
+def test_few_links_stay_in_few_partitions(spark):
+    cores = spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.shuffle.partitions": str(4 * cores), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        found = connected_components(spark.range(1, 300).selectExpr("id as a", "id - id % 3 as b"))
+        assert found.rdd.getNumPartitions() <= cores
+        assert {r.id: r.component for r in found.collect()} == {k: k - k % 3 for k in range(300) if k % 3}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
