@@ -244,3 +244,10 @@ def test_boosted_trees_grow_on_as_few_rows_when_there_are_more(spark, monkeypatc
         fit_and_score(data, data, ["id"], ["a", "b"], {"boosted": {"maxIter": 2}})
     assert [(parts, weight) for _, parts, weight in grown] == [(1, 5_000), (1, 20_000)]
     assert all(rows <= 2_035 for rows, *_ in grown)
+
+
+def test_training_sets_leave_cores_to_models_fitted_beside_them(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert cores >= 4
+    parts = {n: ml.right_size(spark.range(n)).rdd.getNumPartitions() for n in (0, 10_000, 10_000 * cores, 200_000 * cores)}
+    assert parts == {0: 1, 10_000: 1, 10_000 * cores: cores // 2, 200_000 * cores: 2 * cores}
